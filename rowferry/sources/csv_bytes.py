@@ -1,0 +1,83 @@
+"""What one task does with a piece of a CSV file: find where its records start, and read them.
+
+The dialect is RFC 4180 with LF or CRLF line ends. A quote inside an unquoted field is literal,
+an unclosed quoted field runs to the end of the file, and unquoted empty lines are no records.
+"""
+
+from __future__ import annotations
+
+import codecs
+import csv
+import io
+import re
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
+
+_QUOTED_FIELD = re.compile(rb'"(?<![^,\n]")(?:[^"]++|"")*+"?')
+_BARE_RETURN = re.compile(r"\r(?!\n)")
+# Hides a bare carriage return from the csv module. Decoded UTF-8 never holds a lone surrogate.
+_STAND_IN = "\ud800"
+
+
+class Outline(NamedTuple):
+    """Where the first record starts in some lines, how many start, and how the lines end."""
+
+    first_start: int
+    record_count: int
+    ends_quoted: bool
+
+
+def read_records(data: bytes) -> Iterator[list[str]]:
+    """Return the fields of each record; raises `UnicodeDecodeError` before giving any."""
+    csv.field_size_limit(2**31 - 1)
+    text, bare_returns = _BARE_RETURN.subn(_STAND_IN, data.decode())
+    records = filter(None, csv.reader(io.StringIO(text, newline="\n")))
+    if bare_returns:
+        return ([field.replace(_STAND_IN, "\r") for field in record] for record in records)
+    return records
+
+
+def outline(lines: bytes, starts_quoted: bool) -> Outline:
+    """Locate the records in whole lines, given whether the lines begin inside a quoted field."""
+    if not lines:
+        return Outline(0, 0, starts_quoted)
+    opened = b'"' + lines if starts_quoted else lines
+    *complete, unfinished = _QUOTED_FIELD.sub(lambda field: b"x" * len(field[0]), opened).split(
+        b"\n"
+    )
+    count = len(complete) - complete.count(b"") - complete.count(b"\r") + bool(unfinished)
+    if starts_quoted:
+        return Outline(len(complete[0]) if complete else 0, count - 1, bool(unfinished))
+    return Outline(0, count, bool(unfinished))
+
+
+def read_lines(file: BinaryIO, start: int, end: int) -> tuple[int, bytes]:
+    """Return the lines that begin in the byte range `[start, end)`, and where the first begins."""
+    file.seek(max(start - 1, 0))
+    if start:
+        file.readline()
+    position = file.tell()
+    lines = file.read(end - position) if position < end else b""
+    if lines and not lines.endswith(b"\n"):
+        lines += file.readline()
+    if position == 0 and lines.startswith(codecs.BOM_UTF8):
+        return len(codecs.BOM_UTF8), without_bom(lines)
+    return position, lines
+
+
+def read_header(file: BinaryIO) -> list[str]:
+    """Return the first record of a file that has one, without reading further."""
+    file.seek(0)
+    lines, started, quoted = [], 0, False
+    for line in file:
+        lines.append(line if lines else without_bom(line))
+        _, count, quoted = outline(lines[-1], quoted)
+        started += count
+        if started and not quoted:
+            break
+    return next(read_records(b"".join(lines)))
+
+
+def without_bom(file_start: bytes) -> bytes:
+    """Remove a leading byte order mark."""
+    return file_start.removeprefix(codecs.BOM_UTF8)
