@@ -222,7 +222,7 @@ def stream_dedup_with_expiry(
     """Pass the valid messages whose id is new or has been quiet for more than 24 hours."""
 
     def passing(stream: DataFrame) -> DataFrame:
-        ids = accepted(decode_messages(stream, EMPLOYEES)).select(*ARRIVAL, "item.id")
+        ids = accepted(decode_messages(stream, EMPLOYEES.narrowed())).select(*ARRIVAL, "item.id")
         return dedup_with_expiry(ids, ["id"], ARRIVAL, quiet=timedelta(hours=24))
 
     emitted = _emitted(spark, replay(spark, data_dir, restarts), passing)

@@ -28,6 +28,8 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 # The JSON numbers that Spark does not hand back as written: fractions, exponents and -0.
 _RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
+# A quick test that most messages, being all strings, fail. It passes over the colons of a time.
+_MAY_HOLD_NUMBER = r":(?<![0-9]:)\s*[-0-9]"
 
 
 def parse_objects(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -72,7 +74,8 @@ def _quote_numbers(text: Column, fields: Sequence[str]) -> Column:
     """Keep the number 1e5 from arriving as '100000.0', which looks like a whole number."""
     names = "|".join(re.escape(json.dumps(name, ensure_ascii=False)) for name in fields)
     member = rf"([{{,]\s*+(?:{names})\s*+:\s*+)({_RESPELLED_NUMBER})(?=\s*+[,}}])"
-    return F.regexp_replace(text, member, '$1"$2"')
+    quoted = F.regexp_replace(text, member, '$1"$2"')
+    return F.when(text.rlike(_MAY_HOLD_NUMBER), quoted).otherwise(text)
 
 
 def _marked_text() -> Column:

@@ -10,6 +10,7 @@ import logging
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,37 +31,31 @@ _ENTRIES = pa.schema(
     [("object_key", pa.string()), ("last_modified", pa.timestamp("us")), ("size_bytes", pa.int64())]
 )
 LISTING_SCHEMA = from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True)
+_BATCH_ENTRIES = 10_000
 
 
 class LandingZone:
     """A folder tree of files, each known by its path below the root, its `object_key`.
 
-    Args:
-        split_bytes: Files above this size are read by several tasks.
-        spread_depth: Folders down to this depth are dealt out among tasks for listing; each task
-            lists whatever lies deeper in its folders.
+    Files larger than `split_bytes` are read by several tasks.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES, spread_depth: int = 2
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES) -> None:
         self.spark = spark
         self.root = Folder(spark, root).path
         self._split_bytes = split_bytes
-        self._spread_depth = spread_depth
 
     def list_objects(self) -> DataFrame:
-        """List every file at any depth: `object_key, last_modified` (UTC) and `size_bytes`."""
+        """List every file at any depth: `object_key, last_modified` (UTC) and `size_bytes`.
+
+        One task walks down until it has found enough folders to deal out among the others.
+        """
         tasks = self.spark.sparkContext.defaultParallelism
-        entries = self.spark.range(1, numPartitions=1).select(
-            F.lit("").alias("object_key"),
-            F.lit(None).cast("timestamp_ntz").alias("last_modified"),
-            F.lit(None).cast("bigint").alias("size_bytes"),
+        top = self.spark.range(1, numPartitions=1).mapInArrow(
+            partial(_list_top, self.root, tasks), LISTING_SCHEMA
         )
-        for _ in range(self._spread_depth):
-            opened = entries.mapInArrow(partial(_open_folders, self.root, False), LISTING_SCHEMA)
-            entries = opened.repartition(tasks, "object_key")
-        return entries.mapInArrow(partial(_open_folders, self.root, True), LISTING_SCHEMA)
+        dealt = top.repartition(tasks, "object_key")
+        return dealt.mapInArrow(partial(_list_subtrees, self.root), LISTING_SCHEMA)
 
     def list_files(self) -> DataFrame:
         """List the files whose names end in '.csv', in lower case."""
@@ -107,26 +102,42 @@ class RestoredLandingZone(LandingZone):
         return dated.select("object_key", landed_at, "size_bytes")
 
 
-def _open_folders(
-    root: str, recursive: bool, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pass files through, and replace each folder by what it holds."""
+def _list_top(root: str, enough: int, _: object) -> Iterator[pa.RecordBatch]:
+    """List the tree level by level; once a level has `enough` folders, pass them on unlisted."""
+    file_system, base = open_file_system(root)
+    level = [file_system.get_file_info(base)]
+    while 0 < len(level) < max(enough, 2):
+        deeper = []
+        for folder in level:
+            found = file_system.get_file_info(fs.FileSelector(folder.path, allow_not_found=True))
+            yield from _entries(base, (info for info in found if info.is_file))
+            deeper += (info for info in found if info.type == fs.FileType.Directory)
+        level = deeper
+    yield from _entries(base, level)
+
+
+def _list_subtrees(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files through, and replace each folder by all files below it."""
     file_system, base = open_file_system(root)
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid())
         for folder in batch.filter(batch["size_bytes"].is_null())["object_key"].to_pylist():
-            path = f"{base}/{folder}" if folder else base
-            selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
-            entries = [
-                {
-                    "object_key": info.path[len(base) + 1 :],
-                    "last_modified": info.mtime_ns // 1000 if info.is_file else None,
-                    "size_bytes": info.size if info.is_file else None,
-                }
-                for info in file_system.get_file_info(selector)
-                if info.is_file or (info.type == fs.FileType.Directory and not recursive)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+            subtree = fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=True)
+            found = file_system.get_file_info(subtree)
+            yield from _entries(base, (info for info in found if info.is_file))
+
+
+def _entries(base: str, found: Iterable[fs.FileInfo]) -> Iterator[pa.RecordBatch]:
+    entries = (
+        {
+            "object_key": info.path[len(base) + 1 :],
+            "last_modified": info.mtime_ns // 1000 if info.is_file else None,
+            "size_bytes": info.size if info.is_file else None,
+        }
+        for info in found
+    )
+    while batch := list(islice(entries, _BATCH_ENTRIES)):
+        yield pa.RecordBatch.from_pylist(batch, _ENTRIES)
 
 
 def _write_objects(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType
 
@@ -73,6 +73,11 @@ class TableSpec:
             ]
         )
 
+    def narrowed(self, *columns: str) -> TableSpec:
+        """Keep only `columns` and those that decide validity and order, so that less is parsed."""
+        kept = {*columns, *self.mandatory, self.cursor}
+        return replace(self, schema=StructType([f for f in self.schema if f.name in kept]))
+
     def type_of(self, column: str) -> DataType:
         """Return a column's type in the source."""
         return self.schema[column].dataType

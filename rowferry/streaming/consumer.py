@@ -102,10 +102,11 @@ class Consumer(StreamJob):
         Both kinds come from one query so that they share its batches, and only the winners pass
         through the state store.
         """
-        decoded = decode_messages(stream, self._spec)
-        winners = self._winners(accepted(decoded)).select(F.struct("*").alias("item"))
+        valid = accepted(decode_messages(stream, self._spec))
+        winners = self._winners(valid).select(F.struct("*").alias("item"))
+        judged = decode_messages(stream, self._spec.narrowed())
         reject = F.when(F.col("reason").isNotNull(), F.struct(*self._arrival, "reason", "value"))
-        return winners.unionByName(decoded.select(reject.alias("reject")), allowMissingColumns=True)
+        return winners.unionByName(judged.select(reject.alias("reject")), allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         total, written, rejected = rows.agg(*map(F.count, ("*", "item", "reject"))).first()

@@ -45,7 +45,7 @@ class IngestMetrics(StreamJob):
         alert_one_in: int = 10,
     ) -> None:
         super().__init__(spark, state_dir)
-        self._spec, self._window, self._alert_one_in = spec, window, alert_one_in
+        self._spec, self._window, self._alert_one_in = spec.narrowed(), window, alert_one_in
         schema = StructType.fromDDL(_METRICS)
         self.table = KeyedTable(spark, f"{state_dir}/metrics", schema, ["window_start"])
 
@@ -108,7 +108,7 @@ class ControlTotals(StreamJob):
         self, spark: SparkSession, spec: TableSpec, group: str, amount: str, state_dir: str
     ) -> None:
         super().__init__(spark, state_dir)
-        self._spec, self._group, self._amount = spec, group, amount
+        self._spec, self._group, self._amount = spec.narrowed(group, amount), group, amount
         schema = StructType(
             [
                 spec.item_schema[group],
