@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +13,10 @@ from rowferry.sources.topic import ARRIVAL
 from rowferry.spec import TableSpec
 
 
-def lost_dates(messages: DataFrame, field: str) -> DataFrame:
+def lost_dates(messages: DataFrame, spec: TableSpec, field: str) -> DataFrame:
     """Group the non-empty strings under `field` that are no date by `shape`, with digits as 9."""
     text = F.col("text")
-    strings = scalar_field(messages, field, into="text", numbers=False)
+    strings = scalar_field(messages, field, spec.columns, into="text", numbers=False)
     spellings = strings.where((text != "") & parse_date(text).isNull()).groupBy(text).count()
     return spellings.groupBy(F.regexp_replace("text", "[0-9]", "9").alias("shape")).agg(
         F.sum("count").alias("message_count"),
@@ -27,9 +25,10 @@ def lost_dates(messages: DataFrame, field: str) -> DataFrame:
     )
 
 
-def spelling_collisions(messages: DataFrame, key: str) -> DataFrame:
+def spelling_collisions(messages: DataFrame, spec: TableSpec, key: str) -> DataFrame:
     """Find the integer keys that arrive under several spellings, such as '7' and '007'."""
-    texts = parse_objects(messages, [key]).groupBy(F.col("record")[key].alias("spelling")).count()
+    parsed = parse_objects(messages, [key], spec.columns)
+    texts = parsed.groupBy(F.col("record")[key].alias("spelling")).count()
     spelled = texts.withColumn(key, parse_integer(F.col("spelling"))).dropna(subset=[key])
     keys = spelled.groupBy(key).agg(
         F.count("*").alias("spelling_count"),
@@ -39,14 +38,20 @@ def spelling_collisions(messages: DataFrame, key: str) -> DataFrame:
     return keys.where(F.col("spelling_count") > 1)
 
 
-def field_drift(messages: DataFrame, known: Sequence[str]) -> DataFrame:
-    """List each top-level key and kind of value, how often and when it came, and if it is known."""
-    fields = object_members(messages).groupBy("field_name", "json_kind")
-    return fields.agg(
+def field_drift(messages: DataFrame, spec: TableSpec) -> DataFrame:
+    """List each top-level key and kind of value, how often and when it came, and if it is kept."""
+    shapes = object_members(messages, spec.columns).groupBy("members")
+    seen = shapes.agg(
         F.count("*").alias("message_count"),
         F.min("appended_at").alias("first_seen"),
         F.max("appended_at").alias("last_seen"),
-        F.col("field_name").isin(*known).alias("in_schema"),
+    )
+    fields = seen.select("*", F.inline("members")).groupBy("field_name", "json_kind")
+    return fields.agg(
+        F.sum("message_count").alias("message_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.col("field_name").isin(*spec.item_columns).alias("in_schema"),
     )
 
 

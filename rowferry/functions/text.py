@@ -5,6 +5,8 @@ Parsing is strict about spelling and gives null rather than an error, with ANSI
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -12,6 +14,7 @@ from pyspark.sql.types import (
     DateType,
     IntegralType,
     LongType,
+    StringType,
     TimestampNTZType,
     TimestampType,
 )
@@ -30,6 +33,8 @@ INSTANT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"
 def parse_value(text: Column, data_type: DataType) -> Column:
     """Read `text` as `data_type`; null if it is not a proper spelling of such a value."""
     match data_type:
+        case StringType():
+            return text
         case IntegralType():
             spelling = _INTEGER
         case DateType():
@@ -70,6 +75,13 @@ def drop_zero_fraction(text: Column) -> Column:
     return F.regexp_replace(text, r"\A( *[+-]?[0-9]+)\.0+( *)\z", "$1$2")
 
 
+def without_bom(content: Column) -> Column:
+    """Remove a leading UTF-8 byte order mark from bytes."""
+    size = len(codecs.BOM_UTF8)
+    has_mark = F.substring(content, 1, size) == F.lit(codecs.BOM_UTF8)
+    return F.when(has_mark, F.substr(content, F.lit(size + 1))).otherwise(content)
+
+
 def utf8_text(value: Column) -> Column:
     """Decode bytes as UTF-8; null if they are not valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))

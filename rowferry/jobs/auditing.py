@@ -184,7 +184,7 @@ FROM records LEFT JOIN errors USING (object_key) GROUP BY ALL
 
 def lost_dates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which spellings of `joining_date` the load turns into no date, and how often."""
-    return messages.lost_dates(table(spark, data_dir, "topic_messages"), "joining_date")
+    return messages.lost_dates(table(spark, data_dir, "topic_messages"), EMPLOYEES, "joining_date")
 
 
 LOST_DATES_REPORT_SQL = f"""
@@ -200,7 +200,7 @@ GROUP BY shape
 
 def id_spelling_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that arrive under several spellings, which a deduplication on text lets pass."""
-    return messages.spelling_collisions(table(spark, data_dir, "topic_messages"), "id")
+    return messages.spelling_collisions(table(spark, data_dir, "topic_messages"), EMPLOYEES, "id")
 
 
 ID_SPELLING_COLLISIONS_SQL = f"""
@@ -214,7 +214,7 @@ WHERE number IS NOT NULL GROUP BY number HAVING spelling_count > 1
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys and kinds of value in the messages, including those that the load drops."""
-    return messages.field_drift(table(spark, data_dir, "topic_messages"), EMPLOYEES.item_columns)
+    return messages.field_drift(table(spark, data_dir, "topic_messages"), EMPLOYEES)
 
 
 MESSAGE_FIELD_DRIFT_SQL = f"""
@@ -303,12 +303,11 @@ FROM ids
 def trace_ids_across_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each id in the source, the files and the messages, and tell if the target has it."""
     spelled_id = parse_integer(F.col("record.id")).alias("id")
+    published = parse_objects(table(spark, data_dir, "topic_messages"), ["id"], EMPLOYEES.columns)
     hops = {
         "source_rows": table(spark, data_dir, "employee_data"),
         "file_records": bind_records(landed_blocks(spark, data_dir), ["id"]).select(spelled_id),
-        "message_count": parse_objects(table(spark, data_dir, "topic_messages"), ["id"]).select(
-            spelled_id
-        ),
+        "message_count": published.select(spelled_id),
         "in_target": table(spark, data_dir, "emp_details"),
     }
     return target.count_across_hops(hops, "id").withColumn("in_target", F.col("in_target") > 0)

@@ -202,7 +202,8 @@ def stream_dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def first_of_each_text(stream: DataFrame) -> DataFrame:
-        texts = parse_objects(stream, ["id"]).select(F.col("record.id").alias("id_text"), *ARRIVAL)
+        parsed = parse_objects(stream, ["id"], EMPLOYEES.columns)
+        texts = parsed.select(F.col("record.id").alias("id_text"), *ARRIVAL)
         return dedup_by_key(texts, ["id_text"], ARRIVAL)
 
     emitted = _emitted(spark, replay(spark, data_dir, BATCH_CUTS), first_of_each_text)
@@ -222,7 +223,7 @@ def stream_dedup_with_expiry(
     """Pass the valid messages whose id is new or has been quiet for more than 24 hours."""
 
     def passing(stream: DataFrame) -> DataFrame:
-        ids = accepted(decode_messages(stream, EMPLOYEES.narrowed())).select(*ARRIVAL, "item.id")
+        ids = accepted(decode_messages(stream, EMPLOYEES, only=())).select(*ARRIVAL, "item.id")
         return dedup_with_expiry(ids, ["id"], ARRIVAL, quiet=timedelta(hours=24))
 
     emitted = _emitted(spark, replay(spark, data_dir, restarts), passing)

@@ -49,7 +49,7 @@ FLATTEN_RECORD_SQL = f"WITH {MESSAGES} SELECT partition_no, msg_offset, {FIELDS}
 
 def json_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each message into the flat record of an item; `is_object` shows the malformed ones."""
-    flat = records.json_to_records(_messages(spark, data_dir), EMPLOYEES.item_columns, _POSITION)
+    flat = records.json_to_records(_messages(spark, data_dir), EMPLOYEES, _POSITION)
     return records.parse_dates(flat, ["joining_date"])
 
 
@@ -126,5 +126,5 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fields(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
-    parsed = parse_objects(_messages(spark, data_dir), names)
+    parsed = parse_objects(_messages(spark, data_dir), names, EMPLOYEES.columns)
     return records.flatten_record(parsed, "record", _POSITION)

@@ -154,7 +154,7 @@ def redeliver_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     reports, log = table(spark, data_dir, "delivery_reports"), _scratch_log(spark)
     files = landed_files(spark, data_dir)
     undelivered = redeliver(reports, files, blocks_from_objects, log, "redelivery")
-    resent = parse_objects(log.read(), ["id", "name", "timestamp"])
+    resent = parse_objects(log.read(), ["id", "name", "timestamp"], EMPLOYEES.columns)
     return undelivered.join(resent, ["object_key", "record_no"], "left").select(
         "object_key", "record_no", F.col("record").isNotNull().alias("resent"), "record.*"
     )

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.csv_text import split_fields
+
 # Where a record came from. Records arrive in this order.
 ORIGIN = ("last_modified", "object_key", "record_no")
 
@@ -42,7 +44,8 @@ def bind_records(blocks: DataFrame, columns: Sequence[str], keep_empty: bool = F
     block without records gives one row with a null `record_no`, for its `problem` and `has_header`.
     """
     positions = F.array(*(_last_position(F.lit(name)) for name in columns))
-    values = (F.get("fields", F.col("positions")[i]).alias(n) for i, n in enumerate(columns))
+    fields, places = F.col("fields"), F.col("positions")
+    values = (F.get(fields, F.get(places, i)).alias(name) for i, name in enumerate(columns))
     layout = {"positions": positions, "width": F.array_size("header")}
     return _one_row_per_record(blocks, layout, keep_empty).select(
         *ORIGIN,
@@ -84,6 +87,6 @@ def _one_row_per_record(
 ) -> DataFrame:
     """Explode blocks into `fields` and `record_no`; `layout` is worked out once per block."""
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    fields = explode("records").alias("position", "fields")
-    exploded = blocks.withColumns(layout).select("*", fields)
-    return exploded.withColumn("record_no", F.col("first_record_no") + F.col("position"))
+    exploded = blocks.withColumns(layout).select("*", explode("records").alias("place", "written"))
+    record_no = F.col("first_record_no") + F.col("place")
+    return exploded.withColumns({"record_no": record_no, "fields": split_fields(F.col("written"))})

@@ -1,7 +1,11 @@
-"""Strict reading of each message's `value` as a JSON object, with Spark's own JSON reader.
+"""Strict reading of each message's `value` as a JSON object.
 
 A value counts as an object only if it is valid UTF-8 and exactly one well-formed JSON object.
 Keys match exactly, and the last value of a repeated key counts.
+
+Nearly all messages of a topic are *plain*: the same keys in the same order, its `layout`, each
+with a string. Those are cut at their quotes, at a fraction of the cost of `from_json`, which reads
+all others. The layout therefore affects only the speed, never the result.
 """
 
 from __future__ import annotations
@@ -24,63 +28,118 @@ _STRICT = {
     "maxStringLen": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
 }
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
+
+# JSON strings: any, one without escapes, and one with any escape but that of a quote.
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_LITERAL_STRING = r'"[^"\\\x00-\x1f]*+"'
+_QUOTELESS_STRING = r'"(?:[^"\\\x00-\x1f]++|\\[\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 # The JSON numbers that Spark does not hand back as written: fractions, exponents and -0.
 _RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
-# A quick test that most messages, being all strings, fail. It passes over the colons of a time.
-_MAY_HOLD_NUMBER = r":(?<![0-9]:)\s*[-0-9]"
+_STRING_MARK = "s"
 
 
-def parse_objects(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+def parse_objects(
+    messages: DataFrame, fields: Sequence[str], layout: Sequence[str] | None = None
+) -> DataFrame:
     """Add `record`, a struct of the named top-level fields as text; null if there is no object.
 
     A string gives its content, another value its JSON text, and a JSON null or a missing key
-    gives null.
+    gives null. `layout` must include the fields, and by default consists of them.
     """
-    text = _quote_numbers(utf8_text(F.col("value")), fields)
-    return _read_whole(messages, text, _text_struct(fields), fields[0], "record")
+    cut, plain = _cut_plain(messages, fields, layout or fields)
+    text = _quote_numbers(F.col("_text"), fields)
+    parsed, other = _parse_others(cut, text, _text_struct(fields), seal_key=fields[0])
+    from_pieces = F.struct(*(value.alias(name) for name, value in plain.items()))
+    record = F.when(F.col("_is_plain"), from_pieces).otherwise(other)
+    return parsed.select(*messages.columns, computed_once(record).alias("record"))
 
 
-def scalar_field(messages: DataFrame, field: str, into: str, numbers: bool = True) -> DataFrame:
+def scalar_field(
+    messages: DataFrame, field: str, layout: Sequence[str], into: str, numbers: bool = True
+) -> DataFrame:
     """Add the text of the string, or with `numbers` the number, under `field`; else null."""
+    cut, plain = _cut_plain(messages, [field], layout)
     name = _STRING_MARK + field
-    text = _quote_numbers(_marked_text(), [name])
-    parsed, marked = _read_whole(messages, text, _text_struct([name]), name, into), F.col(into)[name]
+    text = _quote_numbers(_mark_strings(F.col("_text")), [name])
+    parsed, other = _parse_others(cut, text, _text_struct([name]), seal_key=name)
+    marked = other[name]
     kind = _kind(marked)
-    scalar = F.when(kind == "string", _unmarked(marked)).when((kind == "number") & numbers, marked)
-    return parsed.withColumn(into, scalar)
+    scalar = (
+        F.when(F.col("_is_plain"), plain[field])
+        .when(kind == "string", _unmarked(marked))
+        .when((kind == "number") & numbers, marked)
+    )
+    return parsed.select(*messages.columns, computed_once(scalar).alias(into))
 
 
-def object_members(messages: DataFrame) -> DataFrame:
-    """Repeat each object's row once per top-level key, with `field_name` and `json_kind`."""
-    parsed = _read_whole(messages, _marked_text(), MapType(StringType(), StringType()), "", "_map")
-    keys, entries = F.map_keys("_map"), F.map_entries("_map")
+def object_members(messages: DataFrame, layout: Sequence[str]) -> DataFrame:
+    """Add `members`: each top-level key's `field_name` and `json_kind`; null without an object."""
+    cut, _ = _cut_plain(messages, [], layout)
+    schema = MapType(StringType(), StringType())
+    parsed, other = _parse_others(cut, _mark_strings(F.col("_text")), schema, seal_key="")
+    keys, values = F.reverse(F.map_keys("_map")), F.reverse(F.map_values("_map"))
 
-    def is_last_of_its_key(entry: Column, position: Column) -> Column:
-        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - position
+    def last_of(key: Column) -> Column:
+        value = F.element_at(values, F.array_position(keys, key).cast("int"))
+        return _member(_unmarked(key), _kind(value))
 
-    last_entries = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(
-        F.filter(entries, is_last_of_its_key)
+    all_strings = F.array(*(_member(F.lit(name), F.lit("string")) for name in layout))
+    members = F.when(F.col("_is_plain"), all_strings).otherwise(
+        F.transform(F.array_distinct(keys), last_of)
     )
-    return parsed.withColumn("_member", F.explode(last_entries)).select(
-        *messages.columns,
-        _unmarked(F.col("_member.key")).alias("field_name"),
-        _kind(F.col("_member.value")).alias("json_kind"),
+    return parsed.withColumn("_map", other).select(*messages.columns, members.alias("members"))
+
+
+def _cut_plain(
+    messages: DataFrame, fields: Sequence[str], layout: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Add `_text` and `_is_plain`, and return the value that each field has in a plain message."""
+    members, places, quotes = [], {}, 0
+    for name in layout:
+        key = _json_string(name)
+        value = _LITERAL_STRING if name in fields else _QUOTELESS_STRING
+        members.append(f"{re.escape(key)}: ?{value}")
+        quotes += key.count('"') + 2
+        places[name] = quotes - 1
+    text = utf8_text(F.col("value"))
+    is_plain = text.rlike(rf"\A\{{{', ?'.join(members)}\}}\z")
+    needed = max((places[name] for name in fields), default=0) + 2
+    cut = messages.withColumns({"_text": text, "_is_plain": is_plain}).withColumn(
+        "_pieces", F.when(F.col("_is_plain"), F.split("_text", '"', needed))
     )
+    pieces = F.col("_pieces")
+    return cut, {name: F.get(pieces, places[name]) for name in fields}
+
+
+def _parse_others(
+    cut: DataFrame, text: Column, schema: DataType, seal_key: str
+) -> tuple[DataFrame, Column]:
+    """Parse the messages that are not plain; the column is null unless `text` is one object.
+
+    `from_json` ignores whatever follows the first value. The text is therefore read as the
+    first element of an array that must end in a seal, a hash that the payload cannot contain.
+    """
+    seal, frame = F.xxhash64("value").cast("string"), F.col("_frame")
+    framed = F.concat(F.lit("["), text, F.lit(f',{{{_json_string(seal_key)}:"'), seal, F.lit('"}]'))
+    read = F.when(~F.col("_is_plain"), F.from_json(framed, ArrayType(schema), _STRICT))
+    is_whole = (F.size(frame) == 2) & (F.get(frame, 1)[seal_key] == seal)
+    return cut.withColumn("_frame", read), F.when(is_whole, F.get(frame, 0))
 
 
 def _quote_numbers(text: Column, fields: Sequence[str]) -> Column:
     """Keep the number 1e5 from arriving as '100000.0', which looks like a whole number."""
-    names = "|".join(re.escape(json.dumps(name, ensure_ascii=False)) for name in fields)
+    names = "|".join(re.escape(_json_string(name)) for name in fields)
     member = rf"([{{,]\s*+(?:{names})\s*+:\s*+)({_RESPELLED_NUMBER})(?=\s*+[,}}])"
-    quoted = F.regexp_replace(text, member, '$1"$2"')
-    return F.when(text.rlike(_MAY_HOLD_NUMBER), quoted).otherwise(text)
+    return F.regexp_replace(text, member, '$1"$2"')
 
 
-def _marked_text() -> Column:
+def _mark_strings(text: Column) -> Column:
     """Spark hands back "1" and 1 alike, so start every string, keys too, with a mark."""
-    return F.regexp_replace(utf8_text(F.col("value")), _STRING_TOKEN, f'"{_STRING_MARK}$1"')
+    return F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_STRING_MARK) + 1))
 
 
 def _kind(marked: Column) -> Column:
@@ -95,27 +154,13 @@ def _kind(marked: Column) -> Column:
     )
 
 
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_STRING_MARK) + 1))
-
+def _member(name: Column, kind: Column) -> Column:
+    return F.struct(name.alias("field_name"), kind.alias("json_kind"))
 
-def _text_struct(fields: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in fields])
 
+def _json_string(text: str) -> str:
+    return json.dumps(text, ensure_ascii=False)
 
-def _read_whole(
-    messages: DataFrame, text: Column, schema: DataType, seal_key: str, into: str
-) -> DataFrame:
-    """Parse `text` into the column `into`, which is null unless all of the text is one object.
 
-    `from_json` ignores whatever follows the first value. The text is therefore read as the
-    first element of an array that must end in a seal, a hash that the payload cannot contain.
-    """
-    seal = F.xxhash64("value").cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(f',{{{json.dumps(seal_key)}:"'), seal, F.lit('"}]'))
-    is_whole = (F.size("_frame") == 2) & (F.get("_frame", 1)[seal_key] == seal)
-    return (
-        messages.withColumn("_frame", computed_once(F.from_json(framed, ArrayType(schema), _STRICT)))
-        .withColumn(into, F.when(is_whole, F.get("_frame", 0)))
-        .drop("_frame")
-    )
+def _text_struct(fields: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in fields])

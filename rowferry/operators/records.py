@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rowferry.functions.once import computed_once
 from rowferry.functions.text import (
     drop_zero_fraction,
     format_value,
@@ -44,10 +45,11 @@ def flatten_record(rows: DataFrame, struct: str, keep: Sequence[str] = ()) -> Da
     return rows.select(*keep, f"{struct}.*")
 
 
-def json_to_records(messages: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Flatten each payload into text columns. `is_object` is false for a malformed one."""
-    parsed = parse_objects(messages, fields).withColumn("is_object", F.col("record").isNotNull())
-    return flatten_record(parsed, "record", [*keep, "is_object"])
+def json_to_records(messages: DataFrame, spec: TableSpec, keep: Sequence[str]) -> DataFrame:
+    """Flatten each payload into an item's columns as text. `is_object` is false if malformed."""
+    parsed = parse_objects(messages, spec.item_columns, spec.columns)
+    flagged = parsed.withColumn("is_object", F.col("record").isNotNull())
+    return flatten_record(flagged, "record", [*keep, "is_object"])
 
 
 def parse_dates(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -74,10 +76,16 @@ def shape_items(records: DataFrame, spec: TableSpec) -> DataFrame:
     `reason` is null for a valid item, else `bad_` and the first mandatory column without a
     readable value.
     """
-    values = {
-        name: parse_value(F.col("record")[name], spec.type_of(name)) for name in spec.item_columns
-    }
-    return _with_item(records, values, spec)
+    record = F.col("record")
+
+    def read(name: str) -> Column:
+        text = record[name]
+        value = parse_value(text, spec.type_of(name))
+        # A readable date is already spelled the way items hold it.
+        return F.when(value.isNotNull(), text) if name in spec.text_dates else value
+
+    item = F.struct(*(read(name).alias(name) for name in spec.item_columns))
+    return _judged(records.withColumn("item", computed_once(item)), spec)
 
 
 def source_items(source: DataFrame, spec: TableSpec) -> DataFrame:
@@ -85,19 +93,26 @@ def source_items(source: DataFrame, spec: TableSpec) -> DataFrame:
 
     CSV cannot tell null text from empty text, so null text becomes ''.
     """
-    values = {
-        name: F.coalesce(name, F.lit("")) if spec.type_of(name) == StringType() else F.col(name)
-        for name in spec.item_columns
-    }
-    return _with_item(source, values, spec)
 
+    def carried(name: str) -> Column:
+        if name in spec.text_dates:
+            return format_value(F.col(name), spec.type_of(name))
+        return F.coalesce(name, F.lit("")) if spec.type_of(name) == StringType() else F.col(name)
 
-def decode_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
+    item = F.struct(*(carried(name).alias(name) for name in spec.item_columns))
+    return _judged(source.withColumn("item", item), spec)
+
+
+def decode_messages(
+    messages: DataFrame, spec: TableSpec, only: Sequence[str] | None = None
+) -> DataFrame:
     """Add each message's text `record`, `item`, change time `changed_at` and rejection `reason`.
 
     `reason` is null for a valid message. Otherwise it is the first that applies of `empty`,
-    `not_json_object` and the reasons of `shape_items`.
+    `not_json_object` and the reasons of `shape_items`. With `only`, no other columns are read
+    than these and the ones that decide validity and order.
     """
+    read = spec if only is None else spec.narrowed(*only)
     record = F.col("record")
     reason = (
         F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, "empty")
@@ -105,7 +120,7 @@ def decode_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
         .otherwise(F.col("reason"))
     )
     changed_at = parse_value(record[spec.cursor], spec.type_of(spec.cursor))
-    shaped = shape_items(parse_objects(messages, spec.columns), spec)
+    shaped = shape_items(parse_objects(messages, read.columns, spec.columns), read)
     return shaped.withColumns({"reason": reason, "changed_at": changed_at})
 
 
@@ -133,11 +148,10 @@ def repair_whole_numbers(messages: DataFrame, spec: TableSpec) -> DataFrame:
     return accepted(shape_items(invalid.withColumn("record", repaired), spec))
 
 
-def _with_item(rows: DataFrame, values: dict[str, Column], spec: TableSpec) -> DataFrame:
-    reason = F.coalesce(*(F.when(values[name].isNull(), f"bad_{name}") for name in spec.mandatory))
-    stored = values | {
-        name: F.coalesce(format_value(values[name], spec.type_of(name)), F.lit(spec.missing_date))
-        for name in spec.text_dates
-    }
-    item = F.struct(*(value.alias(name) for name, value in stored.items()))
-    return rows.withColumns({"item": item, "reason": reason})
+def _judged(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the `reason` of each `item`, and then fill in its missing dates."""
+    item = filled = F.col("item")
+    reason = F.coalesce(*(F.when(F.isnull(item[name]), f"bad_{name}") for name in spec.mandatory))
+    for name in spec.text_dates:
+        filled = filled.withField(name, F.coalesce(item[name], F.lit(spec.missing_date)))
+    return rows.withColumns({"item": filled, "reason": reason})

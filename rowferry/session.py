@@ -29,7 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rowferry-"))
     return context.getCheckpointDir()
@@ -46,6 +46,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def cores(spark: SparkSession) -> int:
+    """Return the number of tasks that can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks a shuffle feeds, which is how far hot keys get spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,228 +1,95 @@
 """Read CSV files whose headers, encodings and sizes are not known in advance.
 
 Spark's CSV reader binds fields by position, cannot tell an empty field from a missing one, and
-gives a file with quoted line breaks to a single task. These readers instead produce *blocks*,
-runs of raw records that `rowferry.operators.csv_records` binds to names:
+replaces bytes that are not UTF-8. These readers instead produce *blocks*, runs of raw records
+that `rowferry.operators.csv_records` binds to names:
 
     object_key, last_modified   the file
     problem                     null, 'not_utf8' or 'unreadable'
-    header                      the file's first record; null if it has none or has a problem
+    header                      the fields of the file's first record; null if it has none
     first_record_no             the position of the block's first record, from 1 after the header
-    records                     up to `BLOCK_RECORDS` records, each an array of fields
+    records                     up to `BLOCK_RECORDS` records, as they are written
 
-Every file gives at least one block, so that files without records can be accounted for.
+Every file gives at least one block, so that files without records can be accounted for. The
+blocks of a large file are shared out among many tasks.
 """
 
 from __future__ import annotations
 
-import io
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import islice
-from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowferry.sources.csv_bytes import outline, read_header, read_lines, read_records, without_bom
-from rowferry.sources.task_files import open_file_system
-
-NOT_UTF8 = "not_utf8"
-UNREADABLE = "unreadable"
+from rowferry.functions.csv_text import first_record, record_runs, split_fields, split_records
+from rowferry.functions.text import utf8_text, without_bom
+from rowferry.session import cores
+from rowferry.sources.file_pieces import NOT_UTF8, fetch_pieces, split_files, whole_files
 
 BLOCK_RECORDS = 2_000
 SPLIT_BYTES = 16 * 2**20
 
+_LARGE_OBJECT_BYTES = 2**20
 _TASK_BYTES = 128 * 2**20
 _OPEN_COST_BYTES = 64 * 2**10
-# Errors of one file. Any other error fails the task, which Spark then retries.
-_FILE_ERRORS = (FileNotFoundError, PermissionError)
-
-_FILE = [("object_key", pa.string()), ("last_modified", pa.timestamp("us"))]
-_BLOCKS = pa.schema(
-    [
-        *_FILE,
-        ("problem", pa.string()),
-        ("header", pa.list_(pa.string())),
-        ("first_record_no", pa.int64()),
-        ("records", pa.list_(pa.list_(pa.string()))),
-    ]
-)
-_OUTLINE = pa.struct(
-    [("first_start", pa.int64()), ("record_count", pa.int64()), ("ends_quoted", pa.bool_())]
-)
-_RANGES = pa.schema(
-    [
-        *_FILE,
-        ("size_bytes", pa.int64()),
-        ("range_start", pa.int64()),
-        ("problem", pa.string()),
-        ("lines_start", pa.int64()),
-        ("if_unquoted", _OUTLINE),
-        ("if_quoted", _OUTLINE),
-    ]
-)
-
-_Row = dict[str, Any]
 
 
 def blocks_from_objects(objects: DataFrame) -> DataFrame:
-    """Read files held in a table as `object_key, last_modified, content`."""
-    files = objects.select("object_key", "last_modified", "content")
-    return files.mapInArrow(_read_objects, from_arrow_schema(_BLOCKS, prefer_timestamp_ntz=True))
-
-
-def blocks_from_files(files: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Read the files under `root` that a stored listing names.
+    """Read files held in a table as `object_key, last_modified, content`.
 
-    `files` has `object_key, last_modified, size_bytes` and is read more than once. A file larger
-    than `split_bytes` is read by many tasks.
+    Small files are read where they lie; only the blocks of large ones are shuffled.
     """
-    size = F.col("size_bytes")
-    work, largest = files.agg(F.sum(size + _OPEN_COST_BYTES), F.max(size)).first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil((work or 0) / _TASK_BYTES))
-    pieces = files.where(size <= split_bytes).select(
-        "object_key",
-        "last_modified",
-        F.lit(None).cast("string").alias("problem"),
-        F.lit(0).cast("bigint").alias("start"),
-        F.lit(None).cast("bigint").alias("length"),
-        F.lit(0).cast("bigint").alias("records_before"),
-    )
-    if (largest or 0) > split_bytes:
-        ranges = _outline_ranges(files.where(size > split_bytes), root, split_bytes, tasks)
-        pieces = pieces.unionByName(_cut_at_records(ranges))
-    return pieces.repartition(tasks).mapInArrow(
-        partial(_read_pieces, root), from_arrow_schema(_BLOCKS, prefer_timestamp_ntz=True)
-    )
-
-
-def _outline_ranges(files: DataFrame, root: str, split_bytes: int, tasks: int) -> DataFrame:
-    """Outline each byte range twice, since no task knows if its range begins inside quotes."""
-    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))
-    ranges = files.withColumn("range_start", F.explode(starts)).repartition(tasks)
-    return ranges.mapInArrow(
-        partial(_outline_batches, root, split_bytes),
-        from_arrow_schema(_RANGES, prefer_timestamp_ntz=True),
+    files = objects.withColumns(
+        {"problem": F.lit(None).cast("string"), "first_record_no": F.lit(1).cast("bigint")}
     )
+    is_large = F.length("content") > _LARGE_OBJECT_BYTES
+    shared_out = _runs(files.where(is_large)).repartition(cores(objects.sparkSession))
+    return _blocks(_runs(files.where(~is_large)).union(shared_out))
 
 
-def _cut_at_records(ranges: DataFrame) -> DataFrame:
-    """Choose the true outline of each range, and turn the ranges into pieces of whole records.
+def blocks_from_files(files: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Read the files under `root` that a stored listing names.
 
-    A range either settles the quoting state whatever it began in, or keeps it, or flips it. So a
-    range begins in the state that was last settled, flipped once per flipping range since.
+    `files` has `object_key, last_modified, size_bytes` and is read more than once. A file larger
+    than `split_bytes` is fetched by many tasks.
     """
-    in_file = Window.partitionBy("object_key")
-    in_order = in_file.orderBy("range_start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = F.col("if_unquoted.ends_quoted"), F.col("if_quoted.ends_quoted")
-    flips = F.count_if(from_outside & ~from_inside).over(earlier)
-    settled = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
-    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(False))
-    chosen = F.when(last_settled != F.col("flipped"), F.col("if_quoted")).otherwise(
-        F.col("if_unquoted")
-    )
-    has_records = F.col("problem").isNull() & (F.col("outline.record_count") > 0)
-    end = F.coalesce(F.lead("start").over(in_order), "size_bytes")
-    return (
-        ranges.withColumn("problem", F.max("problem").over(in_file))
-        .withColumn("flipped", flips.bitwiseAND(1) == 1)
-        .withColumn("outline", chosen)
-        .withColumn("records_before", F.zeroifnull(F.sum("outline.record_count").over(earlier)))
-        .withColumn("start", F.col("lines_start") + F.col("outline.first_start"))
-        .where(has_records | (F.col("range_start") == 0))
-        .withColumn("length", end - F.col("start"))
-        .select("object_key", "last_modified", "problem", "start", "length", "records_before")
+    size, slots = F.col("size_bytes"), cores(files.sparkSession)
+    measures = F.count("*"), F.sum(size), F.max(size)
+    count, total, largest = files.agg(*map(F.zeroifnull, measures)).first()
+    tasks = max(slots, math.ceil((total + count * _OPEN_COST_BYTES) / _TASK_BYTES))
+    planned = whole_files(files.where(size <= split_bytes))
+    if largest > split_bytes:
+        large = files.where(size > split_bytes)
+        planned = planned.union(split_files(large, root, split_bytes, tasks))
+    else:
+        tasks = min(tasks, max(count, 1))
+    runs = _runs(fetch_pieces(planned.repartition(tasks), root))
+    # In a small load, even one piece can be more than a core's share of the work.
+    is_uneven = min(largest, split_bytes) > max(total / slots, _LARGE_OBJECT_BYTES)
+    return _blocks(runs.repartition(slots) if is_uneven else runs)
+
+
+def _runs(pieces: DataFrame) -> DataFrame:
+    """Cut each `content` into the texts of its blocks."""
+    text = F.col("text")
+    described = pieces.withColumn("text", utf8_text(without_bom(F.col("content")))).withColumns(
+        {
+            "problem": F.coalesce("problem", F.when(text.isNull(), NOT_UTF8)),
+            "header": first_record(text),
+        }
     )
+    file = ("object_key", "last_modified", "problem", "header", "first_record_no")
+    runs = F.posexplode_outer(record_runs(text, BLOCK_RECORDS)).alias("run_no", "run")
+    return described.select(*file, runs)
 
 
-def _outline_batches(
-    root: str, split_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    file_system, base = open_file_system(root)
-    for row in _rows(batches):
-        try:
-            with file_system.open_input_file(f"{base}/{row['object_key']}") as raw:
-                start = row["range_start"]
-                position, lines = read_lines(io.BufferedReader(raw), start, start + split_bytes)
-            lines.decode()
-        except _FILE_ERRORS:
-            row["problem"] = UNREADABLE
-        except UnicodeDecodeError:
-            row["problem"] = NOT_UTF8
-        else:
-            row["lines_start"] = position
-            row["if_unquoted"], row["if_quoted"] = outline(lines, False), outline(lines, True)
-        yield pa.RecordBatch.from_pylist([row], _RANGES)
-
-
-def _read_objects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _to_batches(
-        block for row in _rows(batches) for block in _blocks(row, without_bom(row.pop("content")))
+def _blocks(runs: DataFrame) -> DataFrame:
+    skipped = F.zeroifnull("run_no").cast("bigint") * BLOCK_RECORDS
+    return runs.select(
+        "object_key",
+        "last_modified",
+        "problem",
+        split_fields(F.col("header")).alias("header"),
+        (F.col("first_record_no") + skipped).alias("first_record_no"),
+        split_records(F.coalesce("run", F.lit(""))).alias("records"),
     )
-
-
-def _read_pieces(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = open_file_system(root)
-
-    def read(piece: _Row) -> Iterable[_Row]:
-        if piece["problem"]:
-            return [_without_records(piece, piece["problem"])]
-        try:
-            raw = file_system.open_input_file(f"{base}/{piece['object_key']}")
-        except _FILE_ERRORS:
-            if piece["length"] is not None:
-                raise  # Other tasks may have read the rest of this file: never pass on a part.
-            return [_without_records(piece, UNREADABLE)]
-        with io.BufferedReader(raw) as file:
-            header = read_header(file) if piece["records_before"] else None
-            file.seek(piece["start"])
-            data = file.read(raw.size() if piece["length"] is None else piece["length"])
-        data = data if piece["start"] else without_bom(data)
-        return _blocks(piece, data, header, max(piece["records_before"], 1))
-
-    return _to_batches(block for piece in _rows(batches) for block in read(piece))
-
-
-def _blocks(
-    file: _Row, data: bytes, header: list[str] | None = None, record_no: int = 1
-) -> Iterator[_Row]:
-    """Cut whole records into blocks. Without a `header`, the first record is the header."""
-    try:
-        records = read_records(data)
-    except UnicodeDecodeError:
-        yield _without_records(file, NOT_UTF8)
-        return
-    header = header or next(records, None)
-    while True:
-        block = list(islice(records, BLOCK_RECORDS))
-        yield file | {"header": header, "first_record_no": record_no, "records": block}
-        if len(block) < BLOCK_RECORDS:
-            return
-        record_no += BLOCK_RECORDS
-
-
-def _without_records(file: _Row, problem: str) -> _Row:
-    return file | {"problem": problem, "first_record_no": 1, "records": []}
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[_Row]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-def _to_batches(blocks: Iterable[_Row]) -> Iterator[pa.RecordBatch]:
-    pending, weight = [], 0
-    for block in blocks:
-        pending.append(block)
-        weight += len(block["records"]) + 1
-        if weight >= BLOCK_RECORDS:
-            yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
-            pending, weight = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, _BLOCKS)

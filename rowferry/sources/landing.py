@@ -1,7 +1,7 @@
 """The landing zone: a folder tree in which CSV files arrive.
 
-Executors list and read it. Spark's own file listing is not used, because it runs in one process
-and leaves out empty files and names that start with '_' or '.'.
+Executors list and read it. Spark's own file listing is not used, because it gathers all names in
+one process and leaves out empty files and names that start with '_' or '.'.
 """
 
 from __future__ import annotations
@@ -10,28 +10,21 @@ import logging
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowferry.operators.csv_records import bind_records, csv_files_only, unreadable_files
-from rowferry.session import materialize
+from rowferry.session import cores, materialize
 from rowferry.sources.csv_blocks import SPLIT_BYTES, blocks_from_files
-from rowferry.sources.task_files import open_file_system
+from rowferry.sources.task_files import Entry, map_entries, open_file_system
 from rowferry.storage import Folder
 
 logger = logging.getLogger(__name__)
 
 # While the tree is being walked, an entry without a size is a folder that is yet to be listed.
-_ENTRIES = pa.schema(
-    [("object_key", pa.string()), ("last_modified", pa.timestamp("us")), ("size_bytes", pa.int64())]
-)
-LISTING_SCHEMA = from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True)
-_BATCH_ENTRIES = 10_000
+LISTING = "object_key string, last_modified timestamp_ntz, size_bytes bigint"
 
 
 class LandingZone:
@@ -50,12 +43,10 @@ class LandingZone:
 
         One task walks down until it has found enough folders to deal out among the others.
         """
-        tasks = self.spark.sparkContext.defaultParallelism
-        top = self.spark.range(1, numPartitions=1).mapInArrow(
-            partial(_list_top, self.root, tasks), LISTING_SCHEMA
-        )
+        tasks, start = cores(self.spark), self.spark.range(1, numPartitions=1)
+        top = map_entries(start, partial(_list_top, self.root, tasks), LISTING)
         dealt = top.repartition(tasks, "object_key")
-        return dealt.mapInArrow(partial(_list_subtrees, self.root), LISTING_SCHEMA)
+        return map_entries(dealt, partial(_list_subtrees, self.root), LISTING)
 
     def list_files(self) -> DataFrame:
         """List the files whose names end in '.csv', in lower case."""
@@ -92,64 +83,60 @@ class RestoredLandingZone(LandingZone):
     def restore(self, objects: DataFrame | None = None) -> None:
         """Write some rows of the backup, by default all, as files."""
         chosen = (self._backup if objects is None else objects).select("object_key", "content")
-        writes = chosen.mapInArrow(partial(_write_objects, self.root), "object_key string")
-        writes.write.format("noop").mode("append").save()
+        written = map_entries(chosen, partial(_write_objects, self.root), "object_key string")
+        written.write.format("noop").mode("append").save()
 
     def list_objects(self) -> DataFrame:
         listed = super().list_objects().withColumnRenamed("last_modified", "written_at")
-        dated = listed.join(self._backup.select("object_key", "last_modified"), "object_key", "left")
+        times = self._backup.select("object_key", "last_modified")
         landed_at = F.coalesce("last_modified", "written_at").alias("last_modified")
+        dated = listed.join(times, "object_key", "left")
         return dated.select("object_key", landed_at, "size_bytes")
 
 
-def _list_top(root: str, enough: int, _: object) -> Iterator[pa.RecordBatch]:
+def _list_top(root: str, enough: int, start: Iterable[Entry]) -> Iterator[Entry]:
     """List the tree level by level; once a level has `enough` folders, pass them on unlisted."""
     file_system, base = open_file_system(root)
-    level = [file_system.get_file_info(base)]
+    level = [file_system.get_file_info(base) for _ in start]
     while 0 < len(level) < max(enough, 2):
         deeper = []
         for folder in level:
             found = file_system.get_file_info(fs.FileSelector(folder.path, allow_not_found=True))
-            yield from _entries(base, (info for info in found if info.is_file))
+            yield from (_entry(base, info) for info in found if info.is_file)
             deeper += (info for info in found if info.type == fs.FileType.Directory)
         level = deeper
-    yield from _entries(base, level)
+    yield from (_entry(base, folder) for folder in level)
 
 
-def _list_subtrees(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_subtrees(root: str, entries: Iterable[Entry]) -> Iterator[Entry]:
     """Pass files through, and replace each folder by all files below it."""
     file_system, base = open_file_system(root)
-    for batch in batches:
-        yield batch.filter(batch["size_bytes"].is_valid())
-        for folder in batch.filter(batch["size_bytes"].is_null())["object_key"].to_pylist():
-            subtree = fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=True)
-            found = file_system.get_file_info(subtree)
-            yield from _entries(base, (info for info in found if info.is_file))
-
-
-def _entries(base: str, found: Iterable[fs.FileInfo]) -> Iterator[pa.RecordBatch]:
-    entries = (
-        {
-            "object_key": info.path[len(base) + 1 :],
-            "last_modified": info.mtime_ns // 1000 if info.is_file else None,
-            "size_bytes": info.size if info.is_file else None,
-        }
-        for info in found
-    )
-    while batch := list(islice(entries, _BATCH_ENTRIES)):
-        yield pa.RecordBatch.from_pylist(batch, _ENTRIES)
-
-
-def _write_objects(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entry in entries:
+        if entry["size_bytes"] is not None:
+            yield entry
+            continue
+        folder = f"{base}/{entry['object_key']}"
+        below = fs.FileSelector(folder, allow_not_found=True, recursive=True)
+        yield from (_entry(base, info) for info in file_system.get_file_info(below) if info.is_file)
+
+
+def _entry(base: str, info: fs.FileInfo) -> Entry:
+    entry = {"object_key": info.path[len(base) + 1 :]}
+    if info.is_file:
+        entry |= {"last_modified": info.mtime_ns // 1000, "size_bytes": info.size}
+    return entry
+
+
+def _write_objects(root: str, objects: Iterable[Entry]) -> Iterator[Entry]:
     file_system, base = open_file_system(root)
-    for batch in batches:
-        for key, content in zip(batch["object_key"].to_pylist(), batch["content"], strict=True):
-            if ".." in key.split("/"):
-                raise ValueError(f"object key leads out of the landing zone: {key!r}")
-            folder, name = posixpath.split(key)
-            if folder:
-                file_system.create_dir(f"{base}/{folder}")
-            if name:
-                with file_system.open_output_stream(f"{base}/{key}", compression=None) as file:
-                    file.write(content.as_buffer())
-        yield batch.select(["object_key"])
+    for entry in objects:
+        key = entry["object_key"]
+        if ".." in key.split("/"):
+            raise ValueError(f"object key leads out of the landing zone: {key!r}")
+        folder, name = posixpath.split(key)
+        if folder:
+            file_system.create_dir(f"{base}/{folder}")
+        if name:
+            with file_system.open_output_stream(f"{base}/{key}", compression=None) as file:
+                file.write(entry["content"])
+        yield {"object_key": key}

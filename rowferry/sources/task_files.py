@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# A row that stands for a folder, a file or a piece of a file.
+Entry = dict[str, Any]
 
 # Hadoop's names for the file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BATCH_BYTES = 8 * 2**20
+_ENTRY_BYTES = 2**10
 
 
 def open_file_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
@@ -17,4 +28,26 @@ def open_file_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
         r"(\w+):(?://([^/]*))?(.*)", qualified_path, re.DOTALL
     ).groups("")
     uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
-    return fs.FileSystem.from_uri(uri)
+    file_system, base = fs.FileSystem.from_uri(uri)
+    return file_system, base.rstrip("/")
+
+
+def map_entries(
+    entries: DataFrame, work: Callable[[Iterable[Entry]], Iterable[Entry]], schema: str
+) -> DataFrame:
+    """Run `work` on each partition's entries, holding only a few megabytes of `content` at once."""
+    result = StructType.fromDDL(schema)
+    arrow_result = to_arrow_schema(result)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for entry in work(row for batch in batches for row in batch.to_pylist()):
+            pending.append(entry)
+            size += _ENTRY_BYTES + len(entry.get("content") or b"")
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, arrow_result)
+                pending, size = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, arrow_result)
+
+    return entries.mapInArrow(run, result)

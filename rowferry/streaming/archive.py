@@ -32,5 +32,5 @@ def quarantine(
 
     This vets a topic without loading it; a `Consumer` keeps its own rejects.
     """
-    invalid = rejected(decode_messages(stream, spec.narrowed())).select(*stream.columns, "reason")
+    invalid = rejected(decode_messages(stream, spec, only=())).select(*stream.columns, "reason")
     return parquet_sink(invalid, path, checkpoint, interval)

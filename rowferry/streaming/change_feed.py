@@ -30,7 +30,7 @@ class ChangeFeed(StreamJob):
         self, spark: SparkSession, spec: TableSpec, tracked: Sequence[str], state_dir: str
     ) -> None:
         super().__init__(spark, state_dir)
-        self._spec, self._tracked, self._keys = spec.narrowed(*tracked), tracked, list(spec.keys)
+        self._spec, self._tracked, self._keys = spec, tracked, list(spec.keys)
         keys = [spec.item_schema[name] for name in spec.keys]
         values = StructField("values", StructType([spec.item_schema[name] for name in tracked]))
         change = [StructField(n, StringType()) for n in ("field_name", "old_value", "new_value")]
@@ -46,7 +46,8 @@ class ChangeFeed(StreamJob):
         return self._changes.read()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        items = accepted(decode_messages(stream, self._spec)).select(*ARRIVAL, "item.*")
+        valid = accepted(decode_messages(stream, self._spec, only=self._tracked))
+        items = valid.select(*ARRIVAL, "item.*")
         return items.select(*ARRIVAL, *self._keys, F.struct(*self._tracked).alias("values"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:

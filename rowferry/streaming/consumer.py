@@ -104,7 +104,7 @@ class Consumer(StreamJob):
         """
         valid = accepted(decode_messages(stream, self._spec))
         winners = self._winners(valid).select(F.struct("*").alias("item"))
-        judged = decode_messages(stream, self._spec.narrowed())
+        judged = decode_messages(stream, self._spec, only=())
         reject = F.when(F.col("reason").isNotNull(), F.struct(*self._arrival, "reason", "value"))
         return winners.unionByName(judged.select(reject.alias("reject")), allowMissingColumns=True)
 

@@ -45,14 +45,14 @@ class IngestMetrics(StreamJob):
         alert_one_in: int = 10,
     ) -> None:
         super().__init__(spark, state_dir)
-        self._spec, self._window, self._alert_one_in = spec.narrowed(), window, alert_one_in
+        self._spec, self._window, self._alert_one_in = spec, window, alert_one_in
         schema = StructType.fromDDL(_METRICS)
         self.table = KeyedTable(spark, f"{state_dir}/metrics", schema, ["window_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         start = F.window("appended_at", interval_text(self._window))["start"]
-        windows = decode_messages(stream, self._spec).groupBy(start.alias("window_start"))
-        return windows.agg(
+        judged = decode_messages(stream, self._spec, only=())
+        return judged.groupBy(start.alias("window_start")).agg(
             F.count("*").alias("message_count"),
             F.count("reason").alias("invalid_count"),
             F.zeroifnull(F.sum(F.length("value"))).alias("value_bytes"),
@@ -108,7 +108,7 @@ class ControlTotals(StreamJob):
         self, spark: SparkSession, spec: TableSpec, group: str, amount: str, state_dir: str
     ) -> None:
         super().__init__(spark, state_dir)
-        self._spec, self._group, self._amount = spec.narrowed(group, amount), group, amount
+        self._spec, self._group, self._amount = spec, group, amount
         schema = StructType(
             [
                 spec.item_schema[group],
@@ -121,7 +121,8 @@ class ControlTotals(StreamJob):
         self.table = KeyedTable(spark, f"{state_dir}/totals", schema, [group])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        items = accepted(decode_messages(stream, self._spec)).select(*ARRIVAL, "item.*")
+        valid = accepted(decode_messages(stream, self._spec, only=(self._group, self._amount)))
+        items = valid.select(*ARRIVAL, "item.*")
         needed = dict.fromkeys([*ARRIVAL, *self._spec.keys, self._group, self._amount])
         firsts = dedup_by_key(items.select(*needed), self._spec.keys, ARRIVAL)
         return firsts.select(self._group, self._amount)

@@ -15,8 +15,8 @@ from rowferry.functions.times import as_local_time
 from rowferry.operators.csv_records import record_messages, unprocessed_files
 from rowferry.session import cached
 from rowferry.sinks.batch_table import BatchTable
-from rowferry.sources.csv_blocks import UNREADABLE
-from rowferry.sources.landing import LISTING_SCHEMA, LandingZone
+from rowferry.sources.file_pieces import UNREADABLE
+from rowferry.sources.landing import LISTING, LandingZone
 from rowferry.sources.topic import Topic
 from rowferry.streaming.microbatch import Periodic
 
@@ -63,7 +63,7 @@ class Publisher:
         spark = zone.spark
         self._zone, self._topic, self._state_dir = zone, topic, state_dir
         self._max_message_bytes = max_message_bytes
-        self._polls = BatchTable(spark, f"{state_dir}/polls", LISTING_SCHEMA)
+        self._polls = BatchTable(spark, f"{state_dir}/polls", StructType.fromDDL(LISTING))
         self._ledger = BatchTable(spark, f"{state_dir}/ledger", StructType.fromDDL(_LEDGER))
         self._failures = BatchTable(spark, f"{state_dir}/failures", StructType.fromDDL(_FAILURES))
 
