@@ -43,11 +43,10 @@ def audit_files(objects: DataFrame, blocks: DataFrame, spec: TableSpec) -> DataF
     return read.unionByName(ignored)
 
 
-def header_drift(blocks: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """List each different header, how many files had it when, and how it departs from `expected`."""
-    first_blocks = blocks.where((F.col("first_record_no") == 1) & F.col("header").isNotNull())
-    files = first_blocks.select("object_key", "last_modified", F.col("header").alias("names"))
-    headers = files.distinct().groupBy(F.array_join("names", ",").alias("header"))
+def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """List each different `header`, how many files had it when, and how it is not `expected`."""
+    named = files.withColumnRenamed("header", "names")
+    headers = named.groupBy(F.array_join("names", ",").alias("header"))
     names, wanted = F.min("names"), F.lit(list(expected))
     others = F.filter(names, lambda name: ~F.array_contains(wanted, name))
     return headers.agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import parse_date, parse_integer
@@ -40,13 +40,13 @@ def spelling_collisions(messages: DataFrame, spec: TableSpec, key: str) -> DataF
 
 def field_drift(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """List each top-level key and kind of value, how often and when it came, and if it is kept."""
-    shapes = object_members(messages, spec.columns).groupBy("members")
+    shapes = object_members(messages, spec.columns).groupBy("names", "kinds")
     seen = shapes.agg(
         F.count("*").alias("message_count"),
         F.min("appended_at").alias("first_seen"),
         F.max("appended_at").alias("last_seen"),
     )
-    fields = seen.select("*", F.inline("members")).groupBy("field_name", "json_kind")
+    fields = seen.select("*", F.inline(_last_of_each_name())).groupBy("field_name", "json_kind")
     return fields.agg(
         F.sum("message_count").alias("message_count"),
         F.min("first_seen").alias("first_seen"),
@@ -98,3 +98,15 @@ def suppressed_updates(messages: DataFrame, spec: TableSpec) -> DataFrame:
         F.concat_ws(",", *stale).alias("stale_fields"),
     )
     return report.where(F.col("dropped_updates") > 0)
+
+
+def _last_of_each_name() -> Column:
+    """Pair `names` with `kinds`, leaving out each name that comes again later."""
+    names = F.col("names")
+    members = F.arrays_zip(names.alias("field_name"), F.col("kinds").alias("json_kind"))
+
+    def is_last(member: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), member["field_name"])
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)

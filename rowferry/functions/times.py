@@ -21,9 +21,14 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
+def epoch_micros(time: Column) -> Column:
+    """Return the number of microseconds since 1970-01-01 00:00."""
+    return micros_between(local_time(EPOCH), time)
+
+
 def as_instant(time: Column) -> Column:
     """Read a local time as UTC. Watermarks accept only instants."""
-    return F.timestamp_micros(micros_between(local_time(EPOCH), time))
+    return F.timestamp_micros(epoch_micros(time))
 
 
 def as_local_time(instant: Column) -> Column:

@@ -23,6 +23,7 @@ from rowferry.jobs.snapshot import EMPLOYEES, landed_blocks, landed_files, table
 from rowferry.operators.csv_records import bind_records
 from rowferry.operators.json_objects import parse_objects
 from rowferry.plans.export import EXPORT_INTERVAL
+from rowferry.sources.csv_blocks import headers_from_objects
 
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ GROUP BY object_key
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the CSV header layouts that have landed, and how each departs from the expected one."""
-    return landing.header_drift(landed_blocks(spark, data_dir), EMPLOYEES.columns)
+    files = headers_from_objects(landed_files(spark, data_dir))
+    return landing.header_drift(files, EMPLOYEES.columns)
 
 
 HEADER_DRIFT_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowferry.jobs.shared_sql import AS_ITEM, IS_VALID, ITEM
 from rowferry.jobs.snapshot import BATCH_CUTS, EMPLOYEES, cut_by_time, new_target, table
 from rowferry.plans.direct_load import DirectLoad
-from rowferry.session import scratch_dir
+from rowferry.session import cores, scratch_dir
 from rowferry.sinks.key_value import KeyValueStore, RecordingClient, recorded_attributes
 from rowferry.sinks.keyed_table import KeyedTable
 from rowferry.storage import Folder
@@ -71,7 +71,8 @@ UNION ALL SELECT 'delete', * FROM emp_details ANTI JOIN employee_data USING (id)
 def key_value_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run a copy of the target to a key-value store; return each attribute that was sent."""
     folder = Folder(spark, scratch_dir(spark, "puts")).path
-    KeyValueStore(partial(RecordingClient, folder)).upsert(table(spark, data_dir, "emp_details"))
+    store = KeyValueStore(partial(RecordingClient, folder), connections=cores(spark))
+    store.upsert(table(spark, data_dir, "emp_details"))
     key = F.col("key_text").cast("bigint").alias("id")
     return recorded_attributes(spark, folder, "id").select(key, "attribute", "kind", "value_text")
 

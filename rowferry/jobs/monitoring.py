@@ -18,7 +18,7 @@ from rowferry.plans.export import EXPORT_INTERVAL
 from rowferry.session import scratch_dir
 from rowferry.streaming.archive import archive_topic
 from rowferry.streaming.change_feed import ChangeFeed
-from rowferry.streaming.confirmations import DeliveryCheck
+from rowferry.streaming.confirmations import DeliveryCheck, delivery_events
 from rowferry.streaming.monitors import ControlTotals, IngestMetrics, StallAlerts
 from rowferry.streaming.publisher import POLL_INTERVAL
 
@@ -89,10 +89,9 @@ def stream_unconfirmed_deliveries(
     """Return the acknowledged sends for which no message shows up within ten minutes."""
     check = DeliveryCheck(spark, scratch_dir(spark, "deliveries"), timedelta(minutes=10))
     reports = replay(spark, data_dir, restarts, "delivery_reports", "reported_at")
-    messages = replay(spark, data_dir, restarts)
-    for _ in restarts:
-        check.start(next(reports), next(messages), interval=None).awaitTermination()
-    check.finish(next(reports), next(messages))
+    for events in map(delivery_events, reports, replay(spark, data_dir, restarts)):
+        check.drain(events)
+    check.finish()
     return check.unconfirmed()
 
 

@@ -55,7 +55,7 @@ def replicate_other_table(spark: SparkSession, data_dir: str) -> DataFrame:
     replication = _scratch_replication(spark, spec, target)
     for run_time in (datetime(1997, 1, 1), datetime(1999, 1, 1)):
         replication.run(orders.where(F.col(spec.cursor) < local_time(run_time)), run_time)
-    replication.run(orders, datetime.now())
+    replication.run(orders)
     return target.read().select(*dict.fromkeys([*spec.keys, *spec.columns]))
 
 

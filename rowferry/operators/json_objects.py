@@ -1,18 +1,21 @@
 """Strict reading of each message's `value` as a JSON object.
 
 A value counts as an object only if it is valid UTF-8 and exactly one well-formed JSON object.
-Keys match exactly, and the last value of a repeated key counts.
+Keys match exactly, and the last value of a repeated key counts. `from_json` on its own would
+ignore whatever follows the first object, turn the number 1e5 into '100000.0', and hand back "1"
+and 1 alike; this module closes those three gaps.
 
-Nearly all messages of a topic are *plain*: the same keys in the same order, its `layout`, each
-with a string. Those are cut at their quotes, at a fraction of the cost of `from_json`, which reads
-all others. The layout therefore affects only the speed, never the result.
+Nearly all messages of a topic share a *layout*: the same keys in the same order, each with a
+string. One pattern recognizes those, and their fields are cut out between the quotes. The layout
+affects only the speed, never the result.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,16 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 from rowferry.functions.once import computed_once
 from rowferry.functions.text import utf8_text
 
+# What a string may hold in a message of the usual layout: no escapes, or any but that of a quote.
+# Java matches a list of characters twice as fast as a range.
+_LITERAL = r'[^"\\' + "".join(rf"\x{control:02x}" for control in range(32)) + "]*"
+QUOTELESS = rf"{_LITERAL}(?:\\(?:[\\/bfnrt]|u\p{{XDigit}}{{4}}){_LITERAL})*+"
+
+_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING_MARK = "s"
+# A quick test for a fraction, an exponent or -0. A false alarm only costs a second parse.
+_MAY_HAVE_RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE][-+\deE]*+)\s*+[,}]"
+
 _UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -28,14 +41,7 @@ _STRICT = {
     "maxStringLen": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
 }
-
-# JSON strings: any, one without escapes, and one with any escape but that of a quote.
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_LITERAL_STRING = r'"[^"\\\x00-\x1f]*+"'
-_QUOTELESS_STRING = r'"(?:[^"\\\x00-\x1f]++|\\[\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-# The JSON numbers that Spark does not hand back as written: fractions, exponents and -0.
-_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
-_STRING_MARK = "s"
+_TEXT_MAP = MapType(StringType(), StringType())
 
 
 def parse_objects(
@@ -43,14 +49,13 @@ def parse_objects(
 ) -> DataFrame:
     """Add `record`, a struct of the named top-level fields as text; null if there is no object.
 
-    A string gives its content, another value its JSON text, and a JSON null or a missing key
-    gives null. `layout` must include the fields, and by default consists of them.
+    A string gives its content, a number its text as written, an array or object its compact JSON
+    text, and a JSON null or a missing key gives null. `layout` must include the fields, and by
+    default consists of them.
     """
-    cut, plain = _cut_plain(messages, fields, layout or fields)
-    text = _quote_numbers(F.col("_text"), fields)
-    parsed, other = _parse_others(cut, text, _text_struct(fields), seal_key=fields[0])
-    from_pieces = F.struct(*(value.alias(name) for name, value in plain.items()))
-    record = F.when(F.col("_is_plain"), from_pieces).otherwise(other)
+    cut, usual_record = _cut_usual(messages, fields, layout or fields)
+    parsed, other_record = parse_unusual(cut, fields)
+    record = F.when(F.col("is_usual"), usual_record).otherwise(other_record)
     return parsed.select(*messages.columns, computed_once(record).alias("record"))
 
 
@@ -58,104 +63,111 @@ def scalar_field(
     messages: DataFrame, field: str, layout: Sequence[str], into: str, numbers: bool = True
 ) -> DataFrame:
     """Add the text of the string, or with `numbers` the number, under `field`; else null."""
-    cut, plain = _cut_plain(messages, [field], layout)
+    cut, usual_record = _cut_usual(messages, [field], layout)
+    parsed, other_record = parse_unusual(cut, [field])
     name = _STRING_MARK + field
-    text = _quote_numbers(_mark_strings(F.col("_text")), [name])
-    parsed, other = _parse_others(cut, text, _text_struct([name]), seal_key=name)
-    marked = other[name]
-    kind = _kind(marked)
-    scalar = (
-        F.when(F.col("_is_plain"), plain[field])
-        .when(kind == "string", _unmarked(marked))
-        .when((kind == "number") & numbers, marked)
-    )
-    return parsed.select(*messages.columns, computed_once(scalar).alias(into))
+    marked = F.from_json(_mark_strings(_unusual_text()), _text_struct([name]), _STRICT)
+    is_wanted = _kind(marked[name]).isin(["string", "number"] if numbers else ["string"])
+    record = F.when(F.col("is_usual"), usual_record).when(is_wanted, other_record)
+    return parsed.select(*messages.columns, computed_once(record[field]).alias(into))
 
 
 def object_members(messages: DataFrame, layout: Sequence[str]) -> DataFrame:
-    """Add `members`: each top-level key's `field_name` and `json_kind`; null without an object."""
-    cut, _ = _cut_plain(messages, [], layout)
-    schema = MapType(StringType(), StringType())
-    parsed, other = _parse_others(cut, _mark_strings(F.col("_text")), schema, seal_key="")
-    keys, values = F.reverse(F.map_keys("_map")), F.reverse(F.map_values("_map"))
-
-    def last_of(key: Column) -> Column:
-        value = F.element_at(values, F.array_position(keys, key).cast("int"))
-        return _member(_unmarked(key), _kind(value))
-
-    all_strings = F.array(*(_member(F.lit(name), F.lit("string")) for name in layout))
-    members = F.when(F.col("_is_plain"), all_strings).otherwise(
-        F.transform(F.array_distinct(keys), last_of)
+    """Add `names`, an object's top-level keys as they come, and the `kinds` of their values.
+
+    Both are null if there is no object. A repeated key is listed each time.
+    """
+    text, is_usual = _unusual_text(), F.col("is_usual")
+    frame = _framed(_mark_strings(text), _TEXT_MAP, seal_key="")
+    parsed = screen(messages, dict.fromkeys(layout, QUOTELESS)).withColumn("_frame", frame)
+    members = _unframed(seal_key="")
+    names = F.transform(F.map_keys(members), lambda key: F.substr(key, F.lit(2)))
+    kinds = F.transform(F.map_values(members), _kind)
+    return parsed.select(
+        *messages.columns,
+        F.when(is_usual, F.lit(list(layout))).otherwise(names).alias("names"),
+        F.when(is_usual, F.lit(["string"] * len(layout))).otherwise(kinds).alias("kinds"),
     )
-    return parsed.withColumn("_map", other).select(*messages.columns, members.alias("members"))
 
 
-def _cut_plain(
-    messages: DataFrame, fields: Sequence[str], layout: Sequence[str]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Add `_text` and `_is_plain`, and return the value that each field has in a plain message."""
-    members, places, quotes = [], {}, 0
-    for name in layout:
-        key = _json_string(name)
-        value = _LITERAL_STRING if name in fields else _QUOTELESS_STRING
-        members.append(f"{re.escape(key)}: ?{value}")
-        quotes += key.count('"') + 2
-        places[name] = quotes - 1
-    text = utf8_text(F.col("value"))
-    is_plain = text.rlike(rf"\A\{{{', ?'.join(members)}\}}\z")
-    needed = max((places[name] for name in fields), default=0) + 2
-    cut = messages.withColumns({"_text": text, "_is_plain": is_plain}).withColumn(
-        "_pieces", F.when(F.col("_is_plain"), F.split("_text", '"', needed))
+def screen(messages: DataFrame, spellings: Mapping[str, str]) -> DataFrame:
+    """Add `is_usual`: whether `value` is an object of just these keys, in order, with strings.
+
+    `spellings` has a pattern for each string's content. False proves nothing, because the same
+    object can be written in other ways.
+    """
+    members = (f'{re.escape(_json_string(name))}: ?"{text}"' for name, text in spellings.items())
+    pattern = r"\A\{" + ", ?".join(members) + r"\}\z"
+    return messages.withColumn("is_usual", utf8_text(F.col("value")).rlike(pattern).eqNullSafe(True))
+
+
+def parse_unusual(screened: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Parse the messages that `screen` did not pass; return all, and the column of the record."""
+    schema, text = _text_struct(fields), _unusual_text()
+    reread = F.from_json(_quote_numbers(text), schema, _STRICT)
+    parses = {
+        "_frame": _framed(text, schema, seal_key=fields[0]),
+        "_exact": F.when(text.rlike(_MAY_HAVE_RESPELLED_NUMBER), reread),
+    }
+    record, exact = _unframed(seal_key=fields[0]), F.col("_exact")
+    # Inside an array or object, the quotes around numbers would show.
+    as_written = (
+        F.when(exact[name].rlike(r"\A[-\d]"), exact[name]).otherwise(record[name]).alias(name)
+        for name in fields
     )
-    pieces = F.col("_pieces")
-    return cut, {name: F.get(pieces, places[name]) for name in fields}
+    chosen = F.when(exact.isNull() | record.isNull(), record).otherwise(F.struct(*as_written))
+    return screened.withColumns(parses), chosen
 
 
-def _parse_others(
-    cut: DataFrame, text: Column, schema: DataType, seal_key: str
+def _unusual_text() -> Column:
+    return F.when(~F.col("is_usual"), utf8_text(F.col("value")))
+
+
+def _cut_usual(
+    messages: DataFrame, fields: Sequence[str], layout: Sequence[str]
 ) -> tuple[DataFrame, Column]:
-    """Parse the messages that are not plain; the column is null unless `text` is one object.
+    """Screen the messages; return them, and the column of the record of those that pass."""
+    quotes = accumulate(_json_string(name).count('"') + 2 for name in layout)
+    places = {name: count - 1 for name, count in zip(layout, quotes, strict=True) if name in fields}
+    spellings = {name: _LITERAL if name in fields else QUOTELESS for name in layout}
+    pieces = F.split(F.col("value").cast("string"), '"', max(places.values()) + 2)
+    cut = screen(messages, spellings).withColumn("_pieces", F.when(F.col("is_usual"), pieces))
+    return cut, F.struct(*(F.get("_pieces", places[name]).alias(name) for name in fields))
+
+
+def _framed(text: Column, schema: DataType, seal_key: str) -> Column:
+    """Parse `text` as the first element of an array that must go on to a seal.
 
-    `from_json` ignores whatever follows the first value. The text is therefore read as the
-    first element of an array that must end in a seal, a hash that the payload cannot contain.
+    The seal is a hash that the payload cannot contain, so anything after the object breaks
+    either the array or the seal.
     """
-    seal, frame = F.xxhash64("value").cast("string"), F.col("_frame")
-    framed = F.concat(F.lit("["), text, F.lit(f',{{{_json_string(seal_key)}:"'), seal, F.lit('"}]'))
-    read = F.when(~F.col("_is_plain"), F.from_json(framed, ArrayType(schema), _STRICT))
-    is_whole = (F.size(frame) == 2) & (F.get(frame, 1)[seal_key] == seal)
-    return cut.withColumn("_frame", read), F.when(is_whole, F.get(frame, 0))
+    closing = F.lit(f',{{{_json_string(seal_key)}:"'), _seal(), F.lit('"}]')
+    return F.from_json(F.concat(F.lit("["), text, *closing), ArrayType(schema), _STRICT)
 
 
-def _quote_numbers(text: Column, fields: Sequence[str]) -> Column:
-    """Keep the number 1e5 from arriving as '100000.0', which looks like a whole number."""
-    names = "|".join(re.escape(_json_string(name)) for name in fields)
-    member = rf"([{{,]\s*+(?:{names})\s*+:\s*+)({_RESPELLED_NUMBER})(?=\s*+[,}}])"
-    return F.regexp_replace(text, member, '$1"$2"')
+def _unframed(seal_key: str) -> Column:
+    frame = F.col("_frame")
+    return F.when((F.size(frame) == 2) & (F.get(frame, 1)[seal_key] == _seal()), F.get(frame, 0))
 
 
-def _mark_strings(text: Column) -> Column:
-    """Spark hands back "1" and 1 alike, so start every string, keys too, with a mark."""
-    return F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1"')
+def _seal() -> Column:
+    return F.xxhash64("value").cast("string")
 
 
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_STRING_MARK) + 1))
+def _quote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, rf'\G((?:"{_STRING}"|[^"\d-]++)*+)([-+.\deE]++)', '$1"$2"')
 
 
-def _kind(marked: Column) -> Column:
-    start = F.left(marked, F.lit(1))
-    return (
-        F.when(start.isNull(), "null")
-        .when(start == _STRING_MARK, "string")
-        .when(start == "{", "object")
-        .when(start == "[", "array")
-        .when(start.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+def _mark_strings(text: Column) -> Column:
+    """Start every string, keys too, with a mark that no other kind of value starts with."""
+    return F.regexp_replace(text, rf'\G([^"]*+")({_STRING}")', f"$1{_STRING_MARK}$2")
 
 
-def _member(name: Column, kind: Column) -> Column:
-    return F.struct(name.alias("field_name"), kind.alias("json_kind"))
+def _kind(marked: Column) -> Column:
+    kinds = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+    by_start = F.map_from_arrays(F.lit([*kinds, "n"]), F.lit([*kinds.values(), "null"]))
+    start = F.substring(F.coalesce(marked, F.lit("null")), 1, 1)
+    return F.coalesce(F.try_element_at(by_start, start), F.lit("number"))
 
 
 def _json_string(text: str) -> str:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from rowferry.functions.once import computed_once
 from rowferry.functions.text import (
@@ -20,9 +20,12 @@ from rowferry.functions.text import (
     parse_value,
     utf8_text,
 )
-from rowferry.operators.json_objects import parse_objects
+from rowferry.operators.json_objects import QUOTELESS, parse_objects, parse_unusual, screen
 from rowferry.spec import TableSpec
 
+# Spellings that are readable as their type whatever the value.
+_SURE_SPELLINGS = {StringType(): QUOTELESS, IntegerType(): "[0-9]{1,9}", LongType(): "[0-9]{1,18}"}
+
 
 def rows_to_json(rows: DataFrame, columns: Sequence[str], into: str = "value") -> DataFrame:
     """Add each row as a UTF-8 JSON object of strings, in which a null stays a JSON null."""
@@ -113,15 +116,25 @@ def decode_messages(
     than these and the ones that decide validity and order.
     """
     read = spec if only is None else spec.narrowed(*only)
-    record = F.col("record")
-    reason = (
-        F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, "empty")
-        .when(record.isNull(), "not_json_object")
-        .otherwise(F.col("reason"))
-    )
-    changed_at = parse_value(record[spec.cursor], spec.type_of(spec.cursor))
+    changed_at = parse_value(F.col("record")[spec.cursor], spec.type_of(spec.cursor))
     shaped = shape_items(parse_objects(messages, read.columns, spec.columns), read)
-    return shaped.withColumns({"reason": reason, "changed_at": changed_at})
+    return shaped.withColumns({"reason": _message_reason(), "changed_at": changed_at})
+
+
+def vet_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add only the `reason` of `decode_messages`, at a fraction of its cost.
+
+    Most messages look the way the publisher writes a sound row, and those pass unparsed.
+    """
+    spellings = dict.fromkeys(spec.columns, QUOTELESS)
+    spellings |= {name: _SURE_SPELLINGS.get(spec.type_of(name)) for name in spec.mandatory}
+    if not all(spellings.values()):
+        return decode_messages(messages, spec, only=()).select(*messages.columns, "reason")
+    read = spec.narrowed()
+    parsed, record = parse_unusual(screen(messages, spellings), read.item_columns)
+    shaped = shape_items(parsed.withColumn("record", computed_once(record)), read)
+    reason = F.when(~F.col("is_usual"), _message_reason())
+    return shaped.select(*messages.columns, reason.alias("reason"))
 
 
 def accepted(shaped: DataFrame) -> DataFrame:
@@ -144,10 +157,18 @@ def repair_whole_numbers(messages: DataFrame, spec: TableSpec) -> DataFrame:
     for name in spec.mandatory:
         if spec.type_of(name) != StringType():
             repaired = repaired.withField(name, drop_zero_fraction(F.col("record")[name]))
-    invalid = rejected(decode_messages(messages, spec))
+    invalid = parse_objects(rejected(vet_messages(messages, spec)), spec.item_columns, spec.columns)
     return accepted(shape_items(invalid.withColumn("record", repaired), spec))
 
 
+def _message_reason() -> Column:
+    return (
+        F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, "empty")
+        .when(F.col("record").isNull(), "not_json_object")
+        .otherwise(F.col("reason"))
+    )
+
+
 def _judged(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the `reason` of each `item`, and then fill in its missing dates."""
     item = filled = F.col("item")

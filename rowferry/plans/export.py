@@ -65,9 +65,9 @@ class IncrementalExport:
         last = self._runs.last()
         return self._initial_cursor if last is None else last["cursor_after"]
 
-    def run(self, source: DataFrame, run_time: datetime) -> ExportRun | None:
-        """Perform one run. Without new rows it writes nothing and returns None."""
-        landed = self.land(source, run_time)
+    def run(self, source: DataFrame, run_time: datetime | None = None) -> ExportRun | None:
+        """Perform one run, by default now. Without new rows it writes nothing and returns None."""
+        landed = self.land(source, run_time or self._unused_run_time())
         if landed is not None:
             self.commit(landed)
         return landed
@@ -77,9 +77,7 @@ class IncrementalExport:
     ) -> Periodic:
         """Run without end, each time on a fresh reading of the source."""
         clock = self.workspace.child("clock")
-        return Periodic(
-            self.spark, lambda: self.run(read_source(), datetime.now(UTC)), clock, interval
-        )
+        return Periodic(self.spark, lambda: self.run(read_source()), clock, interval)
 
     def land(self, source: DataFrame, run_time: datetime) -> ExportRun | None:
         """The first half of a run: write the export, unless this run time has one already."""
@@ -119,6 +117,13 @@ class IncrementalExport:
         cursors = ("cursor_before", "cursor_after")
         return runs.withColumns({name: F.col(name).cast(cursor_type) for name in cursors})
 
+    def _unused_run_time(self) -> datetime:
+        """Return the present time, or the next second after it that names no export yet."""
+        run_time = datetime.now(UTC)
+        while self.landing.holds(export_name(self.spec.name, run_time)):
+            run_time += timedelta(seconds=1)
+        return run_time
+
     def _write(self, delta: DataFrame, run_time: datetime) -> ExportRun:
         # Measured while writing: a second look at a live table could see rows that were not
         # exported, and the cursor would then skip them for good.

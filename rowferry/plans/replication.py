@@ -109,7 +109,7 @@ class Replication:
         zone = LandingZone(spark, landing_dir)
         return cls(export, FileLoad(zone, spec, target, state_dir, keep=Keep.EARLIEST_CHANGE))
 
-    def run(self, source: DataFrame, run_time: datetime) -> None:
+    def run(self, source: DataFrame, run_time: datetime | None = None) -> None:
         """Carry the source's new rows through all stages once."""
         self.export.run(source, run_time)
         self.load.run()

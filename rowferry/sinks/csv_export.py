@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame
 from rowferry.functions.text import INSTANT_FORMAT, LOCAL_TIME_FORMAT
 from rowferry.storage import Folder
 
-# RFC 4180 quoting and whole values. By default Spark escapes with a backslash, trims spaces and
-# cuts times to milliseconds.
+# RFC 4180 quoting and whole values. By default Spark escapes with a backslash and trims spaces.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": LOCAL_TIME_FORMAT,
-    "timestampFormat": INSTANT_FORMAT,
 }
+# By default Spark cuts times to milliseconds when it writes. It reads them whole without a pattern.
+_TIME_FORMATS = {"timestampNTZFormat": LOCAL_TIME_FORMAT, "timestampFormat": INSTANT_FORMAT}
 
 # Most readers cannot split a file with quoted line breaks, so an export is many bounded files.
 RECORDS_PER_FILE = 1_000_000
@@ -30,7 +29,7 @@ def csv_export(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write `rows` to a new folder of CSV files, each with a header. Null is an empty field."""
     # In a table of one column an empty field is an empty line, which readers would skip.
     empty = '""' if len(rows.columns) - len(partition_by) == 1 else ""
-    writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer = rows.write.options(**CSV_DIALECT, **_TIME_FORMATS, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.partitionBy(*partition_by).csv(path, emptyValue=empty, nullValue=empty)
 
 

@@ -8,7 +8,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from numbers import Number
+from decimal import Decimal
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -40,12 +40,14 @@ class KeyValueStore:
 
     Attributes:
         connect: Makes a client. It is called on the executors, once per task.
+        connections: How many tasks write at once; by default one per partition of the items.
         request_size: The most items in one request.
         attempts: How often a refused item is offered before the job fails.
         first_pause: Seconds before the second attempt; each further pause is about twice as long.
     """
 
     connect: Callable[[], KeyValueClient]
+    connections: int | None = None
     request_size: int = 25
     attempts: int = 10
     first_pause: float = 0.05
@@ -56,7 +58,8 @@ class KeyValueStore:
         `items` must hold a key at most once. Putting it again after a lost task or a restart is
         then harmless, so `label` is not needed.
         """
-        counts = items.mapInArrow(self._put_partition, "items bigint")
+        shares = items if self.connections is None else items.repartition(self.connections)
+        counts = shares.mapInArrow(self._put_partition, "items bigint")
         return counts.agg(F.zeroifnull(F.sum("items"))).first()[0]
 
     def _put_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +92,7 @@ def describe_attribute(value: Any) -> tuple[str, str | None]:
         return "string", value
     if isinstance(value, bool):
         return "boolean", str(value).lower()
-    return "number" if isinstance(value, Number) else "string", str(value)
+    return "number" if isinstance(value, (int, float, Decimal)) else "string", str(value)
 
 
 class DynamoDbClient:

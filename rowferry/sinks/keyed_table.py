@@ -10,6 +10,9 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from rowferry.sinks.batch_table import BATCH, BatchTable
 
+# A good `compact_after` for a table that its own writer reads before every batch.
+STATE_BATCHES = 64
+
 _DELETED = "stored_deletion"
 # Sorts after every other label, so a snapshot follows the batch whose number it shares.
 _SNAPSHOT = "~snapshot"
@@ -20,13 +23,19 @@ class KeyedTable:
 
     A write therefore costs as much as its batch, whatever the size of the table, and a write
     that stops midway leaves the table as it was. Call `compact` from time to time to keep reads
-    cheap. Null keys equal each other.
+    cheap, or let the table do so whenever it has `compact_after` batches. Null keys equal each
+    other.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_after: int | None = None,
     ) -> None:
-        self.keys = list(keys)
+        self.keys, self._compact_after = list(keys), compact_after
         self._columns = schema.fieldNames()
         stored = StructType([*schema, StructField(_DELETED, BooleanType())])
         self._batches = BatchTable(spark, path, stored)
@@ -40,7 +49,14 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, label: str, delete_if: Column) -> int:
         """Like `upsert`, but the rows that satisfy `delete_if` remove their key instead."""
-        return self._batches.append(changes.withColumn(_DELETED, delete_if), label)
+        count = self._batches.append(changes.withColumn(_DELETED, delete_if), label)
+        if self._compact_after and len(self._live_entries()) >= self._compact_after:
+            self.compact()
+        return count
+
+    def has_applied(self, label: str) -> bool:
+        """Tell whether changes have been stored under `label`."""
+        return self._batches.find(label) is not None
 
     def read(self) -> DataFrame:
         """Return the items as they are now; later writes do not show in the result."""

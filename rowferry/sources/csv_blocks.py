@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.csv_text import first_record, record_runs, split_fields, split_records
+from rowferry.functions.once import computed_once
 from rowferry.functions.text import utf8_text, without_bom
 from rowferry.session import cores
 from rowferry.sources.file_pieces import NOT_UTF8, fetch_pieces, split_files, whole_files
@@ -47,6 +48,13 @@ def blocks_from_objects(objects: DataFrame) -> DataFrame:
     return _blocks(_runs(files.where(~is_large)).union(shared_out))
 
 
+def headers_from_objects(objects: DataFrame) -> DataFrame:
+    """Return `object_key, last_modified, header` of the readable files that have a header."""
+    line = computed_once(first_record(_text())).alias("line")
+    lines = objects.select("object_key", "last_modified", line).dropna(subset=["line"])
+    return lines.select("object_key", "last_modified", split_fields(F.col("line")).alias("header"))
+
+
 def blocks_from_files(files: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read the files under `root` that a stored listing names.
 
@@ -69,10 +77,14 @@ def blocks_from_files(files: DataFrame, root: str, split_bytes: int = SPLIT_BYTE
     return _blocks(runs.repartition(slots) if is_uneven else runs)
 
 
+def _text() -> Column:
+    return utf8_text(without_bom(F.col("content")))
+
+
 def _runs(pieces: DataFrame) -> DataFrame:
     """Cut each `content` into the texts of its blocks."""
     text = F.col("text")
-    described = pieces.withColumn("text", utf8_text(without_bom(F.col("content")))).withColumns(
+    described = pieces.withColumn("text", _text()).withColumns(
         {
             "problem": F.coalesce("problem", F.when(text.isNull(), NOT_UTF8)),
             "header": first_record(text),

@@ -4,7 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+_TIME_TYPES = (DateType, TimestampNTZType, TimestampType)
+# The types whose values survive the trip as text.
+_CARRIED_TYPES = (StringType, NumericType, BooleanType, *_TIME_TYPES)
 
 
 @dataclass(frozen=True)
@@ -35,8 +49,13 @@ class TableSpec:
     def __post_init__(self) -> None:
         if not self.keys:
             raise ValueError(f"{self.name} needs at least one key column")
-        if self.cursor not in self.columns:
-            raise ValueError(f"the cursor {self.cursor!r} is not a column of {self.name}")
+        for field in self.schema:
+            if not isinstance(field.dataType, _CARRIED_TYPES):
+                raise ValueError(f"CSV cannot carry {field.simpleString()}; cast it to text first")
+            if "." in field.name or "`" in field.name:
+                raise ValueError(f"a column name may hold no dot or backtick: {field.name!r}")
+        if self.cursor not in self.columns or not isinstance(self.type_of(self.cursor), _TIME_TYPES):
+            raise ValueError(f"the cursor {self.cursor!r} is no date or time column of {self.name}")
         unknown = sorted({*self.keys, *self.required} - set(self.item_columns))
         if unknown:
             raise ValueError(f"not item columns of {self.name}: {', '.join(unknown)}")

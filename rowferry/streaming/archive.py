@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowferry.operators.records import decode_messages, rejected
+from rowferry.operators.records import rejected, vet_messages
 from rowferry.spec import TableSpec
 from rowferry.streaming.microbatch import AT_ONCE, parquet_sink
 
@@ -32,5 +32,4 @@ def quarantine(
 
     This vets a topic without loading it; a `Consumer` keeps its own rejects.
     """
-    invalid = rejected(decode_messages(stream, spec, only=())).select(*stream.columns, "reason")
-    return parquet_sink(invalid, path, checkpoint, interval)
+    return parquet_sink(rejected(vet_messages(stream, spec)), path, checkpoint, interval)

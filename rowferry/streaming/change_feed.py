@@ -13,7 +13,7 @@ from rowferry.operators.dedup import earliest_by_key, latest_by_key
 from rowferry.operators.records import accepted, decode_messages
 from rowferry.operators.timeline import Timeline, previous
 from rowferry.sinks.batch_table import BatchTable
-from rowferry.sinks.keyed_table import KeyedTable
+from rowferry.sinks.keyed_table import STATE_BATCHES, KeyedTable
 from rowferry.sources.topic import ARRIVAL, BROKER_ENVELOPE
 from rowferry.spec import TableSpec
 from rowferry.streaming.microbatch import Batch, StreamJob
@@ -22,8 +22,8 @@ from rowferry.streaming.microbatch import Batch, StreamJob
 class ChangeFeed(StreamJob):
     """Compares each valid message with the preceding one of its key in the `tracked` columns.
 
-    Attributes:
-        last_values: What each key held at the end of the latest batch. Compact it now and then.
+    Within a micro-batch, a `Timeline` finds the preceding message however busy the key is. Across
+    batches, a keyed table remembers what each key held last.
     """
 
     def __init__(
@@ -34,8 +34,8 @@ class ChangeFeed(StreamJob):
         keys = [spec.item_schema[name] for name in spec.keys]
         values = StructField("values", StructType([spec.item_schema[name] for name in tracked]))
         change = [StructField(n, StringType()) for n in ("field_name", "old_value", "new_value")]
-        self.last_values = KeyedTable(
-            spark, f"{state_dir}/last_values", StructType([*keys, values]), spec.keys
+        self._last_values = KeyedTable(
+            spark, f"{state_dir}/last_values", StructType([*keys, values]), spec.keys, STATE_BATCHES
         )
         self._changes = BatchTable(
             spark, f"{state_dir}/changes", StructType([*BROKER_ENVELOPE, *keys, *change])
@@ -53,12 +53,12 @@ class ChangeFeed(StreamJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         # In this order, a replay never compares a batch with its own last values.
         self._changes.append(self._differences(self._with_old_values(rows)), batch.label)
-        self.last_values.upsert(latest_by_key(rows, self._keys, ARRIVAL), batch.label)
+        self._last_values.upsert(latest_by_key(rows, self._keys, ARRIVAL), batch.label)
 
     def _with_old_values(self, rows: DataFrame) -> DataFrame:
         timeline = Timeline(self._keys, ARRIVAL)
         in_batch = timeline.scan(timeline.split(rows), old=previous(F.col("values")))
-        stored = self.last_values.lookup(rows).withColumnRenamed("values", "old")
+        stored = self._last_values.lookup(rows).withColumnRenamed("values", "old")
         across_batches = earliest_by_key(rows, self._keys, ARRIVAL).join(stored, self._keys)
         paired = in_batch.where(F.col("old").isNotNull()).select(*across_batches.columns)
         return paired.unionByName(across_batches).where(F.col("old") != F.col("values"))

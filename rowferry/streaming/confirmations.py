@@ -2,33 +2,67 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rowferry.functions.times import as_instant, interval_text, local_time
+from rowferry.functions.times import MICROSECOND, epoch_micros
+from rowferry.operators.skew import join_group_summary
 from rowferry.sinks.batch_table import BatchTable
-from rowferry.streaming.microbatch import AT_ONCE, Batch, microbatch_sink
+from rowferry.storage import Journal
+from rowferry.streaming.microbatch import Batch, StreamJob
 
+_POSITION = ["partition_no", "msg_offset"]
 _REPORT = (
     "object_key string, record_no bigint, reported_at timestamp_ntz, partition_no bigint,"
     " msg_offset bigint"
 )
-_END_OF_TIME = datetime(9999, 12, 31)
+_EVENT = f"{_REPORT}, is_report boolean, at bigint"
+_FAR = 2**62
 
 
-class DeliveryCheck:
-    """Joins the stream of delivery reports with the stream of messages.
+@dataclass(frozen=True)
+class _Progress:
+    """How far the check has come, in microseconds since the epoch.
+
+    Attributes:
+        judged_until: The reports before this time have their verdict.
+        tails: The stored ends of earlier batches that may still matter, with their latest time.
+    """
+
+    reports_until: int = -_FAR
+    messages_until: int = -_FAR
+    judged_until: int = -_FAR
+    tails: dict[str, int] = field(default_factory=dict)
+
+
+def delivery_events(reports: DataFrame, messages: DataFrame) -> DataFrame:
+    """Merge the streams of reports and of messages into the one that a `DeliveryCheck` takes."""
+    sent = reports.where(F.col("error_text").isNull()).drop("error_text")
+    seen = messages.select(*_POSITION, "appended_at")
+    described = {
+        "is_report": F.col("reported_at").isNotNull(),
+        "at": epoch_micros(F.coalesce("reported_at", "appended_at")),
+    }
+    merged = sent.unionByName(seen, allowMissingColumns=True)
+    return merged.withColumns(described).drop("appended_at")
 
-    A successful report is confirmed by a message at its partition and offset that was appended
-    within `tolerance` of it. The verdict falls when both streams have moved past that time, and
-    their rows are then dropped from the state.
+
+class DeliveryCheck(StreamJob):
+    """Matches successful delivery reports with the messages that they name.
+
+    A report is confirmed by a message at its partition and offset that was appended within
+    `tolerance` of it. The verdict falls when both streams have moved past that time.
+
+    A stream-stream join would pass every row of both streams through the state store. Here a
+    micro-batch is matched as a whole, and only the rows near its end are kept for later batches.
 
     Args:
-        lateness: How far either stream may stray from time order.
+        lateness: How far either stream may stray from time order. A report that strays further
+            is never dropped, but its message may be forgotten by then.
     """
 
     def __init__(
@@ -38,59 +72,72 @@ class DeliveryCheck:
         tolerance: timedelta,
         lateness: timedelta = timedelta(hours=1),
     ) -> None:
-        self._tolerance, self._lateness = tolerance, lateness
-        self._checkpoint = f"{state_dir}/checkpoint"
+        super().__init__(spark, state_dir)
+        self._tolerance, self._lateness = tolerance // MICROSECOND, lateness // MICROSECOND
         self._found = BatchTable(spark, f"{state_dir}/unconfirmed", StructType.fromDDL(_REPORT))
-        self._end = BatchTable(spark, f"{state_dir}/end", StructType.fromDDL("at timestamp_ntz"))
+        self._tails = BatchTable(spark, f"{state_dir}/tails", StructType.fromDDL(_EVENT))
+        self._journal = Journal(spark, f"{state_dir}/progress")
 
     def unconfirmed(self) -> DataFrame:
         """Return the reports found unconfirmed so far; equal reports count once."""
         return self._found.read()
 
-    def start(
-        self, reports: DataFrame, messages: DataFrame, interval: timedelta | None = AT_ONCE
-    ) -> StreamingQuery:
-        """Follow both streams, or with `interval=None` take what they hold now."""
-        unmatched = self._unmatched(reports, messages)
-        return microbatch_sink(unmatched, self._write, self._checkpoint, interval, "append")
-
-    def finish(self, reports: DataFrame, messages: DataFrame) -> None:
-        """Take the rest of two streams that have ended, and judge the reports still waiting.
-
-        Whatever is left must fit one micro-batch, so drain streams with a rate limit first.
-        """
-        marker = self._end.spark.range(1, numPartitions=1).withColumn("at", local_time(_END_OF_TIME))
-        self._end.append(marker, "end")
-        self.start(reports, messages, None).awaitTermination()
-
-    def _unmatched(self, reports: DataFrame, messages: DataFrame) -> DataFrame:
-        columns = self._found.schema.fieldNames()
-        successes = reports.where(F.col("error_text").isNull()).select(*columns)
-        sent = self._timed(successes, "reported_at").dropDuplicates().alias("sent")
-        positions = messages.select("partition_no", "msg_offset", "appended_at")
-        seen = self._timed(positions, "appended_at").alias("seen")
-        # Reports without an offset match nothing; a hash keeps them from piling up in one task.
-        has_offset = F.col("sent.msg_offset").isNotNull()
-        offset = F.coalesce("sent.msg_offset", F.xxhash64("object_key", "record_no"))
-        slack = F.expr(f"INTERVAL '{interval_text(self._tolerance)}'")
-        confirms = (
-            (F.col("seen.partition_no") == F.when(has_offset, F.col("sent.partition_no")))
-            & (F.col("seen.msg_offset") == offset)
-            & F.col("seen.instant").between(
-                F.col("sent.instant") - slack, F.col("sent.instant") + slack
-            )
+    def finish(self) -> None:
+        """Judge the reports that are still waiting, once both streams are drained for good."""
+        before = self._progress()
+        self._judge(self._carried(before), "end")
+        self._journal.record("end", asdict(before) | {"judged_until": _FAR, "tails": {}})
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self._tails.schema.fieldNames())
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        if self._journal.find(batch.label):
+            return
+        before, at, is_report = self._progress(), F.col("at"), F.col("is_report")
+        reached = rows.agg(
+            F.greatest(F.max(F.when(is_report, at)), F.lit(before.reports_until)),
+            F.greatest(F.max(F.when(~is_report, at)), F.lit(before.messages_until)),
+        ).first()
+        due = max(min(reached) - self._lateness - self._tolerance, before.judged_until)
+        self._judge(rows.union(self._carried(before)).where(~is_report | (at < due)), batch.label)
+        self._tails.append(rows.where(self._matters_from(due)), batch.label, keep_empty=True)
+        tails = before.tails | {self._tails.find(batch.label): max(reached)}
+        live = {entry: latest for entry, latest in tails.items() if latest >= due - self._tolerance}
+        self._journal.record(batch.label, asdict(_Progress(*reached, due, live)))
+
+    def _progress(self) -> _Progress:
+        return _Progress(**(self._journal.last() or {}))
+
+    def _carried(self, progress: _Progress) -> DataFrame:
+        tails = self._tails.read(list(progress.tails))
+        return tails.where(self._matters_from(progress.judged_until))
+
+    def _matters_from(self, time: int) -> Column:
+        """Select the reports from `time` on, and the messages that could confirm them."""
+        return F.col("at") >= F.when(F.col("is_report"), time).otherwise(time - self._tolerance)
+
+    def _judge(self, events: DataFrame, label: str) -> None:
+        """Store the reports among `events` that no message among them confirms."""
+        at, is_report = F.col("at"), F.col("is_report")
+
+        def is_confirmed(time: str) -> Column:
+            return (F.abs(F.col(time) - F.col("appended")) <= self._tolerance).eqNullSafe(True)
+
+        reports = events.where(is_report).distinct()
+        known = reports.union(events.where(~is_report))
+        doubtful = join_group_summary(
+            known.withColumn("send", F.xxhash64("object_key", "record_no", "at")),
+            _POSITION,
+            [
+                F.min(F.when(~is_report, at)).alias("appended"),
+                F.min(F.when(is_report, at)).alias("first_report"),
+                F.max(F.when(is_report, at)).alias("last_report"),
+            ],
+            spread_by="send",
+            having=F.col("first_report").isNotNull()
+            & ~(is_confirmed("first_report") & is_confirmed("last_report")),
         )
-        joined = sent.join(seen, confirms, "left_outer")
-        return joined.where(F.col("seen.instant").isNull()).select("sent.*")
-
-    def _timed(self, stream: DataFrame, time: str) -> DataFrame:
-        """Add a watermark that the end marker, once written, moves past every row."""
-        nowhere = {"partition_no": F.lit(-1), "msg_offset": F.lit(-1)}
-        end = self._end.stream().withColumnRenamed("at", time).withColumns(nowhere)
-        timed = stream.unionByName(end, allowMissingColumns=True).withColumn(
-            "instant", as_instant(F.col(time))
-        )
-        return timed.withWatermark("instant", interval_text(self._lateness))
-
-    def _write(self, rows: DataFrame, batch: Batch) -> None:
-        self._found.append(rows, batch.label)
+        unmatched = doubtful.where(is_report & ~is_confirmed("at")).select(*reports.columns)
+        nowhere = reports.where(F.col("partition_no").isNull() | F.col("msg_offset").isNull())
+        self._found.append(unmatched.union(nowhere), label)

@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from rowferry.functions.times import oldest_first
 from rowferry.operators.dedup import dedup_by_key, earliest_by_key, latest_by_key
-from rowferry.operators.records import accepted, decode_messages
+from rowferry.operators.records import accepted, decode_messages, vet_messages
 from rowferry.sinks.batch_table import BatchTable
 from rowferry.sinks.target import Target
 from rowferry.sources.topic import BROKER_ENVELOPE
@@ -64,8 +64,8 @@ class Consumer(StreamJob):
     '007' is the same key as '7'. The stream position and the seen keys are in the checkpoint.
 
     Args:
-        write_items: Gets the items to put, and their batch. With `Keep.LATEST_CHANGE`, each item
-            is followed by its `changed_at`.
+        write_items: Gets the items to put, and their batch. With `Keep.LATEST_CHANGE`, an item
+            that lacks the cursor column is followed by its `changed_at`.
         envelope: The columns that identify a message, in the order of arrival.
         strict: Fail the batch that holds an invalid message, before anything of it is written.
             Otherwise such messages go to the rejects table.
@@ -104,7 +104,7 @@ class Consumer(StreamJob):
         """
         valid = accepted(decode_messages(stream, self._spec))
         winners = self._winners(valid).select(F.struct("*").alias("item"))
-        judged = decode_messages(stream, self._spec, only=())
+        judged = vet_messages(stream, self._spec)
         reject = F.when(F.col("reason").isNotNull(), F.struct(*self._arrival, "reason", "value"))
         return winners.unionByName(judged.select(reject.alias("reject")), allowMissingColumns=True)
 
@@ -139,6 +139,8 @@ class Consumer(StreamJob):
                 age = oldest_first(F.col("changed_at")).alias("_age")
                 winners = earliest_by_key(valid.select("item.*", age), keys, ["_age"])
             case Keep.LATEST_CHANGE:
-                changes = valid.select("item.*", "changed_at", arrival)
-                winners = latest_by_key(changes, keys, ["changed_at", "_arrival"])
+                time = self._spec.cursor if self._spec.store_cursor else "changed_at"
+                added = [] if self._spec.store_cursor else [time]
+                changes = valid.select("item.*", *added, arrival)
+                winners = latest_by_key(changes, keys, [time, "_arrival"])
         return winners.drop("_arrival", "_age")

@@ -10,10 +10,10 @@ from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from rowferry.functions.times import MICROSECOND, floor_time, interval_text, micros_between
 from rowferry.operators.dedup import dedup_by_key
-from rowferry.operators.records import accepted, decode_messages
+from rowferry.operators.records import accepted, decode_messages, vet_messages
 from rowferry.operators.timeline import Timeline, max_before
 from rowferry.sinks.batch_table import BatchTable
-from rowferry.sinks.keyed_table import KeyedTable
+from rowferry.sinks.keyed_table import STATE_BATCHES, KeyedTable
 from rowferry.sources.topic import ARRIVAL
 from rowferry.spec import TableSpec
 from rowferry.storage import Journal
@@ -46,12 +46,12 @@ class IngestMetrics(StreamJob):
     ) -> None:
         super().__init__(spark, state_dir)
         self._spec, self._window, self._alert_one_in = spec, window, alert_one_in
-        schema = StructType.fromDDL(_METRICS)
-        self.table = KeyedTable(spark, f"{state_dir}/metrics", schema, ["window_start"])
+        path, schema = f"{state_dir}/metrics", StructType.fromDDL(_METRICS)
+        self.table = KeyedTable(spark, path, schema, ["window_start"], STATE_BATCHES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         start = F.window("appended_at", interval_text(self._window))["start"]
-        judged = decode_messages(stream, self._spec, only=())
+        judged = vet_messages(stream, self._spec)
         return judged.groupBy(start.alias("window_start")).agg(
             F.count("*").alias("message_count"),
             F.count("reason").alias("invalid_count"),
@@ -118,7 +118,7 @@ class ControlTotals(StreamJob):
                 StructField("greatest", spec.type_of(amount)),
             ]
         )
-        self.table = KeyedTable(spark, f"{state_dir}/totals", schema, [group])
+        self.table = KeyedTable(spark, f"{state_dir}/totals", schema, [group], STATE_BATCHES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         valid = accepted(decode_messages(stream, self._spec, only=(self._group, self._amount)))

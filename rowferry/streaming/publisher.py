@@ -7,7 +7,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,7 @@ from rowferry.functions.times import as_local_time
 from rowferry.operators.csv_records import record_messages, unprocessed_files
 from rowferry.session import cached
 from rowferry.sinks.batch_table import BatchTable
+from rowferry.sinks.keyed_table import STATE_BATCHES, KeyedTable
 from rowferry.sources.file_pieces import UNREADABLE
 from rowferry.sources.landing import LISTING, LandingZone
 from rowferry.sources.topic import Topic
@@ -64,24 +65,31 @@ class Publisher:
         self._zone, self._topic, self._state_dir = zone, topic, state_dir
         self._max_message_bytes = max_message_bytes
         self._polls = BatchTable(spark, f"{state_dir}/polls", StructType.fromDDL(LISTING))
-        self._ledger = BatchTable(spark, f"{state_dir}/ledger", StructType.fromDDL(_LEDGER))
+        self._ledger = KeyedTable(
+            spark, f"{state_dir}/ledger", StructType.fromDDL(_LEDGER), ["object_key"], STATE_BATCHES
+        )
         self._failures = BatchTable(spark, f"{state_dir}/failures", StructType.fromDDL(_FAILURES))
 
     def import_ledger(self, processed: DataFrame, label: str = "imported") -> None:
         """Take over `object_key, processed_at` of files that another publisher has handled."""
         unknown = {name: F.lit(None) for name in ("poll_no", "record_count", "problem")}
-        self._ledger.append(processed.withColumns(unknown), label)
+        files = processed.groupBy("object_key").agg(F.max("processed_at").alias("processed_at"))
+        self._ledger.upsert(files.withColumns(unknown), label)
+
+    def backlog(self) -> DataFrame:
+        """List the files that the next poll would publish."""
+        handled = self.ledger().where(~F.col("problem").eqNullSafe(UNREADABLE))
+        return unprocessed_files(self._zone.list_files(), handled)
 
     def poll(self) -> list[PollReport]:
         """Finish a stopped poll, if any, then publish all files that are new; report on each."""
         reports = [
             self._publish(entry)
             for entry in self._polls.entries()[-1:]
-            if self._ledger.find(self._polls.label_of(entry)) is None
+            if not self._ledger.has_applied(self._polls.label_of(entry))
         ]
-        handled = self.ledger().where(~F.col("problem").eqNullSafe(UNREADABLE))
         label = f"poll-{uuid.uuid4().hex}"
-        if self._polls.append(unprocessed_files(self._zone.list_files(), handled), label):
+        if self._polls.append(self.backlog(), label):
             reports.append(self._publish(self._polls.find(label)))
         return reports
 
@@ -107,11 +115,15 @@ class Publisher:
                 F.sum(F.size("records")).alias("record_count"),
                 F.max("problem").alias("problem"),
             )
-            self._ledger.append(outcomes, label)
-        totals = F.count("*"), F.count("problem"), F.sum("record_count")
-        files, skipped, records = self._ledger.read_label(label).agg(*totals).first()
-        report = PollReport(poll_no, files, skipped, records - failed, failed)
-        logger.log(logging.WARNING if skipped or failed else logging.INFO, "%s", report)
+            recorded = Observation()
+            totals = (
+                F.count("*").alias("files"),
+                F.count("problem").alias("skipped_files"),
+                (F.sum("record_count") - failed).alias("delivered"),
+            )
+            self._ledger.upsert(outcomes.observe(recorded, *totals), label)
+        report = PollReport(poll_no, failed=failed, **recorded.get)
+        logger.log(logging.WARNING if report.skipped_files or failed else logging.INFO, "%s", report)
         return report
 
     def _deliver(self, messages: DataFrame, label: str) -> int:
