@@ -16,6 +16,7 @@ from rowferry.jobs.shared_sql import (
     ITEM,
     MESSAGES,
     PARSED_ITEM,
+    TEXT_COLUMNS,
     date_sql,
     integer_sql,
 )
@@ -31,23 +32,19 @@ def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.profile_columns(table(spark, data_dir, "employee_data"), EMPLOYEES.columns)
 
 
+def _profile_sql(name: str) -> str:
+    lengths = f"count(*) FILTER (trim({name}, ' ') = ''), max(length({name}))"
+    return f"""
+    SELECT '{name}', count(*), count(*) - count({name}), count(DISTINCT {name}),
+           {lengths if name in TEXT_COLUMNS else "NULL, NULL"},
+           {f"min({name}), max({name})" if name in EMPLOYEES.mandatory else "NULL, NULL"}
+    FROM employee_data"""
+
+
 PROFILE_SOURCE_COLUMNS_SQL = f"""
-WITH cells AS (
-    SELECT unnest({EMPLOYEES.columns}) AS column_name,
-           unnest([{", ".join(f"{name}::VARCHAR" for name in EMPLOYEES.columns)}]) AS cell
-    FROM employee_data
-),
-kinds AS (
-    SELECT *, column_name IN ('name', 'gender', 'department', 'position') AS is_text,
-           if(column_name IN {tuple(EMPLOYEES.mandatory)}, cell, NULL)::BIGINT AS number
-    FROM cells
-)
-SELECT column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-       count(DISTINCT cell) AS distinct_count,
-       if(is_text, count(*) FILTER (trim(cell, ' ') = ''), NULL) AS blank_count,
-       if(is_text, max(length(cell)), NULL) AS max_length,
-       min(number) AS min_value, max(number) AS max_value
-FROM kinds GROUP BY column_name, is_text
+SELECT * FROM ({" UNION ALL ".join(map(_profile_sql, EMPLOYEES.columns))}) AS profiles(
+    column_name, row_count, null_count, distinct_count, blank_count, max_length, min_value,
+    max_value)
 """
 
 

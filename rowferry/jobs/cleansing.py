@@ -12,7 +12,7 @@ from rowferry.functions.times import local_time
 from rowferry.jobs.shared_sql import FIELDS
 from rowferry.jobs.snapshot import CAREER, EMPLOYEES, table
 from rowferry.operators import dedup, history
-from rowferry.operators.amount_model import AmountModel
+from rowferry.operators.amount_model import AmountModel, NothingToLearnError
 from rowferry.operators.linking import link_ids
 
 logger = logging.getLogger(__name__)
@@ -126,17 +126,21 @@ def predict_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn salary from department, position, age and experience; predict it for every row.
 
     Employees whose id is divisible by five are held out of training, and the model's error on
-    them is logged.
+    them is logged. With no salary to learn from, every row gets the placeholder 1.
     """
     features = ("department", "position", "age", "experience_years")
     rows = table(spark, data_dir, "employee_data").select("id", *features, "salary")
     is_held_out = F.col("id") % 5 == 0
-    model = AmountModel(
-        rows.where(~is_held_out),
-        "salary",
-        categories=["department"],
-        phrases=["position"],
-        numbers=["age", "experience_years"],
-    )
+    try:
+        model = AmountModel(
+            rows.where(~is_held_out),
+            "salary",
+            categories=["department"],
+            phrases=["position"],
+            numbers=["age", "experience_years"],
+        )
+    except NothingToLearnError as error:
+        logger.warning("%s; every row gets the placeholder 1", error)
+        return rows.withColumn("predicted_salary", F.lit(1.0))
     logger.info("salary model on held-out employees: %s", model.evaluate(rows.where(is_held_out)))
     return model.predict(rows, "predicted_salary")

@@ -9,6 +9,7 @@ from rowferry.jobs.snapshot import EMPLOYEES
 
 ITEM = ", ".join(EMPLOYEES.item_columns)
 FIELDS = ", ".join(EMPLOYEES.columns)
+TEXT_COLUMNS = ("name", "gender", "department", "position")
 ARRIVAL_ORDER = "appended_at, partition_no, msg_offset"
 
 
@@ -44,9 +45,7 @@ def exported_sql(run_times: Sequence[datetime]) -> str:
 
 
 # Select lists that turn a source row into what CSV keeps of it, and into its item.
-_BLANKED = ", ".join(
-    f"coalesce({name}, '') AS {name}" for name in ("name", "gender", "department", "position")
-)
+_BLANKED = ", ".join(f"coalesce({name}, '') AS {name}" for name in TEXT_COLUMNS)
 AS_RECORD = f"* REPLACE ({_BLANKED})"
 AS_ITEM = f"* REPLACE ({_BLANKED}, coalesce(joining_date::VARCHAR, 'None') AS joining_date)"
 IS_VALID = " AND ".join(f"{name} IS NOT NULL" for name in EMPLOYEES.mandatory)

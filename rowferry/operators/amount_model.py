@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 from rowferry.session import cached
 
 _VOCABULARY_SIZE = 2000
+# A text of more words is prose that was pasted by mistake, and counts as one feature.
+_PHRASE_WORDS = 12
 _RIDGE = 1e-3
 # How far off a logarithm may be before its weight halves: first from the median, then from the
 # first fit.
 _OUTLIER_SCALES = (0.5, 0.2)
 
 
+class NothingToLearnError(ValueError):
+    """No training row has a positive amount."""
+
+
 @dataclass(frozen=True)
-class ModelError:
+class Accuracy:
     """Median absolute errors on held-out rows: the model's, and that of the training median."""
 
     rows: int
@@ -55,7 +61,7 @@ class AmountModel:
         known = training.where(F.col(amount) > 0)
         self._median = known.agg(F.percentile_approx(amount, 0.5)).first()[0]
         if self._median is None:
-            raise ValueError(f"no training row has a positive {amount}")
+            raise NothingToLearnError(f"no training row has a positive {amount}")
         label = F.log(F.percentile_approx(amount, 0.5)).alias("_label")
         with cached(known.groupBy(*categories, *phrases, *numbers).agg(label)) as cells:
             spans = [F.percentile_approx(name, [0.01, 0.5, 0.99]).alias(name) for name in numbers]
@@ -73,13 +79,13 @@ class AmountModel:
         predicted = F.exp(_clamp(F.col("_fitted"), lowest, highest))
         return scored.select(*rows.columns, predicted.alias(into))
 
-    def evaluate(self, held_out: DataFrame) -> ModelError:
+    def evaluate(self, held_out: DataFrame) -> Accuracy:
         """Measure the error on those of `held_out` that have a positive amount."""
         amount = F.col(self._amount)
         scored = self.predict(held_out.where(amount > 0), "_predicted")
         guesses = F.col("_predicted"), F.lit(float(self._median))
         errors = (F.percentile_approx(F.abs(amount - guess), 0.5) for guess in guesses)
-        return ModelError(*scored.agg(F.count("*"), *errors).first())
+        return Accuracy(*scored.agg(F.count("*"), *errors).first())
 
     def _fit(self, cells: DataFrame) -> LinearRegressionModel:
         regression = LinearRegression(
@@ -115,8 +121,12 @@ class AmountModel:
         def folded(name: str) -> Column:
             return F.lower(F.trim(F.coalesce(name, F.lit(""))))
 
+        def split(text: Column) -> Column:
+            words = F.split(text, r"\s+")
+            return F.when(F.size(words) <= _PHRASE_WORDS, words).otherwise(F.array(text))
+
         whole = (tagged(name, F.array(folded(name))) for name in self._categories)
-        words = (tagged(name, F.split(folded(name), r"\s+")) for name in self._phrases)
+        words = (tagged(name, split(folded(name))) for name in self._phrases)
         return F.concat(F.array(F.lit("")), *whole, *words)
 
 

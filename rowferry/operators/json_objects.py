@@ -2,8 +2,8 @@
 
 A value counts as an object only if it is valid UTF-8 and exactly one well-formed JSON object.
 Keys match exactly, and the last value of a repeated key counts. `from_json` on its own would
-ignore whatever follows the first object, turn the number 1e5 into '100000.0', and hand back "1"
-and 1 alike; this module closes those three gaps.
+read past a damaged value, ignore whatever follows the first object, turn the number 1e5 into
+'100000.0', and hand back "1" and 1 alike; this module closes those gaps.
 
 Nearly all messages of a topic share a *layout*: the same keys in the same order, each with a
 string. One pattern recognizes those, and their fields are cut out between the quotes. The layout
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -31,6 +32,8 @@ QUOTELESS = rf"{_LITERAL}(?:\\(?:[\\/bfnrt]|u\p{{XDigit}}{{4}}){_LITERAL})*+"
 
 _STRING = r'(?:[^"\\]++|\\.)*+'
 _STRING_MARK = "s"
+# A text that no payload contains.
+_SEAL = uuid.uuid4().hex
 # A quick test for a fraction, an exponent or -0. A false alarm only costs a second parse.
 _MAY_HAVE_RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE][-+\deE]*+)\s*+[,}]"
 
@@ -136,22 +139,20 @@ def _cut_usual(
 
 
 def _framed(text: Column, schema: DataType, seal_key: str) -> Column:
-    """Parse `text` as the first element of an array that must go on to a seal.
+    """Parse `text` as the first element of an array whose second is the seal.
 
-    The seal is a hash that the payload cannot contain, so anything after the object breaks
-    either the array or the seal.
+    Anything after the object breaks either the array or the seal.
     """
-    closing = F.lit(f',{{{_json_string(seal_key)}:"'), _seal(), F.lit('"}]')
-    return F.from_json(F.concat(F.lit("["), text, *closing), ArrayType(schema), _STRICT)
+    frame = StructType([StructField(_SEAL, ArrayType(schema)), StructField("damage", StringType())])
+    opening, closing = f'{{"{_SEAL}":[', f',{{{_json_string(seal_key)}:"{_SEAL}"}}]}}'
+    options = _STRICT | {"columnNameOfCorruptRecord": "damage"}
+    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), frame, options)
 
 
 def _unframed(seal_key: str) -> Column:
-    frame = F.col("_frame")
-    return F.when((F.size(frame) == 2) & (F.get(frame, 1)[seal_key] == _seal()), F.get(frame, 0))
-
-
-def _seal() -> Column:
-    return F.xxhash64("value").cast("string")
+    elements = F.col("_frame")[_SEAL]
+    is_sealed = (F.size(elements) == 2) & (F.get(elements, 1)[seal_key] == _SEAL)
+    return F.when(is_sealed & F.col("_frame.damage").isNull(), F.get(elements, 0))
 
 
 def _quote_numbers(text: Column) -> Column:

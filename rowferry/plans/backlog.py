@@ -5,8 +5,9 @@ from __future__ import annotations
 import operator
 from datetime import datetime
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import format_value
@@ -31,7 +32,7 @@ class BacklogExport:
     def __init__(self, export: IncrementalExport, chunks: int) -> None:
         self._export, self._chunks = export, chunks
         self._column = export.spec.cursor
-        self._plan = Journal(export.spark, export.workspace.child("backlog"))
+        self._plans = Journal(export.spark, export.workspace.child("backlog"))
 
     def run(self, source: DataFrame, run_time: datetime, max_chunks: int | None = None) -> int:
         """Export the next chunks, by default all that are left, and return how many there were.
@@ -39,18 +40,13 @@ class BacklogExport:
         The chunks of one call are written in a single pass over the source, then landed and
         committed one by one. After a stop, the next call continues with the next chunk.
         """
-        if self._plan.last() is None:
-            size = rows_after(source, self._column, self._export.cursor()).count()
-            prefix = f"{export_name(self._export.spec.name, run_time)}_{_CHUNK}"
-            if not size:
-                return 0
-            self._plan.record("plan", {"prefix": prefix, "quota": -(-size // self._chunks)})
-        plan = self._plan.last()
-        names = [f"{plan['prefix']}{number:04d}" for number in range(1, self._chunks + 1)]
-        while names and (landed := self._export.find(names[0])):
-            self._export.commit(landed)
-            del names[0]
+        plan = self._plans.last()
+        names = self._remaining(plan) if plan else []
         backlog = rows_after(source, self._column, self._export.cursor())
+        if not names and (plan := self._new_plan(backlog, run_time)):
+            names = plan["names"]
+        if not names:
+            return 0
         ends = self._chunk_ends(backlog, plan["quota"], len(names[:max_chunks]))
         if ends:
             self._write(backlog, dict(zip(names, ends, strict=False)))
@@ -62,6 +58,31 @@ class BacklogExport:
         chunks = self._export.history().where(number.isNotNull())
         return chunks.select(number.alias("chunk_no"), "cursor_before", "cursor_after", "row_count")
 
+    def _new_plan(self, backlog: DataFrame, run_time: datetime) -> dict[str, Any] | None:
+        """Fix the quota and the chunks' names, so that a resumed run cuts in the same way."""
+        size, until = backlog.agg(F.count("*"), self._as_cursor(F.max(self._column))).first()
+        if not size:
+            return None
+        label = export_name(self._export.spec.name, run_time)
+        if self._plans.find(label):
+            raise ValueError(f"the backlog of {run_time} is finished; a new one needs another time")
+        names = [f"{label}_{_CHUNK}{number:04d}" for number in range(1, self._chunks + 1)]
+        plan = {"names": names, "quota": -(-size // self._chunks), "until": until}
+        self._plans.record(label, plan)
+        return plan
+
+    def _remaining(self, plan: dict[str, Any]) -> list[str]:
+        """Commit what a stopped run has landed, and return the names of the chunks to come."""
+        names = list(plan["names"])
+        while names and (landed := self._export.find(names[0])):
+            self._export.commit(landed)
+            del names[0]
+        cursor, until = map(datetime.fromisoformat, (self._export.cursor(), plan["until"]))
+        return names if names == plan["names"] or cursor < until else []
+
+    def _as_cursor(self, time: Column) -> Column:
+        return format_value(time, self._export.spec.type_of(self._column))
+
     def _chunk_ends(self, backlog: DataFrame, quota: int, most: int) -> list[str]:
         """Return the last change time of each next chunk, from a running count over the times."""
         timeline = Timeline([], [self._column])
@@ -70,7 +91,7 @@ class BacklogExport:
         running = timeline.scan(counts, _before=sum_before(F.col("_rows"))).select(
             self._column, "_before", (F.col("_before") + F.col("_rows")).alias("_through")
         )
-        end_text = format_value(F.col(self._column), self._export.spec.type_of(self._column))
+        end_text = self._as_cursor(F.col(self._column))
         ends, done = [], 0
         with cached(running):
             total = running.agg(F.zeroifnull(F.max("_through"))).first()[0]

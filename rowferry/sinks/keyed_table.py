@@ -49,7 +49,8 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, label: str, delete_if: Column) -> int:
         """Like `upsert`, but the rows that satisfy `delete_if` remove their key instead."""
-        count = self._batches.append(changes.withColumn(_DELETED, delete_if), label)
+        flagged = changes.withColumn(_DELETED, delete_if.eqNullSafe(True))
+        count = self._batches.append(flagged, label)
         if self._compact_after and len(self._live_entries()) >= self._compact_after:
             self.compact()
         return count
