@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
-from rowferry.functions.times import ceil_time
+from rowferry.functions.times import MICROSECOND, ceil_time, micros_between
 from rowferry.operators.cursor import INITIAL_CURSOR, cursor_literal
 from rowferry.operators.skew import join_lookup
 from rowferry.operators.timeline import Timeline, max_before
@@ -54,6 +54,25 @@ def missed_rows(
     return judged.where(F.col("reason").isNotNull())
 
 
+def lookback_gains(missed: DataFrame, cursor: str, lookbacks: Sequence[timedelta]) -> DataFrame:
+    """Count, of the rows from `missed_rows`, how many each lookback would bring back.
+
+    Returns `lookback_seconds, recovered_rows, missed_rows`. No lookback recovers a row without a
+    change time.
+    """
+    behind = micros_between(F.col(cursor), F.col("cursor_ts"))
+
+    def gain(lookback: timedelta) -> Column:
+        recovered = F.count_if(behind < lookback // MICROSECOND)
+        return F.struct(
+            F.lit(lookback.total_seconds()).cast("bigint").alias("lookback_seconds"),
+            recovered.alias("recovered_rows"),
+            (F.count("*") - recovered).alias("missed_rows"),
+        )
+
+    return missed.agg(F.array(*map(gain, lookbacks)).alias("gains")).select(F.inline("gains"))
+
+
 def _profile(field: StructField) -> Column:
     value, nothing = F.col(field.name), F.lit(None)
     is_text = isinstance(field.dataType, StringType)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.once import computed_once
 from rowferry.operators.records import source_items
 from rowferry.spec import TableSpec
 
@@ -50,6 +51,7 @@ def reconcile(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFram
 
 def count_across_hops(hops: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Count each non-null key in every hop; the result has one column per name in `hops`."""
-    tagged = (rows.select(key, F.lit(i).alias("_hop")) for i, rows in enumerate(hops.values()))
+    found = computed_once(F.col(key)).alias(key)
+    tagged = (rows.select(found, F.lit(i).alias("_hop")) for i, rows in enumerate(hops.values()))
     counts = (F.count_if(F.col("_hop") == i).alias(name) for i, name in enumerate(hops))
     return reduce(DataFrame.union, tagged).dropna(subset=[key]).groupBy(key).agg(*counts)

@@ -93,6 +93,11 @@ def reconcile(deployment: Deployment, _: Arguments) -> None:
     _print_counts(reconcile_target(deployment.read_source(), items, deployment.spec), "status")
 
 
+def repair(deployment: Deployment, _: Arguments) -> None:
+    """Publish again, mended, the rejects that only wrote whole numbers like 30.0."""
+    print(f"resent {deployment.load.resend_repaired()} messages")
+
+
 def backfill(deployment: Deployment, _: Arguments) -> None:
     """Insert the keys that the target lacks straight from the source."""
     changes = deployment.direct_load.backfill(deployment.read_source(), uuid.uuid4().hex)
@@ -112,7 +117,7 @@ def compact(deployment: Deployment, _: Arguments) -> None:
 
 
 _STAGES = (export, publish, consume, load, replicate)
-_UPKEEP = (backlog, status, reconcile, backfill, sync, compact)
+_UPKEEP = (backlog, status, reconcile, repair, backfill, sync, compact)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

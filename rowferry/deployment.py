@@ -25,6 +25,7 @@ from rowferry.sources.jdbc import jdbc_scan
 from rowferry.sources.kafka import KafkaTopic
 from rowferry.sources.landing import LandingZone
 from rowferry.spec import TableSpec
+from rowferry.streaming.consumer import Keep
 from rowferry.streaming.publisher import POLL_INTERVAL
 
 Settings = Mapping[str, Mapping[str, Any]]
@@ -116,13 +117,15 @@ class Deployment:
     def load(self) -> FileLoad:
         """Stages 2 and 3."""
         kafka = self._settings.get("kafka")
+        # The files of one export land in no particular order, so arrival is a poor default.
+        options = {"keep": Keep.EARLIEST_CHANGE, **self._settings.get("load", {})}
         return FileLoad(
             LandingZone(self.spark, self._landing_dir),
             self.spec,
             self.target,
             self._state_dir,
             topic=KafkaTopic(self.spark, **kafka) if kafka else None,
-            **_without(self._settings.get("load", {}), "poll_seconds"),
+            **_without(options, "poll_seconds"),
         )
 
     @property
@@ -158,7 +161,7 @@ def _expanded(value: Any) -> Any:
     if not isinstance(value, str):
         return value
     try:
-        return re.sub(r"\$\{(\w+)\}", lambda reference: os.environ[reference[1]], value)
+        return re.sub(r"\$\{(\w+)\}", lambda found: os.environ[found[1]], value)
     except KeyError as unset:
         raise SettingsError(f"the environment variable {unset} is not set") from None
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every repetition is possessive, so matching takes linear time and no stack on text of any length.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+# Every group repeats possessively, so matching takes linear time and no stack on any text.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 QUOTED_FIELD = rf'"(?<![^,\n]"){_INSIDE_QUOTES}"?+'
-_RECORD = rf'(?:[^"\r\n]++|{QUOTED_FIELD}|"|\r(?!\n))++'
+_RECORD = rf'(?:[^"\r\n]+|{QUOTED_FIELD}|"|\r(?!\n))++'
 _LINE_ENDS = r"(?:\r?\n)*+"
 
 
@@ -36,7 +36,7 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """Return the values of a record's fields."""
-    field = F.lit(rf",((?:{QUOTED_FIELD})?+[^,]*+)")
+    field = F.lit(rf",((?:{QUOTED_FIELD})?+[^,]*)")
     written = F.regexp_extract_all(F.concat(F.lit(","), record), field, 1)
     has_quotes = record.contains('"')
     return F.when(has_quotes, F.transform(written, _unquoted)).otherwise(F.split(record, ","))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from rowferry.operators.json_objects import parse_objects
 from rowferry.plans.export import EXPORT_INTERVAL
 from rowferry.sources.csv_blocks import headers_from_objects
 
+_LOOKBACK_MINUTES = (0, 2, 10, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
+
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each exported column: nulls, blanks, different values, range and length."""
@@ -73,6 +77,22 @@ FROM judged WHERE timestamp IS NULL OR timestamp <= cursor_ts
 """
 
 
+def compare_lookbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many of the missed rows each lookback, from none to a week, would recover."""
+    lookbacks = [timedelta(minutes=minutes) for minutes in _LOOKBACK_MINUTES]
+    return source.lookback_gains(missed_rows_audit(spark, data_dir), "timestamp", lookbacks)
+
+
+COMPARE_LOOKBACKS_SQL = " UNION ALL ".join(
+    f"""
+SELECT {60 * minutes}::BIGINT AS lookback_seconds,
+       count(*) FILTER (timestamp > cursor_ts - INTERVAL {minutes} MINUTE) AS recovered_rows,
+       count(*) - recovered_rows AS missed_rows
+FROM ({MISSED_ROWS_AUDIT_SQL})"""
+    for minutes in _LOOKBACK_MINUTES
+)
+
+
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell of each landed object whether it is readable, and count its good and bad records."""
     objects = table(spark, data_dir, "landing_objects")
@@ -258,7 +278,8 @@ _STALE_FIELDS_SQL = ", ".join(
 SUPPRESSED_UPDATES_SQL = f"""
 WITH {MESSAGES},
 compared AS (
-    SELECT id, struct_pack({ITEM}) AS item, first(item) OVER w AS stored, last(item) OVER w AS newest
+    SELECT id, struct_pack({ITEM}) AS item,
+           first(item) OVER w AS stored, last(item) OVER w AS newest
     FROM valid_messages
     WINDOW w AS (PARTITION BY id ORDER BY {ARRIVAL_ORDER}
                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)

@@ -32,7 +32,7 @@ from rowferry.sinks.batch_table import BatchTable
 from rowferry.sinks.keyed_table import KeyedTable
 from rowferry.sources.topic import ARRIVAL, BROKER_ENVELOPE, MessageLog
 from rowferry.streaming import microbatch
-from rowferry.streaming.archive import quarantine
+from rowferry.streaming.archive import archive_topic, quarantine, replay_archive
 from rowferry.streaming.consumer import Consumer, InvalidMessageError, Keep, into
 from rowferry.streaming.expiry import dedup_with_expiry
 from rowferry.streaming.microbatch import Batch
@@ -106,6 +106,24 @@ def messages_to_table_strict(
     return target.read().agg(F.lit(status).alias("status"), *located, size)
 
 
+def rebuild_from_archive(
+    spark: SparkSession, data_dir: str, restarts: Sequence[datetime] = ()
+) -> DataFrame:
+    """Rehearse the loss of target, state and topic: load an empty target from the archive alone.
+
+    Returns the target, which holds each id's first valid message as if nothing had been lost.
+    """
+    root, target = scratch_dir(spark, "rebuild"), new_target(spark)
+    for stream in replay(spark, data_dir, restarts):
+        archive_topic(stream, f"{root}/archive", f"{root}/checkpoint", None).awaitTermination()
+    consumer = Consumer(spark, EMPLOYEES, into(target), f"{root}/consumer")
+    consumer.drain(replay_archive(spark, f"{root}/archive"))
+    return target.read()
+
+
+REBUILD_FROM_ARCHIVE_SQL = f"WITH {MESSAGES} SELECT {ITEM} FROM first_messages"
+
+
 def stream_latest_wins(
     spark: SparkSession, data_dir: str, restarts: Sequence[datetime] = ()
 ) -> DataFrame:
@@ -178,7 +196,8 @@ def topic_source_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe from the latest offsets at mid-month, restart, and return what was received."""
     log = MessageLog(spark, scratch_dir(spark, "messages"), BROKER_ENVELOPE)
     state_dir = scratch_dir(spark, "subscriber")
-    earlier, later = cut_by_time(table(spark, data_dir, "topic_messages"), "appended_at", [MID_MONTH])
+    messages = table(spark, data_dir, "topic_messages")
+    earlier, later = cut_by_time(messages, "appended_at", [MID_MONTH])
     log.publish(earlier, "earlier")
     log.subscribe(state_dir, starting="latest")
     log.publish(later, "later")

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.jobs.shared_sql import FIELDS, IS_VALID, ITEM, MESSAGES, PARSED_ITEM, date_sql
+from rowferry.jobs.shared_sql import (
+    FIELDS,
+    IS_VALID,
+    ITEM,
+    MESSAGES,
+    PARSED_ITEM,
+    WITHOUT_FRACTIONS,
+    date_sql,
+)
 from rowferry.jobs.snapshot import EMPLOYEES, table
 from rowferry.operators import records
 from rowferry.operators.json_objects import parse_objects
@@ -108,13 +116,10 @@ def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select(*_POSITION, "item.*")
 
 
-_WITHOUT_FRACTIONS_SQL = ", ".join(
-    rf"regexp_replace({name}, '(\d)\.0+ *$', '\1') AS {name}" for name in EMPLOYEES.mandatory
-)
 REPAIR_REJECTED_MESSAGES_SQL = f"""
 WITH {MESSAGES},
 repaired AS (
-    SELECT * REPLACE ({_WITHOUT_FRACTIONS_SQL})
+    SELECT {WITHOUT_FRACTIONS}
     FROM message_texts ANTI JOIN valid_messages USING (partition_no, msg_offset)
 )
 SELECT partition_no, msg_offset, {ITEM} FROM (SELECT {PARSED_ITEM} FROM repaired) WHERE {IS_VALID}

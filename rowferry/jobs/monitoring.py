@@ -16,7 +16,7 @@ from rowferry.jobs.shared_sql import ARRIVAL_ORDER, MESSAGES
 from rowferry.jobs.snapshot import CAREER, EMPLOYEES, replay
 from rowferry.plans.export import EXPORT_INTERVAL
 from rowferry.session import scratch_dir
-from rowferry.streaming.archive import archive_topic
+from rowferry.streaming.archive import archive_topic, read_archive
 from rowferry.streaming.change_feed import ChangeFeed
 from rowferry.streaming.confirmations import DeliveryCheck, delivery_events
 from rowferry.streaming.monitors import ControlTotals, IngestMetrics, StallAlerts
@@ -132,8 +132,8 @@ def stream_archive_topic(
     path, checkpoint = f"{root}/messages", f"{root}/checkpoint"
     for stream in replay(spark, data_dir, restarts):
         archive_topic(stream, path, checkpoint, interval=None).awaitTermination()
-    archive = spark.read.schema(f"{stream.schema.toDDL()}, appended_on date").parquet(path)
-    return archive.groupBy("appended_on", "partition_no").agg(
+    days = read_archive(spark, path).groupBy("appended_on", "partition_no")
+    return days.agg(
         F.count("*").alias("message_count"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.zeroifnull(F.sum(F.length("value"))).alias("value_bytes"),

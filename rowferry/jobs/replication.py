@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.times import local_time
-from rowferry.jobs.shared_sql import AS_ITEM, FILES, IS_VALID, ITEM, PARSED_ITEM, exported_sql
+from rowferry.jobs.shared_sql import (
+    AS_ITEM,
+    FILES,
+    IS_VALID,
+    ITEM,
+    PARSED_ITEM,
+    WITHOUT_FRACTIONS,
+    exported_sql,
+)
 from rowferry.jobs.snapshot import (
     EMPLOYEES,
     RUN_TIMES,
@@ -109,6 +117,29 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_modified, object_key, r
 """
 
 
+def reload_repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files, then mend the rejects with numbers like '30.0' and load those too.
+
+    Returns the items that the target gained by the repair. It replaces no stored item.
+    """
+    target, zone = new_target(spark), restored_landing(spark, data_dir)
+    load = FileLoad(zone, EMPLOYEES, target, scratch_dir(spark, "load"))
+    load.run()
+    before_repair = target.read()
+    load.resend_repaired()
+    load.consumer.drain(load.topic.stream())
+    return target.read().join(before_repair, "id", "left_anti")
+
+
+RELOAD_REPAIRED_RECORDS_SQL = f"""
+WITH {FILES},
+loaded AS (SELECT id FROM (SELECT {PARSED_ITEM} FROM file_records) WHERE {IS_VALID}),
+mended AS (SELECT {PARSED_ITEM} FROM (SELECT {WITHOUT_FRACTIONS} FROM file_records))
+SELECT {ITEM} FROM mended ANTI JOIN loaded USING (id) WHERE {IS_VALID}
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_modified, object_key, record_no) = 1
+"""
+
+
 def _scratch_replication(spark: SparkSession, spec: TableSpec, target: Target) -> Replication:
     root = scratch_dir(spark, "replication")
     return Replication.of(spark, spec, target, f"{root}/landing", f"{root}/state")

@@ -55,6 +55,10 @@ PARSED_ITEM = f"""* REPLACE (
     {", ".join(f"{integer_sql(name)} AS {name}" for name in EMPLOYEES.mandatory)},
     coalesce(({date_sql("joining_date")})::VARCHAR, 'None') AS joining_date)"""
 
+# A select list that mends whole numbers written like '30.0' in a record of text.
+_MENDED = (rf"regexp_replace({n}, '(\d)\.0+ *$', '\1') AS {n}" for n in EMPLOYEES.mandatory)
+WITHOUT_FRACTIONS = f"* REPLACE ({', '.join(_MENDED)})"
+
 MESSAGES = f"""
 payloads AS (SELECT *, try(decode(value)) AS payload FROM topic_messages),
 objects AS (

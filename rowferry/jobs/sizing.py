@@ -15,14 +15,14 @@ from rowferry.session import scratch_dir
 
 
 def approx_dedup_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different id texts per day and to date, which size a state that never expires."""
+    """Estimate the different id texts per day and to date, which size the consumer's state."""
     ids = scalar_field(table(spark, data_dir, "topic_messages"), "id", EMPLOYEES.columns, into="id")
     growth = sketches.distinct_growth(ids.select(_appended_on(), "id"), "appended_on", "id")
     return growth.toDF("appended_on", "message_count", "day_ids", "ids_to_date")
 
 
 def approx_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each day's percentiles of the microseconds from a change to its message's arrival."""
+    """Estimate each day's percentiles of the microseconds from a change to its message."""
     cursor = EMPLOYEES.cursor
     messages = parse_objects(table(spark, data_dir, "topic_messages"), [cursor], EMPLOYEES.columns)
     changed_at = parse_value(F.col("record")[cursor], EMPLOYEES.type_of(cursor))

@@ -113,7 +113,7 @@ class AmountModel:
         return assembler.transform(counted)
 
     def _terms(self) -> Column:
-        """Return a row's text features, each tagged with its column; '' keeps the list non-empty."""
+        """Return a row's text features, tagged with their columns; '' keeps the list non-empty."""
 
         def tagged(name: str, terms: Column) -> Column:
             return F.transform(terms, lambda term: F.concat(F.lit(f"{name}="), term))

@@ -86,7 +86,9 @@ def _one_row_per_record(
     blocks: DataFrame, layout: dict[str, Column], keep_empty: bool = False
 ) -> DataFrame:
     """Explode blocks into `fields` and `record_no`; `layout` is worked out once per block."""
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    exploded = blocks.withColumns(layout).select("*", explode("records").alias("place", "written"))
+    # Ahead of an inner explode Spark puts a filter, which would cut the records a second time.
+    numbered = F.posexplode_outer("records").alias("place", "written")
+    exploded = blocks.withColumns(layout).select("*", numbered)
+    kept = exploded if keep_empty else exploded.where(F.col("place").isNotNull())
     record_no = F.col("first_record_no") + F.col("place")
-    return exploded.withColumns({"record_no": record_no, "fields": split_fields(F.col("written"))})
+    return kept.withColumns({"record_no": record_no, "fields": split_fields(F.col("written"))})

@@ -100,8 +100,8 @@ def screen(messages: DataFrame, spellings: Mapping[str, str]) -> DataFrame:
     object can be written in other ways.
     """
     members = (f'{re.escape(_json_string(name))}: ?"{text}"' for name, text in spellings.items())
-    pattern = r"\A\{" + ", ?".join(members) + r"\}\z"
-    return messages.withColumn("is_usual", utf8_text(F.col("value")).rlike(pattern).eqNullSafe(True))
+    matches = utf8_text(F.col("value")).rlike(r"\A\{" + ", ?".join(members) + r"\}\z")
+    return messages.withColumn("is_usual", matches.eqNullSafe(True))
 
 
 def parse_unusual(screened: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, Column]:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType
+from pyspark.sql.types import IntegerType, IntegralType, LongType, StringType
 
 from rowferry.functions.once import computed_once
 from rowferry.functions.text import (
@@ -30,8 +30,7 @@ _SURE_SPELLINGS = {StringType(): QUOTELESS, IntegerType(): "[0-9]{1,9}", LongTyp
 def rows_to_json(rows: DataFrame, columns: Sequence[str], into: str = "value") -> DataFrame:
     """Add each row as a UTF-8 JSON object of strings, in which a null stays a JSON null."""
     texts = [format_value(F.col(name), rows.schema[name].dataType).alias(name) for name in columns]
-    payload = F.to_json(F.struct(*texts), {"ignoreNullFields": "false"})
-    return rows.withColumn(into, payload.cast("binary"))
+    return rows.withColumn(into, _payload(F.struct(*texts)))
 
 
 def payload_to_text(messages: DataFrame, payload: str = "value") -> DataFrame:
@@ -148,17 +147,22 @@ def rejected(shaped: DataFrame) -> DataFrame:
 
 
 def repair_whole_numbers(messages: DataFrame, spec: TableSpec) -> DataFrame:
-    """Return, with their `item`, the messages rejected only for whole numbers written as '30.0'.
+    """Return the messages rejected only for whole numbers written as '30.0', mended.
 
     Exporters that hold nullable integers as floating point write them that way. Nothing is
-    guessed: '3.5' and '1e5' stay invalid.
+    guessed: '3.5' and '1e5' stay invalid. Each message gets a new `value`, and its `item`.
     """
     repaired = F.col("record")
     for name in spec.mandatory:
-        if spec.type_of(name) != StringType():
-            repaired = repaired.withField(name, drop_zero_fraction(F.col("record")[name]))
-    invalid = parse_objects(rejected(vet_messages(messages, spec)), spec.item_columns, spec.columns)
-    return accepted(shape_items(invalid.withColumn("record", repaired), spec))
+        if isinstance(spec.type_of(name), IntegralType):
+            repaired = repaired.withField(f"`{name}`", drop_zero_fraction(F.col("record")[name]))
+    invalid = parse_objects(rejected(vet_messages(messages, spec)), spec.columns)
+    mended = accepted(shape_items(invalid.withColumn("record", repaired), spec))
+    return mended.withColumn("value", _payload(F.col("record"))).select(*messages.columns, "item")
+
+
+def _payload(texts: Column) -> Column:
+    return F.to_json(texts, {"ignoreNullFields": "false"}).cast("binary")
 
 
 def _message_reason() -> Column:
@@ -174,5 +178,5 @@ def _judged(rows: DataFrame, spec: TableSpec) -> DataFrame:
     item = filled = F.col("item")
     reason = F.coalesce(*(F.when(F.isnull(item[name]), f"bad_{name}") for name in spec.mandatory))
     for name in spec.text_dates:
-        filled = filled.withField(name, F.coalesce(item[name], F.lit(spec.missing_date)))
+        filled = filled.withField(f"`{name}`", F.coalesce(item[name], F.lit(spec.missing_date)))
     return rows.withColumns({"item": filled, "reason": reason})

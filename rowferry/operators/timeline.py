@@ -75,11 +75,15 @@ class Timeline:
         """Add the column `SLICE`.
 
         As in Spark's range partitioning, the cuts are the positions of randomly drawn rows, so a
-        key is cut in proportion to its size. Rows at the same position share a slice.
+        key is cut in proportion to its size. Rows at the same position share a slice. Without
+        keys, the slices are Spark's own ranges and the rows are stored, so reduce them first.
         """
+        if not self.keys:
+            ranged = rows.repartitionByRange(*self.order)
+            return materialize(ranged.withColumn(SLICE, F.spark_partition_id() + 1))
         wanted = min(_CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_CUTS)
         most = 2 * wanted
-        keyed = rows.withColumn("_key", F.xxhash64(*self.keys) if self.keys else F.lit(0))
+        keyed = rows.withColumn("_key", F.xxhash64(*self.keys))
         drawn = (
             keyed.select("_key", self._position().alias("_at"))
             .sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)

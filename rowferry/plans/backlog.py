@@ -86,8 +86,7 @@ class BacklogExport:
     def _chunk_ends(self, backlog: DataFrame, quota: int, most: int) -> list[str]:
         """Return the last change time of each next chunk, from a running count over the times."""
         timeline = Timeline([], [self._column])
-        sliced = timeline.split(backlog.select(self._column))
-        counts = sliced.groupBy(*sliced.columns).agg(F.count("*").alias("_rows"))
+        counts = timeline.split(backlog.groupBy(self._column).agg(F.count("*").alias("_rows")))
         running = timeline.scan(counts, _before=sum_before(F.col("_rows"))).select(
             self._column, "_before", (F.col("_before") + F.col("_rows")).alias("_through")
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import Self
@@ -9,6 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rowferry.operators.records import repair_whole_numbers
 from rowferry.plans.export import EXPORT_INTERVAL, IncrementalExport
 from rowferry.sinks.target import Target
 from rowferry.sources.landing import LandingZone
@@ -71,6 +73,7 @@ class FileLoad:
         strict: bool = False,
         max_message_bytes: int | None = None,
     ) -> None:
+        self._spec = spec
         self.topic = topic or MessageLog(zone.spark, f"{state_dir}/messages", FILE_ENVELOPE)
         self.publisher = Publisher(zone, self.topic, f"{state_dir}/publisher", max_message_bytes)
         self.consumer = Consumer(
@@ -88,6 +91,15 @@ class FileLoad:
         self.publisher.poll()
         self.consumer.drain(self.topic.stream())
 
+    def resend_repaired(self) -> int:
+        """Publish again, mended, the rejects that only wrote whole numbers like '30.0'.
+
+        Returns their number. They are loaded with the consumer's next batch, as latecomers, and
+        it absorbs them if they are sent twice. The rejects table stays as it is.
+        """
+        repaired = repair_whole_numbers(self.consumer.rejects().drop("reason"), self._spec)
+        return self.topic.publish(repaired, f"repair-{uuid.uuid4().hex}")
+
     def start(self, poll_interval: timedelta = POLL_INTERVAL) -> RunningStages:
         """Load without end."""
         consuming = self.consumer.start(self.topic.stream())

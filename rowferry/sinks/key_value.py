@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.functions.once import computed_once
 from rowferry.sources.task_files import open_file_system
 
 Item = dict[str, Any]
@@ -156,9 +157,10 @@ class RecordingClient:
 def recorded_attributes(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Read a dry run as `key_text, attribute, kind, value_text`; a repeated put counts once."""
     puts = spark.read.text(path).distinct()
-    items = puts.select(F.from_json("value", "map<string,array<string>>").alias("item"))
-    attributes = items.select(
-        F.col("item")[key][1].alias("key_text"), F.explode("item").alias("attribute", "described")
+    item = F.from_json("value", "map<string,array<string>>")
+    items = puts.select(computed_once(item).alias("item"))
+    attributes = items.withColumn("key_text", F.col("item")[key][1]).select(
+        "key_text", F.explode("item").alias("attribute", "described")
     )
     described = F.col("described")
     return attributes.select(

@@ -54,7 +54,7 @@ class TableSpec:
                 raise ValueError(f"CSV cannot carry {field.simpleString()}; cast it to text first")
             if "." in field.name or "`" in field.name:
                 raise ValueError(f"a column name may hold no dot or backtick: {field.name!r}")
-        if self.cursor not in self.columns or not isinstance(self.type_of(self.cursor), _TIME_TYPES):
+        if self.cursor not in (f.name for f in self.schema if isinstance(f.dataType, _TIME_TYPES)):
             raise ValueError(f"the cursor {self.cursor!r} is no date or time column of {self.name}")
         unknown = sorted({*self.keys, *self.required} - set(self.item_columns))
         if unknown:

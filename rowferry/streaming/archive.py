@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.records import rejected, vet_messages
+from rowferry.sources.topic import BROKER_ENVELOPE
 from rowferry.spec import TableSpec
 from rowferry.streaming.microbatch import AT_ONCE, parquet_sink
 
@@ -21,6 +22,18 @@ def archive_topic(
     return parquet_sink(dated, path, checkpoint, interval, partition_by=["appended_on"])
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Return the archived messages, with `appended_on`."""
+    return spark.read.schema(_archive_schema()).parquet(path)
+
+
+def replay_archive(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
+    """Stream the archived messages as the topic once did, by default from the first day on."""
+    archived = spark.readStream.schema(_archive_schema()).parquet(path)
+    wanted = archived if since is None else archived.where(F.col("appended_on") >= since)
+    return wanted.drop("appended_on")
+
+
 def quarantine(
     stream: DataFrame,
     spec: TableSpec,
@@ -33,3 +46,7 @@ def quarantine(
     This vets a topic without loading it; a `Consumer` keeps its own rejects.
     """
     return parquet_sink(rejected(vet_messages(stream, spec)), path, checkpoint, interval)
+
+
+def _archive_schema() -> str:
+    return f"{BROKER_ENVELOPE.toDDL()}, value binary, appended_on date"

@@ -29,13 +29,13 @@ class _Progress:
     """How far the check has come, in microseconds since the epoch.
 
     Attributes:
-        judged_until: The reports before this time have their verdict.
+        settled_until: The reports before this time have their verdict.
         tails: The stored ends of earlier batches that may still matter, with their latest time.
     """
 
     reports_until: int = -_FAR
     messages_until: int = -_FAR
-    judged_until: int = -_FAR
+    settled_until: int = -_FAR
     tails: dict[str, int] = field(default_factory=dict)
 
 
@@ -83,10 +83,10 @@ class DeliveryCheck(StreamJob):
         return self._found.read()
 
     def finish(self) -> None:
-        """Judge the reports that are still waiting, once both streams are drained for good."""
+        """Settle the reports that are still waiting, once both streams are drained for good."""
         before = self._progress()
-        self._judge(self._carried(before), "end")
-        self._journal.record("end", asdict(before) | {"judged_until": _FAR, "tails": {}})
+        self._settle(self._carried(before), "end")
+        self._journal.record("end", asdict(before) | {"settled_until": _FAR, "tails": {}})
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._tails.schema.fieldNames())
@@ -99,8 +99,8 @@ class DeliveryCheck(StreamJob):
             F.greatest(F.max(F.when(is_report, at)), F.lit(before.reports_until)),
             F.greatest(F.max(F.when(~is_report, at)), F.lit(before.messages_until)),
         ).first()
-        due = max(min(reached) - self._lateness - self._tolerance, before.judged_until)
-        self._judge(rows.union(self._carried(before)).where(~is_report | (at < due)), batch.label)
+        due = max(min(reached) - self._lateness - self._tolerance, before.settled_until)
+        self._settle(rows.union(self._carried(before)).where(~is_report | (at < due)), batch.label)
         self._tails.append(rows.where(self._matters_from(due)), batch.label, keep_empty=True)
         tails = before.tails | {self._tails.find(batch.label): max(reached)}
         live = {entry: latest for entry, latest in tails.items() if latest >= due - self._tolerance}
@@ -111,13 +111,13 @@ class DeliveryCheck(StreamJob):
 
     def _carried(self, progress: _Progress) -> DataFrame:
         tails = self._tails.read(list(progress.tails))
-        return tails.where(self._matters_from(progress.judged_until))
+        return tails.where(self._matters_from(progress.settled_until))
 
     def _matters_from(self, time: int) -> Column:
         """Select the reports from `time` on, and the messages that could confirm them."""
         return F.col("at") >= F.when(F.col("is_report"), time).otherwise(time - self._tolerance)
 
-    def _judge(self, events: DataFrame, label: str) -> None:
+    def _settle(self, events: DataFrame, label: str) -> None:
         """Store the reports among `events` that no message among them confirms."""
         at, is_report = F.col("at"), F.col("is_report")
 

@@ -61,7 +61,7 @@ def microbatch_sink(
             write(rows, Batch(batch_id + 1, f"{query_id}-{batch_id + 1}"))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return _start(writer, checkpoint, interval)
+    return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
 def parquet_sink(
@@ -73,7 +73,7 @@ def parquet_sink(
 ) -> StreamingQuery:
     """Append a stream to a Parquet table, each row exactly once across restarts."""
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return _start(writer, checkpoint, interval)
+    return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
 class StreamJob(ABC):
@@ -136,7 +136,7 @@ class Periodic:
         self._stopped = False
         ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
         writer = ticks.writeStream.foreachBatch(lambda _rows, _batch_id: self.run_now())
-        self.query = _start(writer, checkpoint, interval)
+        self.query = _start(spark, writer, checkpoint, interval)
 
     def run_now(self) -> None:
         """Run the step out of turn, after any run that is under way."""
@@ -151,10 +151,12 @@ class Periodic:
         self.query.stop()
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, interval: timedelta | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: timedelta | None
+) -> StreamingQuery:
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(interval))
-    with default_settings(writer._spark, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).start()

@@ -86,11 +86,10 @@ class StallAlerts(StreamJob):
             F.min("appended_at").alias("silent_until"), F.max("appended_at").alias("latest")
         )
         timeline = Timeline([], ["slot"])
-        silences = (
-            timeline.scan(timeline.split_by_day(slots), before=max_before(F.col("latest")))
-            .withColumn("silent_from", F.greatest("before", carried))
-            .withColumn("silent_micros", micros_between(F.col("silent_from"), F.col("silent_until")))
-        )
+        scanned = timeline.scan(timeline.split_by_day(slots), before=max_before(F.col("latest")))
+        start = F.greatest("before", carried)
+        length = micros_between(start, F.col("silent_until"))
+        silences = scanned.withColumns({"silent_from": start, "silent_micros": length})
         too_long = F.col("silent_micros") > self._limit // MICROSECOND
         self._stalls.append(silences.where(too_long), batch.label)
         latest = rows.agg(F.greatest(F.max("appended_at"), carried).cast("string")).first()[0]

@@ -123,7 +123,8 @@ class Publisher:
             )
             self._ledger.upsert(outcomes.observe(recorded, *totals), label)
         report = PollReport(poll_no, failed=failed, **recorded.get)
-        logger.log(logging.WARNING if report.skipped_files or failed else logging.INFO, "%s", report)
+        level = logging.WARNING if report.skipped_files or failed else logging.INFO
+        logger.log(level, "%s", report)
         return report
 
     def _deliver(self, messages: DataFrame, label: str) -> int:

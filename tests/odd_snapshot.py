@@ -25,6 +25,7 @@ _BAD_NUMBERS = ["", "30.0", "7.00", "3.5", "007", "+7", " 7 ", "52,000", "1e5",
 _BAD_DATES = ["", "2020-1-5", "2020-02-30", "05/01/2020", "2020-01-05 ", "2020-01-05 00:00:00"]
 _BAD_TIMES = ["", "2024-04-03 10:00", "2024-04-31 10:00:00", "2024-03-10 02:30:00.5"]
 _BAD_PAYLOADS = [None, b"", b"ping", b"null", b"{}", b"[]", b'{"id": "7"', b'{"id": "\xe9"}']
+_NOT_STRINGS = [7, 7, 30.0, None, True, [1], {"a": 2}]
 _LANDMARKS = [*RUN_TIMES, *BATCH_CUTS, MID_MONTH, datetime(2024, 4, 15, 9), datetime(2024, 4, 29)]
 _STEPS = [timedelta(0), timedelta(minutes=2), timedelta(minutes=3), -timedelta(hours=24)]
 
@@ -55,7 +56,8 @@ def write_snapshot(folder: Path, empty: bool = False, seed: int = 7) -> Path:
         "emp_details": EMPLOYEES.item_schema,
     }
     for name, rows in _Maker(seed).tables().items():
-        pq.write_table(arrow_table([] if empty else rows, schemas[name]), folder / f"{name}.parquet")
+        table = arrow_table([] if empty else rows, schemas[name])
+        pq.write_table(table, folder / f"{name}.parquet")
     return folder
 
 
@@ -137,8 +139,9 @@ class _Maker(Random):
         writer.writerow(header)
         for record in records:
             fields = [record.get(name, "x") for name in header]
-            writer.writerow(self.choice([fields] * 8 + [fields[:9], fields[:2], [*fields, "y"], []]))
-        content = self.choice(["", "", "﻿", line_end]) + text.getvalue()
+            ragged = [fields[:9], fields[:2], [*fields, "y"], []]
+            writer.writerow(self.choice([fields] * 8 + ragged))
+        content = self.choice(["", "", "\ufeff", line_end]) + text.getvalue()
         return content.removesuffix(self.choice(["", line_end])).encode()
 
     def messages(self) -> list[Row]:
@@ -156,7 +159,7 @@ class _Maker(Random):
         record = self.record()
         members = {name: record.get(name, "x") for name in self.header()}
         if self.random() < 0.25:
-            members[self.choice(list(members))] = self.choice([7, 7, 30.0, None, True, [1], {"a": 2}])
+            members[self.choice(list(members))] = self.choice(_NOT_STRINGS)
         return json.dumps(members, ensure_ascii=self.random() < 0.5).encode()
 
     def report(self, keys: list[str], message: Row) -> Row:

@@ -20,6 +20,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from rowferry.sources.topic import BROKER_ENVELOPE, MessageLog
 from rowferry.spec import TableSpec
 
+Schema = str | StructType
+
 START = datetime(2024, 4, 1)
 
 # A made-up table, narrow enough to spell its rows out in a test.
@@ -49,19 +51,24 @@ def crash(*_: object, **__: object) -> None:
     raise Crash
 
 
+def step_name(step: tuple[type, str]) -> str:
+    """Name a test case after the method at which it stops."""
+    return f"{step[0].__name__}.{step[1]}"
+
+
 def at(minutes: float) -> datetime:
     """Return the time so many minutes after `START`."""
     return START + timedelta(minutes=minutes)
 
 
-def arrow_table(rows: Iterable[Sequence[Any]], schema: str | StructType) -> pa.Table:
+def arrow_table(rows: Iterable[Sequence[Any]], schema: Schema) -> pa.Table:
     """Build an Arrow table from tuples."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(struct.fieldNames(), row, strict=True)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(struct))
 
 
-def frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
+def frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Schema) -> DataFrame:
     """Build a DataFrame from tuples."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, struct), struct)

@@ -10,7 +10,7 @@ from rowferry.jobs.catalog import JOBS
 from rowferry.jobs.snapshot import EMPLOYEES
 from rowferry.sinks.key_value import KeyValueStore
 from rowferry.sources.kafka import KafkaTopic
-from tests.support import STOCK, assert_rows, at, frame
+from tests.support import STOCK, assert_rows, at, frame, write_files
 
 EXAMPLE = Path(__file__).parent.parent / "examples" / "employees.toml"
 SETTINGS = """
@@ -83,6 +83,14 @@ def test_a_replicated_target_is_checked_and_repaired(spark, settings, run):
     assert_rows(target.read(), [(1, "new", 2), (3, "", 3)])
 
 
+def test_repaired_rejects_are_loaded_once_however_often_they_are_sent(tmp_path, run):
+    write_files(tmp_path / "landing", {"a.csv": b"id,amount\n8,30.0\n9,3.5\n"})
+    run("load", "--once")
+    assert run("repair") == run("repair") == ["resent 1 messages"]
+    run("consume", "--once")
+    assert run("status")[3:] == ["received: 4", "written: 1", "duplicates: 1", "rejected: 2"]
+
+
 def test_jobs_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     main(["jobs"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -6,7 +6,7 @@ from rowferry.sinks.batch_table import BatchTable
 from rowferry.sinks.keyed_table import KeyedTable
 from rowferry.storage import Journal
 from rowferry.streaming.consumer import Consumer, InvalidMessageError, Keep, into
-from tests.support import STOCK, Crash, Feed, assert_rows, at, crash, stock_message
+from tests.support import STOCK, Crash, Feed, assert_rows, at, crash, step_name, stock_message
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_the_winner_does_not_depend_on_restarts(started, feed, target, keep, win
 
 
 def test_an_invalid_message_claims_no_key_and_is_kept_unchanged(started, feed, target):
-    invalid = {stock_message(1, "bad", "3.0"): "bad_amount", b"\xff": "not_json_object", None: "empty"}
+    invalid = {stock_message(1, "", "3.0"): "bad_amount", b"\xff": "not_json_object", None: "empty"}
     started().drain(feed.send(*invalid))
     started().drain(feed.send(stock_message(1, "good")))
     assert_rows(target.read(), [(1, "good", 1)])
@@ -58,7 +58,7 @@ def test_an_invalid_message_claims_no_key_and_is_kept_unchanged(started, feed, t
 
 
 @pytest.mark.parametrize(
-    "step", [(BatchTable, "append"), (KeyedTable, "upsert"), (Journal, "record")], ids=str
+    "step", [(BatchTable, "append"), (KeyedTable, "upsert"), (Journal, "record")], ids=step_name
 )
 def test_a_replayed_batch_loses_and_repeats_nothing(started, feed, target, monkeypatch, step):
     stream = feed.send(stock_message(1, "first"), stock_message(1, "second"), b"junk")

@@ -18,7 +18,7 @@ from tests.support import STOCK, Crash, assert_rows, at, crash, csv_rows, frame,
 AWKWARD_TEXTS = [
     None,
     *'| | a |\t|NULL|\\N|#a|"|""|"a"|a"|,|\\|\\"|a\\|\n|\r|a\r|\r\n|a\r\nb|\x00|\x1a'.split("|"),
-    "﻿é́😀 ",
+    "\ufeffé\u0301😀 ",
     'line, "quoted"\n' * 5_000,
 ]
 

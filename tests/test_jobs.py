@@ -1,4 +1,4 @@
-"""Every job against the SQL beside it, on sample, odd and empty tables, with and without restarts."""
+"""Every job against the SQL beside it, on sample, odd and empty tables, also with restarts."""
 
 from __future__ import annotations
 

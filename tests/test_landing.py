@@ -31,13 +31,13 @@ ODD_FILES = [
     b'a,b\n1,"never\nclosed,2\n\n3,4\n',
     b'a,b\n1,"',
     b"A, b\n1,2\n",
-    "a,b\né😀, \x00\n﻿1,2\n".encode(),
+    "a,b\né😀, \x00\n\ufeff1,2\n".encode(),
     b"a,b\n1,2\n3,4\n5,6\n7,\xe9\n",
 ]
 TOKENS = st.sampled_from(["a", "b", "é", " ", ",", ",", '"', '""', "\n", "\n", "\r\n", "\\"])
 FILES = st.builds(
     lambda header, tokens: (header + "".join(tokens)).encode(),
-    st.sampled_from(["", "a,b\n", "﻿b,c,a\r\n"]),
+    st.sampled_from(["", "a,b\n", "\ufeffb,c,a\r\n"]),
     st.lists(TOKENS, min_size=12, max_size=30),
 )
 

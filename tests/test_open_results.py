@@ -102,7 +102,8 @@ def test_a_full_id_filter_is_small_and_rarely_wrong(spark, tmp_path):
     count = 200_000
     KeyFilter.build(spark.range(count), str(tmp_path), ["id"])
     assert sum(file.stat().st_size for file in tmp_path.rglob("*") if file.is_file()) < 4 * count
-    maybe = KeyFilter(spark, str(tmp_path), ["id"]).probe(spark.range(2 * count)).where("maybe_stored")
+    reopened = KeyFilter(spark, str(tmp_path), ["id"])
+    maybe = reopened.probe(spark.range(2 * count)).where("maybe_stored")
     assert maybe.where(F.col("id") < count).count() == count
     assert maybe.where(F.col("id") >= count).count() < 0.02 * count
 
@@ -151,7 +152,7 @@ def test_keyed_messages_keep_rows_whole_and_keys_together(spark, data_dir):
 def test_a_strict_load_names_the_first_invalid_message(spark, data_dir):
     statement = f"SELECT {ARRIVAL_ORDER} FROM judged WHERE reason IS NOT NULL"
     time, partition, offset = min(query(data_dir, statement))
-    [(earlier,)] = query(data_dir, f"SELECT count(*) FROM first_messages WHERE appended_at < '{time}'")
+    earlier = len(query(data_dir, f"SELECT id FROM first_messages WHERE appended_at < '{time}'"))
     result = consuming.messages_to_table_strict(spark, str(data_dir), restarts=[time])
     assert_rows(result, [("stopped", partition, offset, time, earlier)])
 

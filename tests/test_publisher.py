@@ -8,7 +8,7 @@ from rowferry.sinks.keyed_table import KeyedTable
 from rowferry.sources.landing import LandingZone
 from rowferry.sources.topic import FILE_ENVELOPE, MessageLog
 from rowferry.streaming.publisher import PollReport, Publisher
-from tests.support import Crash, assert_rows, crash, tuples, write_files
+from tests.support import Crash, assert_rows, crash, step_name, tuples, write_files
 
 
 @pytest.fixture
@@ -41,7 +41,7 @@ def test_a_file_is_known_by_its_name_alone(started, landing, log):
     assert sent_ids(log) == ["1", "1"]
 
 
-@pytest.mark.parametrize("step", [(MessageLog, "publish"), (KeyedTable, "upsert")], ids=str)
+@pytest.mark.parametrize("step", [(MessageLog, "publish"), (KeyedTable, "upsert")], ids=step_name)
 def test_a_stopped_poll_loses_and_repeats_nothing(started, landing, log, monkeypatch, step):
     write_files(landing, {"a.csv": b"id\n1\n"})
     with monkeypatch.context() as patch, pytest.raises(Crash):

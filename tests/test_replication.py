@@ -16,7 +16,7 @@ from rowferry.sources.landing import LandingZone
 from rowferry.sources.topic import MessageLog
 from rowferry.spec import TableSpec
 from rowferry.streaming.consumer import Consumer, Keep
-from tests.support import STOCK, Crash, assert_rows, at, crash, frame
+from tests.support import STOCK, Crash, assert_rows, at, crash, frame, step_name
 
 EARLIER = [(1, "first", 1, at(1)), (2, "invalid", None, at(2)), (1, "second", 2, at(3))]
 LATER = [(2, None, 4, at(4)), (1, "third", 5, at(5))]
@@ -36,7 +36,9 @@ def started(spark, tmp_path, target):
 
 
 @pytest.mark.parametrize(
-    "step", [(IncrementalExport, "commit"), (MessageLog, "publish"), (Consumer, "write")], ids=str
+    "step",
+    [(IncrementalExport, "commit"), (MessageLog, "publish"), (Consumer, "write")],
+    ids=step_name,
 )
 def test_a_stop_in_any_stage_leaves_the_same_target(spark, started, target, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -58,7 +60,7 @@ def test_every_supported_type_arrives_unchanged(spark, tmp_path, cursor):
     wide, in_gap = Decimal("-" + "9" * 27 + ".5"), datetime(2024, 3, 10, 2, 30)
     rows = [
         (" a\r\n", -1, 0.1 + 0.2, 0.5, wide, True, date(2024, 2, 29), summer, in_gap),
-        ("", 2, -math.inf, math.inf, Decimal("1e-10"), False, date.max, winter, datetime(1500, 1, 1)),
+        ("", 2, -math.inf, math.inf, Decimal("1e-10"), False, date.max, winter, datetime.min),
         ("b", 3, None, None, None, None, date.max, winter, None),
     ]
     outdated = "b", 3, 1.0, 1.0, Decimal(1), True, date(2024, 1, 1), summer, in_gap

@@ -103,7 +103,8 @@ def test_compaction_keeps_items_and_labels(spark, target):
 )
 def test_a_direct_load_is_finished_by_a_rerun(spark, tmp_path, target, monkeypatch, load, expected):
     rows = [(1, "new", 1, at(1)), (2, None, 1, at(1)), (2, "new", 2, at(2)), (3, "", None, at(1))]
-    source, direct = frame(spark, rows, STOCK.schema), DirectLoad(spark, STOCK, target, str(tmp_path))
+    source = frame(spark, rows, STOCK.schema)
+    direct = DirectLoad(spark, STOCK, target, str(tmp_path))
     target.upsert(items(spark, *((key, "stored", 0) for key in (1, 3, 4))), "initial")
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(KeyedTable, "merge", crash)

@@ -14,7 +14,8 @@ from tests.support import assert_rows, frame
 IN_DST_GAP = datetime(2024, 3, 10, 2, 30, 0, 120)
 
 SPELLINGS = {
-    LongType(): {"30": 30, " 30 ": 30, "+7": 7, "-007": -7, "0" * 30 + "7": 7, f"{-2**63}": -(2**63)}
+    LongType(): {"30": 30, " 30 ": 30, "+7": 7, "-007": -7, "0" * 30 + "7": 7}
+    | {str(limit): limit for limit in (-(2**63), 2**63 - 1)}
     | dict.fromkeys([None, "", "+", "30.0", "1e3", "1_000", "3 0", "\t3", "3\n", "٣", f"{2**63}"]),
     DateType(): {"2020-02-29": date(2020, 2, 29), "0001-01-01": date.min, "9999-12-31": date.max}
     | dict.fromkeys(["", "2020-1-5", "2021-02-29", " 2020-01-05", "2020-01-05\n", "0000-01-01"]),
@@ -39,7 +40,8 @@ def test_only_proper_spellings_are_read(spark, data_type, ansi):
 def test_times_are_written_with_six_digits_and_no_shift(spark):
     rows = frame(spark, [(IN_DST_GAP,), (datetime(1969, 1, 1),), (None,)], "time timestamp_ntz")
     written = rows.select(format_value(F.col("time"), TimestampNTZType()))
-    assert_rows(written, [("2024-03-10 02:30:00.000120",), ("1969-01-01 00:00:00.000000",), (None,)])
+    texts = ["2024-03-10 02:30:00.000120", "1969-01-01 00:00:00.000000", None]
+    assert_rows(written, [(text,) for text in texts])
 
 
 def test_only_a_zero_fraction_is_dropped(spark):
@@ -51,7 +53,7 @@ def test_only_a_zero_fraction_is_dropped(spark):
 def test_bytes_that_are_not_utf8_give_null(spark):
     # Made-up damage: Latin-1, an overlong form, a surrogate and a cut-off character.
     broken = [b"\xe9", b"\xc0\xaf", b"\xed\xa0\x80", "😀".encode()[:3]]
-    cases = {b"": "", "😀�".encode(): "😀�"} | dict.fromkeys(broken)
+    cases = {b"": "", "😀\ufffd".encode(): "😀\ufffd"} | dict.fromkeys(broken)
     values = frame(spark, [(value,) for value in cases], "value binary")
     assert_rows(values.select("value", utf8_text(F.col("value"))), cases.items())
 
@@ -66,7 +68,9 @@ def test_rounding_and_conversion_of_times_are_exact(spark):
         times.epoch_micros(time),
         times.as_local_time(times.as_instant(time)),
     )
-    since = {moment: moment - times.EPOCH for moment in moments}
-    assert_rows(
-        computed, [(m - d % step, m + -d % step, d // times.MICROSECOND, m) for m, d in since.items()]
-    )
+    expected = []
+    for moment in moments:
+        since = moment - times.EPOCH
+        floor, ceiling = moment - since % step, moment + -since % step
+        expected.append((floor, ceiling, since // times.MICROSECOND, moment))
+    assert_rows(computed, expected)
