@@ -45,7 +45,7 @@ _SECTIONS = {
         "dynamodb": ("table", "connections options"),
     },
     "export": {None: ("", "interval_seconds initial_cursor lookback_seconds")},
-    "load": {None: ("", "poll_seconds keep strict max_message_bytes")},
+    "load": {None: ("", "poll_seconds poll_bytes keep strict max_message_bytes")},
     "kafka": {None: ("servers topic", "starting options")},
 }
 _REQUIRED_SECTIONS = ("folders", "table", "source", "target")

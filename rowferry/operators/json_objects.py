@@ -113,9 +113,11 @@ def parse_unusual(screened: DataFrame, fields: Sequence[str]) -> tuple[DataFrame
         "_exact": F.when(text.rlike(_MAY_HAVE_RESPELLED_NUMBER), reread),
     }
     record, exact = _unframed(seal_key=fields[0]), F.col("_exact")
-    # Inside an array or object, the quotes around numbers would show.
+    unchecked = F.get(F.col("_frame")[_SEAL], 0)
+    # Only numbers, which start at or below '9', are taken from the second parse. Inside an array
+    # or object, the quotes around them would show.
     as_written = (
-        F.when(exact[name].rlike(r"\A[-\d]"), exact[name]).otherwise(record[name]).alias(name)
+        F.when(F.ascii(exact[name]) <= ord("9"), exact[name]).otherwise(unchecked[name]).alias(name)
         for name in fields
     )
     chosen = F.when(exact.isNull() | record.isNull(), record).otherwise(F.struct(*as_written))

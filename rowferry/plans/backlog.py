@@ -106,9 +106,8 @@ class BacklogExport:
         export = self._export
         bounds = [cursor_literal(backlog, self._column, end) for end in ends.values()]
         index = reduce(operator.add, ((F.col(self._column) > b).cast("int") for b in bounds))
-        rows = backlog.where(F.col(self._column) <= bounds[-1]).select(
-            *export.spec.columns, index.alias("_chunk")
-        )
+        due = backlog.where(F.col(self._column) <= bounds[-1])
+        rows = export.spec.conform(due).withColumn("_chunk", index)
         written = Observation()
         sizes = [F.count_if(F.col("_chunk") == i).alias(name) for i, name in enumerate(ends)]
         with export.workspace.staging() as staged:

@@ -128,7 +128,8 @@ class IncrementalExport:
         # Measured while writing: a second look at a live table could see rows that were not
         # exported, and the cursor would then skip them for good.
         cursor, written = self.cursor(), Observation()
-        rows = delta.select(*self.spec.columns).observe(written, *self._measures(delta, cursor))
+        rows = self.spec.conform(delta)
+        rows = rows.observe(written, *self._measures(rows, cursor))
         name = stamped_export(rows, self.landing, self.workspace, self.spec.name, run_time)
         return ExportRun(name, cursor_before=cursor, **written.get)
 
@@ -176,12 +177,11 @@ class LookbackExport(IncrementalExport):
 
     def _unexported(self, source: DataFrame) -> DataFrame:
         floor = datetime.fromisoformat(self.cursor()) - self._lookback
-
-        def reaches_overlap(entry: str) -> bool:
-            return datetime.fromisoformat(self._land_delta(entry).cursor_after) > floor
-
-        recent = list(takewhile(reaches_overlap, reversed(self._deltas.entries())))
-        records = source.select(*self.spec.columns).fillna("").withColumn("_old", F.lit(False))
+        cursors = (datetime.fromisoformat(run["cursor_after"]) for run in self._runs.newest_first())
+        overlapping = takewhile(lambda cursor: cursor > floor, cursors)
+        newest_first = reversed(self._deltas.entries())
+        recent = [entry for entry, _ in zip(newest_first, overlapping, strict=False)]
+        records = self.spec.conform(source).fillna("").withColumn("_old", F.lit(False))
         exported = self._deltas.read(recent).withColumn("_old", F.lit(True))
         considered = rows_after(records.union(exported), self.spec.cursor, floor.isoformat(" "))
         distinct = considered.groupBy(*self.spec.columns).agg(F.max("_old").alias("_old"))

@@ -59,6 +59,7 @@ class FileLoad:
         keep: Which of a key's messages wins.
         strict: Whether an invalid message stops the load instead of being set aside.
         max_message_bytes: The topic's size limit, if it has one.
+        poll_bytes: If set, a larger backlog of files is loaded in portions of about this size.
     """
 
     def __init__(
@@ -72,10 +73,13 @@ class FileLoad:
         keep: Keep = Keep.FIRST_ARRIVAL,
         strict: bool = False,
         max_message_bytes: int | None = None,
+        poll_bytes: int | None = None,
     ) -> None:
         self._spec = spec
         self.topic = topic or MessageLog(zone.spark, f"{state_dir}/messages", FILE_ENVELOPE)
-        self.publisher = Publisher(zone, self.topic, f"{state_dir}/publisher", max_message_bytes)
+        self.publisher = Publisher(
+            zone, self.topic, f"{state_dir}/publisher", max_message_bytes, poll_bytes
+        )
         self.consumer = Consumer(
             zone.spark,
             spec,
@@ -88,8 +92,11 @@ class FileLoad:
 
     def run(self) -> None:
         """Load what has landed so far, including whatever a stop left half done."""
-        self.publisher.poll()
+        polls = self.publisher.poll_stepwise()
+        next(polls, None)
         self.consumer.drain(self.topic.stream())
+        for _ in polls:
+            self.consumer.drain(self.topic.stream())
 
     def resend_repaired(self) -> int:
         """Publish again, mended, the rejects that only wrote whole numbers like '30.0'.

@@ -20,6 +20,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The JVM never compiles a longer method, as wide tables would otherwise give.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Recording the call site of every column operation doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

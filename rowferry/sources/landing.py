@@ -58,11 +58,12 @@ class LandingZone:
         return blocks_from_files(listing, self.root, self._split_bytes)
 
     def csv_scan(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Read all CSV files once, each by its own header.
+        """Read all CSV files, each by its own header.
 
-        Returns the records, as `bind_records` gives them, and the files that had to be skipped.
+        Returns the records, as `bind_records` gives them, and the files that have to be skipped.
+        Those are logged at once, from a pass that checks the bytes without cutting records.
         """
-        blocks = materialize(self.read_blocks())
+        blocks = self.read_blocks()
         skipped = unreadable_files(blocks)
         count, example = skipped.agg(F.count("*"), F.min("object_key")).first()
         if count:

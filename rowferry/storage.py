@@ -1,7 +1,7 @@
-"""Folders whose entries appear whole or not at all, on any Hadoop-compatible file system.
+"""Folders whose entries appear whole or not at all.
 
-Everything is written under a private name and then renamed into place. Nothing that has been
-published is ever replaced or removed.
+Everything is written under a private name and then renamed into place, so the file system must
+rename folders atomically, as HDFS does. Nothing that has been published is replaced or removed.
 """
 
 from __future__ import annotations

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Mapping
 from enum import StrEnum
 from typing import Any
@@ -20,12 +19,11 @@ from rowferry.sinks.target import Target
 from rowferry.sources.topic import BROKER_ENVELOPE
 from rowferry.spec import TableSpec
 from rowferry.storage import Journal
-from rowferry.streaming.microbatch import Batch, BatchWriter, StreamJob
+from rowferry.streaming.microbatch import Batch, BatchWriter, StreamJob, gathered
 
 logger = logging.getLogger(__name__)
 
 _AUDIT = "batch_no int, received bigint, written bigint, duplicates bigint, rejected bigint"
-_LEAST_ROWS_PER_TASK = 10_000
 
 
 class Keep(StrEnum):
@@ -118,10 +116,10 @@ class Consumer(StreamJob):
             reason = position.pop("reason")
             raise InvalidMessageError(position, reason)
         if rejected:
-            self._rejects.append(_gathered(rejects, rejected), batch.label)
+            self._rejects.append(gathered(rejects, rejected), batch.label)
         if written:
             items = rows.where(F.col("item").isNotNull()).select("item.*")
-            self._write_items(_gathered(items, written), batch)
+            self._write_items(gathered(items, written), batch)
         if received := total - written:
             counts = {
                 "batch_no": batch.number,
@@ -147,8 +145,3 @@ class Consumer(StreamJob):
                 changes = valid.select("item.*", *added, arrival)
                 winners = latest_by_key(changes, keys, [time, "_arrival"])
         return winners.drop("_arrival", "_age")
-
-
-def _gathered(rows: DataFrame, count: int) -> DataFrame:
-    """Keep a small batch from becoming a tiny file for every partition of the state."""
-    return rows.coalesce(math.ceil(count / _LEAST_ROWS_PER_TASK))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rowferry.functions.times import interval_text
 from rowferry.session import cached, default_settings
 
+logger = logging.getLogger(__name__)
+
 # An interval is the least time between two micro-batches. None drains the stream once and stops.
 AT_ONCE = timedelta(0)
 
@@ -26,6 +29,14 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted file system, the default manager may start several processes for every rename.
+_MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+_LEAST_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -57,13 +68,18 @@ def microbatch_sink(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(rows):
             # State is saved only when the whole batch is computed, which a writer need not do.
-            rows.count()
-            write(rows, Batch(batch_id + 1, f"{query_id}-{batch_id + 1}"))
+            count = rows.count()
+            write(gathered(rows, count), Batch(batch_id + 1, f"{query_id}-{batch_id + 1}"))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
+def gathered(rows: DataFrame, count: int) -> DataFrame:
+    """Keep a small batch of `count` rows from becoming a tiny file per partition of the state."""
+    return rows.coalesce(count // _LEAST_ROWS_PER_TASK + 1)
+
+
 def parquet_sink(
     stream: DataFrame,
     path: str,
@@ -125,17 +141,20 @@ class StreamJob(ABC):
 class Periodic:
     """Repeats a batch step on Spark's processing-time trigger, starting now.
 
-    The step shows up, and fails, as a streaming query like the other stages.
+    The step shows up as a streaming query like the other stages. If it fails, it is tried again
+    at its next turn, and the query fails only after `ATTEMPTS` failures in a row.
     """
 
+    ATTEMPTS = 3
+
     def __init__(
         self, spark: SparkSession, step: Callable[[], object], checkpoint: str, interval: timedelta
     ) -> None:
         self._step = step
         self._turn = threading.Lock()
-        self._stopped = False
+        self._stopped, self._failures = False, 0
         ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-        writer = ticks.writeStream.foreachBatch(lambda _rows, _batch_id: self.run_now())
+        writer = ticks.writeStream.foreachBatch(lambda _rows, _batch_id: self._take_turn())
         self.query = _start(spark, writer, checkpoint, interval)
 
     def run_now(self) -> None:
@@ -150,6 +169,17 @@ class Periodic:
             self._stopped = True
         self.query.stop()
 
+    def _take_turn(self) -> None:
+        try:
+            self.run_now()
+        except Exception:
+            self._failures += 1
+            if self._failures >= self.ATTEMPTS:
+                raise
+            logger.exception("attempt %d of %d failed", self._failures, self.ATTEMPTS)
+        else:
+            self._failures = 0
+
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: timedelta | None
@@ -158,5 +188,6 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(interval))
-    with default_settings(spark, _STATE_SETTINGS):
+    settings = _STATE_SETTINGS | (_MOUNTED_SETTINGS if checkpoint.startswith("file:") else {})
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from rowferry.functions.times import as_local_time
 from rowferry.operators.csv_records import record_messages, unprocessed_files
-from rowferry.session import cached
+from rowferry.operators.timeline import Timeline, sum_before
+from rowferry.session import cached, materialize
 from rowferry.sinks.batch_table import BatchTable
 from rowferry.sinks.keyed_table import STATE_BATCHES, KeyedTable
 from rowferry.sources.file_pieces import UNREADABLE
@@ -56,14 +58,21 @@ class Publisher:
     Args:
         max_message_bytes: The topic's size limit, if it has one. Larger messages are recorded as
             failed, so that one of them cannot block the topic for good.
+        poll_bytes: If set, a larger backlog is worked off in several polls of about this size,
+            oldest files first, so that a failure repeats only one of them.
     """
 
     def __init__(
-        self, zone: LandingZone, topic: Topic, state_dir: str, max_message_bytes: int | None = None
+        self,
+        zone: LandingZone,
+        topic: Topic,
+        state_dir: str,
+        max_message_bytes: int | None = None,
+        poll_bytes: int | None = None,
     ) -> None:
         spark = zone.spark
         self._zone, self._topic, self._state_dir = zone, topic, state_dir
-        self._max_message_bytes = max_message_bytes
+        self._max_message_bytes, self._poll_bytes = max_message_bytes, poll_bytes
         self._polls = BatchTable(spark, f"{state_dir}/polls", StructType.fromDDL(LISTING))
         self._ledger = KeyedTable(
             spark, f"{state_dir}/ledger", StructType.fromDDL(_LEDGER), ["object_key"], STATE_BATCHES
@@ -83,15 +92,17 @@ class Publisher:
 
     def poll(self) -> list[PollReport]:
         """Finish a stopped poll, if any, then publish all files that are new; report on each."""
-        reports = [
-            self._publish(entry)
-            for entry in self._polls.entries()[-1:]
-            if not self._ledger.has_applied(self._polls.label_of(entry))
-        ]
-        label = f"poll-{uuid.uuid4().hex}"
-        if self._polls.append(self.backlog(), label):
-            reports.append(self._publish(self._polls.find(label)))
-        return reports
+        return list(self.poll_stepwise())
+
+    def poll_stepwise(self) -> Iterator[PollReport]:
+        """Like `poll`, pausing after each report."""
+        for entry in self._polls.entries()[-1:]:
+            if not self._ledger.has_applied(self._polls.label_of(entry)):
+                yield self._publish(entry)
+        for files in self._portions(self.backlog()):
+            label = f"poll-{uuid.uuid4().hex}"
+            if self._polls.append(files, label):
+                yield self._publish(self._polls.find(label))
 
     def start(self, interval: timedelta = POLL_INTERVAL) -> Periodic:
         """Poll without end."""
@@ -105,6 +116,16 @@ class Publisher:
         """Return the records not delivered: `object_key, record_no, reported_at, error_text`."""
         return self._failures.read()
 
+    def _portions(self, files: DataFrame) -> list[DataFrame]:
+        if self._poll_bytes is None:
+            return [files]
+        timeline = Timeline([], ["last_modified", "object_key"])
+        placed = timeline.scan(timeline.split(files), before=sum_before(F.col("size_bytes")))
+        number = F.floor(F.col("before") / self._poll_bytes)
+        numbered = materialize(placed.withColumn("portion", number))
+        portions = sorted(numbered.select("portion").distinct().collect())
+        return [numbered.where(F.col("portion") == portion) for (portion,) in portions]
+
     def _publish(self, entry: str) -> PollReport:
         poll_no, label = self._polls.number_of(entry), self._polls.label_of(entry)
         with cached(self._zone.read_blocks(self._polls.read([entry]))) as blocks:

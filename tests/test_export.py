@@ -71,6 +71,16 @@ def test_only_rows_strictly_after_the_cursor_are_exported(spark, folders):
     assert_rows(exported(export), [(1,), (5,), (5,), (6,)])
 
 
+def test_a_source_of_other_types_is_exported_as_described(spark, folders):
+    rows = source(spark, 1, 2).selectExpr(
+        "int(id) AS ID", "label", "double(amount) AS amount", "timestamp(changed) AS changed"
+    )
+    export = IncrementalExport(spark, STOCK, *folders)
+    export.run(rows, at(10))
+    assert export.run(rows, at(20)) is None
+    assert_rows(export.exports().drop("export_name"), [(1, "", 1, at(1)), (1, "", 2, at(2))])
+
+
 def test_an_idle_or_repeated_run_changes_nothing(spark, folders):
     export = IncrementalExport(spark, STOCK, *folders)
     first = export.run(source(spark, 1), at(10))

@@ -29,6 +29,9 @@ ODD_PAYLOADS = [
     *(USUAL[:length] for length in range(0, len(USUAL) + 1, 3)),
     *(USUAL.replace(b'"7"', literal) for literal in LITERALS.split()),
     *(USUAL.replace(b'"bolt"', literal) for literal in LITERALS.split()),
+    *(USUAL.replace(b"bolt", bytes([byte])) for byte in range(256)),
+    *(USUAL.replace(b"bolt", text) for text in (b"\xef\xbf\xbd", b"\xed\xa0\x80", b"\xc0\xa2")),
+    USUAL.replace(b"bolt", "é😀".encode() * 20_000),
     stock_message(7, 'é\\\n"' * 20_000),
 ]
 

@@ -1,9 +1,11 @@
 """All stages together: stops, other column types and running without end. All rows are made up."""
 
 import math
+import os
 import time
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +18,8 @@ from rowferry.sources.landing import LandingZone
 from rowferry.sources.topic import MessageLog
 from rowferry.spec import TableSpec
 from rowferry.streaming.consumer import Consumer, Keep
-from tests.support import STOCK, Crash, assert_rows, at, crash, frame, step_name
+from rowferry.streaming.microbatch import Periodic
+from tests.support import STOCK, Crash, assert_rows, at, crash, frame, step_name, write_files
 
 EARLIER = [(1, "first", 1, at(1)), (2, "invalid", None, at(2)), (1, "second", 2, at(3))]
 LATER = [(2, None, 4, at(4)), (1, "third", 5, at(5))]
@@ -89,7 +92,24 @@ def test_running_stages_pick_up_new_rows_by_themselves(spark, started, target):
     assert not spark.streams.active
 
 
-def test_a_failing_stage_ends_the_wait_and_stops_the_others(spark, started):
-    with pytest.raises(StreamingQueryException, match="Crash"), started().start(crash) as stages:
+def test_only_a_stage_that_keeps_failing_ends_the_wait_and_stops_the_others(spark, started):
+    outcomes = [Crash, Crash, frame(spark, [], STOCK.schema), *[Crash] * Periodic.ATTEMPTS]
+    read_source = Mock(side_effect=outcomes)
+    stages = started().start(read_source, export_interval=SECOND / 5)
+    with pytest.raises(StreamingQueryException, match="Crash"), stages:
         stages.wait()
+    assert read_source.call_count == len(outcomes)
     assert not spark.streams.active
+
+
+def test_a_backlog_of_files_is_loaded_in_portions_oldest_first(spark, tmp_path, target):
+    landing, sizes = tmp_path / "landing", {"z": 1, "y": 1, "x": 50, "a": 1}
+    for age, (label, size) in enumerate(sizes.items()):
+        records = "".join(f"{key},{label},1\n" for key in range(size))
+        write_files(landing, {f"{label}.csv": f"id,label,amount\n{records}".encode()})
+        os.utime(landing / f"{label}.csv", (age, age))
+    load = FileLoad(LandingZone(spark, str(landing)), STOCK, target, str(tmp_path), poll_bytes=40)
+    load.run()
+    load.run()
+    assert_rows(load.consumer.audit().select("batch_no", "received"), [(1, 2), (2, 50), (3, 1)])
+    assert_rows(target.read(), [(0, "z", 1), *((key, "x", 1) for key in range(1, 50))])
