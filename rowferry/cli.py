@@ -12,15 +12,32 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.audits.landing import audit_files
+from rowferry.audits.source import profile_columns
 from rowferry.audits.target import reconcile as reconcile_target
 from rowferry.deployment import Deployment, SettingsError, read_settings
 from rowferry.jobs.catalog import JOBS
 from rowferry.operators.cursor import rows_after
 from rowferry.plans.backlog import BacklogExport
 from rowferry.session import build_session
+from rowferry.streaming.microbatch import await_any
 
 Arguments = argparse.Namespace
 
+_REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {
+    "columns": lambda d: profile_columns(d.spec.conform(d.read_source()), d.spec.columns),
+    "exports": lambda d: d.export.history(),
+    "files": lambda d: audit_files(d.zone.list_objects(), d.zone.read_blocks(), d.spec),
+    "ledger": lambda d: d.load.publisher.ledger(),
+    "undelivered": lambda d: d.load.publisher.failures(),
+    "batches": lambda d: d.load.consumer.audit(),
+    "rejects": lambda d: d.load.consumer.rejects(),
+    "items": lambda d: d.keyed_table.read(),
+    "keys": lambda d: reconcile_target(d.read_source(), d.keyed_table.read(), d.spec),
+    "metrics": lambda d: d.metrics.table.read(),
+    "stalls": lambda d: d.stall_alerts.stalls(),
+}
+
 
 def export(deployment: Deployment, arguments: Arguments) -> None:
     """Stage 1: export the rows changed since the saved cursor as CSV."""
@@ -42,7 +59,7 @@ def publish(deployment: Deployment, arguments: Arguments) -> None:
 
 def consume(deployment: Deployment, arguments: Arguments) -> None:
     """Stage 3: put one item per key from the messages into the target."""
-    consumer, messages = deployment.load.consumer, deployment.load.topic.stream()
+    consumer, messages = deployment.load.consumer, deployment.load.messages
     if arguments.once:
         consumer.drain(messages)
     else:
@@ -68,6 +85,16 @@ def replicate(deployment: Deployment, arguments: Arguments) -> None:
         stages.wait()
 
 
+def monitor(deployment: Deployment, arguments: Arguments) -> None:
+    """Watch the topic beside the load, and warn of silences and of many invalid messages."""
+    messages, monitors = deployment.timed_messages(), (deployment.metrics, deployment.stall_alerts)
+    if arguments.once:
+        for job in monitors:
+            job.drain(messages)
+    else:
+        await_any([job.start(messages) for job in monitors])
+
+
 def backlog(deployment: Deployment, arguments: Arguments) -> None:
     """Export a large first load as a series of chunks of similar size."""
     chunked = BacklogExport(deployment.export, arguments.chunks)
@@ -89,8 +116,12 @@ def status(deployment: Deployment, _: Arguments) -> None:
 
 def reconcile(deployment: Deployment, _: Arguments) -> None:
     """Count the keys whose stored item is current, stale, wrong, missing or orphaned."""
-    items = deployment.keyed_table.read()
-    _print_counts(reconcile_target(deployment.read_source(), items, deployment.spec), "status")
+    _print_counts(_REPORTS["keys"](deployment), "status")
+
+
+def report(deployment: Deployment, arguments: Arguments) -> None:
+    """Show or save a table about one hop of the replication."""
+    _deliver(_REPORTS[arguments.about](deployment), arguments.output)
 
 
 def repair(deployment: Deployment, _: Arguments) -> None:
@@ -116,8 +147,8 @@ def compact(deployment: Deployment, _: Arguments) -> None:
         print(folder)
 
 
-_STAGES = (export, publish, consume, load, replicate)
-_UPKEEP = (backlog, status, reconcile, repair, backfill, sync, compact)
+_STAGES = (export, publish, consume, load, replicate, monitor)
+_UPKEEP = (backlog, status, reconcile, report, repair, backfill, sync, compact)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -130,11 +161,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name}: {_summary(job)}")
     elif arguments.command == "job":
-        result = JOBS[arguments.name](build_session(), arguments.data_dir)
-        if arguments.output:
-            result.write.parquet(arguments.output)
-        else:
-            result.show()
+        _deliver(JOBS[arguments.name](build_session(), arguments.data_dir), arguments.output)
     else:
         try:
             settings = read_settings(arguments.settings)
@@ -160,7 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="Run one job on a snapshot.")
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("data_dir", help="the snapshot's folder")
-    job.add_argument("--output", help="a new folder for the whole result; else show the first rows")
+    commands.choices["report"].add_argument("about", choices=_REPORTS)
+    for command in (job, commands.choices["report"]):
+        command.add_argument("--output", help="a new folder for all rows; else show the first ones")
     return parser
 
 
@@ -168,6 +197,13 @@ def _summary(function: Callable[..., object]) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=60)
+
+
 def _print_counts(rows: DataFrame, outcome: str) -> None:
     for value, count in sorted(rows.groupBy(outcome).count().collect()):
         print(f"{value}: {count}")

@@ -26,6 +26,7 @@ from rowferry.sources.kafka import KafkaTopic
 from rowferry.sources.landing import LandingZone
 from rowferry.spec import TableSpec
 from rowferry.streaming.consumer import Keep
+from rowferry.streaming.monitors import IngestMetrics, StallAlerts
 from rowferry.streaming.publisher import POLL_INTERVAL
 
 Settings = Mapping[str, Mapping[str, Any]]
@@ -113,6 +114,11 @@ class Deployment:
             return LookbackExport(*where, lookback, start)
         return IncrementalExport(*where, start)
 
+    @cached_property
+    def zone(self) -> LandingZone:
+        """Where the CSV files land."""
+        return LandingZone(self.spark, self._landing_dir)
+
     @cached_property
     def load(self) -> FileLoad:
         """Stages 2 and 3."""
@@ -120,7 +126,7 @@ class Deployment:
         # The files of one export land in no particular order, so arrival is a poor default.
         options = {"keep": Keep.EARLIEST_CHANGE, **self._settings.get("load", {})}
         return FileLoad(
-            LandingZone(self.spark, self._landing_dir),
+            self.zone,
             self.spec,
             self.target,
             self._state_dir,
@@ -138,6 +144,23 @@ class Deployment:
         """Repairs of the target straight from the source."""
         return DirectLoad(self.spark, self.spec, self.keyed_table, f"{self._state_dir}/direct")
 
+    @cached_property
+    def metrics(self) -> IngestMetrics:
+        """The monitor of volume and invalid messages per export interval."""
+        state_dir = f"{self._state_dir}/metrics"
+        return IngestMetrics(self.spark, self.spec, state_dir, self.export_interval)
+
+    @cached_property
+    def stall_alerts(self) -> StallAlerts:
+        """The monitor of silences longer than one export interval plus one poll."""
+        limit = self.export_interval + self.poll_interval
+        return StallAlerts(self.spark, f"{self._state_dir}/stalls", limit)
+
+    def timed_messages(self) -> DataFrame:
+        """Stream the topic as `appended_at` and `value`, which is all that the monitors need."""
+        topic = self.load.topic
+        return topic.stream().select(topic.envelope[0].name, "value").toDF("appended_at", "value")
+
     def _duration(self, section: str, name: str, default: timedelta) -> timedelta:
         return timedelta(seconds=self._settings.get(section, {}).get(name, default.total_seconds()))
 

@@ -127,7 +127,7 @@ def reload_repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
     load.run()
     before_repair = target.read()
     load.resend_repaired()
-    load.consumer.drain(load.topic.stream())
+    load.consumer.drain(load.messages)
     return target.read().join(before_repair, "id", "left_anti")
 
 

@@ -59,13 +59,14 @@ class AmountModel:
         self._amount = amount
         self._categories, self._phrases, self._numbers = categories, phrases, numbers
         known = training.where(F.col(amount) > 0)
-        self._median = known.agg(F.percentile_approx(amount, 0.5)).first()[0]
-        if self._median is None:
+        self._baseline = known.agg(F.percentile_approx(amount, 0.5)).first()[0]
+        if self._baseline is None:
             raise NothingToLearnError(f"no training row has a positive {amount}")
         label = F.log(F.percentile_approx(amount, 0.5)).alias("_label")
         with cached(known.groupBy(*categories, *phrases, *numbers).agg(label)) as cells:
             spans = [F.percentile_approx(name, [0.01, 0.5, 0.99]).alias(name) for name in numbers]
-            self._spans = cells.agg(F.array(F.min("_label"), F.max("_label")), *spans).first()
+            labels = F.percentile_approx("_label", [0.0, 0.5, 1.0]).alias("_label")
+            self._spans = cells.agg(labels, *spans).first()
             vectorizer = CountVectorizer(
                 inputCol="_terms", outputCol="_counts", vocabSize=_VOCABULARY_SIZE, binary=True
             )
@@ -75,7 +76,7 @@ class AmountModel:
     def predict(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the predicted amount, which always lies within the range seen in training."""
         scored = self._regression.transform(self._with_features(rows))
-        lowest, highest = self._spans[0]
+        lowest, _, highest = self._spans["_label"]
         predicted = F.exp(_clamp(F.col("_fitted"), lowest, highest))
         return scored.select(*rows.columns, predicted.alias(into))
 
@@ -83,7 +84,7 @@ class AmountModel:
         """Measure the error on those of `held_out` that have a positive amount."""
         amount = F.col(self._amount)
         scored = self.predict(held_out.where(amount > 0), "_predicted")
-        guesses = F.col("_predicted"), F.lit(float(self._median))
+        guesses = F.col("_predicted"), F.lit(float(self._baseline))
         errors = (F.percentile_approx(F.abs(amount - guess), 0.5) for guess in guesses)
         return Accuracy(*scored.agg(F.count("*"), *errors).first())
 
@@ -96,7 +97,8 @@ class AmountModel:
             regParam=_RIDGE,
             solver="normal",
         )
-        scored = cells.withColumn("_fitted", F.log(F.lit(self._median)))
+        _, usual, _ = self._spans["_label"]
+        scored = cells.withColumn("_fitted", F.lit(usual))
         for scale in _OUTLIER_SCALES:
             weight = 1 / (1 + F.pow((F.col("_label") - F.col("_fitted")) / scale, 2))
             model = regression.fit(scored.withColumn("_weight", weight).drop("_fitted"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from rowferry.sources.landing import LandingZone
 from rowferry.sources.topic import FILE_ENVELOPE, MessageLog, Topic
 from rowferry.spec import TableSpec
 from rowferry.streaming.consumer import Consumer, Keep, into
-from rowferry.streaming.microbatch import Periodic
+from rowferry.streaming.microbatch import Periodic, await_any
 from rowferry.streaming.publisher import POLL_INTERVAL, Publisher
 
 
@@ -35,9 +36,7 @@ class RunningStages:
 
     def wait(self) -> None:
         """Block until a stage ends, and raise its error if it failed."""
-        queries = [*(feeder.query for feeder in self.feeders), self.consumer]
-        while not any(query.awaitTermination(1) for query in queries):
-            pass
+        await_any([*(feeder.query for feeder in self.feeders), self.consumer])
 
     def catch_up(self) -> None:
         """Block until everything that is in the source now has reached the target."""
@@ -90,13 +89,18 @@ class FileLoad:
             strict=strict,
         )
 
+    @cached_property
+    def messages(self) -> DataFrame:
+        """The topic as a stream."""
+        return self.topic.stream()
+
     def run(self) -> None:
         """Load what has landed so far, including whatever a stop left half done."""
         polls = self.publisher.poll_stepwise()
         next(polls, None)
-        self.consumer.drain(self.topic.stream())
+        self.consumer.drain(self.messages)
         for _ in polls:
-            self.consumer.drain(self.topic.stream())
+            self.consumer.drain(self.messages)
 
     def resend_repaired(self) -> int:
         """Publish again, mended, the rejects that only wrote whole numbers like '30.0'.
@@ -109,7 +113,7 @@ class FileLoad:
 
     def start(self, poll_interval: timedelta = POLL_INTERVAL) -> RunningStages:
         """Load without end."""
-        consuming = self.consumer.start(self.topic.stream())
+        consuming = self.consumer.start(self.messages)
         return RunningStages([self.publisher.start(poll_interval)], consuming)
 
 

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import lru_cache
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,12 @@ def parquet_sink(
     return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
+def await_any(queries: Sequence[StreamingQuery]) -> None:
+    """Block until one of the queries ends, and raise its error if it failed."""
+    while not any(query.awaitTermination(1) for query in queries):
+        pass
+
+
 class StreamJob(ABC):
     """A streaming query and its tables under `state_dir`, from which a new instance resumes."""
 
@@ -100,6 +107,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         self.spark = spark
         self._checkpoint = f"{state_dir}/checkpoint"
+        # Declaring a plan can take longer than a small batch does.
+        self._transform_once = lru_cache(maxsize=1)(self.transform)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -134,7 +143,7 @@ class StreamJob(ABC):
     def _run(
         self, stream: DataFrame, write: BatchWriter, interval: timedelta | None
     ) -> StreamingQuery:
-        transformed = self.transform(stream)
+        transformed = self._transform_once(stream)
         return microbatch_sink(transformed, write, self._checkpoint, interval, self.output_mode)
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
@@ -19,6 +20,8 @@ from rowferry.spec import TableSpec
 from rowferry.storage import Journal
 from rowferry.streaming.microbatch import Batch, StreamJob
 
+logger = logging.getLogger(__name__)
+
 _METRICS = (
     "window_start timestamp_ntz, message_count bigint, invalid_count bigint, value_bytes bigint,"
     " alert boolean"
@@ -60,7 +63,10 @@ class IngestMetrics(StreamJob):
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.upsert(rows, batch.label)
+        stored = Observation()
+        observed = rows.observe(stored, F.count_if("alert").alias("alerts"))
+        if self.table.upsert(observed, batch.label) and stored.get["alerts"]:
+            logger.warning("%d windows have too many invalid messages", stored.get["alerts"])
 
 
 class StallAlerts(StreamJob):
@@ -91,7 +97,8 @@ class StallAlerts(StreamJob):
         length = micros_between(start, F.col("silent_until"))
         silences = scanned.withColumns({"silent_from": start, "silent_micros": length})
         too_long = F.col("silent_micros") > self._limit // MICROSECOND
-        self._stalls.append(silences.where(too_long), batch.label)
+        if stalls := self._stalls.append(silences.where(too_long), batch.label):
+            logger.warning("the stream was silent %d times for over %s", stalls, self._limit)
         latest = rows.agg(F.greatest(F.max("appended_at"), carried).cast("string")).first()[0]
         self._progress.record(batch.label, {"latest": latest})
 

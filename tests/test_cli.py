@@ -1,5 +1,6 @@
 """The command line and its settings file. All rows and settings are made up."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -91,6 +92,22 @@ def test_repaired_rejects_are_loaded_once_however_often_they_are_sent(tmp_path,
     assert run("status")[3:] == ["received: 4", "written: 1", "duplicates: 1", "rejected: 2"]
 
 
+def test_every_hop_can_be_reported_on(spark, tmp_path, run, caplog):
+    write_files(tmp_path / "landing", {"old.csv": b"id\n5\n"})
+    os.utime(tmp_path / "landing" / "old.csv", (0, 0))
+    run("replicate", "--once")
+    run("monitor", "--once")
+    assert "too many invalid messages" in caplog.text
+    assert "silent 1 times" in caplog.text
+    sizes = {"columns": 4, "exports": 1, "undelivered": 0, "rejects": 2, "items": 1, "stalls": 1}
+    for about, size in sizes.items():
+        run("report", about, "--output", str(tmp_path / about))
+        assert spark.read.parquet(str(tmp_path / about)).count() == size
+    shown = {"files": "old.csv", "ledger": "old.csv", "batches": "received", "metrics": "true"}
+    for about, text in shown.items():
+        assert text in "".join(run("report", about))
+
+
 def test_jobs_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     main(["jobs"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -12,10 +12,11 @@ from rowferry.jobs import cleansing, consuming, publishing, sizing
 from rowferry.jobs.shared_sql import ARRIVAL_ORDER, FIELDS, MESSAGES
 from rowferry.jobs.snapshot import EMPLOYEES, table
 from rowferry.operators import sketches
+from rowferry.operators.amount_model import AmountModel
 from rowferry.operators.key_filter import KeyFilter
 from rowferry.operators.records import accepted, vet_messages
 from tests.odd_snapshot import write_snapshot
-from tests.support import assert_rows, run_sql, tuples
+from tests.support import assert_rows, frame, run_sql, tuples
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
@@ -84,8 +85,10 @@ def test_sketches_hold_their_bounds_beyond_their_capacity(spark):
     assert_hot(dict(tuples(sketches.hot_values(rows, "id", one_in=1000))), Counter(ids))
     for number, bound in tuples(sketches.scan_bounds(rows, "id", ranges=16)):
         assert_near_quantile(bound, ids, number / 16)
-    *_, to_date = max(tuples(sketches.distinct_growth(rows, "day", "id")))
-    assert to_date == pytest.approx(len(set(ids)), rel=0.05)
+    growth = tuples(sketches.distinct_growth(rows, "day", "id").drop("row_count"))
+    assert max(growth)[-1] == pytest.approx(len(set(ids)), rel=0.05)
+    repeated = rows.union(rows).coalesce(1)
+    assert_rows(sketches.distinct_growth(repeated, "day", "id").drop("row_count"), growth)
 
 
 def test_the_id_filter_never_calls_a_stored_id_new(spark, data_dir):
@@ -123,6 +126,27 @@ def test_predicted_salaries_halve_the_error_on_held_out_employees(spark, sample_
     assert model <= baseline / 2
 
 
+def test_the_model_ignores_outliers_and_a_row_repeated_without_end(spark):
+    levels, teams = {"junior": 1.0, "senior": 2.0, "lead": 3.0}, {"red": 100, "blue": 170}
+    sound = [
+        (team, f"{level} clerk", years, round(100 * base * factor * 1.02**years))
+        for team, base in teams.items()
+        for level, factor in levels.items()
+        for years in range(30)
+    ]
+    typos = [(*row[:3], amount) for row in sound[::31] for amount in (2**63 - 1, 2**62, 0, -5)]
+    schema = "team string, title string, years bigint, amount bigint"
+    training = frame(spark, [*sound, *typos, *[("red", "lead clerk", 5, 1)] * 500], schema)
+    model = AmountModel(
+        training, "amount", categories=["team"], phrases=["title"], numbers=["years"]
+    )
+    for *_, amount, predicted in tuples(model.predict(frame(spark, sound, schema), "predicted")):
+        assert predicted == pytest.approx(amount, rel=0.05)
+    unseen = [(None, None, None, None), ("green", "word " * 5000, -(2**63), None)]
+    for *_, predicted in tuples(model.predict(frame(spark, unseen, schema), "predicted")):
+        assert 5_000 < predicted < 100_000
+
+
 def test_held_out_salaries_do_not_move_the_model(spark, sample_dir, tmp_path):
     salary = F.when(F.col("id") % 5 == 0, 1).otherwise(F.col("salary"))
     changed = table(spark, str(sample_dir), "employee_data").withColumn("salary", salary)
