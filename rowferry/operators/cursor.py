@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.text import format_value
+
 # The cursor of a table that has never been exported.
 INITIAL_CURSOR = "1970-01-01 00:00:00"
 
@@ -25,6 +27,16 @@ def rows_after(rows: DataFrame, column: str, cursor: str = INITIAL_CURSOR) -> Da
     return rows.where(F.col(column) > cursor_literal(rows, column, cursor))
 
 
+def rows_through(rows: DataFrame, column: str, cursor: str) -> DataFrame:
+    """Keep the rows at or before the cursor."""
+    return rows.where(F.col(column) <= cursor_literal(rows, column, cursor))
+
+
+def newest_cursor(rows: DataFrame, column: str) -> str | None:
+    """Return the cursor that points at the newest row, if there is one."""
+    return rows.agg(format_value(F.max(column), rows.schema[column].dataType)).first()[0]
+
+
 def has_new_rows(rows: DataFrame, column: str, cursor: str = INITIAL_CURSOR) -> bool:
     """Tell whether any row lies after the cursor, reading no further than the first one."""
     return not rows_after(rows, column, cursor).isEmpty()

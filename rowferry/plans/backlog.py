@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import format_value
-from rowferry.operators.cursor import cursor_literal, rows_after
+from rowferry.operators.cursor import cursor_literal, has_new_rows, rows_after
 from rowferry.operators.timeline import Timeline, sum_before
 from rowferry.plans.export import ExportRun, IncrementalExport
 from rowferry.session import cached
@@ -43,10 +43,11 @@ class BacklogExport:
         plan = self._plans.last()
         names = self._remaining(plan) if plan else []
         backlog = rows_after(source, self._column, self._export.cursor())
-        if not names and (plan := self._new_plan(backlog, run_time)):
-            names = plan["names"]
-        if not names:
+        if not has_new_rows(source, self._column, self._export.cursor()):
             return 0
+        if not names:
+            plan = self._new_plan(backlog, run_time)
+            names = plan["names"]
         ends = self._chunk_ends(backlog, plan["quota"], len(names[:max_chunks]))
         if ends:
             self._write(backlog, dict(zip(names, ends, strict=False)))
@@ -58,11 +59,9 @@ class BacklogExport:
         chunks = self._export.history().where(number.isNotNull())
         return chunks.select(number.alias("chunk_no"), "cursor_before", "cursor_after", "row_count")
 
-    def _new_plan(self, backlog: DataFrame, run_time: datetime) -> dict[str, Any] | None:
+    def _new_plan(self, backlog: DataFrame, run_time: datetime) -> dict[str, Any]:
         """Fix the quota and the chunks' names, so that a resumed run cuts in the same way."""
         size, until = backlog.agg(F.count("*"), self._as_cursor(F.max(self._column))).first()
-        if not size:
-            return None
         label = export_name(self._export.spec.name, run_time)
         if self._plans.find(label):
             raise ValueError(f"the backlog of {run_time} is finished; a new one needs another time")

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import format_value
-from rowferry.operators.cursor import INITIAL_CURSOR, cursor_literal, has_new_rows, rows_after
+from rowferry.operators.cursor import (
+    INITIAL_CURSOR,
+    cursor_literal,
+    newest_cursor,
+    rows_after,
+    rows_through,
+)
 from rowferry.sinks.batch_table import BatchTable
 from rowferry.sinks.csv_export import export_name, stamped_export
 from rowferry.sources.exports import read_exports
@@ -83,10 +89,12 @@ class IncrementalExport:
         """The first half of a run: write the export, unless this run time has one already."""
         if existing := self.find(export_name(self.spec.name, run_time)):
             return existing
-        cursor = self.cursor()
-        if not has_new_rows(source, self.spec.cursor, cursor):
-            return None
-        return self._write(rows_after(source, self.spec.cursor, cursor), run_time)
+        # The ranges of a live table are read at different moments. Without an end that is fixed
+        # beforehand, a late range could move the cursor past rows that an early one did not see.
+        column = self.spec.cursor
+        delta = rows_after(source, column, self.cursor())
+        end = newest_cursor(delta, column)
+        return None if end is None else self._write(rows_through(delta, column, end), run_time)
 
     def commit(self, run: ExportRun) -> None:
         """The second half of a run: save the cursor."""
@@ -125,8 +133,6 @@ class IncrementalExport:
         return run_time
 
     def _write(self, delta: DataFrame, run_time: datetime) -> ExportRun:
-        # Measured while writing: a second look at a live table could see rows that were not
-        # exported, and the cursor would then skip them for good.
         cursor, written = self.cursor(), Observation()
         rows = self.spec.conform(delta)
         rows = rows.observe(written, *self._measures(rows, cursor))

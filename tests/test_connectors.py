@@ -12,8 +12,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rowferry.operators.cursor import rows_after
+from rowferry.operators.cursor import has_new_rows, rows_after
+from rowferry.plans.export import IncrementalExport
 from rowferry.sinks.catalog_table import CatalogTable
+from rowferry.sinks.csv_export import stamped_export
 from rowferry.sinks.key_value import (
     DynamoDbClient,
     KeyValueStore,
@@ -66,6 +68,30 @@ def test_the_database_applies_the_cursor(spark, database):
     assert_rows(rows, [row for row in STORED if row[3] and row[3] > at(10)])
 
 
+def test_rows_written_during_an_export_wait_for_the_next(spark, database, tmp_path, monkeypatch):
+    def insert(key, minute):
+        row = frame(spark, [(key, "", 1, at(minute))], STOCK.schema)
+        row.write.jdbc(database, "live", mode="append")
+
+    def export_amid_writes(*arguments):
+        # Id 3 falls in a range that is still to be read, the older id 2 in one that has been.
+        insert(3, minute=3)
+        name = stamped_export(*arguments)
+        insert(2, minute=2)
+        return name
+
+    insert(1, minute=1)
+    source = jdbc_scan(spark, database, "live", ["id"], [(2,)])
+    export = IncrementalExport(spark, STOCK, f"{tmp_path}/landing", f"{tmp_path}/state")
+    with monkeypatch.context() as patch:
+        patch.setattr("rowferry.plans.export.stamped_export", export_amid_writes)
+        export.run(source)
+    assert has_new_rows(source, STOCK.cursor, export.cursor())
+    export.run(source)
+    assert not has_new_rows(source, STOCK.cursor, export.cursor())
+    assert_rows(export.exports().select("id"), [(1,), (2,), (3,)])
+
+
 def test_kafka_is_read_from_the_earliest_offsets_into_the_broker_envelope(spark, monkeypatch):
     record = datetime(2024, 4, 1, tzinfo=UTC), 3, 9, b"{}"
     schema = "timestamp timestamp, partition int, offset bigint, value binary"
