@@ -17,6 +17,7 @@ from rowferry.audits.source import profile_columns
 from rowferry.audits.target import reconcile as reconcile_target
 from rowferry.deployment import Deployment, SettingsError, read_settings
 from rowferry.jobs.catalog import JOBS
+from rowferry.operators.conform import conform
 from rowferry.operators.cursor import rows_after
 from rowferry.plans.backlog import BacklogExport
 from rowferry.session import build_session
@@ -25,7 +26,7 @@ from rowferry.streaming.microbatch import await_any
 Arguments = argparse.Namespace
 
 _REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {
-    "columns": lambda d: profile_columns(d.spec.conform(d.read_source()), d.spec.columns),
+    "columns": lambda d: profile_columns(conform(d.read_source(), d.spec.schema), d.spec.columns),
     "exports": lambda d: d.export.history(),
     "files": lambda d: audit_files(d.zone.list_objects(), d.zone.read_blocks(), d.spec),
     "ledger": lambda d: d.load.publisher.ledger(),

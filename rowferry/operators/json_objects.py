@@ -16,6 +16,7 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import cache
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -106,6 +107,12 @@ def screen(messages: DataFrame, spellings: Mapping[str, str]) -> DataFrame:
 
 def parse_unusual(screened: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, Column]:
     """Parse the messages that `screen` did not pass; return all, and the column of the record."""
+    parses, record = _unusual_columns(tuple(fields))
+    return screened.withColumns(parses), record
+
+
+@cache
+def _unusual_columns(fields: tuple[str, ...]) -> tuple[dict[str, Column], Column]:
     schema, text = _text_struct(fields), _unusual_text()
     reread = F.from_json(_quote_numbers(text), schema, _STRICT)
     parses = {
@@ -121,7 +128,7 @@ def parse_unusual(screened: DataFrame, fields: Sequence[str]) -> tuple[DataFrame
         for name in fields
     )
     chosen = F.when(exact.isNull() | record.isNull(), record).otherwise(F.struct(*as_written))
-    return screened.withColumns(parses), chosen
+    return parses, chosen
 
 
 def _unusual_text() -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import format_value
+from rowferry.operators.conform import conform
 from rowferry.operators.cursor import cursor_literal, has_new_rows, rows_after
 from rowferry.operators.timeline import Timeline, sum_before
 from rowferry.plans.export import ExportRun, IncrementalExport
@@ -106,7 +107,7 @@ class BacklogExport:
         bounds = [cursor_literal(backlog, self._column, end) for end in ends.values()]
         index = reduce(operator.add, ((F.col(self._column) > b).cast("int") for b in bounds))
         due = backlog.where(F.col(self._column) <= bounds[-1])
-        rows = export.spec.conform(due).withColumn("_chunk", index)
+        rows = conform(due, export.spec.schema).withColumn("_chunk", index)
         written = Observation()
         sizes = [F.count_if(F.col("_chunk") == i).alias(name) for i, name in enumerate(ends)]
         with export.workspace.staging() as staged:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import format_value
+from rowferry.operators.conform import conform
 from rowferry.operators.cursor import (
     INITIAL_CURSOR,
     cursor_literal,
@@ -134,7 +135,7 @@ class IncrementalExport:
 
     def _write(self, delta: DataFrame, run_time: datetime) -> ExportRun:
         cursor, written = self.cursor(), Observation()
-        rows = self.spec.conform(delta)
+        rows = conform(delta, self.spec.schema)
         rows = rows.observe(written, *self._measures(rows, cursor))
         name = stamped_export(rows, self.landing, self.workspace, self.spec.name, run_time)
         return ExportRun(name, cursor_before=cursor, **written.get)
@@ -187,7 +188,7 @@ class LookbackExport(IncrementalExport):
         overlapping = takewhile(lambda cursor: cursor > floor, cursors)
         newest_first = reversed(self._deltas.entries())
         recent = [entry for entry, _ in zip(newest_first, overlapping, strict=False)]
-        records = self.spec.conform(source).fillna("").withColumn("_old", F.lit(False))
+        records = conform(source, self.spec.schema).fillna("").withColumn("_old", F.lit(False))
         exported = self._deltas.read(recent).withColumn("_old", F.lit(True))
         considered = rows_after(records.union(exported), self.spec.cursor, floor.isoformat(" "))
         distinct = considered.groupBy(*self.spec.columns).agg(F.max("_old").alias("_old"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rowferry.operators.conform import conform
 from rowferry.storage import Series
 
 # The partition column that names a row's batch. Its values sort in the order of writing.
@@ -35,8 +36,7 @@ class BatchTable(Series):
         if self.find(label) is not None:
             return 0
         written = Observation()
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        counted = typed.observe(written, F.count("*").alias("rows"))
+        counted = conform(rows, self.schema).observe(written, F.count("*").alias("rows"))
         with self.folder.staging() as staged:
             counted.write.parquet(staged, partitionBy=self._partition_by)
             if written.get["rows"] or keep_empty:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -99,16 +97,6 @@ class TableSpec:
         kept = {*columns, *self.mandatory, self.cursor}
         return replace(self, schema=StructType([f for f in self.schema if f.name in kept]))
 
-    def conform(self, source: DataFrame) -> DataFrame:
-        """Select the exported columns, cast where the source has them in another type."""
-        found = {field.name: field.dataType for field in source.schema}
-        return source.select(
-            *(
-                name if found.get(name) == wanted else F.col(name).cast(wanted).alias(name)
-                for name, wanted in ((field.name, field.dataType) for field in self.schema)
-            )
-        )
-
     def type_of(self, column: str) -> DataType:
         """Return a column's type in the source."""
         return self.schema[column].dataType

@@ -22,7 +22,8 @@ def dedup_with_expiry(
     """Pass a row if its key is new or its preceding row came more than `quiet` earlier.
 
     `arrival` orders the rows and starts with their time; `lateness` is how far the stream may
-    stray from that order. The result must run in update mode and emits each row without delay.
+    stray from that order before the watermark can drop a row. The result must run in update mode
+    and emits each row without delay.
 
     Cut time into periods of length `quiet`. Only a key's first row in a period can pass, and
     whether it does depends only on the key's last row in the period before. So an aggregation
