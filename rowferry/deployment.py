@@ -10,6 +10,7 @@ from datetime import timedelta
 from functools import cached_property, partial
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -71,9 +72,7 @@ class Deployment:
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark, self._settings = spark, settings
         self._landing_dir, self._state_dir = (settings["folders"][n] for n in ("landing", "state"))
-        table = settings["table"]
-        columns = {name: tuple(table.get(name, ())) for name in ("keys", "required")}
-        self.spec = TableSpec(**{**table, **columns, "schema": StructType.fromDDL(table["schema"])})
+        self.spec = _table_spec(settings["table"])
         self.export_interval = self._duration("export", "interval_seconds", EXPORT_INTERVAL)
         self.poll_interval = self._duration("load", "poll_seconds", POLL_INTERVAL)
 
@@ -165,6 +164,14 @@ class Deployment:
         return timedelta(seconds=self._settings.get(section, {}).get(name, default.total_seconds()))
 
 
+def _table_spec(table: Mapping[str, Any]) -> TableSpec:
+    columns = {name: tuple(table.get(name, ())) for name in ("keys", "required")}
+    try:
+        return TableSpec(**{**table, **columns, "schema": StructType.fromDDL(table["schema"])})
+    except (ParseException, ValueError) as error:
+        raise SettingsError(f"[table] is not valid: {error}") from error
+
+
 def _check_section(name: str, section: Any) -> None:
     if name not in _SECTIONS or not isinstance(section, Mapping):
         raise SettingsError(f"unknown section [{name}]")

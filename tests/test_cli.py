@@ -120,6 +120,8 @@ def test_jobs_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     [
         ("required =", "requierd =", "unknown settings: requierd"),
         ('cursor = "changed"', "", "lacks: cursor"),
+        ('cursor = "changed"', 'cursor = "label"', "no date or time column"),
+        ("label string", "label strnig", "[table] is not valid"),
         ('"parquet"', '"tape"', "must be one of"),
         ("[target]", "[extras]\n[target]", "unknown section"),
         ("FERRY_ROOT", "FERRY_UNSET", "FERRY_UNSET' is not set"),
