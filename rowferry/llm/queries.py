@@ -10,18 +10,30 @@ or its exact part, DuckDB SQL for it stands next to the query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.jobs.snapshot import table
 from rowferry.llm.curriculum import annealing_schedule, plan_curriculum
 from rowferry.llm.decontamination import find_contamination
 from rowferry.llm.expressions import whole_text
+from rowferry.llm.line_dedup import dedup_lines
+from rowferry.llm.pii.candidates import KINDS, STRICT
+from rowferry.llm.pii.detector import Detector, redact_personal_data
+from rowferry.llm.pii.examples import template_examples
 from rowferry.llm.quality import LINE_RULES, assess_quality
 from rowferry.llm.sharding import shard_documents
 from rowferry.llm.simhash import group_near_duplicates
+from rowferry.llm.token_store import Encoding, TokenStore
+from rowferry.llm.toxicity import score_toxicity
+from rowferry.session import scratch_dir
 
 N_SHARDS = 40
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 # What a record takes in a shard besides its text: an id and a length.
 _RECORD_HEADER_BYTES = 16
@@ -119,3 +131,58 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its fingerprint and its group of near duplicates."""
     return group_near_duplicates(table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in each document, and count and digest what strict patterns found."""
+    detector = Detector.fit(template_examples(spark))
+    found = redact_personal_data(table(spark, data_dir, "documents"), detector)
+    strict = F.filter("spans", lambda span: span["strict"])
+    return found.select(
+        "doc_id",
+        *(F.size(_of_kind(strict, g.kind)).cast("long").alias(f"n_{g.kind}") for g in STRICT),
+        F.sha2(_listing(strict), 256).alias("base_sha256"),
+        _listing(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(strict)).cast("long").alias("n_added"),
+    )
+
+
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
+def _listing(spans: Column) -> Column:
+    """Write spans as `kind:start:end`, kind by kind."""
+    ordered = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+    written = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.concat_ws(",", written)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the documents without the lines that came before, give or take two edits."""
+    return dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
+    """Store the documents as token ids in scratch space, and read each one's checksum back.
+
+    `tokenizer_dir` holds `TOKENIZER_FILE`, and defaults to the variable TOKENIZER_DIR.
+    """
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encoding = Encoding(tokenizer.read_text(encoding="utf-8"), END_OF_DOCUMENT, by_word=True)
+    store = TokenStore(spark, scratch_dir(spark, "tokens"))
+    store.write(table(spark, data_dir, "documents"), encoding)
+    return store.checksums()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding the labels of a fifth of them out for testing."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    return score_toxicity(table(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "log_ratio",
+    )
