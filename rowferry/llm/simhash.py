@@ -7,6 +7,7 @@ fingerprints differ in, some mask avoids them all, so no link is ever missed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import cycle, repeat
@@ -112,17 +113,17 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, max_bucket: int) -
     """
     if max_distance < 0 or max_bucket < 2**max_distance:
         raise ValueError("max_distance must not be negative, nor max_bucket below 2^max_distance")
-    spark, bucket = distinct.sparkSession, ["mask", "bits"]
+    bucket = ["mask", "bits"]
     pending = distinct.select("fingerprint", F.lit(0).cast("long").alias("fixed"))
     crowded_masks, levels = [0], []
     while crowded_masks:
-        finer = [covering_masks(fixed, max_distance) for fixed in crowded_masks]
-        tables = spark.createDataFrame(pa.table({"fixed": crowded_masks, "masks": finer}))
-        entries = (
-            pending.join(F.broadcast(tables), "fixed")
-            .select("fingerprint", F.explode("masks").alias("mask"))
-            .withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        )
+        finer = json.dumps({fixed: covering_masks(fixed, max_distance) for fixed in crowded_masks})
+        masks = F.from_json(F.lit(finer), "map<string, array<long>>")[F.col("fixed").cast("string")]
+        entries = pending.select("fingerprint", F.explode(masks).alias("mask"))
+        if levels:
+            # Different masks can be refined into the same one.
+            entries = entries.distinct()
+        entries = entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         size = [F.count("*").alias("size")]
         shared = settle(join_group_summary(entries, bucket, size, "fingerprint", F.col("size") > 1))
         levels.append(shared.where(F.col("size") <= max_bucket))
