@@ -37,8 +37,8 @@ _CALIBRATION_FOLDS = 5
 class Discount:
     """A count loses `fixed`, and `contrast` times what the other class's count predicts for it."""
 
-    fixed: float = 2.0
-    contrast: float = 3.0
+    fixed: float
+    contrast: float
 
     def kept(self, own: Column, other: Column, size_ratio: float) -> Column:
         """Return what is left of a count in a class `size_ratio` times as large as the other."""
@@ -46,6 +46,18 @@ class Discount:
         return F.greatest(own - self.fixed - self.contrast * expected, F.lit(0.0))
 
 
+@dataclass(frozen=True)
+class Smoothing:
+    """The discount of each order.
+
+    That of pairs is heavy, because a passage copied among a few texts of one class repeats all its
+    pairs. It adds nothing to the number of distinct pieces that a piece follows.
+    """
+
+    pairs: Discount = Discount(fixed=8.0, contrast=24.0)
+    pieces: Discount = Discount(fixed=2.0, contrast=3.0)
+
+
 @dataclass(frozen=True)
 class LikelihoodRatio:
     """log P_toxic(w | h) - log P_ordinary(w | h), as a sum of terms.
@@ -59,8 +71,12 @@ class LikelihoodRatio:
 
     def per_piece(self, docs: DataFrame, broadcast_terms: int) -> DataFrame:
         """Return `key, log_ratio`, the mean over a text's pieces, for each row of `docs`."""
-        grams = _pairs(docs.select(text_key(), "text")).select(
-            "key", "n_pieces", F.explode(F.array("piece", _pair_gram())).alias("gram")
+        grams = (
+            docs.select(text_key(), _pieces())
+            .withColumn("n_pieces", F.size("pieces") + 1)
+            .select("key", "n_pieces", F.inline(F.arrays_zip(*_neighbours())))
+            .withColumns({name: F.xxhash64(name) for name in ("context", "piece")})
+            .select("key", "n_pieces", F.explode(F.array("piece", _pair_gram())).alias("gram"))
         )
         if self.terms.count() <= broadcast_terms:
             weighed = grams.join(F.broadcast(self.terms), "gram")
@@ -79,7 +95,7 @@ class LikelihoodRatio:
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    discount: Discount = Discount(),
+    smoothing: Smoothing = Smoothing(),
     max_labelled: int = 1_000_000,
     broadcast_terms: int = 1_000_000,
 ) -> DataFrame:
@@ -96,7 +112,7 @@ def score_toxicity(
     are ignored, and an empty table gives no rows.
     """
     examples = settle(_examples(docs, labels, max_labelled))
-    model = _fit(docs, examples.where(~F.col("calibrates")), discount)
+    model = _fit(docs, examples.where(~F.col("calibrates")), smoothing)
     ratios = settle(model.per_piece(docs, broadcast_terms))
     score = _calibrated_score(ratios.join(F.broadcast(examples), "key").dropDuplicates(["key"]))
     return ratios.select("key.doc_id", "log_ratio", score.alias("score"))
@@ -117,20 +133,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFram
     return sample.select("key", "toxic", "size", (fold == 0).alias("calibrates"))
 
 
-def _pairs(texts: DataFrame) -> DataFrame:
-    """Replace `text` by `n_pieces` and the hashes `context, piece` of each pair of neighbours."""
+def _pieces() -> Column:
     pieces = F.regexp_extract_all(F.lower(whole_text()), F.lit(_PIECE), 0)
-    neighbours = F.arrays_zip(
+    return computed_once(pieces).alias("pieces")
+
+
+def _neighbours() -> tuple[Column, Column]:
+    """Return `pieces` twice over, so that each `piece` lines up with the `context` before it."""
+    return (
         F.array_prepend("pieces", _BOUNDARY).alias("context"),
         F.array_append("pieces", _BOUNDARY).alias("piece"),
     )
-    others = texts.drop("text").columns
-    return (
-        texts.select(*others, computed_once(pieces).alias("pieces"))
-        .select(*others, "pieces", (F.size("pieces") + 1).alias("n_pieces"))
-        .select(*others, "n_pieces", F.inline(neighbours))
-        .withColumns({name: F.xxhash64(name) for name in ("context", "piece")})
-    )
 
 
 def _pair_gram() -> Column:
@@ -153,8 +166,8 @@ def _totals(rows: DataFrame, amounts: dict[str, Column]) -> dict[str, float]:
     return {name: 1 + (total or 0) for name, total in sums.asDict().items()}
 
 
-def _count(docs: DataFrame, examples: DataFrame, discount: Discount) -> DataFrame:
-    """Count all pairs of the examples, and reduce them to what the two models need.
+def _count(docs: DataFrame, examples: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """Count all pairs of the examples, once per text, and reduce them to what the models need.
 
     A row with a `context` is a pair of which some class keeps a part, `<class>_kept`. A row
     without is a piece: the `<class>_types` of pairs that it ends, and the `<class>_count` and
@@ -162,11 +175,17 @@ def _count(docs: DataFrame, examples: DataFrame, discount: Discount) -> DataFram
     """
     in_class = {"toxic": F.col("toxic"), "ordinary": ~F.col("toxic")}
     sizes = _totals(examples, {c: F.when(in_class[c], F.col("size")) for c in _CLASSES})
+    joined = F.zip_with(*_neighbours(), lambda context, piece: F.concat_ws(" ", context, piece))
+    halves, kept = F.split("pair", " "), _kept(smoothing.pairs, "count", sizes)
     pairs = (
-        _pairs(docs.select(text_key(), "text").join(F.broadcast(examples), "key"))
-        .groupBy("context", "piece")
+        docs.select(text_key(), "text")
+        .join(F.broadcast(examples), "key")
+        .select("toxic", _pieces())
+        .select("toxic", F.explode(F.array_distinct(joined)).alias("pair"))
+        .groupBy("pair")
         .agg(*(F.count_if(in_class[c]).alias(f"{c}_count") for c in _CLASSES))
-        .withColumns({f"{c}_kept": kept for c, kept in _kept(discount, "count", sizes).items()})
+        .withColumns({"context": F.xxhash64(halves[0]), "piece": F.xxhash64(halves[1])})
+        .withColumns({f"{c}_kept": kept[c] for c in _CLASSES})
         .withColumns({f"{c}_types": F.signum(f"{c}_count") for c in _CLASSES})
     )
     measures = {f"{c}_{m}": m for c in _CLASSES for m in ("types", "count", "kept")}
@@ -190,12 +209,12 @@ def _count(docs: DataFrame, examples: DataFrame, discount: Discount) -> DataFram
     )
 
 
-def _fit(docs: DataFrame, examples: DataFrame, discount: Discount) -> LikelihoodRatio:
+def _fit(docs: DataFrame, examples: DataFrame, smoothing: Smoothing) -> LikelihoodRatio:
     """Estimate both models from the examples, and return their ratio."""
-    counts = settle(_count(docs, examples, discount))
+    counts = settle(_count(docs, examples, smoothing))
     pieces, pairs = counts.where(F.isnull("context")), counts.where(F.isnotnull("context"))
     types = _totals(pieces, {c: F.col(f"{c}_types") for c in _CLASSES})
-    kept = _kept(discount, "types", types)
+    kept = _kept(smoothing.pieces, "types", types)
     backoff = {c: 1 - (total - 1) / types[c] for c, total in _totals(pieces, kept).items()}
     shared = (F.col("toxic_types") + F.col("ordinary_types")) / sum(types.values())
     base = math.log(backoff["toxic"] / backoff["ordinary"])
