@@ -91,7 +91,7 @@ WITH texts AS (
     FROM (SELECT text FROM documents UNION SELECT text FROM benchmark)
 ), shingles AS (
     SELECT DISTINCT md5(text) AS digest, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), i -> array_to_string(words[i:i + 4], ' ')
+        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
     )) AS shingle
     FROM texts WHERE len(words) > 0
 ), items AS (
