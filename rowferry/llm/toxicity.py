@@ -63,7 +63,7 @@ class LikelihoodRatio:
     """log P_toxic(w | h) - log P_ordinary(w | h), as a sum of terms.
 
     Every piece contributes `base`. `terms` holds `gram, weight` for the pieces and pairs that add
-    something to it, and always for the boundary.
+    something to it.
     """
 
     base: float
@@ -71,20 +71,27 @@ class LikelihoodRatio:
 
     def per_piece(self, docs: DataFrame, broadcast_terms: int) -> DataFrame:
         """Return `key, log_ratio`, the mean over a text's pieces, for each row of `docs`."""
+        fits = self.terms.count() <= broadcast_terms
+
+        def look_up(rows: DataFrame, gram: str) -> DataFrame:
+            terms = self.terms.toDF(gram, f"{gram}_weight")
+            if fits:
+                return rows.join(F.broadcast(terms), gram, "left")
+            return join_spread(rows, terms, [gram], spread_by="key", how="left")
+
         grams = (
             docs.select(text_key(), _pieces())
             .withColumn("n_pieces", F.size("pieces") + 1)
             .select("key", "n_pieces", F.inline(F.arrays_zip(*_neighbours())))
             .withColumns({name: F.xxhash64(name) for name in ("context", "piece")})
-            .select("key", "n_pieces", F.explode(F.array("piece", _pair_gram())).alias("gram"))
+            .withColumn("pair", _pair_gram())
         )
-        if self.terms.count() <= broadcast_terms:
-            weighed = grams.join(F.broadcast(self.terms), "gram")
-        else:
-            weighed = join_spread(grams, self.terms, ["gram"], spread_by="key")
-        # Each row ends once, so the boundaries count the rows that share a key.
-        copies = F.count_if(F.col("gram") == F.xxhash64(F.lit(_BOUNDARY)))
-        mean = self.base + F.sum("weight") / (copies * F.col("n_pieces"))
+        weight = F.zeroifnull("piece_weight") + F.zeroifnull("pair_weight")
+        is_end = F.col("piece") == F.xxhash64(F.lit(_BOUNDARY))
+        weighed = look_up(look_up(grams, "piece"), "pair").where(is_end | (weight != 0))
+        # Each row ends once, so the ends count the rows that share a key.
+        copies = F.count_if(is_end)
+        mean = self.base + F.sum(weight) / (copies * F.col("n_pieces"))
         return (
             weighed.groupBy("key", "n_pieces")
             .agg(F.array_repeat(mean, copies.cast("int")).alias("ratios"))
@@ -239,15 +246,12 @@ def _fit(docs: DataFrame, examples: DataFrame, smoothing: Smoothing) -> Likeliho
     gain = per_class("gain", {c: 1 + F.col(f"{c}_kept") / backed_off[c] for c in _CLASSES})
 
     piece_weight = log_ratio(F.col("alone")) - base + log_ratio(F.col("backoff"))
-    boundary = F.xxhash64(F.lit(_BOUNDARY))
     terms = (
         pieces.select(F.col("piece").alias("gram"), piece_weight.alias("weight"))
         .union(pairs.select(_pair_gram(), log_ratio(gain)))
-        .union(docs.sparkSession.range(1).select(boundary, F.lit(0.0)))
-        .groupBy("gram")
         # Multiples of a power of two add up without rounding, and so alike in any order.
-        .agg((F.rint(F.sum("weight") * 2**20) / 2**20).alias("weight"))
-        .where((F.col("weight") != 0) | (F.col("gram") == boundary))
+        .withColumn("weight", F.rint(F.col("weight") * 2**20) / 2**20)
+        .where(F.col("weight") != 0)
     )
     return LikelihoodRatio(round(base, 9), settle(terms))
 
