@@ -3,7 +3,8 @@
 A value counts as an object only if it is valid UTF-8 and exactly one well-formed JSON object.
 Keys match exactly, and the last value of a repeated key counts. `from_json` on its own would
 read past a damaged value, ignore whatever follows the first object, turn the number 1e5 into
-'100000.0', and hand back "1" and 1 alike; this module closes those gaps.
+'100000.0', hand back "1" and 1 alike, and refuse deep nesting and very long keys; this module
+closes those gaps.
 
 Nearly all messages of a topic share a *layout*: the same keys in the same order, each with a
 string. One pattern recognizes those, and their fields are cut out between the quotes. The layout
@@ -13,17 +14,19 @@ affects only the speed, never the result.
 from __future__ import annotations
 
 import json
+import operator
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import cache, reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from rowferry.functions.once import computed_once
+from rowferry.functions import arrays
+from rowferry.functions.once import computed_once, let
 from rowferry.functions.text import utf8_text
 
 # What a string may hold in a message of the usual layout: no escapes, or any but that of a quote.
@@ -37,6 +40,10 @@ _STRING_MARK = "s"
 _SEAL = uuid.uuid4().hex
 # A quick test for a fraction, an exponent or -0. A false alarm only costs a second parse.
 _MAY_HAVE_RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE][-+\deE]*+)\s*+[,}]"
+_MAY_HAVE_NESTED_VALUE = r":\s*+[\[{]"
+_TOKEN = rf'"{_STRING}"|[\[\]{{}}]|[^"\[\]{{}} \t\r\n]++'
+# The parser refuses a key of over 50,000 bytes, and has no setting for that.
+LONGEST_KEY = 12_500
 
 _UNLIMITED = str(2**31 - 1)
 _STRICT = {
@@ -44,6 +51,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": _UNLIMITED,
 }
 _TEXT_MAP = MapType(StringType(), StringType())
 
@@ -53,9 +61,9 @@ def parse_objects(
 ) -> DataFrame:
     """Add `record`, a struct of the named top-level fields as text; null if there is no object.
 
-    A string gives its content, a number its text as written, an array or object its compact JSON
-    text, and a JSON null or a missing key gives null. `layout` must include the fields, and by
-    default consists of them.
+    A string gives its content, a number its text as written, an array or object its text as
+    written less the spacing, and a JSON null or a missing key gives null. `layout` must include
+    the fields, and by default consists of them.
     """
     cut, usual_record = _cut_usual(messages, fields, layout or fields)
     parsed, other_record = parse_unusual(cut, fields)
@@ -70,7 +78,7 @@ def scalar_field(
     cut, usual_record = _cut_usual(messages, [field], layout)
     parsed, other_record = parse_unusual(cut, [field])
     name = _STRING_MARK + field
-    marked = F.from_json(_mark_strings(_unusual_text()), _text_struct([name]), _STRICT)
+    marked = F.from_json(_flattened(_mark_strings(F.col("_text"))), _text_struct([name]), _STRICT)
     is_wanted = _kind(marked[name]).isin(["string", "number"] if numbers else ["string"])
     record = F.when(F.col("is_usual"), usual_record).when(is_wanted, other_record)
     return parsed.select(*messages.columns, computed_once(record[field]).alias(into))
@@ -79,11 +87,15 @@ def scalar_field(
 def object_members(messages: DataFrame, layout: Sequence[str]) -> DataFrame:
     """Add `names`, an object's top-level keys as they come, and the `kinds` of their values.
 
-    Both are null if there is no object. A repeated key is listed each time.
+    Both are null if there is no object. A repeated key is listed each time, and a key of more
+    than `LONGEST_KEY` characters by that many.
     """
-    text, is_usual = _unusual_text(), F.col("is_usual")
-    frame = _framed(_mark_strings(text), _TEXT_MAP, seal_key="")
-    parsed = screen(messages, dict.fromkeys(layout, QUOTELESS)).withColumn("_frame", frame)
+    is_usual, marked = F.col("is_usual"), F.col("_marked")
+    parsed = (
+        screen(messages, dict.fromkeys(layout, QUOTELESS))
+        .withColumn("_marked", _mark_strings(_unusual_text()))
+        .withColumn("_frame", _framed(marked, _flattened(marked), _TEXT_MAP, seal_key=""))
+    )
     members = _unframed(seal_key="")
     names = F.transform(F.map_keys(members), lambda key: F.substr(key, F.lit(2)))
     kinds = F.transform(F.map_values(members), _kind)
@@ -107,32 +119,57 @@ def screen(messages: DataFrame, spellings: Mapping[str, str]) -> DataFrame:
 
 def parse_unusual(screened: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, Column]:
     """Parse the messages that `screen` did not pass; return all, and the column of the record."""
-    parses, record = _unusual_columns(tuple(fields))
-    return screened.withColumns(parses), record
+    steps, record = _unusual_columns(tuple(fields))
+    return reduce(DataFrame.withColumns, steps, screened), record
 
 
 @cache
-def _unusual_columns(fields: tuple[str, ...]) -> tuple[dict[str, Column], Column]:
-    schema, text = _text_struct(fields), _unusual_text()
-    reread = F.from_json(_quote_numbers(text), schema, _STRICT)
+def _unusual_columns(fields: tuple[str, ...]) -> tuple[list[dict[str, Column]], Column]:
+    schema, text, flat = _text_struct(fields), F.col("_text"), F.col("_flat")
+    reread = F.from_json(_quote_numbers(flat), schema, _STRICT)
     parses = {
-        "_frame": _framed(text, schema, seal_key=fields[0]),
-        "_exact": F.when(text.rlike(_MAY_HAVE_RESPELLED_NUMBER), reread),
+        "_frame": _framed(text, flat, schema, seal_key=fields[0]),
+        "_exact": F.when(flat.rlike(_MAY_HAVE_RESPELLED_NUMBER), reread),
     }
-    record, exact = _unframed(seal_key=fields[0]), F.col("_exact")
-    unchecked = F.get(F.col("_frame")[_SEAL], 0)
-    # Only numbers, which start at or below '9', are taken from the second parse. Inside an array
-    # or object, the quotes around them would show.
-    as_written = (
-        F.when(F.ascii(exact[name]) <= ord("9"), exact[name]).otherwise(unchecked[name]).alias(name)
-        for name in fields
-    )
-    chosen = F.when(exact.isNull() | record.isNull(), record).otherwise(F.struct(*as_written))
-    return parses, chosen
+    record = _unframed(seal_key=fields[0])
+    chosen = F.when(record.isNotNull(), F.coalesce("_exact", record))
+    return [{"_text": _unusual_text()}, {"_flat": _flattened(text)}, parses], chosen
 
 
 def _unusual_text() -> Column:
-    return F.when(~F.col("is_usual"), utf8_text(F.col("value")))
+    text = utf8_text(F.col("value"))
+    readable = F.when(F.length("value") > LONGEST_KEY, _shorten_keys(text)).otherwise(text)
+    return F.when(~F.col("is_usual"), readable)
+
+
+def _shorten_keys(text: Column) -> Column:
+    """Cut each well-formed key to `LONGEST_KEY` characters, which keeps a text valid or not."""
+    character = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+    head, tail = f"{character}{{{LONGEST_KEY}}}+", f'{character}++"'
+    others = rf'(?:[^"]++|"(?!{head}{tail}\s*+:){_STRING}")*+'
+    return F.regexp_replace(text, rf'\G({others}"{head}){tail}', '$1"')
+
+
+def _flattened(text: Column) -> Column:
+    """Turn each array or object within a well-formed object into a string of its own text."""
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def rewritten(token: Column, depth: Column) -> Column:
+        return (
+            F.when((depth == 2) & token.isin("[", "{"), F.concat(F.lit('"'), token))
+            .when((depth == 1) & token.isin("]", "}"), F.concat(token, F.lit('"')))
+            .when(depth > 1, F.regexp_replace(token, r'["\\]', r"\\$0"))
+            .otherwise(token)
+        )
+
+    def rewrite(tokens: Column) -> Column:
+        depths = arrays.accumulate(F.transform(tokens, step), operator.add)
+        return F.concat_ws("", F.zip_with(tokens, depths, rewritten))
+
+    flat = let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), rewrite)
+    return F.when(text.rlike(_MAY_HAVE_NESTED_VALUE), flat).otherwise(text)
 
 
 def _cut_usual(
@@ -147,15 +184,18 @@ def _cut_usual(
     return cut, F.struct(*(F.get("_pieces", places[name]).alias(name) for name in fields))
 
 
-def _framed(text: Column, schema: DataType, seal_key: str) -> Column:
-    """Parse `text` as the first element of an array whose second is the seal.
+def _framed(text: Column, flat: Column, schema: DataType, seal_key: str) -> Column:
+    """Parse the `flat` form of `text` as the first element of an array whose second is the seal.
 
-    Anything after the object breaks either the array or the seal.
+    Anything after the object breaks either the array or the seal. A text with nested values comes
+    along under a key of its own, where the parser checks it without copying it.
     """
     frame = StructType([StructField(_SEAL, ArrayType(schema)), StructField("damage", StringType())])
-    opening, closing = f'{{"{_SEAL}":[', f',{{{_json_string(seal_key)}:"{_SEAL}"}}]}}'
+    opening, seal = f'{{"{_SEAL}":[', f',{{{_json_string(seal_key)}:"{_SEAL}"}}],"nested":'
+    nested = F.when(text.rlike(_MAY_HAVE_NESTED_VALUE), text).otherwise("0")
     options = _STRICT | {"columnNameOfCorruptRecord": "damage"}
-    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), frame, options)
+    whole = F.concat(F.lit(opening), flat, F.lit(seal), nested, F.lit("}"))
+    return F.from_json(whole, frame, options)
 
 
 def _unframed(seal_key: str) -> Column:

@@ -126,6 +126,28 @@ def test_nested_values_keep_their_numbers_unquoted(spark):
     assert_rows(records, [("1e5", '{"id":1.5,"amount":[2.5,"x"]}')])
 
 
+def test_nested_values_keep_every_digit_and_escape(spark):
+    written = r'[1e5,1.10,0.12345678901234567890123,1e999,-0,{"a ]":"\u00e9 \" \\"},[]]'
+    spaced = written.replace(",", " ,\n ")
+    messages = numbered(spark, [f'{{"id": {spaced}, "label": 2.50}}'.encode()])
+    assert_rows(parse_objects(messages, ["id", "label"]).select("record.*"), [(written, "2.50")])
+
+
+def test_no_depth_and_no_length_of_key_makes_a_message_invalid(spark):
+    deep, long = "[" * 20_000 + "]" * 20_000, "k\\n😀" * 30_000
+    sound = [f'"x":{deep}', f'"label":{deep}', f'"{long}":1', f'"x":{{"{long}" :"{long}"}}']
+    broken = [f'"x":{deep[:-1]}', f'"{long}\\q":1', '"x":[1 2]', '"x":[1,]', '"x":[]],"y":[[]']
+    values = [USUAL[:-1] + f",{member}}}".encode() for member in sound + broken]
+    messages = numbered(spark, values)
+    reasons = list(enumerate([None] * len(sound) + ["not_json_object"] * len(broken)))
+    assert_rows(vet_messages(messages, STOCK).select("number", "reason"), reasons)
+    decoded = decode_messages(messages, STOCK)
+    assert_rows(decoded.select("number", "reason"), reasons)
+    assert_rows(decoded.where("number = 1").select("item.label"), [(deep,)])
+    kinds = object_members(messages, FIELDS).dropna().selectExpr("kinds[4]")
+    assert_rows(kinds, [("array",), ("array",), ("number",), ("object",)])
+
+
 def test_a_repair_never_guesses(spark):
     amounts = [b"30.0", b'"30.00"', b"1e5", b"3.5", b'"30."', b"30"]
     messages = numbered(spark, [USUAL.replace(b'"3"', amount) for amount in amounts])
