@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.session import cached
+from rowferry.operators.skew import join_lookup
+from rowferry.session import materialize
 
-_VOCABULARY_SIZE = 2000
-# A text of more words is prose that was pasted by mistake, and counts as one feature.
-_PHRASE_WORDS = 12
-_RIDGE = 1e-3
+# Every effect is pulled towards zero as by this many rows that show none.
+_RIDGE = 0.2
 # How far off a logarithm may be before its weight halves: first from the median, then from the
 # first fit.
-_OUTLIER_SCALES = (0.5, 0.2)
+_OUTLIER_SCALES = (2.0, 0.2)
+# A fit ends when a step lowers the mean squared error of the logarithm by less than this.
+_LEAST_GAIN = 1e-5
 
 
 class NothingToLearnError(ValueError):
@@ -39,6 +38,7 @@ class AmountModel:
 
     Training rows with equal features count as one, at their median, and values far from the fit
     get little weight. Neither a row repeated without end nor a typing error can pull the model.
+    The effects are a table with a row per term, so there may be any number of terms.
 
     Args:
         training: The rows to learn from; those without a positive `amount` are ignored.
@@ -62,23 +62,33 @@ class AmountModel:
         self._baseline = known.agg(F.percentile_approx(amount, 0.5)).first()[0]
         if self._baseline is None:
             raise NothingToLearnError(f"no training row has a positive {amount}")
-        label = F.log(F.percentile_approx(amount, 0.5)).alias("_label")
-        with cached(known.groupBy(*categories, *phrases, *numbers).agg(label)) as cells:
-            spans = [F.percentile_approx(name, [0.01, 0.5, 0.99]).alias(name) for name in numbers]
-            labels = F.percentile_approx("_label", [0.0, 0.5, 1.0]).alias("_label")
-            self._spans = cells.agg(labels, *spans).first()
-            vectorizer = CountVectorizer(
-                inputCol="_terms", outputCol="_counts", vocabSize=_VOCABULARY_SIZE, binary=True
-            )
-            self._vocabulary = vectorizer.fit(cells.withColumn("_terms", self._terms()))
-            self._regression = self._fit(self._with_features(cells))
+        label = F.log(F.percentile_approx(amount, 0.5)).alias("label")
+        cells = materialize(known.groupBy(self._cell()).agg(label))
+        spans = [F.percentile_approx(F.col("_cell")[name], [0.01, 0.5, 0.99]) for name in numbers]
+        labels = F.percentile_approx("label", [0.0, 0.5, 1.0])
+        n_cells, self._labels, *self._spans = cells.agg(F.count("*"), labels, *spans).first()
+
+        excess = (F.col("label") - self._labels[1]).alias("excess")
+        row = F.monotonically_increasing_id().alias("row")
+        numbered = cells.select(row, excess, "_cell")
+        design = materialize(numbered.select("row", "excess", F.inline(self._terms())))
+        self._effects = design.select("term", F.lit(0.0).alias("effect")).distinct()
+        for scale in _OUTLIER_SCALES:
+            self._effects = _refit(design, self._effects, scale, _LEAST_GAIN * n_cells)
 
     def predict(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the predicted amount, which always lies within the range seen in training."""
-        scored = self._regression.transform(self._with_features(rows))
-        lowest, _, highest = self._spans["_label"]
-        predicted = F.exp(_clamp(F.col("_fitted"), lowest, highest))
-        return scored.select(*rows.columns, predicted.alias(into))
+        lowest, usual, highest = self._labels
+        cell = F.sha2(F.to_json("_cell"), 256).alias("_digest")
+        keyed = rows.select("*", self._cell()).select("*", cell)
+        terms = keyed.select("_digest", "_cell").distinct().select("_digest", F.inline(self._terms()))
+        fitted = usual + F.sum(F.col("value") * F.col("effect"))
+        predictions = (
+            join_lookup(terms, self._effects, ["term"])
+            .groupBy("_digest")
+            .agg(F.exp(_clamp(fitted, lowest, highest)).alias(into))
+        )
+        return join_lookup(keyed, predictions, ["_digest"]).select(*rows.columns, into)
 
     def evaluate(self, held_out: DataFrame) -> Accuracy:
         """Measure the error on those of `held_out` that have a positive amount."""
@@ -88,48 +98,74 @@ class AmountModel:
         errors = (F.percentile_approx(F.abs(amount - guess), 0.5) for guess in guesses)
         return Accuracy(*scored.agg(F.count("*"), *errors).first())
 
-    def _fit(self, cells: DataFrame) -> LinearRegressionModel:
-        regression = LinearRegression(
-            featuresCol="_features",
-            labelCol="_label",
-            weightCol="_weight",
-            predictionCol="_fitted",
-            regParam=_RIDGE,
-            solver="normal",
-        )
-        _, usual, _ = self._spans["_label"]
-        scored = cells.withColumn("_fitted", F.lit(usual))
-        for scale in _OUTLIER_SCALES:
-            weight = 1 / (1 + F.pow((F.col("_label") - F.col("_fitted")) / scale, 2))
-            model = regression.fit(scored.withColumn("_weight", weight).drop("_fitted"))
-            scored = model.transform(cells)
-        return model
-
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        numbers = {}
-        for name in self._numbers:
-            low, middle, high = self._spans[name] or (0, 0, 0)
-            numbers[f"_number_{name}"] = _clamp(F.coalesce(name, F.lit(middle)), low, high)
-        counted = self._vocabulary.transform(rows.withColumns({"_terms": self._terms(), **numbers}))
-        assembler = VectorAssembler(inputCols=["_counts", *numbers], outputCol="_features")
-        return assembler.transform(counted)
+    def _cell(self) -> Column:
+        return F.struct(*self._categories, *self._phrases, *self._numbers).alias("_cell")
 
     def _terms(self) -> Column:
-        """Return a row's text features, tagged with their columns; '' keeps the list non-empty."""
+        """Return `term, value` for each feature of `_cell`, and for the intercept that all share."""
+        cell = F.col("_cell")
 
-        def tagged(name: str, terms: Column) -> Column:
-            return F.transform(terms, lambda term: F.concat(F.lit(f"{name}="), term))
+        def term(name: str, text: Column | str = "", value: Column | float = 1.0) -> Column:
+            hashed = F.xxhash64(F.lit(name), F.lit(text))
+            return F.struct(hashed.alias("term"), F.lit(value).alias("value"))
 
         def folded(name: str) -> Column:
-            return F.lower(F.trim(F.coalesce(name, F.lit(""))))
+            return F.lower(F.trim(F.coalesce(cell[name], F.lit(""))))
+
+        def words(name: str) -> Column:
+            distinct = F.array_distinct(F.split(folded(name), r"\s+"))
+            return F.transform(distinct, lambda word: term(name, word))
 
-        def split(text: Column) -> Column:
-            words = F.split(text, r"\s+")
-            return F.when(F.size(words) <= _PHRASE_WORDS, words).otherwise(F.array(text))
+        def scaled(name: str, span: Sequence[float] | None) -> Column:
+            low, middle, high = map(float, span or (0, 0, 0))
+            number = _clamp(F.coalesce(cell[name], F.lit(middle)), low, high)
+            return term(name, value=(number - middle) / (high - low or 1.0))
 
-        whole = (tagged(name, F.array(folded(name))) for name in self._categories)
-        words = (tagged(name, split(folded(name))) for name in self._phrases)
-        return F.concat(F.array(F.lit("")), *whole, *words)
+        wholes = (term(name, folded(name)) for name in self._categories)
+        single = F.array(term(""), *wholes, *map(scaled, self._numbers, self._spans))
+        return F.concat(single, *map(words, self._phrases))
+
+
+def _refit(design: DataFrame, effects: DataFrame, scale: float, least_gain: float) -> DataFrame:
+    """Weigh the rows by how well `effects` fit them, and solve that ridge regression.
+
+    This is the method of conjugate gradients, scaled by each term's `stiffness`. Every vector is
+    a column of the table of terms, and only sums over it leave the executors.
+    """
+    value, weight, error = F.col("value"), F.col("weight"), F.col("error")
+    pull, direction, stiffness = F.col("pull"), F.col("direction"), F.col("stiffness")
+
+    def row_sum(rows: DataFrame, terms: DataFrame, vector: str) -> DataFrame:
+        summed = F.sum(value * F.col(vector)).over(Window.partitionBy("row"))
+        return join_lookup(rows, terms, ["term"]).withColumn("sum", summed)
+
+    weighed = materialize(
+        row_sum(design, effects, "effect")
+        .withColumn("error", F.col("excess") - F.col("sum"))
+        .withColumn("weight", 1 / (1 + (error / scale) ** 2))
+    )
+    terms = weighed.groupBy("term", "effect").agg(
+        (F.sum(weight * value * error) - _RIDGE * F.col("effect")).alias("pull"),
+        (F.sum(weight * value * value) + _RIDGE).alias("stiffness"),
+    )
+    terms = terms.withColumn("direction", pull / stiffness)
+    entries, response = weighed.select("row", "term", "value", "weight"), F.col("response")
+    while True:
+        terms = materialize(
+            row_sum(entries, terms, "direction")
+            .groupBy(*terms.columns)
+            .agg((F.sum(weight * value * F.col("sum")) + _RIDGE * direction).alias("response"))
+        )
+        products = (direction * pull, direction * response)
+        products += (response * pull / stiffness, response * response / stiffness)
+        slope, curvature, overlap, spread = terms.agg(*map(F.sum, products)).first()
+        step = slope / curvature if curvature else 0.0
+        moved = {"effect": F.col("effect") + step * direction, "pull": pull - step * response}
+        terms = terms.withColumns(moved).drop("response")
+        if step * slope <= least_gain:
+            return terms.select("term", "effect")
+        turn = (step * spread - overlap) / curvature
+        terms = terms.withColumn("direction", pull / stiffness + turn * direction)
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

@@ -147,6 +147,19 @@ def test_the_model_ignores_outliers_and_a_row_repeated_without_end(spark):
         assert 5_000 < predicted < 100_000
 
 
+def test_the_model_learns_thousands_of_teams_and_the_words_of_long_titles(spark):
+    levels = {"junior": 1, "senior": 2, "lead": 4}
+    rows = [
+        (f"team {team}", f"{'very ' * 11}{level} no-{team}-{n}", n, (1 + team % 50) * 1000 * factor)
+        for team in range(6000)
+        for n, (level, factor) in enumerate([*levels.items()] * 2)
+    ]
+    staff = frame(spark, rows, "team string, title string, n int, amount bigint")
+    model = AmountModel(staff.where("n < 5"), "amount", categories=["team"], phrases=["title"])
+    accuracy = model.evaluate(staff.where("n = 5"))
+    assert accuracy.rows == 6000 and accuracy.model < accuracy.baseline / 5
+
+
 def test_held_out_salaries_do_not_move_the_model(spark, sample_dir, tmp_path):
     salary = F.when(F.col("id") % 5 == 0, 1).otherwise(F.col("salary"))
     changed = table(spark, str(sample_dir), "employee_data").withColumn("salary", salary)
