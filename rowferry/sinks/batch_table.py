@@ -33,14 +33,15 @@ class BatchTable(Series):
         Nothing is added if the table already holds a batch with this label. An empty batch is
         stored only with `keep_empty`. `number` places the batch elsewhere than at the end.
         """
-        if self.find(label) is not None:
+        entry = self.new_entry(label, number)
+        if entry is None:
             return 0
         written = Observation()
         counted = conform(rows, self.schema).observe(written, F.count("*").alias("rows"))
         with self.folder.staging() as staged:
             counted.write.parquet(staged, partitionBy=self._partition_by)
             if written.get["rows"] or keep_empty:
-                self.folder.publish(staged, self.name_for(label, number))
+                self.folder.publish(staged, entry)
         return written.get["rows"]
 
     def read(self, entries: Sequence[str] | None = None) -> DataFrame:

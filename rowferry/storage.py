@@ -15,6 +15,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_OLDER = "older"
+_PREVIOUS = "previous_note"
+
 
 class Folder:
     """A folder that is created if it is missing."""
@@ -35,6 +38,10 @@ class Folder:
         """Tell whether the entry exists."""
         return self._fs.exists(self._path_of(self.child(name)))
 
+    def contents(self, name: str | None = None) -> list[str]:
+        """Return the paths to read for the data of one entry, or of all."""
+        return [self.child(name or "")]
+
     def names(self) -> list[str]:
         """Return the sorted names of the entries, without hidden ones."""
         statuses = self._fs.listStatus(self._path_of(self.child("")))
@@ -108,32 +115,58 @@ class Series:
         """Return the entry written under `label`, if there is one."""
         return next((name for name in self.entries() if self.label_of(name) == label), None)
 
-    def name_for(self, label: str, number: int | None = None) -> str:
-        """Return the name for a new entry, by default at the end of the series."""
+    def new_entry(self, label: str, number: int | None = None) -> str | None:
+        """Return the name for a new entry, by default at the end of the series.
+
+        Returns None if the label has an entry already or, given a `number`, has one there.
+        """
         if not re.fullmatch(r"[\w.~-]+", label):
             raise ValueError(f"a label may hold only letters, digits and '_.~-': {label!r}")
+        entries = self.entries()
+        taken = [self.number_of(entry) for entry in entries if self.label_of(entry) == label]
+        if taken and number in (None, *taken):
+            return None
         if number is None:
-            number = max(map(self.number_of, self.entries()), default=0) + 1
+            number = self.number_of(entries[-1]) + 1 if entries else 1
         return f"{self._prefix}{number:010d}-{label}"
 
 
-class Journal(Series):
-    """A series of small JSON notes, such as saved cursors and per-batch counts."""
+class Journal:
+    """Small JSON notes in order, such as saved cursors and per-batch counts.
+
+    Only the newest `recent` notes are ever listed. Older ones move to a subfolder, where they are
+    found by label, and each note names the one before it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, recent: int = 64) -> None:
+        self._spark, self._recent = spark, recent
+        self._series = Series(spark, path)
+        self._folder = self._series.folder
 
     def record(self, label: str, note: Mapping[str, Any]) -> None:
         """Add a note, unless one with this label exists."""
-        if self.find(label) is None:
-            self.folder.write_text(self.name_for(label), json.dumps(note) + "\n")
+        if self.find(label):
+            return
+        entries = self._series.entries()
+        previous = self._series.label_of(entries[-1]) if entries else None
+        text = json.dumps({**note, _PREVIOUS: previous})
+        self._folder.write_text(self._series.new_entry(label), f"{text}\n")
+        for entry in entries[: max(len(entries) + 1 - self._recent, 0)]:
+            older = Folder(self._spark, self._folder.child(_OLDER))
+            older.publish(self._folder.child(entry), f"note-{self._series.label_of(entry)}")
+
+    def find(self, label: str) -> str | None:
+        """Return where the note with this label lies, if there is one."""
+        older = f"{_OLDER}/note-{label}"
+        return self._series.find(label) or (older if self._folder.holds(older) else None)
 
     def get(self, label: str) -> dict[str, Any] | None:
         """Return the note with this label, if there is one."""
-        entry = self.find(label)
-        return None if entry is None else json.loads(self.folder.read_text(entry))
+        return next(self._back_from(self.find(label)), None)
 
     def newest_first(self) -> Iterator[dict[str, Any]]:
         """Yield the notes from the newest back, reading each only when it is asked for."""
-        for entry in reversed(self.entries()):
-            yield json.loads(self.folder.read_text(entry))
+        return self._back_from(max(self._series.entries(), default=None))
 
     def last(self) -> dict[str, Any] | None:
         """Return the newest note, if there is one."""
@@ -141,4 +174,11 @@ class Journal(Series):
 
     def read(self, schema: str) -> DataFrame:
         """Return all notes as a table."""
-        return self.spark.read.schema(schema).json(self.folder.path)
+        return self._spark.read.schema(schema).json(self._folder.path, recursiveFileLookup=True)
+
+    def _back_from(self, entry: str | None) -> Iterator[dict[str, Any]]:
+        while entry:
+            note = json.loads(self._folder.read_text(entry))
+            previous = note.pop(_PREVIOUS, None)
+            yield note
+            entry = previous and self.find(previous)

@@ -59,6 +59,16 @@ def test_a_journal_keeps_one_note_per_label_in_order(spark, tmp_path):
     assert [note["number"] for note in Journal(spark, str(tmp_path)).newest_first()] == [2, 1, 0]
 
 
+def test_a_long_journal_lists_only_its_newest_notes_and_forgets_none(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), recent=2)
+    for number, label in enumerate("abcdeab"):
+        journal.record(label, {"number": number})
+    assert Folder(spark, str(tmp_path)).names() == ["0000000004-d", "0000000005-e", "older"]
+    assert list(journal.newest_first()) == [{"number": number} for number in (4, 3, 2, 1, 0)]
+    assert (journal.get("b"), journal.get("z")) == ({"number": 1}, None)
+    assert_rows(journal.read("number int"), ((number,) for number in range(5)))
+
+
 def test_a_batch_is_added_whole_and_once(spark, tmp_path):
     rows = spark.range(100, numPartitions=4)
     table = BatchTable(spark, str(tmp_path), rows.schema)
@@ -94,6 +104,14 @@ def test_compaction_keeps_items_and_labels(spark, target):
     assert all("snapshot" in file for file in target.read().inputFiles())
 
 
+def test_a_table_is_compacted_again_and_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), STOCK.item_schema, STOCK.keys, compact_after=2)
+    for number in range(4):
+        table.upsert(items(spark, (number, "", 1)), f"batch-{number}")
+    assert all("0004-~snapshot" in file for file in table.read().inputFiles())
+    assert table.read().count() == 4
+
+
 @pytest.mark.parametrize(
     ("load", "expected"),
     [
