@@ -1,8 +1,8 @@
 """One row per key, for batches and streams.
 
-These operators are aggregations, so every task reduces its own rows before the shuffle and a key
-that holds much of the input costs no more than any other. On a stream, which must run in update
-mode, Spark's state store remembers the keys and a micro-batch touches only those it carries.
+Every task reduces its own rows before the shuffle, so a key that holds much of the input costs
+no more than any other. On a stream, which must run in update mode, Spark's state store remembers
+the keys and a micro-batch touches only those it carries.
 
 Null keys form groups like any other. Rows that tie on `order_by` are ranked by their columns
 from left to right, nulls first, so no result depends on the order of the input.
@@ -10,11 +10,18 @@ from left to right, nulls first, so no result depends on the order of the input.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.session import shuffle_partitions
+
+_BUCKETS_PER_TASK = 8
+
 
 def dedup_by_key(
     rows: DataFrame,
@@ -24,32 +31,34 @@ def dedup_by_key(
 ) -> DataFrame:
     """Keep each key's first row. `count_as` names an extra column with the size of its group.
 
-    A stream emits a key in the first micro-batch that has it, and never again.
+    A stream emits a key in the first micro-batch that has it, and never again. Its state holds
+    nothing but the keys, and its rows must be free of arrays and maps.
     """
-    counted = [count_as] if count_as else []
-    measures = [F.min(_ranked(rows, keys, order_by)).alias("_kept")]
-    measures += [F.count("*").alias(name) for name in counted]
-    if rows.isStreaming:
-        stamped = rows.withColumn("_stamp", batch_stamp())
-        groups = stamped.groupBy(*keys).agg(*measures, F.min("_stamp").alias("_stamp"))
-        groups = groups.where(F.col("_stamp") == batch_stamp())
-    else:
-        groups = rows.groupBy(*keys).agg(*measures)
-    return groups.select(*_kept_columns(rows, keys), *counted)
+    if not rows.isStreaming:
+        return earliest_by_key(rows, keys, order_by, count_as)
+    counted = [F.col("size").alias(count_as)] if count_as else []
+    firsts = _firsts_of_microbatch(rows, keys, order_by)
+    return firsts.select(*_kept_columns(rows, keys, "_key"), *counted).dropDuplicates(list(keys))
 
 
 def earliest_by_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    count_as: str | None = None,
 ) -> DataFrame:
     """Keep each key's first row. A stream emits a key again when an earlier row turns up."""
-    return _best_by_key(rows, keys, order_by, F.min, batch_stamp())
+    return _best_by_key(rows, keys, order_by, count_as, F.min, batch_stamp())
 
 
 def latest_by_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    count_as: str | None = None,
 ) -> DataFrame:
     """Keep each key's last row. A stream emits a key again when a later row turns up."""
-    return _best_by_key(rows, keys, order_by, F.max, -batch_stamp())
+    return _best_by_key(rows, keys, order_by, count_as, F.max, -batch_stamp())
 
 
 def batch_stamp() -> Column:
@@ -57,26 +66,85 @@ def batch_stamp() -> Column:
     return F.unix_micros(F.current_timestamp())
 
 
+def _firsts_of_microbatch(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
+) -> DataFrame:
+    """Return `_key, _kept, size` for each key of a micro-batch, without keeping any state.
+
+    An aggregation would store each winning row for ever, and `dropDuplicates` alone knows no
+    order. So Arrow reduces the rows, first where they lie and then bucket by bucket.
+    """
+    packed = rows.select(
+        F.struct(*keys).alias("_key"),
+        _ranked(rows, keys, order_by).alias("_kept"),
+        F.lit(1).cast("bigint").alias("size"),
+    )
+
+    def reduce_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _firsts(pa.table(batch)).to_batches()
+
+    schema = packed.schema.toNullable()
+    buckets = shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_TASK
+    bucket = F.pmod(F.xxhash64("_key"), F.lit(buckets))
+    return packed.mapInArrow(reduce_each, schema).groupBy(bucket).applyInArrow(_firsts, schema)
+
+
+def _firsts(packed: pa.Table) -> pa.Table:
+    ranks, keys = _leaves(packed["_kept"]), _leaves(packed["_key"])
+    ascending = [(name, "ascending") for name in ranks.column_names]
+    order = pc.sort_indices(ranks, ascending, null_placement="at_start")
+    ranked = keys.append_column("size", packed["size"]).take(order)
+    groups = (
+        ranked.append_column("rank", pa.array(np.arange(len(ranked))))
+        .group_by(keys.column_names, use_threads=False)
+        .aggregate([("rank", "min"), ("size", "sum")])
+    )
+    firsts = packed.drop_columns("size").take(order.take(groups["rank_min"]))
+    return firsts.append_column("size", groups["size_sum"])
+
+
+def _leaves(struct: pa.ChunkedArray) -> pa.Table:
+    """Return the plain fields within a struct, from left to right."""
+
+    def plain(values: pa.ChunkedArray) -> list[pa.ChunkedArray]:
+        is_struct = pa.types.is_struct(values.type)
+        return [leaf for part in values.flatten() for leaf in plain(part)] if is_struct else [values]
+
+    return pa.table({str(number): leaf for number, leaf in enumerate(plain(struct))})
+
+
 def _best_by_key(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[Column | str],
+    count_as: str | None,
     pick: Callable[[Column], Column],
     stamp: Column,
 ) -> DataFrame:
-    """On a stream, `stamp` marks the batch of the winner and makes it beat its exact repeats."""
+    """On a stream, `stamp` marks the batch of the winner and makes it beat its exact repeats.
+
+    It never decides between different rows. If the clock is set back, the worst that can happen
+    is that an exact repeat of a key's winner is emitted once more.
+    """
     stamped = rows.withColumn("_stamp", stamp) if rows.isStreaming else rows
-    groups = stamped.groupBy(*keys).agg(pick(_ranked(stamped, keys, order_by)).alias("_kept"))
+    kept = pick(_ranked(stamped, keys, order_by)).alias("_kept")
+    counted = [count_as] if count_as else []
+    groups = stamped.groupBy(*keys).agg(kept, *(F.count("*").alias(name) for name in counted))
     if rows.isStreaming:
         groups = groups.where(F.col("_kept._stamp") == stamp)
-    return groups.select(*_kept_columns(rows, keys))
+    return groups.select(*_kept_columns(rows, keys), *counted)
 
 
 def _ranked(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> Column:
     others = [name for name in rows.columns if name not in keys]
-    return F.struct(F.struct(*order_by).alias("_rank"), *others)
+    return F.struct(*([F.struct(*order_by).alias("_rank")] if order_by else []), *others)
+
 
+def _kept_columns(rows: DataFrame, keys: Sequence[str], keys_in: str = "") -> list[Column]:
+    def column(name: str) -> Column:
+        if name not in keys:
+            return F.col("_kept")[name]
+        return F.col(keys_in)[name] if keys_in else F.col(name)
 
-def _kept_columns(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
-    kept = F.col("_kept")
-    return [F.col(name) if name in keys else kept[name].alias(name) for name in rows.columns]
+    return [column(name).alias(name) for name in rows.columns]

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SETTINGS_LOCK = threading.Lock()
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session in UTC without the web UI; `settings` add to or replace these defaults."""
@@ -82,12 +79,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `defaults` that the session leaves unset."""
-    with _SETTINGS_LOCK:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
         for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+            spark.conf.unset(name)

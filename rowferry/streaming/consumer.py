@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from enum import StrEnum
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from rowferry.functions.times import oldest_first
-from rowferry.operators.dedup import dedup_by_key, earliest_by_key, latest_by_key
-from rowferry.operators.records import accepted, decode_messages, vet_messages
+from rowferry.operators.dedup import batch_stamp, dedup_by_key, earliest_by_key, latest_by_key
+from rowferry.operators.records import decode_messages
 from rowferry.sinks.batch_table import BatchTable
 from rowferry.sinks.target import Target
 from rowferry.sources.topic import BROKER_ENVELOPE
@@ -37,6 +37,13 @@ class Keep(StrEnum):
     LATEST_CHANGE = "latest_change"
 
 
+_DEDUPLICATIONS = {
+    Keep.FIRST_ARRIVAL: dedup_by_key,
+    Keep.EARLIEST_CHANGE: earliest_by_key,
+    Keep.LATEST_CHANGE: latest_by_key,
+}
+
+
 class InvalidMessageError(ValueError):
     """A strict consumer met an invalid message, which `position` identifies."""
 
@@ -97,30 +104,47 @@ class Consumer(StreamJob):
         return self._audit.read(_AUDIT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Return a row with `item` per winner, and one per message, with `reject` if invalid.
+        """Return a row per winning `item`, one per `reject`, and one with neither for the batch.
 
-        Both kinds come from one query so that they share its batches, and only the winners pass
-        through the state store.
+        `messages` is the number that a row stands for. Each message is read and parsed once, and
+        all three kinds pass through the same deduplication: rejects and the batch's own row under
+        keys that no other batch has.
         """
-        valid = accepted(decode_messages(stream, self._spec))
-        winners = self._winners(valid).select(F.struct("*").alias("item"))
-        judged = vet_messages(stream, self._spec)
-        reject = F.when(F.col("reason").isNotNull(), F.struct(*self._arrival, "reason", "value"))
-        return winners.unionByName(judged.select(reject.alias("reject")), allowMissingColumns=True)
+        item, rank = self._contender()
+        keys = F.struct(*(F.col("item")[name].alias(name) for name in self._spec.keys))
+        is_valid = ~F.col("is_tally") & F.col("reason").isNull()
+        is_reject = ~F.col("is_tally") & F.col("reason").isNotNull()
+        entries = (
+            decode_messages(stream, self._spec)
+            .withColumn("is_tally", F.explode(F.lit([False, True])))
+            .select(
+                F.when(is_valid, keys).alias("key"),
+                F.when(~is_valid, batch_stamp()).alias("batch"),
+                F.when(is_reject, F.struct(*self._arrival)).alias("position"),
+                F.when(is_valid, rank).alias("rank"),
+                F.when(is_valid, item).alias("item"),
+                F.when(is_reject, F.struct("reason", "value")).alias("reject"),
+            )
+        )
+        # `rank` needs no mention, as it is the first column after the keys.
+        kept = _DEDUPLICATIONS[self._keep](entries, ["key", "batch", "position"], [], "messages")
+        return kept.select("item", "position", "reject", "messages")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        total, written, rejected = rows.agg(*map(F.count, ("*", "item", "reject"))).first()
-        rejects = rows.where(F.col("reject").isNotNull()).select("reject.*")
+        tally = F.sum(F.when(F.isnull("item") & F.isnull("reject"), F.col("messages")))
+        measures = tally, *map(F.count, ("*", "item", "reject"))
+        received, total, written, rejected = rows.agg(*measures).first()
+        rejects = rows.where(F.col("reject").isNotNull()).select("position.*", "reject.*")
         if rejected and self._strict:
             position = rejects.agg(F.min(F.struct(*self._arrival, "reason"))).first()[0].asDict()
             reason = position.pop("reason")
             raise InvalidMessageError(position, reason)
         if rejected:
-            self._rejects.append(gathered(rejects, rejected), batch.label)
+            self._rejects.append(gathered(rejects, rejected, total), batch.label)
         if written:
             items = rows.where(F.col("item").isNotNull()).select("item.*")
-            self._write_items(gathered(items, written), batch)
-        if received := total - written:
+            self._write_items(gathered(items, written, total), batch)
+        if received:
             counts = {
                 "batch_no": batch.number,
                 "received": received,
@@ -131,17 +155,14 @@ class Consumer(StreamJob):
             self._audit.record(batch.label, counts)
             logger.info("%s: %s", self._spec.name, counts)
 
-    def _winners(self, valid: DataFrame) -> DataFrame:
-        keys, arrival = self._spec.keys, F.struct(*self._arrival).alias("_arrival")
+    def _contender(self) -> tuple[Column, Column]:
+        """Return a valid message's item as it would be written, and what ranks it in its key."""
+        item, arrival, time = F.col("item"), F.struct(*self._arrival), F.col("changed_at")
         match self._keep:
             case Keep.FIRST_ARRIVAL:
-                winners = dedup_by_key(valid.select("item.*", arrival), keys, ["_arrival"])
+                return item, arrival
             case Keep.EARLIEST_CHANGE:
-                age = oldest_first(F.col("changed_at")).alias("_age")
-                winners = earliest_by_key(valid.select("item.*", age), keys, ["_age"])
+                return item, oldest_first(time)
             case Keep.LATEST_CHANGE:
-                time = self._spec.cursor if self._spec.store_cursor else "changed_at"
-                added = [] if self._spec.store_cursor else [time]
-                changes = valid.select("item.*", *added, arrival)
-                winners = latest_by_key(changes, keys, [time, "_arrival"])
-        return winners.drop("_arrival", "_age")
+                timed = item if self._spec.store_cursor else item.withField("changed_at", time)
+                return timed, F.struct(time, arrival)

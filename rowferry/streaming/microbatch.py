@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowferry.functions.times import interval_text
-from rowferry.session import cached, default_settings
+from rowferry.session import cached, default_settings, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +37,8 @@ _MOUNTED_SETTINGS = {
         ".FileSystemBasedCheckpointFileManager"
     )
 }
+# Streams that start side by side must not take these settings away from each other.
+_STARTING = threading.Lock()
 _LEAST_ROWS_PER_TASK = 10_000
 
 
@@ -67,18 +69,24 @@ def microbatch_sink(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch = Batch(batch_id + 1, f"{query_id}-{batch_id + 1}")
         with cached(rows):
             # State is saved only when the whole batch is computed, which a writer need not do.
             count = rows.count()
-            write(gathered(rows, count), Batch(batch_id + 1, f"{query_id}-{batch_id + 1}"))
+            # A small batch should not become a tiny file per partition of the state.
+            write(rows.coalesce(_tasks_for(count)), batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
-def gathered(rows: DataFrame, count: int) -> DataFrame:
-    """Keep a small batch of `count` rows from becoming a tiny file per partition of the state."""
-    return rows.coalesce(count // _LEAST_ROWS_PER_TASK + 1)
+def gathered(sifted: DataFrame, count: int, out_of: int) -> DataFrame:
+    """Keep the `count` rows that a filter leaves `out_of` a batch from becoming many tiny files.
+
+    They are shuffled together, so that all tasks still share the filtering.
+    """
+    scanning = min(_tasks_for(out_of), shuffle_partitions(sifted.sparkSession))
+    return sifted.repartition(_tasks_for(count)) if 2 * _tasks_for(count) < scanning else sifted
 
 
 def parquet_sink(
@@ -190,6 +198,10 @@ class Periodic:
             self._failures = 0
 
 
+def _tasks_for(rows: int) -> int:
+    return rows // _LEAST_ROWS_PER_TASK + 1
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: timedelta | None
 ) -> StreamingQuery:
@@ -198,5 +210,5 @@ def _start(
     else:
         writer = writer.trigger(processingTime=interval_text(interval))
     settings = _STATE_SETTINGS | (_MOUNTED_SETTINGS if checkpoint.startswith("file:") else {})
-    with default_settings(spark, settings):
+    with _STARTING, default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()

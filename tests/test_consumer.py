@@ -1,12 +1,24 @@
 """Stage 3: which message wins, rejects, and stops. All messages are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowferry.sinks.batch_table import BatchTable
 from rowferry.sinks.keyed_table import KeyedTable
 from rowferry.storage import Journal
 from rowferry.streaming.consumer import Consumer, InvalidMessageError, Keep, into
-from tests.support import STOCK, Crash, Feed, assert_rows, at, crash, step_name, stock_message
+from rowferry.streaming.microbatch import gathered
+from tests.support import (
+    STOCK,
+    Crash,
+    Feed,
+    assert_rows,
+    at,
+    crash,
+    plan_of,
+    step_name,
+    stock_message,
+)
 
 
 @pytest.fixture
@@ -77,6 +89,33 @@ def test_keys_are_remembered_even_if_the_writer_reads_nothing(started, feed, tar
     assert_rows(target.read().select("id"), [(3,)])
 
 
+@pytest.mark.parametrize("keep", Keep)
+def test_each_message_is_read_once(started, feed, keep):
+    query = started(keep=keep).start(feed.send(stock_message(1), stock_message(1), b"junk"))
+    query.processAllAvailable()
+    query.stop()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 3
+
+
+def test_a_few_rejects_are_sifted_out_by_all_tasks_and_written_by_one(spark):
+    batch = spark.range(300_000, numPartitions=3)
+    rejects = gathered(batch.where(F.col("id") % 30_000 == 0), 10, out_of=300_000)
+    assert rejects.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in plan_of(rejects)
+
+
+def test_first_arrival_remembers_only_keys_and_needs_no_clock(
+    spark, tmp_path, started, feed, target, monkeypatch
+):
+    for clock, label in [(2_000, "first"), (1_000, "second")]:
+        for module in ("operators.dedup", "streaming.consumer"):
+            monkeypatch.setattr(f"rowferry.{module}.batch_stamp", lambda now=clock: F.lit(now))
+        started().drain(feed.send(stock_message(1, label)))
+    assert_rows(target.read(), [(1, "first", 1)])
+    state = spark.read.load(str(tmp_path / "state" / "checkpoint"), "statestore")
+    assert "label" not in state.schema.simpleString()
+
+
 def test_a_strict_consumer_stays_stopped_at_the_first_invalid_message(started, feed, target):
     started(strict=True).drain(feed.send(stock_message(1)))
     stream = feed.send(stock_message(2), stock_message(1, amount=""), b"junk")
