@@ -19,6 +19,7 @@ from rowferry.jobs.snapshot import (
     BATCH_CUTS,
     EMPLOYEES,
     MID_MONTH,
+    RehearsedStopError,
     cut_by_time,
     new_target,
     replay,
@@ -34,14 +35,10 @@ from rowferry.sources.topic import ARRIVAL, BROKER_ENVELOPE, MessageLog
 from rowferry.streaming import microbatch
 from rowferry.streaming.archive import archive_topic, quarantine, replay_archive
 from rowferry.streaming.consumer import Consumer, InvalidMessageError, Keep, into
-from rowferry.streaming.expiry import dedup_with_expiry
+from rowferry.streaming.expiry import ExpiringDedup
 from rowferry.streaming.microbatch import Batch
 
 
-class RehearsedStopError(Exception):
-    """Stops a stream on purpose, at the point where a crash would be hardest to recover from."""
-
-
 def messages_to_table(
     spark: SparkSession, data_dir: str, restarts: Sequence[datetime] = ()
 ) -> DataFrame:
@@ -240,13 +237,12 @@ def stream_dedup_with_expiry(
     spark: SparkSession, data_dir: str, restarts: Sequence[datetime] = ()
 ) -> DataFrame:
     """Pass the valid messages whose id is new or has been quiet for more than 24 hours."""
-
-    def passing(stream: DataFrame) -> DataFrame:
+    state_dir = scratch_dir(spark, "expiry")
+    for stream in replay(spark, data_dir, restarts):
         ids = accepted(decode_messages(stream, EMPLOYEES, only=())).select(*ARRIVAL, "item.id")
-        return dedup_with_expiry(ids, ["id"], ARRIVAL, quiet=timedelta(hours=24))
-
-    emitted = _emitted(spark, replay(spark, data_dir, restarts), passing)
-    return emitted.select("partition_no", "msg_offset", "appended_at", "id")
+        job = ExpiringDedup(spark, ids.schema, ["id"], ARRIVAL, state_dir, timedelta(hours=24))
+        job.drain(ids)
+    return job.passed().select("partition_no", "msg_offset", "appended_at", "id")
 
 
 STREAM_DEDUP_WITH_EXPIRY_SQL = f"""

@@ -66,6 +66,10 @@ BATCH_CUTS = (datetime(2024, 4, 11), datetime(2024, 4, 21))
 MID_MONTH = datetime(2024, 4, 15)
 
 
+class RehearsedStopError(Exception):
+    """Stops a stage on purpose, at the point where a crash would be hardest to recover from."""
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the snapshot's tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -73,7 +77,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def visible_at(source: DataFrame, moment: datetime) -> DataFrame:
     """Return the source as a reader saw it at `moment`."""
-    return source.where(F.col("committed_at") <= local_time(moment))
+    return source.where(F.col("committed_at") <= local_time(moment)).drop("committed_at")
 
 
 def cut_by_time(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:

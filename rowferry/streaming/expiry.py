@@ -5,43 +5,105 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from rowferry.functions.times import MICROSECOND, as_instant, interval_text, micros_between
-from rowferry.operators.dedup import batch_stamp
+from rowferry.functions.times import MICROSECOND, epoch_micros
+from rowferry.session import cached
+from rowferry.sinks.batch_table import BatchTable
+from rowferry.sinks.keyed_table import STATE_BATCHES, KeyedTable
+from rowferry.streaming.microbatch import Batch, StreamJob
 
+# In microseconds since the epoch: when a period starts, and a key's first and last row in it.
+_SIGHTING = "period bigint, first_at bigint, last_at bigint"
 
-def dedup_with_expiry(
-    stream: DataFrame,
-    keys: Sequence[str],
-    arrival: Sequence[str],
-    quiet: timedelta,
-    lateness: timedelta = timedelta(hours=1),
-) -> DataFrame:
-    """Pass a row if its key is new or its preceding row came more than `quiet` earlier.
 
-    `arrival` orders the rows and starts with their time; `lateness` is how far the stream may
-    stray from that order before the watermark can drop a row. The result must run in update mode
-    and emits each row without delay.
+class ExpiringDedup(StreamJob):
+    """Passes a row if its key is new or its preceding row came more than `quiet` earlier.
 
-    Cut time into periods of length `quiet`. Only a key's first row in a period can pass, and
-    whether it does depends only on the key's last row in the period before. So an aggregation
-    over windows of two periods decides it, reducing a busy key before the shuffle, and the
-    watermark drops the windows that have expired.
+    Cut time into periods of length `quiet`. Only a key's first row in a period can pass, so a busy
+    key is reduced before the shuffle, and two times per key and period are all there is to
+    remember. Only that memory expires. There is no watermark, which would drop late input too.
+
+    Args:
+        schema: The columns of the stream.
+        arrival: Orders the rows, and starts with their time, which is never null.
+        lateness: How much longer than `quiet` a key is remembered. A row that lags further behind
+            the stream is judged by what is still known, and passes if that is nothing.
     """
-    time = arrival[0]
-    timed = stream.withColumns({"_instant": as_instant(F.col(time)), "_stamp": batch_stamp()})
-    two_periods = F.window("_instant", interval_text(2 * quiet), interval_text(quiet))
-    windowed = timed.withWatermark("_instant", interval_text(lateness)).select("*", two_periods)
-    elapsed = F.unix_micros("_instant") - F.unix_micros("window.start")
-    in_later_period = elapsed >= quiet // MICROSECOND
-    candidate = F.struct(F.struct(*arrival), F.struct(*stream.columns).alias("row"))
-    groups = windowed.groupBy("window", *keys).agg(
-        F.min(F.when(in_later_period, candidate))["row"].alias("_first"),
-        F.min(F.when(in_later_period, F.col("_stamp"))).alias("_stamp"),
-        F.max(F.when(~in_later_period, F.col(time))).alias("_last_before"),
-    )
-    gap = micros_between(F.col("_last_before"), F.col("_first")[time])
-    passes = gap.isNull() | (gap > quiet // MICROSECOND)
-    return groups.where((F.col("_stamp") == batch_stamp()) & passes).select("_first.*")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        schema: StructType,
+        keys: Sequence[str],
+        arrival: Sequence[str],
+        state_dir: str,
+        quiet: timedelta,
+        lateness: timedelta = timedelta(hours=1),
+    ) -> None:
+        super().__init__(spark, state_dir)
+        self._keys, self._arrival = keys, arrival
+        self._quiet, self._lateness = quiet // MICROSECOND, lateness // MICROSECOND
+        self._passed = BatchTable(spark, f"{state_dir}/passed", schema)
+        key = StructField("key", StructType([schema[name] for name in keys]))
+        sighting = StructType([key, *StructType.fromDDL(_SIGHTING)])
+        self._sightings = KeyedTable(
+            spark, f"{state_dir}/sightings", sighting, ["key", "period"], STATE_BATCHES
+        )
+
+    def passed(self) -> DataFrame:
+        """Return the rows that have passed."""
+        return self._passed.read()
+
+    def remembered(self) -> DataFrame:
+        """Return the keys that have not expired."""
+        return self._sightings.read().select("key.*").distinct()
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        at = epoch_micros(F.col(self._arrival[0]))
+        return stream.select(
+            F.struct(*self._keys).alias("key"),
+            (at - F.pmod(at, F.lit(self._quiet))).alias("period"),
+            at.alias("at"),
+            F.struct(F.struct(*self._arrival), F.struct("*").alias("row")).alias("ranked"),
+        )
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        sightings = rows.groupBy("key", "period").agg(
+            F.min("at").alias("first_at"),
+            F.max("at").alias("last_at"),
+            F.min("ranked")["row"].alias("row"),
+        )
+        with cached(sightings) as new:
+            # In this order, a replay never judges a batch by its own rows.
+            stored = self._sightings.read()
+            self._passed.append(self._passing(new, stored), batch.label)
+            self._remember(new.drop("row"), stored, batch)
+
+    def _passing(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        following = F.col("period") + self._quiet
+        earlier = (
+            stored.select("key", "period", F.col("first_at").alias("seen_at"))
+            .union(stored.select("key", following, "last_at"))
+            .union(new.select("key", following, "last_at"))
+            .groupBy("key", "period")
+            .agg(F.collect_list("seen_at").alias("seen"))
+        )
+        repeats = F.exists("seen", lambda seen: (F.col("first_at") - seen).between(0, self._quiet))
+        judged = new.join(earlier, ["key", "period"], "left")
+        return judged.where(~repeats.eqNullSafe(True)).select("row.*")
+
+    def _remember(self, new: DataFrame, stored: DataFrame, batch: Batch) -> None:
+        newest = new.agg(F.max("last_at")).first()[0]
+        if newest is None:
+            return
+        expired = F.col("last_at") < newest - self._quiet - self._lateness
+        touched = stored.join(new, ["key", "period"], "left_semi").union(stored.where(expired))
+        merged = (
+            new.union(touched)
+            .groupBy("key", "period")
+            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        )
+        self._sightings.merge(merged, batch.label, delete_if=expired)
