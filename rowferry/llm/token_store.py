@@ -11,16 +11,17 @@ written last, so a lost executor leaves at worst a file that nobody reads.
 from __future__ import annotations
 
 import math
-import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +33,17 @@ from rowferry.llm.addressable_codes import Reader, encode
 from rowferry.llm.expressions import quotient, whole_text
 from rowferry.llm.frames import join_spread, settle
 from rowferry.llm.ordering import with_running_total
-from rowferry.session import cores, shuffle_partitions
+from rowferry.session import cores, default_settings, shuffle_partitions
 from rowferry.sources.task_files import Entry, map_entries, open_file_system
 from rowferry.storage import Folder
 
-_SEGMENTS = "part int, file string, offset long, n_tokens long, doc_ids array<long>, lengths array<long>"
-_ID = np.dtype("<u4")
+_SEGMENTS = (
+    "part int, file string, offset long, n_tokens long, doc_ids array<long>, lengths array<long>"
+)
+_ID_LISTS = pa.list_(pa.uint32())
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _TEXT_BYTES_PER_FILE = 256 * 2**20
-_REMEMBERED_WORDS = 680_000
+_WORD_MEMORY_BYTES = 64 * 2**20
 _LOOKUP_STRIPE = 2**20
 
 
@@ -55,37 +59,52 @@ class Encoding:
     end_id: int
     by_word: bool = False
 
-    def encoder(self) -> Callable[[bytes], bytes]:
-        """Return a function from UTF-8 text to its ids as little-endian uint32."""
+    def encoder(self) -> Callable[[pa.StringArray], pa.ListArray]:
+        """Return a function from texts to their ids, as yet without `end_id`."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        end = struct.pack("<I", self.end_id)
 
-        def whole(text: bytes) -> bytes:
-            ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}I", *ids)
+        def one_by_one(texts: pa.StringArray) -> pa.ListArray:
+            ids, offsets = array("I"), array("i", [0])
+            for text in texts.cast("binary").to_numpy(zero_copy_only=False):
+                readable = text.decode(errors="replace")
+                ids.fromlist(tokenizer.encode(readable, add_special_tokens=False).ids)
+                offsets.append(len(ids))
+            return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
         if not self.by_word:
-            return lambda text: whole(text) + end
-        trial = b" Two  words,\n\tthen more. "
-        if whole(trial) != b"".join(map(whole, trial.split())):
+            return one_by_one
+        by_word, trial = _WordMemory(one_by_one).encode, pa.array([" Two  words,\n\tthen more. "])
+        if by_word(trial) != one_by_one(trial):
             raise ValueError("this tokenizer heeds white space, so it cannot be run by word")
-        of_word = _WordMemory(whole).__getitem__
-        return lambda text: b"".join(map(of_word, text.split())) + end
+        return by_word
 
 
-class _WordMemory(dict[bytes, bytes]):
-    """Remembers the ids of the words it meets first; later ones are encoded each time."""
+class _WordMemory:
+    """Remembers the ids of words until its room is full; later ones are encoded once per call."""
 
-    def __init__(self, encode_word: Callable[[bytes], bytes]) -> None:
-        self._encode_word = encode_word
+    def __init__(self, encode_words: Callable[[pa.StringArray], pa.ListArray]) -> None:
+        self._encode_words = encode_words
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode_word(word)
-        if len(self) < _REMEMBERED_WORDS and len(word) <= 32:
-            self[word] = ids
-        return ids
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """Return each text's ids, put together from those of its words."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        of_words = self._look_up(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(of_words.offsets.take(split.offsets), of_words.values)
+
+    def _look_up(self, distinct: pa.StringArray) -> pa.ListArray:
+        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= _WORD_MEMORY_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
 
 
 class TokenStore:
@@ -95,24 +114,26 @@ class TokenStore:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def write(self, docs: DataFrame, encoding: Encoding, segment_tokens: int = 2**20) -> None:
+    def write(self, docs: DataFrame, encoding: Encoding, segment_bytes: int = 2**22) -> None:
         """Fill a new store with the texts of `docs`, in ascending order of `doc_id`.
 
-        A segment ends with the document that brings it to `segment_tokens`, so a long text is
-        never cut. A null or empty text is just the end id. Repeated rows are all stored, equal ids
-        in order of a hash of their text, and null ids last. Other columns are ignored, and an
+        A segment holds whole documents with up to about `segment_bytes` of text, so a long text
+        is never cut. A null or empty text is just the end id. Repeated rows are all stored, equal
+        ids in order of a hash of their text, and null ids last. Other columns are ignored, and an
         empty table gives an empty store.
         """
         if self._folder.holds("index"):
             raise FileExistsError(self._folder.child("index"))
         codes = Folder(self._spark, self._folder.child("codes")).path
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-        text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         files = max(cores(self._spark), math.ceil(text_bytes / _TEXT_BYTES_PER_FILE))
         order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
         ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
-        segments = ordered.mapInArrow(_file_writer(codes, encoding, segment_tokens), _SEGMENTS)
-        index = with_running_total(settle(segments), F.col("n_tokens"), F.col("part"), ["offset"])
+        write_file = _file_writer(codes, encoding, segment_bytes)
+        with default_settings(self._spark, _SMALL_BATCHES):
+            segments = settle(ordered.mapInArrow(write_file, _SEGMENTS))
+        index = with_running_total(segments, F.col("n_tokens"), F.col("part"), ["offset"])
         index = index.withColumnRenamed("before", "first_token").drop("part", "total")
         index.write.parquet(self._folder.child("index"))
 
@@ -168,38 +189,37 @@ class TokenStore:
 
 
 def _file_writer(
-    codes: str, encoding: Encoding, segment_tokens: int
+    codes: str, encoding: Encoding, segment_bytes: int
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Return a task that writes its rows `doc_id, text` to one file and describes the segments."""
     schema = to_arrow_schema(StructType.fromDDL(_SEGMENTS))
 
-    def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int | None, bytes]]]:
-        ids_of, documents, size = encoding.encoder(), [], 0
+    def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(*batch.columns, strict=True):
-                ids = ids_of(text.as_py())
-                documents.append((doc_id.as_py(), ids))
-                size += len(ids) // _ID.itemsize
-                if size >= segment_tokens:
-                    yield documents
-                    documents, size = [], 0
-        if documents:
-            yield documents
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            numbers = (sizes.cumsum() - sizes) // segment_bytes
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(batch)]):
+                yield batch[start:end]
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = iter(batches)
         if (first := next(batches, None)) is None:
             return
-        part = TaskContext.get().partitionId()
+        part, ids_of = TaskContext.get().partitionId(), encoding.encoder()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}.dac"
         file_system, folder = open_file_system(codes)
         with file_system.open_output_stream(f"{folder}/{name}") as file:
             for documents in segments(chain([first], batches)):
-                doc_ids, ids = zip(*documents, strict=True)
-                lengths = [len(own) // _ID.itemsize for own in ids]
-                row = (part, name, file.tell(), sum(lengths), doc_ids, lengths)
-                file.write(encode(np.frombuffer(b"".join(ids), _ID)))
+                ids = ids_of(documents["text"])
+                lengths = ids.value_lengths().to_numpy().astype(np.int64)
+                stream = np.insert(ids.flatten().to_numpy(), lengths.cumsum(), encoding.end_id)
+                doc_ids = documents["doc_id"].to_pylist()
+                row = (part, name, file.tell(), len(stream), doc_ids, lengths + 1)
+                file.write(encode(stream))
                 yield pa.record_batch([[value] for value in row], schema)
+        # The process outlives this task, and Arrow would keep the word memory's room until then.
+        del ids_of
+        pa.default_memory_pool().release_unused()
 
     return write
 
