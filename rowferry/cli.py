@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.audits.deliveries import delivery_summary
 from rowferry.audits.landing import audit_files
 from rowferry.audits.source import profile_columns
 from rowferry.audits.target import reconcile as reconcile_target
@@ -30,7 +31,8 @@ _REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {
     "exports": lambda d: d.export.history(),
     "files": lambda d: audit_files(d.zone.list_objects(), d.zone.read_blocks(), d.spec),
     "ledger": lambda d: d.load.publisher.ledger(),
-    "undelivered": lambda d: d.load.publisher.failures(),
+    "deliveries": lambda d: delivery_summary(d.load.publisher.reports()),
+    "undelivered": lambda d: d.load.publisher.pending(),
     "batches": lambda d: d.load.consumer.audit(),
     "rejects": lambda d: d.load.consumer.rejects(),
     "items": lambda d: d.keyed_table.read(),
@@ -44,9 +46,9 @@ def export(deployment: Deployment, arguments: Arguments) -> None:
     """Stage 1: export the rows changed since the saved cursor as CSV."""
     stage = deployment.export
     if arguments.once or arguments.run_time:
-        stage.run(deployment.read_source(), arguments.run_time)
+        stage.run(deployment.open_source(), arguments.run_time)
     else:
-        stage.start(deployment.read_source, deployment.export_interval).query.awaitTermination()
+        stage.start(deployment.open_source, deployment.export_interval).query.awaitTermination()
 
 
 def publish(deployment: Deployment, arguments: Arguments) -> None:
@@ -79,10 +81,10 @@ def load(deployment: Deployment, arguments: Arguments) -> None:
 def replicate(deployment: Deployment, arguments: Arguments) -> None:
     """Run all three stages together."""
     if arguments.once:
-        deployment.replication.run(deployment.read_source())
+        deployment.replication.run(deployment.open_source())
         return
     intervals = deployment.export_interval, deployment.poll_interval
-    with deployment.replication.start(deployment.read_source, *intervals) as stages:
+    with deployment.replication.start(deployment.open_source, *intervals) as stages:
         stages.wait()
 
 

@@ -16,16 +16,18 @@ from pyspark.sql.types import StructType
 
 from rowferry.operators.cursor import INITIAL_CURSOR
 from rowferry.plans.direct_load import DirectLoad
-from rowferry.plans.export import EXPORT_INTERVAL, IncrementalExport, LookbackExport
+from rowferry.plans.export import EXPORT_INTERVAL, IncrementalExport, LookbackExport, Source
 from rowferry.plans.replication import FileLoad, Replication
 from rowferry.sinks.catalog_table import CatalogTable
 from rowferry.sinks.key_value import DynamoDbClient, KeyValueStore
-from rowferry.sinks.keyed_table import KeyedTable
+from rowferry.sinks.keyed_table import STATE_BATCHES, KeyedTable
+from rowferry.sinks.object_store import UploadFolder, UploadZone
 from rowferry.sinks.target import Target
-from rowferry.sources.jdbc import jdbc_scan
+from rowferry.sources.jdbc import JdbcTable
 from rowferry.sources.kafka import KafkaTopic
 from rowferry.sources.landing import LandingZone
 from rowferry.spec import TableSpec
+from rowferry.storage import Folder
 from rowferry.streaming.consumer import Keep
 from rowferry.streaming.monitors import IngestMetrics, StallAlerts
 from rowferry.streaming.publisher import POLL_INTERVAL
@@ -34,20 +36,20 @@ Settings = Mapping[str, Mapping[str, Any]]
 
 # The required and the optional settings of each section, by the section's `kind` if it has kinds.
 _SECTIONS = {
-    "folders": {None: ("landing state", "")},
+    "folders": {None: ("landing state", "object_store")},
     "table": {None: ("name schema keys cursor", "required store_cursor missing_date")},
     "source": {
-        "jdbc": ("url", "table split_by cuts options"),
+        "jdbc": ("url", "table split_by connections cuts options"),
         "parquet": ("path", ""),
         "catalog": ("table", ""),
     },
     "target": {
-        "parquet": ("path", ""),
+        "parquet": ("path", "compact_after"),
         "catalog": ("table", ""),
         "dynamodb": ("table", "connections options"),
     },
-    "export": {None: ("", "interval_seconds initial_cursor lookback_seconds")},
-    "load": {None: ("", "poll_seconds poll_bytes keep strict max_message_bytes")},
+    "export": {None: ("", "interval_seconds initial_cursor lookback_seconds carry_undeclared")},
+    "load": {None: ("", "poll_seconds poll_bytes keep strict max_message_bytes delivery_reports")},
     "kafka": {None: ("servers topic", "starting options")},
 }
 _REQUIRED_SECTIONS = ("folders", "table", "source", "target")
@@ -72,29 +74,37 @@ class Deployment:
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark, self._settings = spark, settings
         self._landing_dir, self._state_dir = (settings["folders"][n] for n in ("landing", "state"))
+        self._uploads = settings["folders"].get("object_store", False)
         self.spec = _table_spec(settings["table"])
         self.export_interval = self._duration("export", "interval_seconds", EXPORT_INTERVAL)
         self.poll_interval = self._duration("load", "poll_seconds", POLL_INTERVAL)
 
     def read_source(self) -> DataFrame:
-        """Return the source table as it is now."""
+        """Return the rows of the source table as it is now."""
+        source = self.open_source()
+        return source.read() if isinstance(source, JdbcTable) else source
+
+    def open_source(self) -> Source:
+        """Return the source table as it is now, for an export."""
         source = self._settings["source"]
         if source["kind"] == "parquet":
             return self.spark.read.parquet(source["path"])
         if source["kind"] == "catalog":
             self.spark.catalog.refreshTable(source["table"])
             return self.spark.table(source["table"])
-        return jdbc_scan(self.spark, **{"table": self.spec.name, **_without(source, "kind")})
+        return JdbcTable(self.spark, **{"table": self.spec.name, **_without(source, "kind")})
 
     @cached_property
     def target(self) -> Target:
         """Where the items end up."""
         target = self._settings["target"]
         if target["kind"] == "parquet":
-            return KeyedTable(self.spark, target["path"], self.spec.item_schema, self.spec.keys)
+            layout = target["path"], self.spec.item_schema, self.spec.keys
+            return KeyedTable(self.spark, *layout, target.get("compact_after", STATE_BATCHES))
         if target["kind"] == "catalog":
             return CatalogTable(target["table"], self.spec.keys)
-        connect = partial(DynamoDbClient, target["table"], **target.get("options", {}))
+        options = target.get("options", {})
+        connect = partial(DynamoDbClient, target["table"], keys=self.spec.keys, **options)
         return KeyValueStore(connect, connections=target.get("connections"))
 
     @property
@@ -107,23 +117,26 @@ class Deployment:
     @cached_property
     def export(self) -> IncrementalExport:
         """Stage 1."""
-        start = self._settings.get("export", {}).get("initial_cursor", INITIAL_CURSOR)
-        where = self.spark, self.spec, self._landing_dir, f"{self._state_dir}/export"
+        options = self._settings.get("export", {})
+        start = options.get("initial_cursor", INITIAL_CURSOR)
+        landing = (UploadFolder if self._uploads else Folder)(self.spark, self._landing_dir)
+        where = self.spark, self.spec, landing, f"{self._state_dir}/export"
         if lookback := self._duration("export", "lookback_seconds", timedelta(0)):
             return LookbackExport(*where, lookback, start)
-        return IncrementalExport(*where, start)
+        return IncrementalExport(*where, start, options.get("carry_undeclared", True))
 
     @cached_property
     def zone(self) -> LandingZone:
         """Where the CSV files land."""
-        return LandingZone(self.spark, self._landing_dir)
+        return (UploadZone if self._uploads else LandingZone)(self.spark, self._landing_dir)
 
     @cached_property
     def load(self) -> FileLoad:
         """Stages 2 and 3."""
         kafka = self._settings.get("kafka")
         # The files of one export land in no particular order, so arrival is a poor default.
-        options = {"keep": Keep.EARLIEST_CHANGE, **self._settings.get("load", {})}
+        defaults = {"keep": Keep.EARLIEST_CHANGE, "delivery_reports": True}
+        options = {**defaults, **self._settings.get("load", {})}
         return FileLoad(
             self.zone,
             self.spec,

@@ -21,12 +21,18 @@ from rowferry.jobs.snapshot import (
 from rowferry.operators import csv_records
 from rowferry.operators.json_objects import parse_objects
 from rowferry.plans.export import IncrementalExport
-from rowferry.plans.landing_upkeep import CompactedLanding, redeliver
+from rowferry.plans.landing_upkeep import CompactedLanding, redeliver, retire_files
 from rowferry.session import scratch_dir
 from rowferry.sources import exports
 from rowferry.sources.csv_blocks import blocks_from_objects
 from rowferry.sources.landing import RestoredLandingZone
-from rowferry.sources.topic import FILE_ENVELOPE, KEYED_ENVELOPE, MessageLog, keyed_messages
+from rowferry.sources.topic import (
+    FILE_ENVELOPE,
+    KEYED_ENVELOPE,
+    MessageLog,
+    NumberedLog,
+    keyed_messages,
+)
 from rowferry.streaming.microbatch import parquet_sink
 from rowferry.streaming.publisher import Publisher
 
@@ -136,6 +142,57 @@ GROUP BY ALL
 """
 
 
+def publish_with_delivery_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the snapshot's failed sends: the log refuses them, and a restart delivers them.
+
+    Returns the publisher's report on every send, with `id` and `name` from the message it names.
+    """
+    record, position = ["object_key", "record_no"], ["partition_no", "msg_offset"]
+    failures = table(spark, data_dir, "delivery_reports").dropna(subset=["error_text"])
+    errors = failures.groupBy(*record).agg(F.min("error_text").alias("error_text"))
+    zone, state_dir = restored_landing(spark, data_dir), scratch_dir(spark, "publisher")
+    log = NumberedLog(spark, scratch_dir(spark, "messages"), partitions=4)
+    for refusals in (lambda messages: messages.join(errors, record, "left"), None):
+        publisher = Publisher(zone, log, state_dir, refusals, report_all=True)
+        publisher.poll()
+    logged = parse_objects(log.read(), ["id", "name"], EMPLOYEES.columns).select(*position, "record")
+    reports = publisher.reports()
+    # Refusals name no message, and would all meet in one task of the join.
+    refused = reports.dropna(subset=["error_text"])
+    sends = reports.join(logged, position).unionByName(refused, allowMissingColumns=True)
+    return sends.select(*record, "poll_no", "error_text", *position, "record.*")
+
+
+def retire_published_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the landed files whose records are all in the log, and give every file's status."""
+    names = ("processed_files", "delivery_reports", "topic_messages")
+    evidence = (table(spark, data_dir, name) for name in names)
+    return retire_files(restored_landing(spark, data_dir), scratch_dir(spark, "archive"), *evidence)
+
+
+RETIRE_PUBLISHED_FILES_SQL = f"""
+WITH {FILES},
+proofs AS (
+    SELECT object_key, record_no, max(reported_at) AS reported_at
+    FROM delivery_reports SEMI JOIN topic_messages USING (partition_no, msg_offset)
+    WHERE error_text IS NULL GROUP BY ALL
+),
+counts AS (
+    SELECT object_key, count(*) AS records,
+           count(*) FILTER (reported_at IS NULL OR reported_at < last_modified) AS unproven
+    FROM file_records LEFT JOIN proofs USING (object_key, record_no) GROUP BY ALL
+),
+ledger AS (SELECT object_key, max(processed_at) AS processed_at FROM processed_files GROUP BY ALL)
+SELECT object_key,
+       CASE WHEN processed_at IS NULL THEN 'pending'
+            WHEN last_modified > processed_at THEN 'overwritten'
+            WHEN text IS NULL THEN 'not_utf8'
+            WHEN unproven > 0 THEN 'incomplete' ELSE 'retired' END AS status,
+       coalesce(records, 0) AS record_count, coalesce(unproven, 0) AS unproven_records
+FROM csv_files LEFT JOIN counts USING (object_key) LEFT JOIN ledger USING (object_key)
+"""
+
+
 def topic_sink_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every source row to a log of four partitions, keyed by id, and read it back."""
     source = table(spark, data_dir, "employee_data")

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.functions.text import parse_value
 from rowferry.functions.times import local_time
 from rowferry.jobs.shared_sql import (
     AS_ITEM,
+    AS_RECORD,
+    FIELDS,
     FILES,
     IS_VALID,
     ITEM,
@@ -20,15 +26,25 @@ from rowferry.jobs.shared_sql import (
 from rowferry.jobs.snapshot import (
     EMPLOYEES,
     RUN_TIMES,
+    RehearsedStopError,
     new_target,
     restored_landing,
     table,
     visible_at,
 )
+from rowferry.operators.json_objects import parse_objects
+from rowferry.plans.export import IncrementalExport
 from rowferry.plans.replication import FileLoad, Replication
 from rowferry.session import scratch_dir
+from rowferry.sinks.object_store import UploadFolder, UploadZone
 from rowferry.sinks.target import Target
+from rowferry.sources.landing import LandingZone
+from rowferry.sources.topic import FILE_ENVELOPE, MessageLog
 from rowferry.spec import TableSpec
+from rowferry.streaming.publisher import Publisher
+
+# The columns that a rehearsed source gains, one before each run but the first.
+_GAINED = ("gender", "experience_years")
 
 
 def replicate_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +101,8 @@ def replicate_continuously(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target = new_target(spark, holding=table(spark, data_dir, "emp_details"))
     replication = _scratch_replication(spark, EMPLOYEES, target)
-    with replication.start(lambda: table(spark, data_dir, "employee_data")) as stages:
+    source = table(spark, data_dir, "employee_data").drop("committed_at")
+    with replication.start(lambda: source) as stages:
         stages.catch_up()
     return target.read()
 
@@ -140,6 +157,86 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_modified, object_key, r
 """
 
 
+def export_through_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse four exports to a store that cannot rename, the first and third stopped midway.
+
+    The publisher polls after each. Returns every message, typed, with its poll and its export.
+    """
+    source, root = table(spark, data_dir, "employee_data"), scratch_dir(spark, "object-store")
+    polls = []
+    for number, run_time in enumerate((RUN_TIMES[0], *RUN_TIMES), start=1):
+        store = (_BreakingUploads if number % 2 else UploadFolder)(spark, f"{root}/bucket")
+        export = IncrementalExport(spark, EMPLOYEES, store, f"{root}/export")
+        with suppress(RehearsedStopError):
+            export.run(visible_at(source, run_time), run_time)
+        polls.append(_poll(UploadZone(spark, store.path), root).withColumn("poll_no", F.lit(number)))
+    record, name = F.col("record"), F.substring_index("object_key", "/", 1).alias("export_name")
+    typed = (parse_value(record[f.name], f.dataType).alias(f.name) for f in EMPLOYEES.schema)
+    messages = parse_objects(reduce(DataFrame.union, polls), EMPLOYEES.columns)
+    return messages.select("poll_no", name, *typed)
+
+
+EXPORT_THROUGH_OBJECT_STORE_SQL = f"""
+WITH {exported_sql(RUN_TIMES[::2])}
+SELECT if(export_name LIKE '%_2024-04-11_%', 2, 4) AS poll_no, export_name, {FIELDS}
+FROM (SELECT {AS_RECORD} FROM exported)
+"""
+
+
+def carry_new_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse three runs of export and publisher while the source gains undeclared columns.
+
+    Returns every message with its run: its fields as text, its time and its `undeclared` keys.
+    """
+    source, root = table(spark, data_dir, "employee_data"), scratch_dir(spark, "new-columns")
+    declared = source.select(*EMPLOYEES.columns).drop(*_GAINED).schema
+    spec = replace(EMPLOYEES, schema=declared, required=("age", "salary"))
+    zone, runs = LandingZone(spark, f"{root}/landing"), []
+    for number, run_time in enumerate(RUN_TIMES, start=1):
+        export = IncrementalExport(spark, spec, zone.root, f"{root}/export", carry_undeclared=True)
+        export.run(visible_at(source, run_time).drop(*_GAINED[number - 1 :]), run_time)
+        runs.append(_poll(zone, root).withColumn("run_no", F.lit(number)))
+    keys = F.json_object_keys(F.col("value").cast("string"))
+    undeclared = F.sort_array(F.array_except(keys, F.lit(list(spec.columns))))
+    layout = (*spec.columns, *_GAINED)
+    return parse_objects(reduce(DataFrame.union, runs), EMPLOYEES.columns, layout).select(
+        "run_no",
+        *(f"record.{name}" for name in EMPLOYEES.item_columns),
+        parse_value(F.col("record.timestamp"), spec.type_of("timestamp")).alias("timestamp"),
+        F.array_join(undeclared, ",").alias("undeclared"),
+    )
+
+
+_FIRST_RUN_WITH = dict.fromkeys(EMPLOYEES.item_columns, 1) | {_GAINED[0]: 2, _GAINED[1]: 3}
+_CARRIED_TEXTS_SQL = ", ".join(
+    f"if(run_no >= {first}, coalesce({name}::VARCHAR, ''), NULL) AS {name}"
+    for name, first in _FIRST_RUN_WITH.items()
+)
+CARRY_NEW_SOURCE_COLUMNS_SQL = f"""
+WITH {exported_sql(RUN_TIMES)}
+SELECT list_position({[f"{time:%Y-%m-%d}" for time in RUN_TIMES]}, export_name[15:24]) AS run_no,
+       {_CARRIED_TEXTS_SQL}, timestamp,
+       ['', 'gender', 'experience_years,gender'][run_no] AS undeclared
+FROM exported
+"""
+
+
+class _BreakingUploads(UploadFolder):
+    """Stops every upload halfway through its files."""
+
+    def upload(self, files: DataFrame, source: str, target: str) -> None:
+        super().upload(files.withColumn("size_bytes", F.shiftright("size_bytes", 1)), source, target)
+        raise RehearsedStopError(f"stopping on purpose while uploading to {target}")
+
+
+def _poll(zone: LandingZone, root: str) -> DataFrame:
+    """Start a publisher from its state under `root`, and return the messages of one poll."""
+    log = MessageLog(zone.spark, f"{root}/messages", FILE_ENVELOPE)
+    earlier = len(log.entries())
+    Publisher(zone, log, f"{root}/publisher").poll()
+    return log.read(log.entries()[earlier:])
+
+
 def _scratch_replication(spark: SparkSession, spec: TableSpec, target: Target) -> Replication:
     root = scratch_dir(spark, "replication")
     return Replication.of(spark, spec, target, f"{root}/landing", f"{root}/state")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns in its order, and cast those that have another type."""
+def conform(rows: DataFrame, schema: StructType, *further: Column) -> DataFrame:
+    """Select the schema's columns in its order, cast where the type differs, and then `further`."""
     found = {field.name: field.dataType for field in rows.schema}
 
     def typed(field: StructField) -> Column | str:
@@ -16,4 +16,4 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             return field.name
         return F.col(field.name).cast(field.dataType).alias(field.name)
 
-    return rows.select(*map(typed, schema))
+    return rows.select(*map(typed, schema), *further)

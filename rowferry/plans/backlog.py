@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import operator
 from datetime import datetime
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import format_value
-from rowferry.operators.conform import conform
-from rowferry.operators.cursor import cursor_literal, has_new_rows, rows_after
+from rowferry.operators.cursor import has_new_rows, rows_after, rows_through
 from rowferry.operators.timeline import Timeline, sum_before
-from rowferry.plans.export import ExportRun, IncrementalExport
+from rowferry.plans.export import IncrementalExport
 from rowferry.session import cached
-from rowferry.sinks.csv_export import csv_export, export_name
+from rowferry.sinks.csv_export import export_name
 from rowferry.storage import Journal
 
 _CHUNK = "chunk-"
@@ -38,8 +35,8 @@ class BacklogExport:
     def run(self, source: DataFrame, run_time: datetime, max_chunks: int | None = None) -> int:
         """Export the next chunks, by default all that are left, and return how many there were.
 
-        The chunks of one call are written in a single pass over the source, then landed and
-        committed one by one. After a stop, the next call continues with the next chunk.
+        Each chunk is read with its own range filter, landed and committed before the next is
+        begun. After a stop, the next call continues with the next chunk.
         """
         plan = self._plans.last()
         names = self._remaining(plan) if plan else []
@@ -50,8 +47,9 @@ class BacklogExport:
             plan = self._new_plan(backlog, run_time)
             names = plan["names"]
         ends = self._chunk_ends(backlog, plan["quota"], len(names[:max_chunks]))
-        if ends:
-            self._write(backlog, dict(zip(names, ends, strict=False)))
+        for name, end in zip(names, ends, strict=False):
+            rest = rows_after(source, self._column, self._export.cursor())
+            self._export.commit(self._export.land_rows(rows_through(rest, self._column, end), name))
         return len(ends)
 
     def history(self) -> DataFrame:
@@ -101,17 +99,3 @@ class BacklogExport:
                 [(end, done)] = reaching.select(end_text, "_through").collect()
                 ends.append(end)
         return ends
-
-    def _write(self, backlog: DataFrame, ends: dict[str, str]) -> None:
-        export = self._export
-        bounds = [cursor_literal(backlog, self._column, end) for end in ends.values()]
-        index = reduce(operator.add, ((F.col(self._column) > b).cast("int") for b in bounds))
-        due = backlog.where(F.col(self._column) <= bounds[-1])
-        rows = conform(due, export.spec.schema).withColumn("_chunk", index)
-        written = Observation()
-        sizes = [F.count_if(F.col("_chunk") == i).alias(name) for i, name in enumerate(ends)]
-        with export.workspace.staging() as staged:
-            csv_export(rows.observe(written, *sizes), staged, partition_by=["_chunk"])
-            for i, (name, end) in enumerate(ends.items()):
-                export.landing.publish(f"{staged}/_chunk={i}", name)
-                export.commit(ExportRun(name, written.get[name], export.cursor(), end))

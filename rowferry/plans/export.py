@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StructField
 
 from rowferry.functions.text import format_value
 from rowferry.operators.conform import conform
@@ -23,6 +25,7 @@ from rowferry.operators.cursor import (
 from rowferry.sinks.batch_table import BatchTable
 from rowferry.sinks.csv_export import export_name, stamped_export
 from rowferry.sources.exports import read_exports
+from rowferry.sources.jdbc import JdbcTable
 from rowferry.spec import TableSpec
 from rowferry.storage import Folder, Journal
 from rowferry.streaming.microbatch import Periodic
@@ -31,15 +34,22 @@ logger = logging.getLogger(__name__)
 
 EXPORT_INTERVAL = timedelta(minutes=2)
 
+# Given a `JdbcTable`, the database itself finds where a delta ends and how to split it.
+Source = DataFrame | JdbcTable
+
 
 @dataclass(frozen=True)
 class ExportRun:
-    """An export that lies complete in the landing folder."""
+    """An export that lies complete in the landing folder.
+
+    `undeclared` names the columns that the source had, at that run, beyond the declared ones.
+    """
 
     export_name: str
     row_count: int
     cursor_before: str
     cursor_after: str
+    undeclared: list[str] = field(default_factory=list)
 
 
 class IncrementalExport:
@@ -49,21 +59,27 @@ class IncrementalExport:
     export those rows again, so rows can be repeated but not lost. A row committed late, with a
     change time at or behind the cursor, is never exported; see `LookbackExport`.
 
-    `state_dir` must lie outside `landing_dir`, on the same file system.
+    Args:
+        landing: A path on the file system of `state_dir`, or an `UploadFolder` anywhere.
+        state_dir: Must lie outside the landing folder.
+        carry_undeclared: Also export, after the declared columns, any others that the source has.
+            They are reported either way.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         spec: TableSpec,
-        landing_dir: str,
+        landing: str | Folder,
         state_dir: str,
         initial_cursor: str = INITIAL_CURSOR,
+        carry_undeclared: bool = False,
     ) -> None:
-        self.spark, self.spec = spark, spec
-        self.landing, self.workspace = Folder(spark, landing_dir), Folder(spark, state_dir)
+        self.spark, self.spec, self._carry_undeclared = spark, spec, carry_undeclared
+        self.landing = Folder(spark, landing) if isinstance(landing, str) else landing
+        self.workspace = Folder(spark, state_dir)
         if self.workspace.child("").startswith(self.landing.child("")):
-            raise ValueError("state_dir must lie outside landing_dir, where readers would see it")
+            raise ValueError("state_dir must lie outside the landing folder, which readers see")
         self._runs = Journal(spark, self.workspace.child("runs"))
         self._initial_cursor = initial_cursor
 
@@ -72,7 +88,7 @@ class IncrementalExport:
         last = self._runs.last()
         return self._initial_cursor if last is None else last["cursor_after"]
 
-    def run(self, source: DataFrame, run_time: datetime | None = None) -> ExportRun | None:
+    def run(self, source: Source, run_time: datetime | None = None) -> ExportRun | None:
         """Perform one run, by default now. Without new rows it writes nothing and returns None."""
         landed = self.land(source, run_time or self._unused_run_time())
         if landed is not None:
@@ -80,22 +96,36 @@ class IncrementalExport:
         return landed
 
     def start(
-        self, read_source: Callable[[], DataFrame], interval: timedelta = EXPORT_INTERVAL
+        self, read_source: Callable[[], Source], interval: timedelta = EXPORT_INTERVAL
     ) -> Periodic:
         """Run without end, each time on a fresh reading of the source."""
         clock = self.workspace.child("clock")
         return Periodic(self.spark, lambda: self.run(read_source()), clock, interval)
 
-    def land(self, source: DataFrame, run_time: datetime) -> ExportRun | None:
+    def land(self, source: Source, run_time: datetime) -> ExportRun | None:
         """The first half of a run: write the export, unless this run time has one already."""
-        if existing := self.find(export_name(self.spec.name, run_time)):
+        name = export_name(self.spec.name, run_time)
+        if existing := self.find(name):
             return existing
         # The ranges of a live table are read at different moments. Without an end that is fixed
         # beforehand, a late range could move the cursor past rows that an early one did not see.
         column = self.spec.cursor
+        if isinstance(source, JdbcTable):
+            ranges = source.delta(column, self.cursor()).ranges
+            return self.land_rows(reduce(DataFrame.union, ranges), name) if ranges else None
         delta = rows_after(source, column, self.cursor())
         end = newest_cursor(delta, column)
-        return None if end is None else self._write(rows_through(delta, column, end), run_time)
+        return None if end is None else self.land_rows(rows_through(delta, column, end), name)
+
+    def land_rows(self, delta: DataFrame, name: str) -> ExportRun:
+        """Write rows that follow on the cursor as the export `name`."""
+        cursor, written, undeclared = self.cursor(), Observation(), self._undeclared(delta)
+        carried = map(_for_csv, undeclared) if self._carry_undeclared else ()
+        rows = conform(delta, self.spec.schema, *carried)
+        rows = rows.observe(written, *self._measures(rows, cursor))
+        stamped_export(rows, self.landing, self.workspace, name)
+        names = [column.name for column in undeclared]
+        return ExportRun(name, cursor_before=cursor, undeclared=names, **written.get)
 
     def commit(self, run: ExportRun) -> None:
         """The second half of a run: save the cursor."""
@@ -108,19 +138,21 @@ class IncrementalExport:
             return ExportRun(**note)
         if not self.landing.holds(name):
             return None
-        rows = read_exports(self.spark, self.landing.child(name), self.spec.schema)
+        rows = self.exports(name)
         cursor = self.cursor()
         measured = rows.agg(*self._measures(rows, cursor)).first()
         return ExportRun(name, cursor_before=cursor, **measured.asDict())
 
-    def exports(self) -> DataFrame:
-        """Read all landed records back: `export_name` and the exported columns."""
-        return read_exports(self.spark, self.landing.path, self.spec.schema)
+    def exports(self, name: str | None = None) -> DataFrame:
+        """Read one landed export back, by default all: `export_name` and the declared columns."""
+        paths = self.landing.contents(name)
+        return read_exports(self.spark, paths, self.spec.schema, wider=self._carry_undeclared)
 
     def history(self) -> DataFrame:
-        """Return the committed runs: `export_name, row_count, cursor_before, cursor_after`."""
+        """Return the committed runs, with the fields of `ExportRun`."""
         runs = self._runs.read(
-            "export_name string, row_count bigint, cursor_before string, cursor_after string"
+            "export_name string, row_count bigint, cursor_before string, cursor_after string,"
+            " undeclared array<string>"
         )
         cursor_type = self.spec.type_of(self.spec.cursor)
         cursors = ("cursor_before", "cursor_after")
@@ -133,12 +165,13 @@ class IncrementalExport:
             run_time += timedelta(seconds=1)
         return run_time
 
-    def _write(self, delta: DataFrame, run_time: datetime) -> ExportRun:
-        cursor, written = self.cursor(), Observation()
-        rows = conform(delta, self.spec.schema)
-        rows = rows.observe(written, *self._measures(rows, cursor))
-        name = stamped_export(rows, self.landing, self.workspace, self.spec.name, run_time)
-        return ExportRun(name, cursor_before=cursor, **written.get)
+    def _undeclared(self, source: DataFrame) -> list[StructField]:
+        declared = {name.lower() for name in self.spec.columns}
+        others = [column for column in source.schema if column.name.lower() not in declared]
+        if others:
+            names = ", ".join(column.name for column in others)
+            logger.warning("%s has columns that are not declared: %s", self.spec.name, names)
+        return others
 
     def _measures(self, rows: DataFrame, cursor: str) -> list[Column]:
         column = self.spec.cursor
@@ -152,6 +185,7 @@ class LookbackExport(IncrementalExport):
 
     Each different record is exported once. A run stores its delta as a table before landing it:
     later runs subtract that table from their overlap, and finish the run if it was stopped.
+    Undeclared columns are reported but not carried.
     """
 
     _RUN_LABEL = "%Y%m%dT%H%M%S"
@@ -160,27 +194,29 @@ class LookbackExport(IncrementalExport):
         self,
         spark: SparkSession,
         spec: TableSpec,
-        landing_dir: str,
+        landing: str | Folder,
         state_dir: str,
         lookback: timedelta,
         initial_cursor: str = INITIAL_CURSOR,
     ) -> None:
-        super().__init__(spark, spec, landing_dir, state_dir, initial_cursor)
+        super().__init__(spark, spec, landing, state_dir, initial_cursor)
         self._lookback = lookback
         self._deltas = BatchTable(spark, self.workspace.child("deltas"), spec.schema)
 
-    def land(self, source: DataFrame, run_time: datetime) -> ExportRun | None:
+    def land(self, source: Source, run_time: datetime) -> ExportRun | None:
         for entry in self._deltas.entries()[-1:]:
             self.commit(self._land_delta(entry))
         label = run_time.strftime(self._RUN_LABEL)
-        self._deltas.append(self._unexported(source), label)
+        rows = source.read() if isinstance(source, JdbcTable) else source
+        self._undeclared(rows)
+        self._deltas.append(self._unexported(rows), label)
         entry = self._deltas.find(label)
         return None if entry is None else self._land_delta(entry)
 
     def _land_delta(self, entry: str) -> ExportRun:
         run_time = datetime.strptime(self._deltas.label_of(entry), self._RUN_LABEL)
-        existing = self.find(export_name(self.spec.name, run_time))
-        return existing or self._write(self._deltas.read([entry]), run_time)
+        name = export_name(self.spec.name, run_time)
+        return self.find(name) or self.land_rows(self._deltas.read([entry]), name)
 
     def _unexported(self, source: DataFrame) -> DataFrame:
         floor = datetime.fromisoformat(self.cursor()) - self._lookback
@@ -193,3 +229,13 @@ class LookbackExport(IncrementalExport):
         considered = rows_after(records.union(exported), self.spec.cursor, floor.isoformat(" "))
         distinct = considered.groupBy(*self.spec.columns).agg(F.max("_old").alias("_old"))
         return distinct.where(~F.col("_old"))
+
+
+def _for_csv(column: StructField) -> Column:
+    """Return a column of any name and type in a form that CSV can hold."""
+    value = F.col("`{}`".format(column.name.replace("`", "``")))
+    if column.dataType == BinaryType():
+        value = F.hex(value)
+    elif not isinstance(column.dataType, AtomicType):
+        value = F.to_json(value)
+    return value.alias(column.name)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,12 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from rowferry.audits.deliveries import undelivered_records
 from rowferry.operators.csv_records import bind_records, record_messages
-from rowferry.session import materialize
+from rowferry.session import cores, materialize
 from rowferry.sinks.batch_table import BatchTable
+from rowferry.sources.landing import LandingZone
+from rowferry.sources.task_files import Entry, for_each_entry, open_file_system
 from rowferry.sources.topic import FILE_ENVELOPE, Topic
+from rowferry.storage import Folder
 
 # Reads a listing's files as blocks: `LandingZone.read_blocks` or `blocks_from_objects`.
 BlockReader = Callable[[DataFrame], DataFrame]
@@ -61,3 +66,63 @@ def redeliver(
     concerned = files.join(undelivered.select("object_key").distinct(), "object_key", "left_semi")
     topic.publish(record_messages(read_blocks(concerned), only=undelivered), label)
     return undelivered
+
+
+def retire_files(
+    zone: LandingZone, archive_dir: str, ledger: DataFrame, reports: DataFrame, messages: DataFrame
+) -> DataFrame:
+    """Move to an archive the CSV files whose every record is proven to be among `messages`.
+
+    A record is proven by a successful report, no older than its file, whose partition and offset
+    hold a message. Returns `object_key, status, record_count, unproven_records` for each file. The
+    status is the first that applies of `pending` (not in the ledger), `overwritten` (since it was
+    processed), the file's problem, `incomplete` and `retired`.
+
+    Files are renamed one by one, so a stopped run loses none and can be repeated. The archive
+    must lie outside the zone on the same file system, and nothing in it is ever replaced: a file
+    whose key it holds already stays where it is.
+    """
+    archive = Folder(zone.spark, archive_dir).path
+    if f"{archive}/".startswith(f"{zone.root}/"):
+        raise ValueError("the archive must lie outside the landing zone")
+    files = materialize(zone.list_files())
+    contents = zone.read_blocks(files).groupBy("object_key", "last_modified")
+    size, problem = F.sum(F.size("records")).alias("record_count"), F.max("problem").alias("problem")
+    counted = materialize(contents.agg(size, problem))
+    proven = (
+        reports.where(F.col("error_text").isNull())
+        .join(messages, ["partition_no", "msg_offset"], "left_semi")
+        .groupBy("object_key", "record_no")
+        .agg(F.max("reported_at").alias("reported_at"))
+        .join(counted, "object_key")
+        .where(F.col("record_no").between(1, F.col("record_count")))
+        .where(F.col("reported_at") >= F.col("last_modified"))
+        .groupBy("object_key")
+        .count()
+    )
+    processed = ledger.groupBy("object_key").agg(F.max("processed_at").alias("processed_at"))
+    unproven = F.col("record_count") - F.zeroifnull("count")
+    status = F.coalesce(
+        F.when(F.isnull("processed_at"), "pending"),
+        F.when(F.col("last_modified") > F.col("processed_at"), "overwritten"),
+        "problem",
+        F.when(unproven > 0, "incomplete").otherwise("retired"),
+    )
+    verdicts = materialize(
+        counted.join(proven, "object_key", "left")
+        .join(processed, "object_key", "left")
+        .select("object_key", status.alias("status"), "record_count", unproven.alias("unproven_records"))
+    )
+    retired = verdicts.where(F.col("status") == "retired").repartition(cores(zone.spark))
+    for_each_entry(retired, partial(_archive_all, zone.root, archive))
+    return verdicts
+
+
+def _archive_all(root: str, archive: str, files: Iterable[Entry]) -> Iterator[Entry]:
+    (file_system, origin), (_, destination) = open_file_system(root), open_file_system(archive)
+    for entry in files:
+        archived = f"{destination}/{entry['object_key']}"
+        if not file_system.get_file_info(archived).is_file:
+            file_system.create_dir(posixpath.dirname(archived))
+            file_system.move(f"{origin}/{entry['object_key']}", archived)
+        yield entry

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.records import repair_whole_numbers
-from rowferry.plans.export import EXPORT_INTERVAL, IncrementalExport
+from rowferry.plans.export import EXPORT_INTERVAL, IncrementalExport, Source
 from rowferry.sinks.target import Target
 from rowferry.sources.landing import LandingZone
 from rowferry.sources.topic import FILE_ENVELOPE, MessageLog, Topic
 from rowferry.spec import TableSpec
 from rowferry.streaming.consumer import Consumer, Keep, into
 from rowferry.streaming.microbatch import Periodic, await_any
-from rowferry.streaming.publisher import POLL_INTERVAL, Publisher
+from rowferry.streaming.publisher import POLL_INTERVAL, Publisher, size_limit
 
 
 class RunningStages:
@@ -57,8 +57,9 @@ class FileLoad:
         topic: What carries the messages; by default a `MessageLog` in `state_dir`.
         keep: Which of a key's messages wins.
         strict: Whether an invalid message stops the load instead of being set aside.
-        max_message_bytes: The topic's size limit, if it has one.
+        max_message_bytes: The topic's size limit, if it has one. Larger records stay pending.
         poll_bytes: If set, a larger backlog of files is loaded in portions of about this size.
+        delivery_reports: Store a report on every send, not only on the refused ones.
     """
 
     def __init__(
@@ -73,11 +74,13 @@ class FileLoad:
         strict: bool = False,
         max_message_bytes: int | None = None,
         poll_bytes: int | None = None,
+        delivery_reports: bool = False,
     ) -> None:
         self._spec = spec
         self.topic = topic or MessageLog(zone.spark, f"{state_dir}/messages", FILE_ENVELOPE)
+        refusals = None if max_message_bytes is None else size_limit(max_message_bytes)
         self.publisher = Publisher(
-            zone, self.topic, f"{state_dir}/publisher", max_message_bytes, poll_bytes
+            zone, self.topic, f"{state_dir}/publisher", refusals, poll_bytes, delivery_reports
         )
         self.consumer = Consumer(
             zone.spark,
@@ -132,14 +135,14 @@ class Replication:
         zone = LandingZone(spark, landing_dir)
         return cls(export, FileLoad(zone, spec, target, state_dir, keep=Keep.EARLIEST_CHANGE))
 
-    def run(self, source: DataFrame, run_time: datetime | None = None) -> None:
+    def run(self, source: Source, run_time: datetime | None = None) -> None:
         """Carry the source's new rows through all stages once."""
         self.export.run(source, run_time)
         self.load.run()
 
     def start(
         self,
-        read_source: Callable[[], DataFrame],
+        read_source: Callable[[], Source],
         export_interval: timedelta = EXPORT_INTERVAL,
         poll_interval: timedelta = POLL_INTERVAL,
     ) -> RunningStages:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -25,12 +24,12 @@ _TIME_FORMATS = {"timestampNTZFormat": LOCAL_TIME_FORMAT, "timestampFormat": INS
 RECORDS_PER_FILE = 1_000_000
 
 
-def csv_export(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def csv_export(rows: DataFrame, path: str) -> None:
     """Write `rows` to a new folder of CSV files, each with a header. Null is an empty field."""
     # In a table of one column an empty field is an empty line, which readers would skip.
-    empty = '""' if len(rows.columns) - len(partition_by) == 1 else ""
+    empty = '""' if len(rows.columns) == 1 else ""
     writer = rows.write.options(**CSV_DIALECT, **_TIME_FORMATS, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.partitionBy(*partition_by).csv(path, emptyValue=empty, nullValue=empty)
+    writer.csv(path, emptyValue=empty, nullValue=empty)
 
 
 def export_name(prefix: str, run_time: datetime) -> str:
@@ -38,16 +37,12 @@ def export_name(prefix: str, run_time: datetime) -> str:
     return f"{prefix}_{run_time:%Y-%m-%d_%H-%M-%S}"
 
 
-def stamped_export(
-    rows: DataFrame, landing: Folder, workspace: Folder, prefix: str, run_time: datetime
-) -> str:
-    """Land `rows` as one export named after the run time, and return that name.
+def stamped_export(rows: DataFrame, landing: Folder, workspace: Folder, name: str) -> None:
+    """Land `rows` as one export, under a name from `export_name`.
 
-    The files are written in `workspace`, which must lie outside `landing` on the same file
-    system, and moved when all are complete. An existing export is never replaced.
+    The files are written in `workspace`, which must lie outside `landing`, and published when all
+    are complete. An existing export is never replaced.
     """
-    name = export_name(prefix, run_time)
     with workspace.staging() as staged:
         csv_export(rows, staged)
         landing.publish(staged, name)
-    return name

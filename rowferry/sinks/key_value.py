@@ -97,16 +97,21 @@ def describe_attribute(value: Any) -> tuple[str, str | None]:
 
 
 class DynamoDbClient:
-    """A `KeyValueClient` for a DynamoDB table, on a boto3 client made from `settings` or given."""
+    """A `KeyValueClient` for a DynamoDB table, on a boto3 client made from `settings` or given.
 
-    def __init__(self, table: str, client: Any = None, **settings: str) -> None:
+    Refused items are recognized by their `keys`, or without those by all their attributes.
+    """
+
+    def __init__(
+        self, table: str, client: Any = None, keys: Sequence[str] = (), **settings: str
+    ) -> None:
         if client is None:
             try:
                 import boto3
             except ImportError as error:
                 raise ImportError("DynamoDB targets need boto3 on the executors") from error
             client = boto3.client("dynamodb", **settings)
-        self._table, self._client = table, client
+        self._table, self._client, self._keys = table, client, keys
 
     def put_items(self, items: Sequence[Item]) -> Sequence[Item]:
         requests = [
@@ -114,12 +119,21 @@ class DynamoDbClient:
             for item in items
         ]
         response = self._client.batch_write_item(RequestItems={self._table: requests})
-        # The store may respell what it hands back, so after any refusal all are offered again.
-        return items if response.get("UnprocessedItems") else []
+        unprocessed = response.get("UnprocessedItems", {}).get(self._table, ())
+        refused = [self._identity(request) for request in unprocessed]
+        identities = [self._identity(request) for request in requests]
+        # One that cannot be recognized raises here, rather than pass for stored.
+        return [items[identities.index(identity)] for identity in refused]
 
     def close(self) -> None:
         self._client.close()
 
+    def _identity(self, request: dict[str, Any]) -> dict[str, Any]:
+        """Return what tells a request from the others, even if the store respells its numbers."""
+        item = request["PutRequest"]["Item"]
+        names = self._keys or item
+        return {n: Decimal(item[n]["N"]) if "N" in item[n] else item[n] for n in names}
+
     @staticmethod
     def _typed(value: Any) -> dict[str, Any]:
         match describe_attribute(value):

@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.csv_text import first_record, record_runs, split_fields, split_records
 from rowferry.functions.once import computed_once
 from rowferry.functions.text import utf8_text, without_bom
-from rowferry.session import cores
+from rowferry.session import cores, shuffle_partitions
 from rowferry.sources.file_pieces import NOT_UTF8, fetch_pieces, split_files, whole_files
 
 BLOCK_RECORDS = 2_000
@@ -38,14 +38,13 @@ _OPEN_COST_BYTES = 64 * 2**10
 def blocks_from_objects(objects: DataFrame) -> DataFrame:
     """Read files held in a table as `object_key, last_modified, content`.
 
-    Small files are read where they lie; only the blocks of large ones are shuffled.
+    The table is scanned once. Its blocks are then dealt out, so a large file busies all tasks.
     """
     files = objects.withColumns(
         {"problem": F.lit(None).cast("string"), "first_record_no": F.lit(1).cast("bigint")}
     )
-    is_large = F.length("content") > _LARGE_OBJECT_BYTES
-    shared_out = _runs(files.where(is_large)).repartition(cores(objects.sparkSession))
-    return _blocks(_runs(files.where(~is_large)).union(shared_out))
+    tasks = shuffle_partitions(objects.sparkSession)
+    return _blocks(_runs(files).repartition(tasks))
 
 
 def headers_from_objects(objects: DataFrame) -> DataFrame:

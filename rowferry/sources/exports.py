@@ -5,12 +5,17 @@ For folders in which headers, encodings and line ends vary, see `rowferry.source
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.sinks.csv_export import CSV_DIALECT
 
+# The folder of one attempt to upload an export, which lies within that export's own.
+UPLOAD_FOLDER = "upload-[0-9a-f]{32}"
+
 # A header in another order or an unreadable value is an error, never a silently wrong row.
 _OPTIONS = CSV_DIALECT | {
     "multiLine": "true",
@@ -21,9 +26,16 @@ _OPTIONS = CSV_DIALECT | {
 }
 
 
-def read_exports(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read all exports under `path`: `export_name`, then the typed columns. Null text is ''."""
-    return _with_export_name(spark.read.options(**_OPTIONS).csv(path, schema=schema))
+def read_exports(
+    spark: SparkSession, path: str | Sequence[str], schema: StructType, wider: bool = False
+) -> DataFrame:
+    """Read all exports under `path`: `export_name`, then the typed columns. Null text is ''.
+
+    With `wider`, a file may have further columns after those of the schema. Spark then checks
+    neither headers nor values, so use it only on files that `csv_export` wrote.
+    """
+    lenient = {"enforceSchema": "true", "mode": "PERMISSIVE"} if wider else {}
+    return _with_export_name(spark.read.options(**_OPTIONS | lenient).csv(path, schema=schema))
 
 
 def csv_file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -32,9 +44,9 @@ def csv_file_stream(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def _with_export_name(rows: DataFrame) -> DataFrame:
-    return rows.select(_parent_folder().alias("export_name"), "*").fillna("")
+    return rows.select(_export_folder().alias("export_name"), "*").fillna("")
 
 
-def _parent_folder() -> Column:
-    escaped = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+def _export_folder() -> Column:
+    escaped = F.regexp_extract("_metadata.file_path", f"/([^/]*)(?:/{UPLOAD_FOLDER})?/[^/]*$", 1)
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

@@ -1,8 +1,4 @@
-"""The landing zone: a folder tree in which CSV files arrive.
-
-Executors list and read it. Spark's own file listing is not used, because it gathers all names in
-one process and leaves out empty files and names that start with '_' or '.'.
-"""
+"""The landing zone: a folder tree in which CSV files arrive. Executors list and read it."""
 
 from __future__ import annotations
 
@@ -11,21 +7,18 @@ import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.operators.csv_records import bind_records, csv_files_only, unreadable_files
-from rowferry.session import cores, materialize
+from rowferry.session import materialize
 from rowferry.sources.csv_blocks import SPLIT_BYTES, blocks_from_files
-from rowferry.sources.task_files import Entry, map_entries, open_file_system
+from rowferry.sources.listing import list_tree
+from rowferry.sources.task_files import Entry, for_each_entry, open_file_system
 from rowferry.storage import Folder
 
 logger = logging.getLogger(__name__)
 
-# While the tree is being walked, an entry without a size is a folder that is yet to be listed.
-LISTING = "object_key string, last_modified timestamp_ntz, size_bytes bigint"
-
 
 class LandingZone:
     """A folder tree of files, each known by its path below the root, its `object_key`.
@@ -39,14 +32,8 @@ class LandingZone:
         self._split_bytes = split_bytes
 
     def list_objects(self) -> DataFrame:
-        """List every file at any depth: `object_key, last_modified` (UTC) and `size_bytes`.
-
-        One task walks down until it has found enough folders to deal out among the others.
-        """
-        tasks, start = cores(self.spark), self.spark.range(1, numPartitions=1)
-        top = map_entries(start, partial(_list_top, self.root, tasks), LISTING)
-        dealt = top.repartition(tasks, "object_key")
-        return map_entries(dealt, partial(_list_subtrees, self.root), LISTING)
+        """List every file at any depth: `object_key, last_modified` (UTC) and `size_bytes`."""
+        return list_tree(self.spark, self.root)
 
     def list_files(self) -> DataFrame:
         """List the files whose names end in '.csv', in lower case."""
@@ -61,9 +48,9 @@ class LandingZone:
         """Read all CSV files, each by its own header.
 
         Returns the records, as `bind_records` gives them, and the files that have to be skipped.
-        Those are logged at once, from a pass that checks the bytes without cutting records.
+        Those are logged at once. Each file is fetched once, however often the results are used.
         """
-        blocks = self.read_blocks()
+        blocks = materialize(self.read_blocks())
         skipped = unreadable_files(blocks)
         count, example = skipped.agg(F.count("*"), F.min("object_key")).first()
         if count:
@@ -84,8 +71,7 @@ class RestoredLandingZone(LandingZone):
     def restore(self, objects: DataFrame | None = None) -> None:
         """Write some rows of the backup, by default all, as files."""
         chosen = (self._backup if objects is None else objects).select("object_key", "content")
-        written = map_entries(chosen, partial(_write_objects, self.root), "object_key string")
-        written.write.format("noop").mode("append").save()
+        for_each_entry(chosen, partial(_write_objects, self.root))
 
     def list_objects(self) -> DataFrame:
         listed = super().list_objects().withColumnRenamed("last_modified", "written_at")
@@ -95,39 +81,6 @@ class RestoredLandingZone(LandingZone):
         return dated.select("object_key", landed_at, "size_bytes")
 
 
-def _list_top(root: str, enough: int, start: Iterable[Entry]) -> Iterator[Entry]:
-    """List the tree level by level; once a level has `enough` folders, pass them on unlisted."""
-    file_system, base = open_file_system(root)
-    level = [file_system.get_file_info(base) for _ in start]
-    while 0 < len(level) < max(enough, 2):
-        deeper = []
-        for folder in level:
-            found = file_system.get_file_info(fs.FileSelector(folder.path, allow_not_found=True))
-            yield from (_entry(base, info) for info in found if info.is_file)
-            deeper += (info for info in found if info.type == fs.FileType.Directory)
-        level = deeper
-    yield from (_entry(base, folder) for folder in level)
-
-
-def _list_subtrees(root: str, entries: Iterable[Entry]) -> Iterator[Entry]:
-    """Pass files through, and replace each folder by all files below it."""
-    file_system, base = open_file_system(root)
-    for entry in entries:
-        if entry["size_bytes"] is not None:
-            yield entry
-            continue
-        folder = f"{base}/{entry['object_key']}"
-        below = fs.FileSelector(folder, allow_not_found=True, recursive=True)
-        yield from (_entry(base, info) for info in file_system.get_file_info(below) if info.is_file)
-
-
-def _entry(base: str, info: fs.FileInfo) -> Entry:
-    entry = {"object_key": info.path[len(base) + 1 :]}
-    if info.is_file:
-        entry |= {"last_modified": info.mtime_ns // 1000, "size_bytes": info.size}
-    return entry
-
-
 def _write_objects(root: str, objects: Iterable[Entry]) -> Iterator[Entry]:
     file_system, base = open_file_system(root)
     for entry in objects:

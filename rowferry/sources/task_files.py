@@ -51,3 +51,8 @@ def map_entries(
             yield pa.RecordBatch.from_pylist(pending, arrow_result)
 
     return entries.mapInArrow(run, result)
+
+
+def for_each_entry(entries: DataFrame, work: Callable[[Iterable[Entry]], Iterable[Entry]]) -> None:
+    """Run `work` now for what it does to the files; doing that twice must be harmless."""
+    map_entries(entries, work, "object_key string").write.format("noop").mode("append").save()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 
 from rowferry.functions.text import format_value
 from rowferry.operators.records import rows_to_json
+from rowferry.session import materialize
 from rowferry.sinks.batch_table import BatchTable
 from rowferry.storage import Journal
 
@@ -92,6 +94,31 @@ class MessageLog(BatchTable):
         return {str(partition): offset for partition, offset in ends.collect()}
 
 
+class NumberedLog(MessageLog):
+    """A log of file records that, like a broker, gives each message a partition and an offset.
+
+    Messages go to the partitions in turn, so the offsets of each have no gaps.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partitions: int) -> None:
+        super().__init__(spark, path, StructType([*FILE_ENVELOPE, *BROKER_ENVELOPE[1:]]))
+        self._partitions = partitions
+
+    def publish(self, messages: DataFrame, label: str) -> int:
+        turn = F.col("msg_offset") * self._partitions + F.col("partition_no")
+        earlier = self.read(self.entries()[-1:]).agg(F.zeroifnull(F.max(turn) + 1)).first()[0]
+        marks = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+        marked = materialize(messages.withColumns(marks))
+        tasks = sorted(marked.groupBy("task").agg(F.count("*"), F.min("serial")).collect())
+        starts = accumulate((size for _, size, _ in tasks), initial=earlier)
+        shifts = {task: start - first for (task, _, first), start in zip(tasks, starts, strict=False)}
+        shift = F.lit([shifts.get(task, 0) for task in range(max(shifts, default=0) + 1)])
+        turn = F.col("serial") + shift[F.col("task")]
+        offset = F.call_function("div", turn, F.lit(self._partitions))
+        placed = {"partition_no": turn % self._partitions, "msg_offset": offset}
+        return super().publish(marked.withColumns(placed), label)
+
+
 def keyed_messages(rows: DataFrame, columns: Sequence[str], key: str, partitions: int) -> DataFrame:
     """Turn rows into JSON messages with `KEYED_ENVELOPE`.
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -19,24 +20,39 @@ from rowferry.session import cached, materialize
 from rowferry.sinks.batch_table import BatchTable
 from rowferry.sinks.keyed_table import STATE_BATCHES, KeyedTable
 from rowferry.sources.file_pieces import UNREADABLE
-from rowferry.sources.landing import LISTING, LandingZone
-from rowferry.sources.topic import Topic
+from rowferry.sources.landing import LandingZone
+from rowferry.sources.listing import LISTING
+from rowferry.sources.topic import MessageLog, Topic
 from rowferry.streaming.microbatch import Periodic
 
 logger = logging.getLogger(__name__)
 
 POLL_INTERVAL = timedelta(seconds=60)
+# The `problem` of a file of which the topic has yet to take some records.
+PENDING = "pending"
+
+# Adds to each message the `error_text` with which the topic refuses it, null if it does not.
+Refusals = Callable[[DataFrame], DataFrame]
 
 _LEDGER = (
     "object_key string, processed_at timestamp_ntz, poll_no int, record_count bigint,"
     " problem string"
 )
-_FAILURES = "object_key string, record_no bigint, reported_at timestamp_ntz, error_text string"
+_REPORTS = (
+    "object_key string, record_no bigint, reported_at timestamp_ntz, partition_no bigint,"
+    " msg_offset bigint, error_text string, poll_no int"
+)
+
+
+def size_limit(max_bytes: int) -> Refusals:
+    """Describe a topic's limit on the size of a message, which would otherwise fail whole polls."""
+    error = F.when(F.length("value") > max_bytes, f"larger than {max_bytes} bytes")
+    return lambda messages: messages.withColumn("error_text", error)
 
 
 @dataclass(frozen=True)
 class PollReport:
-    """What one poll did. The ledger and the failures table have the details."""
+    """What one poll did. The ledger and the reports have the details."""
 
     poll_no: int
     files: int
@@ -53,13 +69,14 @@ class Publisher:
     is a table that is joined with the listing, so no process holds all file names.
 
     A file that is not UTF-8 is reported and counts as handled. One that cannot be opened is
-    reported and tried again by the next poll.
+    reported and tried again by the next poll. So is a file of which the topic refuses records:
+    each later poll sends just those, until all are delivered.
 
     Args:
-        max_message_bytes: The topic's size limit, if it has one. Larger messages are recorded as
-            failed, so that one of them cannot block the topic for good.
+        refusals: Tells which messages the topic cannot take now, such as `size_limit`.
         poll_bytes: If set, a larger backlog is worked off in several polls of about this size,
             oldest files first, so that a failure repeats only one of them.
+        report_all: Store a report on every send, not only on the refused ones.
     """
 
     def __init__(
@@ -67,17 +84,18 @@ class Publisher:
         zone: LandingZone,
         topic: Topic,
         state_dir: str,
-        max_message_bytes: int | None = None,
+        refusals: Refusals | None = None,
         poll_bytes: int | None = None,
+        report_all: bool = False,
     ) -> None:
         spark = zone.spark
         self._zone, self._topic, self._state_dir = zone, topic, state_dir
-        self._max_message_bytes, self._poll_bytes = max_message_bytes, poll_bytes
+        self._refusals, self._poll_bytes, self._report_all = refusals, poll_bytes, report_all
         self._polls = BatchTable(spark, f"{state_dir}/polls", StructType.fromDDL(LISTING))
         self._ledger = KeyedTable(
             spark, f"{state_dir}/ledger", StructType.fromDDL(_LEDGER), ["object_key"], STATE_BATCHES
         )
-        self._failures = BatchTable(spark, f"{state_dir}/failures", StructType.fromDDL(_FAILURES))
+        self._reports = BatchTable(spark, f"{state_dir}/reports", StructType.fromDDL(_REPORTS))
 
     def import_ledger(self, processed: DataFrame, label: str = "imported") -> None:
         """Take over `object_key, processed_at` of files that another publisher has handled."""
@@ -87,7 +105,7 @@ class Publisher:
 
     def backlog(self) -> DataFrame:
         """List the files that the next poll would publish."""
-        handled = self.ledger().where(~F.col("problem").eqNullSafe(UNREADABLE))
+        handled = self.ledger().where(~F.col("problem").isin(UNREADABLE, PENDING).eqNullSafe(True))
         return unprocessed_files(self._zone.list_files(), handled)
 
     def poll(self) -> list[PollReport]:
@@ -109,12 +127,25 @@ class Publisher:
         return Periodic(self._zone.spark, self.poll, f"{self._state_dir}/clock", interval)
 
     def ledger(self) -> DataFrame:
-        """Return the files seen: `object_key, processed_at, poll_no, record_count, problem`."""
+        """Return the files seen: `object_key, processed_at, poll_no, record_count, problem`.
+
+        `record_count` is the number of records that the file's latest poll delivered.
+        """
         return self._ledger.read()
 
-    def failures(self) -> DataFrame:
-        """Return the records not delivered: `object_key, record_no, reported_at, error_text`."""
-        return self._failures.read()
+    def reports(self) -> DataFrame:
+        """Return the stored reports, as `rowferry.audits.deliveries` takes them, with `poll_no`.
+
+        A success has its message's `partition_no` and `msg_offset` if the topic tells them.
+        """
+        return self._reports.read()
+
+    def pending(self) -> DataFrame:
+        """Return the latest report on each record that the topic has yet to take."""
+        waiting = self.ledger().where(F.col("problem").isin(UNREADABLE, PENDING))
+        refused = self.reports().dropna(subset=["error_text"]).join(waiting, "object_key", "left_semi")
+        latest = refused.groupBy("object_key").agg(F.max("poll_no").alias("poll_no"))
+        return refused.join(latest, ["object_key", "poll_no"], "left_semi")
 
     def _portions(self, files: DataFrame) -> list[DataFrame]:
         if self._poll_bytes is None:
@@ -128,36 +159,72 @@ class Publisher:
 
     def _publish(self, entry: str) -> PollReport:
         poll_no, label = self._polls.number_of(entry), self._polls.label_of(entry)
-        with cached(self._zone.read_blocks(self._polls.read([entry]))) as blocks:
-            failed = self._deliver(record_messages(blocks), label)
-            outcomes = blocks.groupBy("object_key").agg(
-                as_local_time(F.current_timestamp()).alias("processed_at"),
-                F.lit(poll_no).alias("poll_no"),
-                F.sum(F.size("records")).alias("record_count"),
-                F.max("problem").alias("problem"),
-            )
-            recorded = Observation()
+        files, recorded = self._polls.read([entry]), Observation()
+        stamps = {"reported_at": as_local_time(F.current_timestamp()), "poll_no": F.lit(poll_no)}
+        with self._sending(self._unsent(files), label) as (sent, all_taken):
+            unknown = (c for c in self._reports.schema if c.name not in sent.columns)
+            blanks = {column.name: F.lit(None).cast(column.dataType) for column in unknown}
+            reports = sent.withColumns(blanks | stamps)
+            if self._report_all:
+                self._reports.append(reports, label)
+            elif not all_taken:
+                self._reports.append(reports.dropna(subset=["error_text"]), label)
             totals = (
                 F.count("*").alias("files"),
-                F.count("problem").alias("skipped_files"),
-                (F.sum("record_count") - failed).alias("delivered"),
+                F.count_if(F.col("problem") != PENDING).alias("skipped_files"),
+                F.sum("record_count").alias("delivered"),
+                F.sum("failed").alias("failed"),
             )
-            self._ledger.upsert(outcomes.observe(recorded, *totals), label)
-        report = PollReport(poll_no, failed=failed, **recorded.get)
-        level = logging.WARNING if report.skipped_files or failed else logging.INFO
+            outcomes = self._outcomes(files, reports).observe(recorded, *totals).withColumns(stamps)
+            self._ledger.upsert(outcomes.withColumnRenamed("reported_at", "processed_at"), label)
+        report = PollReport(poll_no, **recorded.get)
+        level = logging.WARNING if report.skipped_files or report.failed else logging.INFO
         logger.log(level, "%s", report)
         return report
 
-    def _deliver(self, messages: DataFrame, label: str) -> int:
-        """Publish the messages that the topic can take, and return the number of the others."""
-        if self._max_message_bytes is None:
-            self._topic.publish(messages, label)
-            return 0
-        fits = F.length("value") <= self._max_message_bytes
-        self._topic.publish(messages.where(fits), label)
-        report = {
-            "reported_at": as_local_time(F.current_timestamp()),
-            "error_text": F.lit(f"larger than {self._max_message_bytes} bytes"),
-        }
-        self._failures.append(messages.where(~fits).withColumns(report), label)
-        return self._failures.read_label(label).count()
+    def _unsent(self, files: DataFrame) -> DataFrame:
+        """Return the messages of the files; of a file that was sent before, the refused ones."""
+        if not self._reports.entries() or (pending := materialize(self.pending())).isEmpty():
+            return record_messages(self._zone.read_blocks(files))
+        new, known = (files.join(pending, "object_key", how) for how in ("left_anti", "left_semi"))
+        retried = record_messages(self._zone.read_blocks(known), only=pending)
+        return record_messages(self._zone.read_blocks(new)).union(retried)
+
+    @contextmanager
+    def _sending(self, messages: DataFrame, label: str) -> Iterator[tuple[DataFrame, bool]]:
+        """Publish what the topic takes; yield a row per send, and whether none can have failed.
+
+        The rows are cheap to read again: they come from the log, or else from a cache.
+        """
+        topic = self._topic
+        is_log = isinstance(topic, MessageLog)
+        if is_log and not self._refusals and topic.publish(messages, label):
+            yield topic.read_label(label), True
+            return
+        unrefused = messages.withColumn("error_text", F.lit(None).cast("string"))
+        with cached(self._refusals(messages) if self._refusals else unrefused) as judged:
+            topic.publish(judged.where(F.col("error_text").isNull()), label)
+            if not is_log:
+                yield judged, not self._refusals
+                return
+            # The log decides, as it may have taken this poll before a stop, under other limits.
+            logged = topic.read_label(label)
+            refused = judged.join(logged, ["object_key", "record_no"], "left_anti")
+            refused = refused.fillna("refused before a stop", "error_text")
+            yield logged.unionByName(refused, allowMissingColumns=True), False
+
+    def _outcomes(self, files: DataFrame, reports: DataFrame) -> DataFrame:
+        """Return `object_key, record_count, failed, problem` for each file of a poll."""
+        failed = F.count("error_text")
+        sent = reports.groupBy("object_key").agg(
+            (F.count("*") - failed).alias("record_count"),
+            failed.alias("failed"),
+            F.when(failed > 0, PENDING).alias("problem"),
+        )
+        known = materialize(files.join(sent, "object_key", "left"))
+        # Only the few files that gave no message are read again, to learn why. One that has
+        # records after all could not be opened the first time.
+        silent = self._zone.read_blocks(known.where(F.isnull("failed")).select(*files.columns))
+        problem = F.coalesce(F.max("problem"), F.when(F.max(F.size("records")) > 0, UNREADABLE))
+        explained = silent.groupBy("object_key").agg(F.lit(0), F.lit(0), problem)
+        return known.dropna(subset=["failed"]).select(*sent.columns).union(explained)

@@ -8,7 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PythonException, UnsupportedOperationException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,7 +22,7 @@ from rowferry.sinks.key_value import (
     RecordingClient,
     recorded_attributes,
 )
-from rowferry.sources.jdbc import choose_cuts, jdbc_scan
+from rowferry.sources.jdbc import JdbcTable, choose_cuts, jdbc_scan
 from rowferry.sources.kafka import KafkaTopic
 from rowferry.sources.topic import BROKER_ENVELOPE, keyed_messages
 from rowferry.streaming.microbatch import parquet_sink
@@ -68,6 +68,29 @@ def test_the_database_applies_the_cursor(spark, database):
     assert_rows(rows, [row for row in STORED if row[3] and row[3] > at(10)])
 
 
+def test_the_database_supplies_the_cuts_if_none_are_given(spark, database):
+    rows = jdbc_scan(spark, database, "stock", ["amount"])
+    assert_rows(rows.groupBy(F.spark_partition_id()).count(), ((task, 25) for task in range(8)))
+    assert_rows(jdbc_scan(spark, database, "stock", SPLIT_BY), STORED)
+
+
+def test_the_database_measures_the_delta_of_an_export(spark, database, tmp_path, monkeypatch):
+    queries, load = [], DataFrameReader.load
+
+    def recording_load(reader, **options):
+        queries.append(options.get("query"))
+        return load(reader, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", recording_load)
+    table = JdbcTable(spark, database, "stock", SPLIT_BY, connections=3)
+    export = IncrementalExport(spark, STOCK, f"{tmp_path}/landing", f"{tmp_path}/state", str(at(10)))
+    newer = [(row[2],) for row in STORED if row[3] and row[3] > at(10)]
+    assert table.delta("changed", export.cursor()).size == export.run(table).row_count == len(newer)
+    assert any('COUNT(*) AS new_rows, MAX("changed")' in query for query in queries if query)
+    assert_rows(export.exports().select("amount"), newer)
+    assert export.run(table) is None
+
+
 def test_rows_written_during_an_export_wait_for_the_next(spark, database, tmp_path, monkeypatch):
     def insert(key, minute):
         row = frame(spark, [(key, "", 1, at(minute))], STOCK.schema)
@@ -76,9 +99,8 @@ def test_rows_written_during_an_export_wait_for_the_next(spark, database, tmp_pa
     def export_amid_writes(*arguments):
         # Id 3 falls in a range that is still to be read, the older id 2 in one that has been.
         insert(3, minute=3)
-        name = stamped_export(*arguments)
+        stamped_export(*arguments)
         insert(2, minute=2)
-        return name
 
     insert(1, minute=1)
     source = jdbc_scan(spark, database, "live", ["id"], [(2,)])
@@ -164,6 +186,17 @@ def test_dynamodb_gets_typed_attributes_and_its_refusals_come_back():
     service.batch_write_item.assert_called_with(RequestItems=request)
 
 
+def test_dynamodb_is_offered_only_what_it_refused_even_if_it_respells_it():
+    def take_twenty(RequestItems):
+        refused = json.loads(json.dumps(RequestItems["staff"][20:]).replace("1.50", "1.5"))
+        return {"UnprocessedItems": {"staff": refused} if refused else {}}
+
+    items = [{"id": key, "pay": Decimal("1.50")} for key in range(25)]
+    client = DynamoDbClient("staff", Mock(batch_write_item=take_twenty))
+    assert client.put_items(items) == items[20:]
+    assert client.put_items(items[20:]) == []
+
+
 def test_a_merge_resolves_and_is_refused_only_by_a_format_without_merge(spark):
     items = frame(spark, [(1, "bolt", 2)], STOCK.item_schema)
     items.write.saveAsTable("plain_stock")

@@ -6,10 +6,12 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from rowferry.plans.backlog import BacklogExport
 from rowferry.plans.export import IncrementalExport, LookbackExport
 from rowferry.sinks.csv_export import csv_export
+from rowferry.sinks.object_store import UploadFolder, UploadZone
 from rowferry.sources.exports import read_exports
 from rowferry.sources.landing import LandingZone
 from rowferry.storage import Folder
@@ -117,7 +119,7 @@ def test_state_inside_the_landing_folder_is_refused(spark, tmp_path):
         IncrementalExport(spark, STOCK, str(tmp_path), str(tmp_path / "state"))
 
 
-@pytest.mark.parametrize("stopped_at", ["_write", "commit"])
+@pytest.mark.parametrize("stopped_at", ["land_rows", "commit"])
 def test_lookback_catches_late_rows_once_across_a_stop(spark, folders, monkeypatch, stopped_at):
     lookback = timedelta(minutes=10)
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -152,6 +154,52 @@ def test_a_backlog_resumes_with_its_next_chunk(spark, folders, monkeypatch):
     assert_rows(exported(IncrementalExport(spark, STOCK, *folders)), [(m,) for m in minutes])
 
 
+def test_a_failure_while_writing_a_chunk_keeps_the_chunks_before_it(spark, folders, tmp_path):
+    source(spark, *range(1, 9)).write.parquet(str(tmp_path / "source"))
+    sound = spark.read.parquet(str(tmp_path / "source"))
+    faulty = sound.withColumn("label", F.when(F.col("amount") == 6, F.raise_error(F.lit("bad disk"))))
+    export = IncrementalExport(spark, STOCK, *folders)
+    with pytest.raises(Exception, match="bad disk"):
+        BacklogExport(export, chunks=4).run(faulty, at(10))
+    assert (len(export.landing.names()), export.cursor()) == (2, "2024-04-01 00:04:00.000000")
+    assert BacklogExport(export, chunks=4).run(sound, at(20)) == 2
+    assert_rows(exported(export), [(minute,) for minute in range(1, 9)])
+
+
+def test_an_upload_counts_only_once_its_marker_follows_its_files(spark, folders, monkeypatch):
+    def restarted():
+        return IncrementalExport(spark, STOCK, UploadFolder(spark, folders[0]), folders[1])
+
+    zone, upload = UploadZone(spark, folders[0]), UploadFolder.upload
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(
+            UploadFolder, "upload", lambda self, files, *to: crash(upload(self, files.limit(1), *to))
+        )
+        restarted().run(source(spark, 1, 2, 3), at(10))
+    assert LandingZone(spark, zone.root).list_files().count() == 1
+    assert zone.list_files().isEmpty() and restarted().landing.names() == []
+    assert restarted().cursor() == "1970-01-01 00:00:00"
+
+    landed = restarted().land(source(spark, 1, 2, 3), at(10))
+    assert restarted().run(source(spark, 1, 2, 3, 4), at(10)) == landed
+    assert_rows(zone.csv_scan(["amount"])[0].select("record.*"), [("1",), ("2",), ("3",)])
+    assert_rows(restarted().exports().select("export_name"), [(landed.export_name,)] * 3)
+
+
+@pytest.mark.parametrize("carry", [False, True])
+def test_undeclared_columns_are_reported_and_carried_on_request(spark, folders, caplog, carry):
+    added = {"bin.no": F.lit(4), "tags": F.array(F.lit("a")), "photo": F.lit(b"\xff")}
+    export = IncrementalExport(spark, STOCK, *folders, carry_undeclared=carry)
+    export.run(source(spark, 1), at(10))
+    export.run(source(spark, 1, 2).withColumns(added), at(20))
+    assert "not declared: bin.no, tags, photo" in caplog.text
+    reported = export.history().select(F.array_join("undeclared", " "))
+    assert_rows(reported, [("",), ("bin.no tags photo",)])
+    assert_rows(exported(export), [(1,), (2,)])
+    records = LandingZone(spark, folders[0]).csv_scan(list(added))[0].select("record.*")
+    assert_rows(records, [(None,) * 3, ("4", '["a"]', "FF") if carry else (None,) * 3])
+
+
 def test_a_later_backlog_gets_chunks_of_its_own(spark, folders):
     export = IncrementalExport(spark, STOCK, *folders)
     assert BacklogExport(export, chunks=2).run(source(spark, 1, 2), at(10)) == 2

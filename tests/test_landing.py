@@ -1,7 +1,9 @@
 """Listing and reading landed files. All files are made up, many broken on purpose."""
 
 import json
+import sys
 from itertools import zip_longest
+from unittest.mock import MagicMock, Mock
 
 import pytest
 from hypothesis import example, given
@@ -13,6 +15,7 @@ from rowferry.operators.csv_records import bind_records, record_messages, unread
 from rowferry.session import materialize
 from rowferry.sources.csv_blocks import BLOCK_RECORDS, SPLIT_BYTES, blocks_from_objects
 from rowferry.sources.landing import LandingZone, RestoredLandingZone
+from rowferry.sources.listing import folder_entries
 from tests.support import START, assert_rows, csv_rows, frame, tuples, write_files
 
 COLUMNS = ["a", "b"]
@@ -112,6 +115,38 @@ def test_listing_is_complete_at_any_depth_and_for_any_name(spark, tmp_path):
     assert_rows(listed, [(name, len(content)) for name, content in files.items()])
 
 
+def test_a_flat_folder_is_streamed_by_name_and_measured_by_all_tasks(spark, tmp_path):
+    write_files(tmp_path, named([b"a"] * 400))
+    mounted = Mock(spec=["type_name"], type_name="local")
+    assert next(folder_entries(mounted, str(tmp_path))).keys() == {"name", "is_folder"}
+    listed = LandingZone(spark, str(tmp_path)).list_files()
+    shares = [size for _, size in tuples(listed.groupBy(F.spark_partition_id()).sum("size_bytes"))]
+    assert sum(shares) == 400 and max(shares) < 200
+
+
+def test_a_bucket_is_listed_page_by_page(monkeypatch):
+    def pages(**request):
+        assert request == {"Bucket": "bucket", "Prefix": "in/", "Delimiter": "/"}
+        yield {"CommonPrefixes": [{"Prefix": "in/2024/"}]}
+        yield {"Contents": [{"Key": "in/a.csv", "LastModified": START, "Size": 3}]}
+        pytest.fail("a page was fetched before it was needed")
+
+    service = MagicMock(__spec__=Mock())
+    service.client().get_paginator().paginate = pages
+    monkeypatch.setitem(sys.modules, "boto3", service)
+    entries = folder_entries(Mock(type_name="s3"), "bucket/in")
+    assert next(entries) == {"name": "2024", "is_folder": True}
+    assert tuple(next(entries).values()) == ("a.csv", False, START, 3)
+
+
+def test_a_scan_fetches_each_file_once(spark, tmp_path, caplog):
+    write_files(tmp_path, {"a.csv": b"a\n1\n", "latin.csv": b"a\n\xe9\n"})
+    records, _ = LandingZone(spark, str(tmp_path)).csv_scan(["a"])
+    assert "skipped 1 unreadable files" in caplog.text
+    write_files(tmp_path, {"a.csv": b"a\n2\n"})
+    assert_rows(records.select("record.a"), [("1",)])
+
+
 def test_a_file_that_vanishes_after_listing_is_reported(spark, tmp_path):
     write_files(tmp_path, {"kept.csv": b"a\n1\n", "lost.csv": b"a\n2\n"})
     zone = LandingZone(spark, str(tmp_path))

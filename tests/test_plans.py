@@ -33,6 +33,11 @@ def test_large_columns_stay_unread(plan, job, unread):
     assert not any(f"{unread}#" in columns for columns in scans)
 
 
+def test_landed_contents_are_scanned_once(plan):
+    scans = re.findall(r"FileScan parquet \[([^]]*)]", plan("landing_file_audit"))
+    assert sum("content#" in columns for columns in scans) == 1
+
+
 @pytest.mark.parametrize("job", ["rows_to_json", "shape_items", "repair_rejected_messages"])
 def test_conversions_need_no_shuffle_and_no_python(plan, job):
     assert not re.search("Exchange|Python|Arrow|Pandas", plan(job))

@@ -1,13 +1,15 @@
 """Stage 2: every file is published once. All files are made up."""
 
 import json
+from types import SimpleNamespace
 
 import pytest
 
+from rowferry.audits.deliveries import delivery_summary
 from rowferry.sinks.keyed_table import KeyedTable
 from rowferry.sources.landing import LandingZone
-from rowferry.sources.topic import FILE_ENVELOPE, MessageLog
-from rowferry.streaming.publisher import PollReport, Publisher
+from rowferry.sources.topic import FILE_ENVELOPE, MessageLog, NumberedLog
+from rowferry.streaming.publisher import PollReport, Publisher, size_limit
 from tests.support import Crash, assert_rows, crash, step_name, tuples, write_files
 
 
@@ -66,8 +68,40 @@ def test_a_file_that_could_not_be_opened_is_tried_again(started, landing, log, m
     assert_rows(started().ledger().select("record_count", "problem"), [(1, None)])
 
 
-def test_a_message_too_large_for_the_topic_is_reported(started, landing, log):
-    write_files(landing, {"a.csv": b"id\n1\n" + b"2" * 50 + b"\n3\n"})
-    [report] = started(max_message_bytes=20).poll()
-    assert (report.delivered, report.failed, sent_ids(log)) == (2, 1, ["1", "3"])
-    assert_rows(started().failures().select("object_key", "record_no"), [("a.csv", 2)])
+@pytest.mark.parametrize("kind", ["log", "broker"])
+def test_a_record_too_large_for_the_topic_waits_until_it_fits(spark, tmp_path, landing, log, kind):
+    def started(refusals=None):
+        topic = log if kind == "log" else SimpleNamespace(publish=log.publish)
+        return Publisher(LandingZone(spark, str(landing)), topic, str(tmp_path / "state"), refusals)
+
+    write_files(landing, {"a.csv": b"id\n1\n" + b"2" * 50 + b"\n3\n" + b"4" * 20})
+    [report] = started(size_limit(20)).poll()
+    assert (report.delivered, report.failed, sent_ids(log)) == (2, 2, ["1", "3"])
+    write_files(landing, {"b.csv": b"id\n5\n"})
+    [report] = started(size_limit(40)).poll()
+    assert (report.delivered, report.failed) == (2, 1)
+    assert_rows(started().pending().select("object_key", "record_no"), [("a.csv", 2)])
+    assert [len(started().poll()), len(started().poll())] == [1, 0]
+    assert sent_ids(log) == ["1", "2" * 50, "3", "4" * 20, "5"]
+    assert started().pending().isEmpty()
+
+
+def test_a_limit_lifted_during_a_stop_loses_no_record(started, landing, log, monkeypatch):
+    write_files(landing, {"a.csv": b"id\n1\n" + b"2" * 50})
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(MessageLog, "read_label", crash)
+        started(refusals=size_limit(20)).poll()
+    started().poll()
+    assert sent_ids(log) == ["1", "2" * 50]
+
+
+def test_the_reports_name_each_message_and_can_be_summarized(spark, tmp_path, landing):
+    zone, log = LandingZone(spark, str(landing)), NumberedLog(spark, str(tmp_path / "log"), 2)
+    write_files(landing, {"a.csv": b"id\n1\n" + b"2" * 50, "b.csv": b"id\n3\n4\n5\n"})
+    for refusals in (size_limit(20), None):
+        publisher = Publisher(zone, log, str(tmp_path / "state"), refusals, report_all=True)
+        publisher.poll()
+    expected = [("a.csv", 2, 1, 0, 0, "larger than 20 bytes"), ("b.csv", 3, 0, 0, 0, None)]
+    assert_rows(delivery_summary(publisher.reports()), expected)
+    positions = [(None, None), (0, 0), (1, 0), (0, 1), (1, 1), (0, 2)]
+    assert_rows(publisher.reports().select("partition_no", "msg_offset"), positions)
