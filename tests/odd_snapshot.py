@@ -29,7 +29,7 @@ _NOT_STRINGS = [7, 7, 30.0, None, True, [1], {"a": 2}]
 _LANDMARKS = [*RUN_TIMES, *BATCH_CUTS, MID_MONTH, datetime(2024, 4, 15, 9), datetime(2024, 4, 29)]
 _STEPS = [timedelta(0), timedelta(minutes=2), timedelta(minutes=3), -timedelta(hours=24)]
 
-_SCHEMAS = {
+SCHEMAS = {
     "landing_objects": "object_key string, last_modified timestamp_ntz, content binary",
     "processed_files": "object_key string, processed_at timestamp_ntz",
     "topic_messages": (
@@ -51,7 +51,7 @@ Row = tuple[Any, ...]
 
 def write_snapshot(folder: Path, empty: bool = False, seed: int = 7) -> Path:
     """Write the odd snapshot, or with `empty` one whose tables have no rows."""
-    schemas = _SCHEMAS | {
+    schemas = SCHEMAS | {
         "employee_data": f"{EMPLOYEES.schema.toDDL()}, committed_at timestamp_ntz",
         "emp_details": EMPLOYEES.item_schema,
     }
