@@ -91,8 +91,8 @@ class Reader:
         """Return all values as little-endian uint32."""
         ranks = np.empty(0, np.uint32)
         for level in reversed(self._levels):
-            higher = ranks << 8
-            ranks = np.frombuffer(self._read_at(level.size, level.chunks), np.uint8).astype(np.uint32)
+            chunks = np.frombuffer(self._read_at(level.size, level.chunks), np.uint8)
+            ranks, higher = chunks.astype(np.uint32), ranks << 8
             if len(higher):
                 bitmap = self._read_at(level.directory - level.bitmap, level.bitmap)
                 continues = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")

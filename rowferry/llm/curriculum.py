@@ -15,7 +15,9 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.expressions import accumulate, indexes, let, whole_text, windows, words
+from rowferry.functions.arrays import accumulate, indexes
+from rowferry.functions.once import let
+from rowferry.llm.expressions import whole_text, windows, words
 from rowferry.llm.frames import join_spread, settle, unpack
 from rowferry.llm.ordering import arrange, shuffle_within_sources, with_rank
 

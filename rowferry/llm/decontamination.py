@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rowferry.functions.once import computed_once
-from rowferry.llm.expressions import let, plain_words, whole_text, windows
+from rowferry.functions.once import computed_once, let
+from rowferry.llm.expressions import plain_words, whole_text, windows
 from rowferry.llm.frames import document, join_spread, settle, text_key, unpack
 
 BROADCAST_BYTES = 32 * 2**20
@@ -162,7 +162,8 @@ def _verified(text: Column, items: Column, width: int, threshold: float) -> Colu
             containment = (shared / F.size(item["shingles"])).alias("containment")
             return F.struct(item["item_id"].alias("item_id"), containment)
 
-        return F.filter(F.transform(items, measure), lambda found: found["containment"] >= threshold)
+        measured = F.transform(items, measure)
+        return F.filter(measured, lambda match: match["containment"] >= threshold)
 
     found = F.sort_array(let(_shingles(text, width), contained))
     return F.when(items.isNotNull(), found).otherwise(F.array())

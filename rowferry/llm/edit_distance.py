@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowferry.llm.expressions import indexes, let
+from rowferry.functions.arrays import indexes
+from rowferry.functions.once import let
 
 MAX_EDITS = 14
 
@@ -24,8 +25,7 @@ def banded_distance(left: Column, right: Column, max_edits: int) -> Column:
     """
     if not 1 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 1 to {MAX_EDITS}, not {max_edits}")
-    width = 2 * max_edits + 1
-    band = 2**width - 1
+    band = 2 ** (2 * max_edits + 1) - 1
 
     def either(*bits: Column) -> Column:
         return reduce(lambda a, b: a.bitwiseOR(b), bits)
@@ -41,7 +41,8 @@ def banded_distance(left: Column, right: Column, max_edits: int) -> Column:
 
         def next_column(last: Column, column: Column) -> Column:
             rises, falls = last["rises"], last["falls"]
-            same = [F.get(rows, column + (bit - max_edits)) == columns[column] for bit in range(width)]
+            offsets = range(-max_edits, max_edits + 1)
+            same = [F.get(rows, column + offset) == columns[column] for offset in offsets]
             equal = either(*(F.when(match, 2**bit).otherwise(0) for bit, match in enumerate(same)))
 
             def level_with_diagonal(matches: Column) -> Column:

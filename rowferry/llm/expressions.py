@@ -7,14 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Return `body(value)` with `value` computed once.
-
-    Spark would otherwise repeat the expression at every mention, and inside a lambda for every
-    element of the array.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+from rowferry.functions.arrays import indexes
+from rowferry.functions.once import let
 
 
 def whole_text() -> Column:
@@ -32,11 +26,6 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def indexes(count: Column) -> Column:
-    """Return 0 to `count` - 1, which unlike `sequence` is empty when `count` is not positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
 def windows(items: Column, width: int, combine: Callable[..., Column]) -> Column:
     """Return `combine(*window)` for each run of `width` neighbouring items."""
     return let(
@@ -53,27 +42,6 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
-def accumulate(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Return the running result of an associative `combine`, such as running sums.
-
-    Each pass doubles the stretch that an element covers, which takes n log n steps. Appending to
-    an array element by element would take n squared.
-    """
-
-    def double_reach(partial: Column, level: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(
-            partial,
-            lambda value, i: F.when(i >= reach, combine(partial[i - reach], value)).otherwise(value),
-        )
-
-    def scan(bound: Column) -> Column:
-        levels = F.ceil(F.log2(F.size(bound) + 1)).cast("int")
-        return F.aggregate(indexes(levels), bound, double_reach)
-
-    return let(values, scan)
-
-
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Divide integers exactly, dropping the remainder."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.once import computed_once
+from rowferry.functions.once import computed_once, let
 from rowferry.llm.edit_distance import MAX_EDITS, banded_distance, character_tally, may_be_within
-from rowferry.llm.expressions import let, quotient, whole_text
+from rowferry.llm.expressions import quotient, whole_text
 from rowferry.llm.frames import document, settle, text_key, unpack
 from rowferry.operators.linking import connected_components
 from rowferry.operators.skew import join_group_summary
@@ -46,7 +46,7 @@ class Tolerance:
 def dedup_lines(
     docs: DataFrame, tolerance: Tolerance = Tolerance(), block_lines: int = 256
 ) -> DataFrame:
-    """Return every row of `docs` with its `text` reduced to the lines that come first of their kind.
+    """Return every row of `docs` with only the lines in `text` that come first of their kind.
 
     Lines within the tolerance are linked, and lines joined by a chain of links are of one kind.
     The first is the earliest line of the document with the smallest id. Added are `n_lines`,
@@ -120,7 +120,7 @@ def _segment_hashes(tolerance: Tolerance, gap: int, shifted: bool) -> Column:
 
 
 def _distinct_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Give each wording a number `line`, its `first` occurrence, its `segments` and its `probes`."""
+    """Give each wording a number `line`, its `first` occurrence, `segments` and `probes`."""
     gaps = range(tolerance.max_edits + 1)
     occurrence = F.struct(
         F.struct("key", "line_no").alias("first"),

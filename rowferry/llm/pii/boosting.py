@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowferry.functions.once import let
 from rowferry.llm.calibration import sigmoid
-from rowferry.llm.expressions import let
 
 _QUANTILES = np.linspace(0, 1, 33)
 _LEAF_PENALTY = 1.0
@@ -18,7 +18,7 @@ _LEAF_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class Tree:
-    """A complete binary tree: node n leads to 2n + 2 if its feature is above its cut, else 2n + 1."""
+    """A complete tree: node n leads to 2n + 2 if its feature is above its cut, else 2n + 1."""
 
     features: list[int]
     cuts: list[float]
@@ -70,7 +70,7 @@ class BoostedTrees:
         return margins
 
     def of_column(self, features: Column) -> Column:
-        """Return the log-odds for an array of features; the trees enter the plan as one constant."""
+        """Return the log-odds for an array of features; the trees are one constant in the plan."""
         trees = F.from_json(
             F.lit(json.dumps([asdict(tree) for tree in self.trees])),
             "array<struct<features: array<int>, cuts: array<double>, leaves: array<double>>>",
@@ -79,7 +79,8 @@ class BoostedTrees:
         def total(x: Column) -> Column:
             def leaf(tree: Column) -> Column:
                 def descend(node: Column, _: Column) -> Column:
-                    return 2 * node + 1 + (x[tree["features"][node]] > tree["cuts"][node]).cast("int")
+                    is_above = x[tree["features"][node]] > tree["cuts"][node]
+                    return 2 * node + 1 + is_above.cast("int")
 
                 reached = F.aggregate(F.lit(list(range(self.depth))), F.lit(0), descend)
                 return tree["leaves"][reached - (2**self.depth - 1)]
@@ -89,7 +90,9 @@ class BoostedTrees:
         return let(features, total)
 
 
-def _best_splits(slopes: np.ndarray, node: np.ndarray, n_nodes: int, above: np.ndarray) -> np.ndarray:
+def _best_splits(
+    slopes: np.ndarray, node: np.ndarray, n_nodes: int, above: np.ndarray
+) -> np.ndarray:
     """Return for each node of a level the column of `above` that lowers the loss most."""
     by_node = slopes[:, None, :] * (node == np.arange(n_nodes)[:, None])
     right = (by_node.reshape(2 * n_nodes, -1) @ above).reshape(2, n_nodes, -1)

@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowferry.llm.expressions import accumulate, array_sum, let
+from rowferry.functions.arrays import accumulate
+from rowferry.llm.expressions import array_sum
 
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "secret")
 
@@ -53,7 +54,7 @@ LOOSE = (
     Generator("card", r"(?<![0-9])[0-9](?:[ .-]?[0-9]){11,18}(?![0-9])"),
     Generator("card", r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])"),
     Generator("phone", r"(?<![\w+])\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
-    Generator("phone", r"(?<![\w+])(?:\+1[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+    Generator("phone", r"(?<![\w+])(?:\+1[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![0-9])"),
     Generator("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     Generator("national_id", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     Generator("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{8,}+"),

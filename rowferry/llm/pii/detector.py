@@ -7,14 +7,16 @@ shuffled and no Python runs on the executors.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.once import computed_once
+from rowferry.functions.arrays import accumulate, indexes
+from rowferry.functions.once import computed_once, let
 from rowferry.llm.calibration import Calibration
-from rowferry.llm.expressions import accumulate, let, whole_text
+from rowferry.llm.expressions import whole_text
 from rowferry.llm.frames import document, unpack
 from rowferry.llm.pii.boosting import BoostedTrees
 from rowferry.llm.pii.candidates import KINDS, LOOSE, STRICT, is_valid, propose
@@ -48,13 +50,14 @@ class Detector:
             return same[0] & same[1] & same[2]
 
         sample = (
-            annotated.select("text", "spans", F.explode(propose(whole_text(), LOOSE)).alias("candidate"))
+            annotated.select("text", "spans", F.xxhash64("text").alias("content"))
+            .withColumn("candidate", F.explode(propose(whole_text(), LOOSE)))
             .select(
-                F.xxhash64("text", candidate).alias("draw"),
+                F.xxhash64("content", candidate).alias("draw"),
                 features(candidate).alias("x"),
                 F.coalesce(F.exists("spans", is_candidate), F.lit(False)).alias("y"),
                 candidate["kind"].alias("kind"),
-                (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("fresh"),
+                (F.pmod("content", F.lit(_CALIBRATION_FOLDS)) == 0).alias("fresh"),
             )
             .orderBy("draw")
             .limit(max_candidates)
@@ -67,7 +70,10 @@ class Detector:
         margins, y, kinds = trees.of_array(np.stack(x[fresh])), y[fresh], kinds[fresh]
         calibration = Calibration.fit(margins, y)
         chances = calibration.of_array(margins)
-        thresholds = {k: _threshold(chances[kinds == k], y[kinds == k], min_precision) for k in KINDS}
+        thresholds = {
+            kind: _threshold(chances[kinds == kind], y[kinds == kind], min_precision)
+            for kind in KINDS
+        }
         return cls(trees, calibration, thresholds)
 
     def spans(self, text: Column) -> Column:
@@ -76,7 +82,7 @@ class Detector:
         Valid matches of the strict patterns are all there, with a score of 1. A candidate that
         reaches its threshold is added, unless the others already cover it.
         """
-        thresholds = F.create_map(*(F.lit(part) for item in self.thresholds.items() for part in item))
+        thresholds = F.create_map(*map(F.lit, chain(*self.thresholds.items())))
 
         def span(match: Column, strict: bool, score: Column) -> Column:
             fields = (match[name].alias(name) for name in ("start", "end", "kind"))
@@ -143,18 +149,19 @@ def _without_covered(spans: Column) -> Column:
 def _redacted(text: Column, spans: Column) -> Column:
     """Replace the spans; an array of characters, unlike a string, is cut without a scan."""
 
-    def assemble(characters: Column, reach: Column) -> Column:
+    def assemble(letters: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.concat_ws("", F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))))
+            # `slice` would copy the whole array for each span.
+            return F.concat_ws("", F.transform(indexes(end - start), lambda i: letters[start + i]))
 
         def up_to_end_of(span: Column, i: Column) -> Column:
             tag = F.format_string("[%s]", F.upper(span["kind"]))
             return F.when(span["end"] > reach[i], F.concat(between(reach[i], span["start"]), tag))
 
-        rest = between(F.array_max(reach), F.size(characters))
+        rest = between(F.array_max(reach), F.size(letters))
         return F.concat_ws("", F.transform(spans, up_to_end_of), rest)
 
     return let(
         F.split(text, ""),
-        lambda characters: let(_covered_before(spans), lambda reach: assemble(characters, reach)),
+        lambda letters: let(_covered_before(spans), lambda reach: assemble(letters, reach)),
     )

@@ -98,7 +98,7 @@ _FILLER = (
 
 
 def template_examples(spark: SparkSession, n_sentences: int = 6000, seed: int = 0) -> DataFrame:
-    """Return sentences as `text, spans`, the spans being the `kind, start, end` of personal data."""
+    """Return sentences as `text, spans`, with the `kind, start, end` of any personal data."""
     chance = random.Random(seed)
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
     schema = pa.schema({"text": pa.string(), "spans": pa.list_(span)})

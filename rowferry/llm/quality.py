@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.once import computed_once
-from rowferry.llm.expressions import array_sum, let, whole_text, windows, words
+from rowferry.functions.once import computed_once, let
+from rowferry.llm.expressions import array_sum, whole_text, windows, words
 from rowferry.llm.frames import document, unpack
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")

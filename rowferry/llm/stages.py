@@ -47,7 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every row, null or repeated, a `shard` and a `slot`, replacing columns of those names."""
+    """Give every row, null or repeated, a `shard` and a `slot`, in place of any that it has."""
     return shard_documents(docs, N_SHARDS)
 
 

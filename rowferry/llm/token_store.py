@@ -182,7 +182,8 @@ class TokenStore:
                 ends = np.cumsum(row["lengths"])
                 starts = row["first_token"] + ends - row["lengths"]
                 values = [of_ids(ids) for ids in np.split(reader.read_all(), ends[:-1])]
-                yield pa.record_batch([row["doc_ids"], starts, row["lengths"], values], arrow_schema)
+                columns = [row["doc_ids"], starts, row["lengths"], values]
+                yield pa.record_batch(columns, arrow_schema)
 
         segments = self._index().repartition(shuffle_partitions(self._spark), "first_token")
         return segments.mapInArrow(read, schema)

@@ -10,14 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.llm.expressions import indexes, let
+from rowferry.functions.arrays import indexes
+from rowferry.functions.once import let
 from rowferry.llm.frames import join_spread, settle
 
 # Of changes to one entry at the same moment, the one named last here wins.
 ACTIONS = ("remove", "allow", "block")
 
 # Groups: the host without user and port, and the path without query and fragment.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?"
+    r"(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*"
+    r"([^?#]*)"
+)
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
@@ -62,7 +67,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     may be of any length. Repeated rows and rows with a null id each get their verdict. Other
     columns are ignored; no captures give no rows, and an empty list blocks nothing.
     """
-    depth = F.struct(F.size(_labels("entry")).alias("host"), F.size(_segments("entry")).alias("path"))
+    depth = F.struct(
+        F.size(_labels("entry")).alias("host"), F.size(_segments("entry")).alias("path")
+    )
     intervals = settle(validity_intervals(changes).withColumn("depth", depth))
     host_depth, path_depth = intervals.agg(F.max("depth.host"), F.max("depth.path")).first()
 

@@ -24,8 +24,8 @@ CLASHING = (
 
 def prose(seed: object, n_words: int) -> str:
     """Return one sentence of invented words."""
-    chance = random.Random(str(seed))
-    words = ("".join(chance.choices("aeioubdklmnprst", k=chance.randint(2, 8))) for _ in range(n_words))
+    chance, letters = random.Random(str(seed)), "aeioubdklmnprst"
+    words = ("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
     return " ".join(words).capitalize() + "."
 
 

@@ -48,10 +48,10 @@ def assert_meets_targets(planned, docs):
 
 def test_what_a_small_source_cannot_supply_goes_to_the_others(spark):
     docs = corpus(spark, sources_of(big=80, middle=16, tiny=2, unlisted=2))
-    curves = [("big", [1.0, 1.0]), ("middle", [1.0, 3.0]), ("tiny", [5.0, 5.0]), ("gone", [9.0, 9.0])]
+    curves = [("big", [1, 1]), ("middle", [1, 3]), ("tiny", [5, 5]), ("gone", [9, 9])]
     plan = plan_curriculum(docs, schedule(spark, curves))
     taken = plan.selectExpr("source", "round(target, 6) AS target", "size * size(positions) AS n")
-    expected = [("big", 460.0, 460), ("middle", 480.0, 480), ("tiny", 60.0, 60), ("unlisted", 0.0, 0)]
+    expected = [("big", 460, 460), ("middle", 480, 480), ("tiny", 60, 60), ("unlisted", 0, 0)]
     assert_rows(taken.groupBy("source", "target").sum("n"), expected)
 
 

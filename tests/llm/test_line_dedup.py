@@ -62,7 +62,8 @@ def test_the_banded_distance_is_exact_and_the_tally_never_rules_out_a_match(spar
     a, b = F.col("a"), F.col("b")
     possible = may_be_within(character_tally(a), character_tally(b), max_edits)
     table = frame(spark, pairs, "a string, b string")
-    for x, y, found, allowed in tuples(table.select(a, b, banded_distance(a, b, max_edits), possible)):
+    measured = table.select(a, b, banded_distance(a, b, max_edits), possible)
+    for x, y, found, allowed in tuples(measured):
         assert found == min(distance(x, y), max_edits + 1), (x, y)
         assert allowed or found > max_edits
 

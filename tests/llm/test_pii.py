@@ -74,11 +74,12 @@ def test_calibration_recovers_a_known_curve():
 
 def test_strict_spans_equal_plain_patterns_on_jumbled_text(spark, detector):
     chance = random.Random(0)
-    parts = [*"@.-+( 1é😀\n", "ab", "x@y.z", "10.0.0.255", "0256", "4111 1111 1111 1111", "+44 20 7946"]
+    parts = [*"@.-+( 1é😀\n", "ab", "x@y.z", "10.0.0.255", "0256"]
+    parts += ["4111 1111 1111 1111", "+44 20 7946"]
     bodies = ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(400)]
     bodies += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "0000001.2.3.004"]
     found = spans_of(texts(spark, bodies), detector).where("strict")
-    expected = [(doc_id, *span) for doc_id, body in enumerate(bodies) for span in strict_spans(body)]
+    expected = [(n, *span) for n, body in enumerate(bodies) for span in strict_spans(body)]
     assert {row[1] for row in expected} == set(RULES)
     assert_rows(found.select("doc_id", "kind", "start", "end"), expected)
 
@@ -120,7 +121,8 @@ def test_odd_rows_and_endless_runs(spark, detector):
     docs = odd_docs() + [(20 + n, run, "web") for n, run in enumerate(runs)]
     many = (30, "é a@b.cd " * 3000, "web")
     redacted = redact_personal_data(with_clashes(corpus(spark, [*docs, many])), detector)
-    expected = [(doc_id, text, "key") for doc_id, text, _ in docs] + [(30, "é [EMAIL] " * 3000, "key")]
+    expected = [(doc_id, text, "key") for doc_id, text, _ in docs]
+    expected.append((30, "é [EMAIL] " * 3000, "key"))
     assert_rows(redacted.select("doc_id", "redacted_text", "key"), expected)
 
 

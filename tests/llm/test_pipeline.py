@@ -32,7 +32,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     data_dir = data_dir_with(spark, tmp_path, odd_docs() + planted + clean)
     sharded = run_stages(spark, corpus_pipeline.STAGES, data_dir, str(tmp_path / "out"))
 
-    written = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    written = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     schema = spark.read.parquet(f"{data_dir}/documents.parquet").schema
     assert all(stage.schema == schema for stage in written[:-1])
     ids = [Counter(doc_id for (doc_id,) in tuples(stage.select("doc_id"))) for stage in written]
@@ -40,8 +40,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert (ids[0] - ids[1], ids[1] - ids[2]) == (Counter([7, 8, 200]), Counter([22]))
     assert set(ids[3]) <= set(ids[2]) and ids[3][21] == 3 and ids[4] == ids[3]
 
-    cleaned = prose("cleaned", 40)
-    assert_rows(written[0].where("doc_id = 21").select("text", "n_chars"), [(cleaned, len(cleaned))])
+    body = prose("cleaned", 40)
+    assert_rows(written[0].where("doc_id = 21").select("text", "n_chars"), [(body, len(body))])
     assert sharded.select("shard", "slot").distinct().count() == ids[4].total()
     assert_rows(sharded.select("shard").distinct(), ((shard,) for shard in range(40)))
 

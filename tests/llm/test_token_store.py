@@ -62,7 +62,9 @@ def test_encoding_by_word_equals_encoding_whole_texts():
         Encoding(definition("byte_bpe_50k.json"), 1, by_word=True).encoder()
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_rows_come_back_in_order_and_any_token_can_be_fetched(spark, tmp_path, name, by_word):
     docs = odd_docs() + [(100 - n, prose(n, n), "web") for n in range(1, 60)]
     store = TokenStore(spark, str(tmp_path))
