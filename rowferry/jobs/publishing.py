@@ -155,7 +155,7 @@ def publish_with_delivery_reports(spark: SparkSession, data_dir: str) -> DataFra
     for refusals in (lambda messages: messages.join(errors, record, "left"), None):
         publisher = Publisher(zone, log, state_dir, refusals, report_all=True)
         publisher.poll()
-    logged = parse_objects(log.read(), ["id", "name"], EMPLOYEES.columns).select(*position, "record")
+    logged = parse_objects(log.read().drop(*record), ["id", "name"], EMPLOYEES.columns)
     reports = publisher.reports()
     # Refusals name no message, and would all meet in one task of the join.
     refused = reports.dropna(subset=["error_text"])

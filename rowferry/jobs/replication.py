@@ -169,7 +169,8 @@ def export_through_object_store(spark: SparkSession, data_dir: str) -> DataFrame
         export = IncrementalExport(spark, EMPLOYEES, store, f"{root}/export")
         with suppress(RehearsedStopError):
             export.run(visible_at(source, run_time), run_time)
-        polls.append(_poll(UploadZone(spark, store.path), root).withColumn("poll_no", F.lit(number)))
+        published = _poll(UploadZone(spark, store.path), root)
+        polls.append(published.withColumn("poll_no", F.lit(number)))
     record, name = F.col("record"), F.substring_index("object_key", "/", 1).alias("export_name")
     typed = (parse_value(record[f.name], f.dataType).alias(f.name) for f in EMPLOYEES.schema)
     messages = parse_objects(reduce(DataFrame.union, polls), EMPLOYEES.columns)
@@ -225,7 +226,8 @@ class _BreakingUploads(UploadFolder):
     """Stops every upload halfway through its files."""
 
     def upload(self, files: DataFrame, source: str, target: str) -> None:
-        super().upload(files.withColumn("size_bytes", F.shiftright("size_bytes", 1)), source, target)
+        halves = files.withColumn("size_bytes", F.floor(F.col("size_bytes") / 2))
+        super().upload(halves, source, target)
         raise RehearsedStopError(f"stopping on purpose while uploading to {target}")
 
 

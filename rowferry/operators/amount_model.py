@@ -81,7 +81,8 @@ class AmountModel:
         lowest, usual, highest = self._labels
         cell = F.sha2(F.to_json("_cell"), 256).alias("_digest")
         keyed = rows.select("*", self._cell()).select("*", cell)
-        terms = keyed.select("_digest", "_cell").distinct().select("_digest", F.inline(self._terms()))
+        cells = keyed.select("_digest", "_cell").distinct()
+        terms = cells.select("_digest", F.inline(self._terms()))
         fitted = usual + F.sum(F.col("value") * F.col("effect"))
         predictions = (
             join_lookup(terms, self._effects, ["term"])
@@ -102,7 +103,7 @@ class AmountModel:
         return F.struct(*self._categories, *self._phrases, *self._numbers).alias("_cell")
 
     def _terms(self) -> Column:
-        """Return `term, value` for each feature of `_cell`, and for the intercept that all share."""
+        """Return `term, value` for each feature of `_cell`, and for the intercept."""
         cell = F.col("_cell")
 
         def term(name: str, text: Column | str = "", value: Column | float = 1.0) -> Column:

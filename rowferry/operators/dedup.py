@@ -108,8 +108,9 @@ def _leaves(struct: pa.ChunkedArray) -> pa.Table:
     """Return the plain fields within a struct, from left to right."""
 
     def plain(values: pa.ChunkedArray) -> list[pa.ChunkedArray]:
-        is_struct = pa.types.is_struct(values.type)
-        return [leaf for part in values.flatten() for leaf in plain(part)] if is_struct else [values]
+        if not pa.types.is_struct(values.type):
+            return [values]
+        return [leaf for part in values.flatten() for leaf in plain(part)]
 
     return pa.table({str(number): leaf for number, leaf in enumerate(plain(struct))})
 

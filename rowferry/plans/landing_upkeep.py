@@ -87,8 +87,8 @@ def retire_files(
         raise ValueError("the archive must lie outside the landing zone")
     files = materialize(zone.list_files())
     contents = zone.read_blocks(files).groupBy("object_key", "last_modified")
-    size, problem = F.sum(F.size("records")).alias("record_count"), F.max("problem").alias("problem")
-    counted = materialize(contents.agg(size, problem))
+    size = F.sum(F.size("records")).alias("record_count")
+    counted = materialize(contents.agg(size, F.max("problem").alias("problem")))
     proven = (
         reports.where(F.col("error_text").isNull())
         .join(messages, ["partition_no", "msg_offset"], "left_semi")
@@ -111,7 +111,8 @@ def retire_files(
     verdicts = materialize(
         counted.join(proven, "object_key", "left")
         .join(processed, "object_key", "left")
-        .select("object_key", status.alias("status"), "record_count", unproven.alias("unproven_records"))
+        .withColumns({"status": status, "unproven_records": unproven})
+        .select("object_key", "status", "record_count", "unproven_records")
     )
     retired = verdicts.where(F.col("status") == "retired").repartition(cores(zone.spark))
     for_each_entry(retired, partial(_archive_all, zone.root, archive))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,9 +108,11 @@ class NumberedLog(MessageLog):
         earlier = self.read(self.entries()[-1:]).agg(F.zeroifnull(F.max(turn) + 1)).first()[0]
         marks = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         marked = materialize(messages.withColumns(marks))
-        tasks = sorted(marked.groupBy("task").agg(F.count("*"), F.min("serial")).collect())
-        starts = accumulate((size for _, size, _ in tasks), initial=earlier)
-        shifts = {task: start - first for (task, _, first), start in zip(tasks, starts, strict=False)}
+        tasks = marked.groupBy("task").agg(F.count("*"), F.min("serial")).collect()
+        shifts = {}
+        for task, size, first_serial in sorted(tasks):
+            shifts[task] = earlier - first_serial
+            earlier += size
         shift = F.lit([shifts.get(task, 0) for task in range(max(shifts, default=0) + 1)])
         turn = F.col("serial") + shift[F.col("task")]
         offset = F.call_function("div", turn, F.lit(self._partitions))

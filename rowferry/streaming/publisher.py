@@ -143,7 +143,8 @@ class Publisher:
     def pending(self) -> DataFrame:
         """Return the latest report on each record that the topic has yet to take."""
         waiting = self.ledger().where(F.col("problem").isin(UNREADABLE, PENDING))
-        refused = self.reports().dropna(subset=["error_text"]).join(waiting, "object_key", "left_semi")
+        failures = self.reports().where(F.col("error_text").isNotNull())
+        refused = failures.join(waiting, "object_key", "left_semi")
         latest = refused.groupBy("object_key").agg(F.max("poll_no").alias("poll_no"))
         return refused.join(latest, ["object_key", "poll_no"], "left_semi")
 

@@ -83,7 +83,8 @@ def test_the_database_measures_the_delta_of_an_export(spark, database, tmp_path,
 
     monkeypatch.setattr(DataFrameReader, "load", recording_load)
     table = JdbcTable(spark, database, "stock", SPLIT_BY, connections=3)
-    export = IncrementalExport(spark, STOCK, f"{tmp_path}/landing", f"{tmp_path}/state", str(at(10)))
+    folders = f"{tmp_path}/landing", f"{tmp_path}/state"
+    export = IncrementalExport(spark, STOCK, *folders, initial_cursor=str(at(10)))
     newer = [(row[2],) for row in STORED if row[3] and row[3] > at(10)]
     assert table.delta("changed", export.cursor()).size == export.run(table).row_count == len(newer)
     assert any('COUNT(*) AS new_rows, MAX("changed")' in query for query in queries if query)

@@ -157,7 +157,7 @@ def test_a_backlog_resumes_with_its_next_chunk(spark, folders, monkeypatch):
 def test_a_failure_while_writing_a_chunk_keeps_the_chunks_before_it(spark, folders, tmp_path):
     source(spark, *range(1, 9)).write.parquet(str(tmp_path / "source"))
     sound = spark.read.parquet(str(tmp_path / "source"))
-    faulty = sound.withColumn("label", F.when(F.col("amount") == 6, F.raise_error(F.lit("bad disk"))))
+    faulty = sound.withColumn("label", F.expr("if(amount = 6, raise_error('bad disk'), label)"))
     export = IncrementalExport(spark, STOCK, *folders)
     with pytest.raises(Exception, match="bad disk"):
         BacklogExport(export, chunks=4).run(faulty, at(10))
@@ -170,11 +170,13 @@ def test_an_upload_counts_only_once_its_marker_follows_its_files(spark, folders,
     def restarted():
         return IncrementalExport(spark, STOCK, UploadFolder(spark, folders[0]), folders[1])
 
+    def upload_one_file(self, files, *places):
+        upload(self, files.limit(1), *places)
+        raise Crash
+
     zone, upload = UploadZone(spark, folders[0]), UploadFolder.upload
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(
-            UploadFolder, "upload", lambda self, files, *to: crash(upload(self, files.limit(1), *to))
-        )
+        patch.setattr(UploadFolder, "upload", upload_one_file)
         restarted().run(source(spark, 1, 2, 3), at(10))
     assert LandingZone(spark, zone.root).list_files().count() == 1
     assert zone.list_files().isEmpty() and restarted().landing.names() == []

@@ -150,11 +150,13 @@ def test_csv_file_stream(run):
 
 
 def test_landing_file_audit(run):
-    records = b'id,age,salary,experience_years,name\n1,2,3,4\n\n+1, 2 ,3,4,"a\nb",x\n1,2.0,3,4,a\n1\n'
-    contents = {"a.csv": records, "b.CSV": records, "c.csv": b"\xe9", "d.csv": b"\n", "e.csv": b"id"}
+    header = b"id,age,salary,experience_years,name\n"
+    full = header + b'1,2,3,4\n\n+1, 2 ,3,4,"a\nb",x\n1,2.0,3,4,a\n1\n'
+    contents = {"a.csv": full, "b.CSV": full, "c.csv": b"\xe9", "d.csv": b"\n", "e.csv": b"id"}
     found = run("landing_file_audit", landing_objects=[(k, at(0), c) for k, c in contents.items()])
     idle = {"b.CSV": "ignored", "c.csv": "not_utf8", "d.csv": "empty", "e.csv": "header_only"}
-    assert_rows(found, [("a.csv", "ok", 4, 2, 1, 2), *((*file, 0, 0, 0, 0) for file in idle.items())])
+    uncounted = [(key, status, 0, 0, 0, 0) for key, status in idle.items()]
+    assert_rows(found, [("a.csv", "ok", 4, 2, 1, 2), *uncounted])
 
 
 def test_header_drift(run):
@@ -185,8 +187,10 @@ def test_repeated_exports(run):
 
 
 def test_file_ledger_audit(run):
-    files = [("fine", at(5), b""), ("newer", at(5.001), b""), ("twice", at(2), b""), ("GONE", at(0), b"")]
-    ledger = [(key, at(5)) for key in ("fine", "fine", "newer", "twice", "gone")] + [("twice", at(1))]
+    landed = {"fine": 5, "newer": 5.001, "twice": 2, "GONE": 0}
+    files = [(key, at(minute), b"") for key, minute in landed.items()]
+    ledger = [(key, at(5)) for key in ("fine", "fine", "newer", "twice", "gone")]
+    ledger.append(("twice", at(1)))
     expected = [
         ("newer", 1, at(5), False, True),
         ("twice", 2, at(5), False, False),
@@ -208,7 +212,7 @@ def test_delivery_summary(run):
 
 
 def test_lost_dates_report(run):
-    dates = ["2020-02-30", "2020-02-30", "2019-02-29", "2020-02-29", "2020-1-5 ", "", None, 20200105]
+    dates = ["2020-02-30"] * 2 + ["2019-02-29", "2020-02-29", "2020-1-5 ", "", None, 20200105]
     log = messages(*({"joining_date": text} for text in dates), {"JOINING_DATE": "x"}, b"junk")
     expected = [("9999-99-99", 3, 2, "2019-02-29"), ("9999-9-9 ", 1, 1, "2020-1-5 ")]
     assert_rows(run("lost_dates_report", topic_messages=log), expected)
@@ -288,7 +292,7 @@ def test_retire_published_files(run):
     files += [("empty.csv", at(5), b""), ("latin.csv", at(5), b"id\n\xe9\n")]
     ledger = [(f"{name}.csv", at(5)) for name in ("retired", "incomplete", "empty", "latin")]
     reports = [success("retired.csv", n, 0, minute=5) for n in (1, 2, 2, 3)]
-    reports += [success("incomplete.csv", 1, 0, minute=4), success("incomplete.csv", 2, 99, minute=6)]
+    reports += [success("incomplete.csv", 1, 0, minute=4), success("incomplete.csv", 2, 99, 6)]
     found = run(
         "retire_published_files",
         landing_objects=files,
@@ -316,5 +320,5 @@ def test_the_error_on_held_out_salaries_is_reported(run, caplog):
 
 def test_the_number_of_keyed_messages_is_reported(run, caplog):
     with caplog.at_level(logging.INFO, "rowferry"):
-        run("topic_sink_keyed", employee_data=[employee(1, 1), employee(1, 1), employee(None, None)])
+        run("topic_sink_keyed", employee_data=[employee(1, 1)] * 2 + [employee(None, None)])
     assert "delivered 3 messages" in caplog.text
