@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.once import computed_once, let
 from rowferry.llm.edit_distance import MAX_EDITS, banded_distance, character_tally, may_be_within
-from rowferry.llm.expressions import quotient, whole_text
+from rowferry.llm.expressions import quotient
 from rowferry.llm.frames import document, settle, text_key, unpack
 from rowferry.operators.linking import connected_components
 from rowferry.operators.skew import join_group_summary
@@ -128,7 +128,9 @@ def _distinct_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
         F.concat(*(_segment_hashes(tolerance, gap, shifted=True) for gap in gaps)).alias("probes"),
     )
     return (
-        docs.select(text_key(), F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "content"))
+        # Beside the explode, the key would be computed again for every line.
+        docs.select(text_key(), "text")
+        .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
         .where(_has_words(F.col("content")))
         .withColumn("length", F.length("content").cast("long"))
         .select(F.unhex(F.md5("content")).alias("digest"), occurrence.alias("occurrence"))
