@@ -10,6 +10,7 @@ Until a line is known to share a segment, only its hashes are shuffled.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,9 @@ from rowferry.operators.linking import connected_components
 from rowferry.operators.skew import join_group_summary
 from rowferry.session import shuffle_partitions
 
+# Segments are cut from UTF-32, where a position is found without scanning the line.
+_WIDE_BYTES = 4
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -97,42 +101,51 @@ def _joined(lines: Column, staying: Column) -> Column:
     return F.array_join(F.transform(numbers, lambda no: lines[no]), "\n")
 
 
-def _segment_hashes(tolerance: Tolerance, gap: int, shifted: bool) -> Column:
-    """Hash the places in `content` where a line `gap` characters shorter may have its segments.
+def _segment_hashes(tolerance: Tolerance, own: bool) -> Column:
+    """Hash the segments of the line `wide`, or else the other places where a partner's may lie.
 
-    Without `shifted`, and with no gap, those are the line's own segments. Of the segments that a
-    partner holds unchanged, some number i has at most i edits before it and t - i after it, which
-    leaves it few possible shifts.
+    A partner is `gap` characters shorter and allows t `edits`. Of its segments that the line holds
+    unchanged, some number i has at most i edits before it and t - i after it, which leaves it few
+    possible shifts.
     """
-    length = F.col("length") - gap
-    hashes = F.array().cast("array<long>")
-    for edits in range(max(gap, 1), tolerance.max_edits + 1):
-        cuts = [quotient(length * i, edits + 1).cast("int") for i in range(edits + 2)]
-        places = [
-            (i, F.substring("content", cuts[i] + (shift + 1), cuts[i + 1] - cuts[i]))
-            for i in range(edits + 1)
-            for shift in range(max(-i, gap - (edits - i)), min(i, gap + (edits - i)) + 1)
-            if shifted == ((gap, shift) != (0, 0))
-        ]
-        keys = F.array(*(F.xxhash64(length, F.lit(i), piece) for i, piece in places))
-        hashes = F.when(tolerance.edits(length) == edits, keys).otherwise(hashes)
-    return hashes
+    places = [
+        {"edits": edits, "gap": gap, "i": i, "shift": shift}
+        for edits in range(1, tolerance.max_edits + 1)
+        for gap in range(edits + 1)
+        for i in range(edits + 1)
+        for shift in range(max(-i, gap - (edits - i)), min(i, gap + (edits - i)) + 1)
+        if own == (gap == shift == 0)
+    ]
+    table = F.from_json(
+        F.lit(json.dumps(places)), "array<struct<edits: long, gap: long, i: long, shift: long>>"
+    )
+
+    def is_possible(place: Column) -> Column:
+        return tolerance.edits(F.col("length") - place["gap"]) == place["edits"]
+
+    def hashed(place: Column) -> Column:
+        length, i = F.col("length") - place["gap"], place["i"]
+        start, end = (quotient(length * cut, place["edits"] + 1) for cut in (i, i + 1))
+        offset, size = (start + place["shift"]) * _WIDE_BYTES, (end - start) * _WIDE_BYTES
+        return F.xxhash64(length, i, F.substring("wide", offset + 1, size))
+
+    return F.transform(F.filter(table, is_possible), hashed)
 
 
 def _distinct_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Give each wording a number `line`, its `first` occurrence, `segments` and `probes`."""
-    gaps = range(tolerance.max_edits + 1)
     occurrence = F.struct(
         F.struct("key", "line_no").alias("first"),
-        _segment_hashes(tolerance, 0, shifted=False).alias("segments"),
-        F.concat(*(_segment_hashes(tolerance, gap, shifted=True) for gap in gaps)).alias("probes"),
+        _segment_hashes(tolerance, own=True).alias("segments"),
+        _segment_hashes(tolerance, own=False).alias("probes"),
     )
     return (
         # Beside the explode, the key would be computed again for every line.
         docs.select(text_key(), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
         .where(_has_words(F.col("content")))
-        .withColumn("length", F.length("content").cast("long"))
+        .withColumn("wide", F.encode("content", "UTF-32"))
+        .withColumn("length", quotient(F.length("wide"), _WIDE_BYTES))
         .select(F.unhex(F.md5("content")).alias("digest"), occurrence.alias("occurrence"))
         .groupBy("digest")
         .agg(F.min("occurrence").alias("occurrence"))
