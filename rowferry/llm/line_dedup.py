@@ -53,41 +53,47 @@ def dedup_lines(
     """Return every row of `docs` with only the lines in `text` that come first of their kind.
 
     Lines within the tolerance are linked, and lines joined by a chain of links are of one kind.
-    The first is the earliest line of the document with the smallest id. Added are `n_lines`,
-    `n_exact_repeats` and `n_near_repeats` (lines removed), and `n_links`, the links of the lines
-    whose exact wording first occurs in this document. Lines that share a segment are compared in
-    blocks of about `block_lines`, which changes no result.
+    The first is the earliest line of the document with the smallest id. Added are `n_lines`, the
+    `n_exact_repeats` and `n_near_repeats` removed, and two columns on the lines whose exact
+    wording first occurs here: their `n_links`, and as `near_repeats` each removed one's `line_no`,
+    from 0, with the `first_doc_id` and `first_line_no` of its kind. Lines that share a segment are
+    compared in blocks of about `block_lines`, which changes no result.
 
     Blank lines stay and are not counted. A null text stays null, and long texts and lines are
     compared whole. Rows with the same id and text are one document, and each gets its result. A
     null id comes first, and a hash of the text orders equal ids. An empty table gives no rows.
-    Other columns pass through, unless a count has their name and replaces them.
+    Other columns pass through, unless an added one has their name and replaces them.
     """
     lines = settle(_distinct_lines(docs, tolerance))
     links = settle(_links(docs, lines, tolerance, block_lines))
-    stays = ~F.coalesce("follows", F.lit(False))
+    line_no, stays = F.col("first.line_no"), F.isnull("follows")
+    repeat = F.struct(
+        line_no,
+        F.col("follows.key.doc_id").alias("first_doc_id"),
+        F.col("follows.line_no").alias("first_line_no"),
+    )
     firsts = (
         lines.join(_standing(lines, links), "line", "left")
         .groupBy(F.col("first.key").alias("key"))
         .agg(
-            F.collect_list(F.when(stays, F.col("first.line_no"))).alias("staying"),
-            F.count("*").alias("n_new"),
+            F.collect_list(F.when(stays, line_no)).alias("staying"),
+            F.sort_array(F.collect_list(F.when(~stays, repeat))).alias("near"),
             F.sum("n_links").alias("n_links"),
         )
     )
     rows = docs.select(text_key(), document()).join(firsts, "key", "left")
-    rows = rows.fillna(0, ["n_new", "n_links"]).withColumns(
-        {"staying": F.coalesce("staying", F.array()), "lines": F.split("document.text", "\n")}
-    )
-    n_lines = F.coalesce(F.array_size(F.filter("lines", _has_words)), F.lit(0)).cast("long")
+    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("staying", "near")})
+    rows = rows.withColumn("lines", F.split("document.text", "\n"))
+    n_lines = F.zeroifnull(F.array_size(F.filter("lines", _has_words))).cast("long")
     text = let(F.col("lines"), lambda own: _joined(own, F.col("staying")))
-    counts = {
+    added = {
         "n_lines": n_lines,
-        "n_exact_repeats": n_lines - F.col("n_new"),
-        "n_near_repeats": F.col("n_new") - F.size("staying"),
-        "n_links": F.col("n_links"),
+        "n_exact_repeats": n_lines - F.size("staying") - F.size("near"),
+        "n_near_repeats": F.size("near").cast("long"),
+        "n_links": F.zeroifnull("n_links"),
+        "near_repeats": F.col("near"),
     }
-    return unpack(rows.withColumn("document", F.col("document").withField("text", text)), counts)
+    return unpack(rows.withColumn("document", F.col("document").withField("text", text)), added)
 
 
 def _has_words(line: Column) -> Column:
@@ -227,7 +233,7 @@ def _candidates(meetings: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 
 def _standing(lines: DataFrame, links: DataFrame) -> DataFrame:
-    """Tell for each linked `line` its `n_links`, and whether it `follows` another of its kind."""
+    """Tell for each linked `line` its `n_links`, and the first of its kind if it `follows` one."""
     ends = links.select(F.explode(F.array("node", "parent")).alias("line"))
     linked = (
         ends.groupBy("line")
@@ -238,5 +244,5 @@ def _standing(lines: DataFrame, links: DataFrame) -> DataFrame:
     )
     earliest = [F.min("first").alias("earliest")]
     return join_group_summary(settle(linked), ["kind"], earliest, spread_by="line").select(
-        "line", "n_links", (F.col("first") != F.col("earliest")).alias("follows")
+        "line", "n_links", F.nullif("earliest", "first").alias("follows")
     )

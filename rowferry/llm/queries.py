@@ -153,14 +153,23 @@ def _of_kind(spans: Column, kind: str) -> Column:
 
 def _listing(spans: Column) -> Column:
     """Write spans as `kind:start:end`, kind by kind."""
-    ordered = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
-    written = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-    return F.concat_ws(",", written)
+    return _written(F.concat(*(_of_kind(spans, kind) for kind in KINDS)), "kind", "start", "end")
+
+
+def _written(structs: Column, *fields: str) -> Column:
+    pattern = ":".join("%s" for _ in fields)
+    each = F.transform(structs, lambda one: F.format_string(pattern, *(one[f] for f in fields)))
+    return F.concat_ws(",", each)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the documents without the lines that came before, give or take two edits."""
-    return dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Return the documents without the lines that came before, give or take two edits.
+
+    `near_repeats` is written as `line_no:first_doc_id:first_line_no`, joined by commas.
+    """
+    deduplicated = dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    repeats = _written(F.col("near_repeats"), "line_no", "first_doc_id", "first_line_no")
+    return deduplicated.withColumn("near_repeats", repeats)
 
 
 def token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:

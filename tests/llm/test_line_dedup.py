@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 from functools import cache
+from itertools import combinations
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +28,14 @@ def distance(a, b):
     return row[-1]
 
 
+def is_within(a, b, edits):
+    """Try every edit at the first difference, which is quick on long lines."""
+    if a == b or not edits or abs(len(a) - len(b)) > edits:
+        return a == b
+    at = len(commonprefix([a, b]))
+    return any(is_within(a[at + i :], b[at + j :], edits - 1) for i, j in ((0, 1), (1, 0), (1, 1)))
+
+
 def edited(text, edits, alphabet, chance):
     for _ in range(edits):
         at = chance.randint(0, len(text))
@@ -93,6 +103,7 @@ def test_odd_rows(spark):
 
     result = dedup_lines(with_clashes(corpus(spark, docs)))
     assert_rows(result.select("doc_id", "line", "text", *COUNTS), (expected(*doc) for doc in docs))
+    assert_rows(result.selectExpr("doc_id", "inline(near_repeats)"), [(10, 0, 5, 0)])
 
 
 def test_an_empty_table_gives_no_rows_and_a_faulty_tolerance_is_refused(spark):
@@ -102,14 +113,9 @@ def test_an_empty_table_gives_no_rows_and_a_faulty_tolerance_is_refused(spark):
 
 
 def test_the_query_finds_all_links_of_the_sample_and_leaves_no_repeat(spark, sample_dir):
-    all_pairs = """
-        WITH lines AS (SELECT DISTINCT unnest(string_split(text, chr(10))) AS line FROM documents)
-        SELECT a.line, b.line FROM lines a JOIN lines b
-            ON a.line < b.line AND abs(length(a.line) - length(b.line)) <= 2
-        WHERE levenshtein(a.line, b.line) <= 8
-    """
-    close = tuples(run_sql(all_pairs, sample_dir))
-    links = sum(distance(a, b) <= min(2, len(a) // 10, len(b) // 10) for a, b in close)
+    docs = tuples(run_sql("SELECT text FROM documents", sample_dir))
+    pairs = combinations({line for (text,) in docs for line in text.split("\n")}, 2)
+    links = sum(is_within(a, b, min(2, len(a) // 10, len(b) // 10)) for a, b in pairs)
     result = tuples(deduplicated_lines(spark, str(sample_dir)).select("text", "n_links"))
     assert sum(n_links for _, n_links in result) == 2 * links
     lines = [line for text, _ in result for line in text.split("\n") if line]
