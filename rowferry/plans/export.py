@@ -204,7 +204,7 @@ class LookbackExport(IncrementalExport):
         self._deltas = BatchTable(spark, self.workspace.child("deltas"), spec.schema)
 
     def land(self, source: Source, run_time: datetime) -> ExportRun | None:
-        for entry in self._deltas.entries()[-1:]:
+        if entry := self._deltas.newest():
             self.commit(self._land_delta(entry))
         label = run_time.strftime(self._RUN_LABEL)
         rows = source.read() if isinstance(source, JdbcTable) else source
@@ -222,8 +222,7 @@ class LookbackExport(IncrementalExport):
         floor = datetime.fromisoformat(self.cursor()) - self._lookback
         cursors = (datetime.fromisoformat(run["cursor_after"]) for run in self._runs.newest_first())
         overlapping = takewhile(lambda cursor: cursor > floor, cursors)
-        newest_first = reversed(self._deltas.entries())
-        recent = [entry for entry, _ in zip(newest_first, overlapping, strict=False)]
+        recent = [entry for entry, _ in zip(self._deltas.backwards(), overlapping, strict=False)]
         records = conform(source, self.spec.schema).fillna("").withColumn("_old", F.lit(False))
         exported = self._deltas.read(recent).withColumn("_old", F.lit(True))
         considered = rows_after(records.union(exported), self.spec.cursor, floor.isoformat(" "))

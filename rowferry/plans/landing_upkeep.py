@@ -39,7 +39,7 @@ class CompactedLanding:
         The files are left as they are, and running this again changes nothing.
         """
         upload = ["object_key", "last_modified"]
-        if self._table.entries():
+        if self._table.newest():
             files = files.join(self.read().select(*upload).distinct(), upload, "left_anti")
         records = bind_records(read_blocks(files), self._columns).select(
             *FILE_ENVELOPE.fieldNames(),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rowferry.operators.conform import conform
-from rowferry.storage import Series
+from rowferry.storage import PAGE, Series
 
 # The partition column that names a row's batch. Its values sort in the order of writing.
 BATCH = "stored_batch"
@@ -24,6 +24,7 @@ class BatchTable(Series):
         super().__init__(spark, path, prefix=f"{BATCH}=")
         self.schema = schema
         self._partition_by = list(partition_by)
+        self._stored = StructType([*schema, *(StructField(n, StringType()) for n in (PAGE, BATCH))])
 
     def append(
         self, rows: DataFrame, label: str, *, keep_empty: bool = False, number: int | None = None
@@ -55,13 +56,11 @@ class BatchTable(Series):
 
     def read_with_batch(self, entries: Sequence[str] | None = None) -> DataFrame:
         """Like `read`, with the column `BATCH` added."""
-        schema = StructType([*self.schema, StructField(BATCH, StringType())])
         paths = [self.folder.path] if entries is None else map(self.folder.child, entries)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.fieldNames())
+        reader = self.spark.read.schema(self._stored).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*self.schema.fieldNames(), BATCH)
 
     def stream(self) -> DataFrame:
         """Return the table as a stream, from its first batch on."""
-        schema = StructType([*self.schema, StructField(BATCH, StringType())])
-        stream = self.spark.readStream.schema(schema).parquet(self.folder.path)
+        stream = self.spark.readStream.schema(self._stored).parquet(self.folder.path)
         return stream.select(*self.schema.fieldNames())

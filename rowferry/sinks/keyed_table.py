@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField, StructType
 
 from rowferry.sinks.batch_table import BATCH, BatchTable
 
@@ -16,6 +16,7 @@ STATE_BATCHES = 64
 _DELETED = "stored_deletion"
 # Sorts after every other label, so a snapshot follows the batch whose number it shares.
 _SNAPSHOT = "~snapshot"
+_PUSHED_KEYS = 1000
 
 
 class KeyedTable:
@@ -64,8 +65,17 @@ class KeyedTable:
         return self._current(None)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """Return the stored items whose keys occur in `wanted`."""
-        return self._current(wanted.select(*self.keys).distinct())
+        """Return the stored items whose keys occur in `wanted`, which is read twice.
+
+        A few keys are also pushed to the scan, which skips the rest of the sorted snapshot.
+        """
+        found, leading = self._current(wanted.select(*self.keys).distinct()), self.keys[0]
+        if not isinstance(found.schema[leading].dataType, (IntegralType, StringType)):
+            return found
+        values = [value for (value,) in wanted.select(leading).distinct().take(_PUSHED_KEYS + 1)]
+        if len(values) > _PUSHED_KEYS or None in values:
+            return found
+        return found.where(F.col(leading).isin(values))
 
     def compact(self) -> None:
         """Store the current items as one snapshot. This may run beside the table's writer."""
@@ -73,7 +83,7 @@ class KeyedTable:
         if len(live) > 1:
             items = self._current(None, live).withColumn(_DELETED, F.lit(False))
             last = self._batches.number_of(live[-1])
-            self._batches.append(items, _SNAPSHOT, keep_empty=True, number=last)
+            self._batches.append(items.orderBy(self.keys), _SNAPSHOT, keep_empty=True, number=last)
 
     def superseded(self) -> list[str]:
         """Return the folders that reads no longer need, for a retention job to remove."""
@@ -82,9 +92,12 @@ class KeyedTable:
         return [self._batches.folder.child(entry) for entry in old]
 
     def _live_entries(self) -> list[str]:
-        entries = self._batches.entries()
-        snapshots = [e for e in entries if self._batches.label_of(e) == _SNAPSHOT]
-        return entries[entries.index(snapshots[-1]) :] if snapshots else entries
+        live = []
+        for entry in self._batches.backwards():
+            live.append(entry)
+            if self._batches.label_of(entry) == _SNAPSHOT:
+                break
+        return live[::-1]
 
     def _current(self, wanted: DataFrame | None, live: list[str] | None = None) -> DataFrame:
         """Overlay the later batches on the oldest, which is the bulk and is never regrouped."""

@@ -105,7 +105,8 @@ class NumberedLog(MessageLog):
 
     def publish(self, messages: DataFrame, label: str) -> int:
         turn = F.col("msg_offset") * self._partitions + F.col("partition_no")
-        earlier = self.read(self.entries()[-1:]).agg(F.zeroifnull(F.max(turn) + 1)).first()[0]
+        last = self.newest()
+        earlier = self.read([last] if last else []).agg(F.zeroifnull(F.max(turn) + 1)).first()[0]
         marks = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         marked = materialize(messages.withColumns(marks))
         tasks = marked.groupBy("task").agg(F.count("*"), F.min("serial")).collect()

@@ -11,12 +11,14 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-_OLDER = "older"
-_PREVIOUS = "previous_note"
+# The partition column that names the subfolder in which an entry of a series lies.
+PAGE = "stored_page"
+PAGE_ENTRIES = 256
 
 
 class Folder:
@@ -42,13 +44,14 @@ class Folder:
         """Return the paths to read for the data of one entry, or of all."""
         return [self.child(name or "")]
 
-    def names(self) -> list[str]:
-        """Return the sorted names of the entries, without hidden ones."""
-        statuses = self._fs.listStatus(self._path_of(self.child("")))
+    def names(self, within: str = "") -> list[str]:
+        """Return the sorted names of the entries, or of a subfolder's, without hidden ones."""
+        folder = self.child(within and f"{within}/")
+        statuses = self._fs.listStatus(self._path_of(folder))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         # Fetched as one text, "{<path>,<path>}": a call per entry is slow once there are many.
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = f",{listing[1:-1]}".split(f",{self.child('')}")[1:]
+        names = f",{listing[1:-1]}".split(f",{folder}")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     @contextmanager
@@ -64,7 +67,10 @@ class Folder:
         """Rename a finished file or folder to the entry `name`, which must not exist yet."""
         if self.holds(name):
             raise FileExistsError(self.child(name))
-        if not self._fs.rename(self._path_of(staged), self._path_of(self.child(name))):
+        entry = self._path_of(self.child(name))
+        if not self._fs.exists(entry.getParent()):
+            self._fs.mkdirs(entry.getParent())
+        if not self._fs.rename(self._path_of(staged), entry):
             raise OSError(f"could not rename {staged} to {self.child(name)}")
 
     def write_text(self, name: str, text: str) -> None:
@@ -87,21 +93,32 @@ class Folder:
 
 
 class Series:
-    """A folder of entries named `<prefix><number>-<label>`, written by one writer at a time.
+    """Entries named `<prefix><number>-<label>`, written by one writer at a time.
 
     The number keeps the entries in order. The label names the work that produced an entry, so
     that work repeated after a stop can see that its result is already there.
+
+    Entries lie in subfolders of `PAGE_ENTRIES`, and the labels of a full page go into an index.
+    Adding or finding an entry thus lists only the newest page, however long the series is.
     """
 
     def __init__(self, spark: SparkSession, path: str, prefix: str = "") -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._prefix = prefix
-        self._pattern = re.compile(rf"{re.escape(prefix)}(\d{{10}})-(.+)")
+        self._pattern = re.compile(rf"{PAGE}=\d+/{re.escape(prefix)}(\d{{10}})-(.+)")
 
     def entries(self) -> list[str]:
-        """Return the entries' names, oldest first."""
-        return [name for name in self.folder.names() if self._pattern.fullmatch(name)]
+        """Return all entries, as paths below the folder, oldest first."""
+        return list(self.backwards())[::-1]
+
+    def backwards(self) -> Iterator[str]:
+        """Yield the entries from the newest back, listing each page only when it is reached."""
+        return chain.from_iterable(map(reversed, self._pages()))
+
+    def newest(self) -> str | None:
+        """Return the newest entry, if there is one."""
+        return next(self.backwards(), None)
 
     def number_of(self, entry: str) -> int:
         """Return an entry's position in the series."""
@@ -113,7 +130,7 @@ class Series:
 
     def find(self, label: str) -> str | None:
         """Return the entry written under `label`, if there is one."""
-        return next((name for name in self.entries() if self.label_of(name) == label), None)
+        return self._find(label, next(self._pages(), []))
 
     def new_entry(self, label: str, number: int | None = None) -> str | None:
         """Return the name for a new entry, by default at the end of the series.
@@ -122,51 +139,55 @@ class Series:
         """
         if not re.fullmatch(r"[\w.~-]+", label):
             raise ValueError(f"a label may hold only letters, digits and '_.~-': {label!r}")
-        entries = self.entries()
-        taken = [self.number_of(entry) for entry in entries if self.label_of(entry) == label]
-        if taken and number in (None, *taken):
+        if number is not None:
+            entry = self._entry(number, label)
+            return None if self.folder.holds(entry) else entry
+        page = next(self._pages(), [])
+        if self._find(label, page):
             return None
-        if number is None:
-            number = self.number_of(entries[-1]) + 1 if entries else 1
-        return f"{self._prefix}{number:010d}-{label}"
-
-
-class Journal:
-    """Small JSON notes in order, such as saved cursors and per-batch counts.
-
-    Only the newest `recent` notes are ever listed. Older ones move to a subfolder, where they are
-    found by label, and each note names the one before it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, recent: int = 64) -> None:
-        self._spark, self._recent = spark, recent
-        self._series = Series(spark, path)
-        self._folder = self._series.folder
+        number = self.number_of(page[-1]) + 1 if page else 1
+        if number % PAGE_ENTRIES == 0:
+            for entry in page:
+                if not self.folder.holds(card := _index_card(self.label_of(entry))):
+                    self.folder.write_text(card, entry)
+        return self._entry(number, label)
+
+    def _entry(self, number: int, label: str) -> str:
+        return f"{PAGE}={number // PAGE_ENTRIES:08d}/{self._prefix}{number:010d}-{label}"
+
+    def _pages(self) -> Iterator[list[str]]:
+        """Yield the entries of each page that has any, from the newest page back."""
+        for page in reversed(self.folder.names()):
+            if not page.startswith(f"{PAGE}="):
+                raise ValueError(f"{self.folder.child(page)} does not belong in a series")
+            if entries := [f"{page}/{name}" for name in self.folder.names(page)]:
+                yield entries
+
+    def _find(self, label: str, newest_page: list[str]) -> str | None:
+        for entry in newest_page:
+            if self.label_of(entry) == label:
+                return entry
+        card = _index_card(label)
+        return self.folder.read_text(card) if self.folder.holds(card) else None
+
+
+class Journal(Series):
+    """A series of small JSON notes, such as saved cursors and per-batch counts."""
 
     def record(self, label: str, note: Mapping[str, Any]) -> None:
         """Add a note, unless one with this label exists."""
-        if self.find(label):
-            return
-        entries = self._series.entries()
-        previous = self._series.label_of(entries[-1]) if entries else None
-        text = json.dumps({**note, _PREVIOUS: previous})
-        self._folder.write_text(self._series.new_entry(label), f"{text}\n")
-        for entry in entries[: max(len(entries) + 1 - self._recent, 0)]:
-            older = Folder(self._spark, self._folder.child(_OLDER))
-            older.publish(self._folder.child(entry), f"note-{self._series.label_of(entry)}")
-
-    def find(self, label: str) -> str | None:
-        """Return where the note with this label lies, if there is one."""
-        older = f"{_OLDER}/note-{label}"
-        return self._series.find(label) or (older if self._folder.holds(older) else None)
+        if entry := self.new_entry(label):
+            self.folder.write_text(entry, json.dumps(note) + "\n")
 
     def get(self, label: str) -> dict[str, Any] | None:
         """Return the note with this label, if there is one."""
-        return next(self._back_from(self.find(label)), None)
+        entry = self.find(label)
+        return None if entry is None else json.loads(self.folder.read_text(entry))
 
     def newest_first(self) -> Iterator[dict[str, Any]]:
         """Yield the notes from the newest back, reading each only when it is asked for."""
-        return self._back_from(max(self._series.entries(), default=None))
+        for entry in self.backwards():
+            yield json.loads(self.folder.read_text(entry))
 
     def last(self) -> dict[str, Any] | None:
         """Return the newest note, if there is one."""
@@ -174,11 +195,8 @@ class Journal:
 
     def read(self, schema: str) -> DataFrame:
         """Return all notes as a table."""
-        return self._spark.read.schema(schema).json(self._folder.path, recursiveFileLookup=True)
-
-    def _back_from(self, entry: str | None) -> Iterator[dict[str, Any]]:
-        while entry:
-            note = json.loads(self._folder.read_text(entry))
-            previous = note.pop(_PREVIOUS, None)
-            yield note
-            entry = previous and self.find(previous)
+        return self.spark.read.schema(schema).json(self.folder.path, recursiveFileLookup=True)
+
+
+def _index_card(label: str) -> str:
+    return f"_labels/{label}.entry"

@@ -23,7 +23,8 @@ class ChangeFeed(StreamJob):
     """Compares each valid message with the preceding one of its key in the `tracked` columns.
 
     Within a micro-batch, a `Timeline` finds the preceding message however busy the key is. Across
-    batches, a keyed table remembers what each key held last.
+    batches, a keyed table remembers what each key held last, and a small batch reads only the
+    parts of it that hold its keys.
     """
 
     def __init__(

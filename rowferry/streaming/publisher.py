@@ -105,8 +105,7 @@ class Publisher:
 
     def backlog(self) -> DataFrame:
         """List the files that the next poll would publish."""
-        handled = self.ledger().where(~F.col("problem").isin(UNREADABLE, PENDING).eqNullSafe(True))
-        return unprocessed_files(self._zone.list_files(), handled)
+        return unprocessed_files(self._zone.list_files(), self.ledger().where(~_is_unfinished()))
 
     def poll(self) -> list[PollReport]:
         """Finish a stopped poll, if any, then publish all files that are new; report on each."""
@@ -114,9 +113,9 @@ class Publisher:
 
     def poll_stepwise(self) -> Iterator[PollReport]:
         """Like `poll`, pausing after each report."""
-        for entry in self._polls.entries()[-1:]:
-            if not self._ledger.has_applied(self._polls.label_of(entry)):
-                yield self._publish(entry)
+        last = self._polls.newest()
+        if last and not self._ledger.has_applied(self._polls.label_of(last)):
+            yield self._publish(last)
         for files in self._portions(self.backlog()):
             label = f"poll-{uuid.uuid4().hex}"
             if self._polls.append(files, label):
@@ -142,9 +141,8 @@ class Publisher:
 
     def pending(self) -> DataFrame:
         """Return the latest report on each record that the topic has yet to take."""
-        waiting = self.ledger().where(F.col("problem").isin(UNREADABLE, PENDING))
         failures = self.reports().where(F.col("error_text").isNotNull())
-        refused = failures.join(waiting, "object_key", "left_semi")
+        refused = failures.join(self.ledger().where(_is_unfinished()), "object_key", "left_semi")
         latest = refused.groupBy("object_key").agg(F.max("poll_no").alias("poll_no"))
         return refused.join(latest, ["object_key", "poll_no"], "left_semi")
 
@@ -185,8 +183,9 @@ class Publisher:
 
     def _unsent(self, files: DataFrame) -> DataFrame:
         """Return the messages of the files; of a file that was sent before, the refused ones."""
-        if not self._reports.entries() or (pending := materialize(self.pending())).isEmpty():
+        if not self._reports.newest() or self.ledger().where(_is_unfinished()).isEmpty():
             return record_messages(self._zone.read_blocks(files))
+        pending = materialize(self.pending())
         new, known = (files.join(pending, "object_key", how) for how in ("left_anti", "left_semi"))
         retried = record_messages(self._zone.read_blocks(known), only=pending)
         return record_messages(self._zone.read_blocks(new)).union(retried)
@@ -229,3 +228,8 @@ class Publisher:
         problem = F.coalesce(F.max("problem"), F.when(F.max(F.size("records")) > 0, UNREADABLE))
         explained = silent.groupBy("object_key").agg(F.lit(0), F.lit(0), problem)
         return known.dropna(subset=["failed"]).select(*sent.columns).union(explained)
+
+
+def _is_unfinished() -> Column:
+    """Tell whether a file of the ledger is to be tried again."""
+    return F.col("problem").isin(UNREADABLE, PENDING).eqNullSafe(True)

@@ -1,7 +1,9 @@
 """Stored folders and tables, and loads straight into a keyed table."""
 
+import re
 from dataclasses import replace
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from rowferry.sinks.batch_table import BatchTable
 from rowferry.sinks.keyed_table import KeyedTable
 from rowferry.sources.landing import LandingZone
 from rowferry.storage import Folder, Journal
-from tests.support import STOCK, Crash, assert_rows, at, crash, frame, write_files
+from tests.support import STOCK, Crash, assert_rows, at, crash, frame, plan_of, write_files
 
 
 @pytest.fixture
@@ -59,14 +61,17 @@ def test_a_journal_keeps_one_note_per_label_in_order(spark, tmp_path):
     assert [note["number"] for note in Journal(spark, str(tmp_path)).newest_first()] == [2, 1, 0]
 
 
-def test_a_long_journal_lists_only_its_newest_notes_and_forgets_none(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path), recent=2)
+def test_a_long_journal_lists_only_its_last_page_and_forgets_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowferry.storage.PAGE_ENTRIES", 2)
+    journal = Journal(spark, str(tmp_path))
     for number, label in enumerate("abcdeab"):
         journal.record(label, {"number": number})
-    assert Folder(spark, str(tmp_path)).names() == ["0000000004-d", "0000000005-e", "older"]
     assert list(journal.newest_first()) == [{"number": number} for number in (4, 3, 2, 1, 0)]
-    assert (journal.get("b"), journal.get("z")) == ({"number": 1}, None)
     assert_rows(journal.read("number int"), ((number,) for number in range(5)))
+    journal.folder.names = listing = Mock(wraps=journal.folder.names)
+    assert (journal.get("b"), journal.get("z")) == ({"number": 1}, None)
+    journal.record("f", {})
+    assert {call.args for call in listing.call_args_list} == {(), ("stored_page=00000002",)}
 
 
 def test_a_batch_is_added_whole_and_once(spark, tmp_path):
@@ -104,7 +109,15 @@ def test_compaction_keeps_items_and_labels(spark, target):
     assert all("snapshot" in file for file in target.read().inputFiles())
 
 
-def test_a_table_is_compacted_again_and_again(spark, tmp_path):
+def test_a_lookup_of_a_few_keys_pushes_them_to_the_scan(spark, target):
+    target.upsert(items(spark, *((key, "", 1) for key in range(50))), "all")
+    found = target.lookup(frame(spark, [(3,), (3,), (99,)], "id bigint"))
+    assert re.search(r"PushedFilters: \[[^]]*In\(id", plan_of(found))
+    assert_rows(found, [(3, "", 1)])
+
+
+def test_a_table_is_compacted_again_and_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowferry.storage.PAGE_ENTRIES", 2)
     table = KeyedTable(spark, str(tmp_path), STOCK.item_schema, STOCK.keys, compact_after=2)
     for number in range(4):
         table.upsert(items(spark, (number, "", 1)), f"batch-{number}")
