@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.jobs.shared_sql import ARRIVAL_ORDER, MESSAGES
-from rowferry.jobs.snapshot import CAREER, EMPLOYEES, replay
+from rowferry.jobs.snapshot import CAREER, EMPLOYEES, replay, table
 from rowferry.plans.export import EXPORT_INTERVAL
 from rowferry.session import scratch_dir
 from rowferry.streaming.archive import archive_topic, read_archive
@@ -87,7 +88,8 @@ def stream_unconfirmed_deliveries(
     spark: SparkSession, data_dir: str, restarts: Sequence[datetime] = ()
 ) -> DataFrame:
     """Return the acknowledged sends for which no message shows up within ten minutes."""
-    check = DeliveryCheck(spark, scratch_dir(spark, "deliveries"), timedelta(minutes=10))
+    archive = partial(table, spark, data_dir, "topic_messages")
+    check = DeliveryCheck(spark, scratch_dir(spark, "deliveries"), timedelta(minutes=10), archive)
     reports = replay(spark, data_dir, restarts, "delivery_reports", "reported_at")
     for events in map(delivery_events, reports, replay(spark, data_dir, restarts)):
         check.drain(events)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 
@@ -42,13 +43,13 @@ class _Progress:
 def delivery_events(reports: DataFrame, messages: DataFrame) -> DataFrame:
     """Merge the streams of reports and of messages into the one that a `DeliveryCheck` takes."""
     sent = reports.where(F.col("error_text").isNull()).drop("error_text")
-    seen = messages.select(*_POSITION, "appended_at")
-    described = {
-        "is_report": F.col("reported_at").isNotNull(),
-        "at": epoch_micros(F.coalesce("reported_at", "appended_at")),
-    }
-    merged = sent.unionByName(seen, allowMissingColumns=True)
-    return merged.withColumns(described).drop("appended_at")
+    sent = sent.withColumns({"is_report": F.lit(True), "at": epoch_micros(F.col("reported_at"))})
+    return sent.unionByName(_message_events(messages), allowMissingColumns=True)
+
+
+def _message_events(messages: DataFrame) -> DataFrame:
+    at = epoch_micros(F.col("appended_at")).alias("at")
+    return messages.select(*_POSITION, F.lit(False).alias("is_report"), at)
 
 
 class DeliveryCheck(StreamJob):
@@ -61,8 +62,9 @@ class DeliveryCheck(StreamJob):
     micro-batch is matched as a whole, and only the rows near its end are kept for later batches.
 
     Args:
-        lateness: How far either stream may stray from time order. A report that strays further
-            is never dropped, but its message may be forgotten by then.
+        archive: Reads all messages so far. It is consulted only for a report that comes after
+            its message would have been let go.
+        lateness: How far the messages may stray from time order.
     """
 
     def __init__(
@@ -70,17 +72,19 @@ class DeliveryCheck(StreamJob):
         spark: SparkSession,
         state_dir: str,
         tolerance: timedelta,
+        archive: Callable[[], DataFrame],
         lateness: timedelta = timedelta(hours=1),
     ) -> None:
         super().__init__(spark, state_dir)
         self._tolerance, self._lateness = tolerance // MICROSECOND, lateness // MICROSECOND
+        self._archive = archive
         self._found = BatchTable(spark, f"{state_dir}/unconfirmed", StructType.fromDDL(_REPORT))
         self._tails = BatchTable(spark, f"{state_dir}/tails", StructType.fromDDL(_EVENT))
         self._journal = Journal(spark, f"{state_dir}/progress")
 
     def unconfirmed(self) -> DataFrame:
         """Return the reports found unconfirmed so far; equal reports count once."""
-        return self._found.read()
+        return self._found.read().distinct()
 
     def finish(self) -> None:
         """Settle the reports that are still waiting, once both streams are drained for good."""
@@ -95,12 +99,18 @@ class DeliveryCheck(StreamJob):
         if self._journal.find(batch.label):
             return
         before, at, is_report = self._progress(), F.col("at"), F.col("is_report")
-        reached = rows.agg(
+        is_late = is_report & (at < before.settled_until)
+        has_late_reports, *reached = rows.agg(
+            F.bool_or(is_late),
             F.greatest(F.max(F.when(is_report, at)), F.lit(before.reports_until)),
             F.greatest(F.max(F.when(~is_report, at)), F.lit(before.messages_until)),
         ).first()
         due = max(min(reached) - self._lateness - self._tolerance, before.settled_until)
-        self._settle(rows.union(self._carried(before)).where(~is_report | (at < due)), batch.label)
+        known = rows.union(self._carried(before))
+        if has_late_reports:
+            named = self._archive().join(rows.where(is_late), _POSITION, "left_semi")
+            known = known.unionByName(_message_events(named), allowMissingColumns=True)
+        self._settle(known.where(~is_report | (at < due)), batch.label)
         self._tails.append(rows.where(self._matters_from(due)), batch.label, keep_empty=True)
         tails = before.tails | {self._tails.find(batch.label): max(reached)}
         live = {entry: latest for entry, latest in tails.items() if latest >= due - self._tolerance}
