@@ -49,7 +49,9 @@ class BacklogExport:
         ends = self._chunk_ends(backlog, plan["quota"], len(names[:max_chunks]))
         for name, end in zip(names, ends, strict=False):
             rest = rows_after(source, self._column, self._export.cursor())
-            self._export.commit(self._export.land_rows(rows_through(rest, self._column, end), name))
+            # A chunk takes a sliver of each split of the source, which would make tiny files.
+            chunk = rows_through(rest, self._column, end).hint("rebalance")
+            self._export.commit(self._export.land_rows(chunk, name))
         return len(ends)
 
     def history(self) -> DataFrame:
