@@ -74,6 +74,15 @@ def test_the_stages_run_one_by_one(run):
     assert run("status")[2:] == counts
 
 
+def test_a_replication_through_an_object_store_reports_its_deliveries(spark, settings, run):
+    settings.write_text(SETTINGS.replace("[table]", "object_store = true\n[table]"))
+    run("replicate", "--once")
+    assert len(list(settings.parent.glob("landing/stock_*/upload-*/_FINISHED"))) == 1
+    run("report", "deliveries", "--output", str(settings.parent / "deliveries"))
+    deliveries = spark.read.parquet(str(settings.parent / "deliveries"))
+    assert_rows(deliveries.groupBy().sum("delivered", "failed"), [(3, 0)])
+
+
 def test_a_replicated_target_is_checked_and_repaired(spark, settings, run):
     run("replicate", "--once")
     assert run("reconcile") == ["missing: 1", "no_valid_row: 1", "stale: 1"]

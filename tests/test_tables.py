@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.plans.direct_load import DirectLoad
-from rowferry.plans.landing_upkeep import CompactedLanding
+from rowferry.plans.landing_upkeep import CompactedLanding, retire_files
 from rowferry.session import materialize, shared_dir
 from rowferry.sinks.batch_table import BatchTable
 from rowferry.sinks.keyed_table import KeyedTable
 from rowferry.sources.landing import LandingZone
 from rowferry.storage import Folder, Journal
+from tests.odd_snapshot import SCHEMAS
 from tests.support import STOCK, Crash, assert_rows, at, crash, frame, plan_of, write_files
 
 
@@ -154,6 +155,23 @@ def test_a_direct_upsert_sets_invalid_rows_aside(spark, tmp_path, target):
     assert_rows(direct.rejects(), [(*rows[1], "bad_amount"), (*rows[2], "bad_id")])
 
 
+def test_only_proven_files_move_to_the_archive_and_nothing_there_is_replaced(spark, tmp_path):
+    def contents(folder):
+        files = (file for file in (tmp_path / folder).rglob("*") if file.is_file())
+        return {str(file.relative_to(tmp_path / folder)): file.read_bytes() for file in files}
+
+    proven, others = {"day 1/a.csv": b"id\n1\n"}, {"b.csv": b"id\n2\n", "notes.txt": b""}
+    write_files(tmp_path / "landing", proven | others)
+    zone, later = LandingZone(spark, str(tmp_path / "landing")), at(10**8)
+    ledger = frame(spark, [(key, later) for key in proven | others], SCHEMAS["processed_files"])
+    reports = frame(spark, [("day 1/a.csv", 1, later, 0, 5, None)], SCHEMAS["delivery_reports"])
+    evidence = ledger, reports, frame(spark, [(5, 0, later, None)], SCHEMAS["topic_messages"])
+    for newcomers in ({}, {}, {"day 1/a.csv": b"id\n3\n"}):
+        write_files(tmp_path / "landing", newcomers)
+        retire_files(zone, str(tmp_path / "archive"), *evidence)
+        assert (contents("archive"), contents("landing")) == (proven, others | newcomers)
+
+
 def test_compacting_a_landing_zone_again_adds_only_new_files(spark, tmp_path):
     zone = LandingZone(spark, str(tmp_path / "landing"))
     compacted = CompactedLanding(spark, str(tmp_path / "table"), ["id"])
