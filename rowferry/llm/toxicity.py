@@ -30,7 +30,6 @@ _CLASSES = ("toxic", "ordinary")
 _PIECE = r"[\p{L}\p{M}\p{N}]{1,4}"
 # Stands before a text's first piece and after its last.
 _BOUNDARY = ""
-_CALIBRATION_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -109,9 +108,9 @@ def score_toxicity(
     """Return `doc_id, log_ratio, score` for each row of `docs`; `score` is the chance of toxic.
 
     `labels` has `doc_id, toxic` (0 or 1) for the documents to learn from, of which a fixed sample
-    of at most `max_labelled` is used. Equal texts count once. Four fifths train the models, and
-    the rest calibrate the score, or all do if that rest lacks a class. A model of up to
-    `broadcast_terms` terms is broadcast and a larger one is joined, with the same result.
+    of at most `max_labelled` is used. Equal texts count once. The same texts calibrate the score,
+    as the discounts leave a model nothing of any single one. A model of up to `broadcast_terms`
+    terms is broadcast and a larger one is joined, with the same result.
 
     A null text is scored as an empty one, and long texts are scored whole. Repeated rows and rows
     with a null id each get their score. Null labels are ignored, and of conflicting ones toxic
@@ -119,25 +118,25 @@ def score_toxicity(
     are ignored, and an empty table gives no rows.
     """
     examples = settle(_examples(docs, labels, max_labelled))
-    model = _fit(docs, examples.where(~F.col("calibrates")), smoothing)
+    model = _fit(docs, examples, smoothing)
     ratios = settle(model.per_piece(docs, broadcast_terms))
-    score = _calibrated_score(ratios.join(F.broadcast(examples), "key").dropDuplicates(["key"]))
+    scored_examples = ratios.join(F.broadcast(examples), "key").dropDuplicates(["key"])
+    score = _calibrated_score(scored_examples, model.base)
     return ratios.select("key.doc_id", "log_ratio", score.alias("score"))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
-    """Return `key, toxic, size, calibrates` for at most `max_labelled` distinct texts."""
+    """Return `key, toxic, size` for at most `max_labelled` distinct texts."""
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     texts = docs.select(text_key(), "doc_id", (F.octet_length(whole_text()) + 1).alias("size"))
-    sample = (
+    return (
         texts.join(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
         .groupBy(F.col("key.content").alias("content"))
         .agg(F.min("key").alias("key"), F.max("toxic").alias("toxic"), F.max("size").alias("size"))
         .orderBy("content")
         .limit(max_labelled)
+        .drop("content")
     )
-    fold = F.pmod("content", F.lit(_CALIBRATION_FOLDS))
-    return sample.select("key", "toxic", "size", (fold == 0).alias("calibrates"))
 
 
 def _pieces() -> Column:
@@ -256,13 +255,15 @@ def _fit(docs: DataFrame, examples: DataFrame, smoothing: Smoothing) -> Likeliho
     return LikelihoodRatio(round(base, 9), settle(terms))
 
 
-def _calibrated_score(examples: DataFrame) -> Column:
+def _calibrated_score(examples: DataFrame, base: float) -> Column:
     """Return the chance of toxic for a `log_ratio`, as the scored examples show it."""
-    known = examples.select("log_ratio", "toxic", "calibrates").toArrow()
+    # Ordinary texts crowd at the base and toxic ones trail far above. The root evens that out, so
+    # that a few extreme texts do not decide where the curve rises.
+    excess = F.col("log_ratio") - base
+    evidence = F.signum(excess) * F.sqrt(F.abs(excess))
+    known = examples.select(evidence.alias("evidence"), "toxic").toArrow()
     known = known.sort_by([(name, "ascending") for name in known.column_names])
-    ratios, toxic, fresh = (column.to_numpy() for column in known.columns)
+    amounts, toxic = (column.to_numpy() for column in known.columns)
     if toxic.all() or not toxic.any():
         return F.lit(float(toxic.any()))
-    if toxic[fresh].any() and not toxic[fresh].all():
-        ratios, toxic = ratios[fresh], toxic[fresh]
-    return Calibration.fit(ratios, toxic).of_column(F.col("log_ratio"))
+    return Calibration.fit(amounts, toxic).of_column(evidence)
