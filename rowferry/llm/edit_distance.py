@@ -1,4 +1,4 @@
-"""Edit distance up to a small bound, and a cheap lower bound on it, as column expressions."""
+"""Edit distance up to a small bound, and cheap tests that rule it out, as column expressions."""
 
 from __future__ import annotations
 
@@ -94,5 +94,22 @@ def may_be_within(left_tally: Column, right_tally: Column, max_edits: int) -> Co
     return F.bit_count(left_tally.bitwiseXOR(right_tally)) <= 2 * max_edits
 
 
+def strand_hashes(text: Column, max_edits: int) -> Column:
+    """Return hashes of which two texts within `max_edits` share at least one.
+
+    A strand is what is left of the text when only one of 2 * `max_edits` + 1 classes of characters
+    is kept. An edit changes at most two strands.
+    """
+    classes = 2 * max_edits + 1
+
+    def hashes(codes: Column) -> Column:
+        return F.transform(
+            indexes(F.lit(classes)),
+            lambda kept: F.xxhash64(kept, F.filter(codes, lambda code: code % classes == kept)),
+        )
+
+    return let(_code_points(text), hashes)
+
+
 def _code_points(text: Column) -> Column:
     return F.when(text != "", F.transform(F.split(text, ""), F.ascii)).otherwise(F.array())

@@ -5,7 +5,8 @@ may differ in t edits is cut into t + 1 segments, of which any partner must hold
 segments are indexed with the line's length, and each line probes the few substrings at which a
 segment of an equally long or slightly shorter line could lie.
 
-Until a line is known to share a segment, only its hashes are shuffled.
+Until a line is known to share a segment, only its hashes are shuffled. A segment that very many
+lines share, such as a stock opening, is split by a second key that partners are sure to share too.
 """
 
 from __future__ import annotations
@@ -17,7 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.once import computed_once, let
-from rowferry.llm.edit_distance import MAX_EDITS, banded_distance, character_tally, may_be_within
+from rowferry.llm.edit_distance import (
+    MAX_EDITS,
+    banded_distance,
+    character_tally,
+    may_be_within,
+    strand_hashes,
+)
 from rowferry.llm.expressions import quotient
 from rowferry.llm.frames import document, settle, text_key, unpack
 from rowferry.operators.linking import connected_components
@@ -56,8 +63,8 @@ def dedup_lines(
     The first is the earliest line of the document with the smallest id. Added are `n_lines`, the
     `n_exact_repeats` and `n_near_repeats` removed, and two columns on the lines whose exact
     wording first occurs here: their `n_links`, and as `near_repeats` each removed one's `line_no`,
-    from 0, with the `first_doc_id` and `first_line_no` of its kind. Lines that share a segment are
-    compared in blocks of about `block_lines`, which changes no result.
+    from 0, with the `first_doc_id` and `first_line_no` of its kind. More than `block_lines` that
+    share a segment are split up before they are compared, which changes no result.
 
     Blank lines stay and are not counted. A null text stays null, and long texts and lines are
     compared whole. Rows with the same id and text are one document, and each gets its result. A
@@ -163,7 +170,7 @@ def _links(docs: DataFrame, lines: DataFrame, tolerance: Tolerance, block_lines:
     """Return the pairs `node, parent` of distinct lines that are within the tolerance."""
     meetings = settle(_meetings(lines, block_lines))
     contents = settle(_contents(docs, lines.join(meetings, "line", "left_semi")))
-    pairs = _candidates(meetings.join(contents.select("line", "tally"), "line"), tolerance)
+    pairs = _candidates(settle(_thinned(meetings, contents, tolerance)), tolerance, block_lines)
     for end in ("node", "parent"):
         texts = contents.select(F.col("line").alias(end), F.col("content").alias(f"{end}_text"))
         pairs = pairs.join(texts, end)
@@ -174,13 +181,13 @@ def _links(docs: DataFrame, lines: DataFrame, tolerance: Tolerance, block_lines:
 
 
 def _meetings(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Return `segment, block, line, owns` for the lines that own or probe a segment with others."""
+    """Return `segment, line, owns, crowded` for lines that own or probe a segment with others."""
     owned = lines.select(F.explode("segments").alias("segment"), "line", F.lit(True).alias("owns"))
     probes = lines.select(F.explode("probes").alias("segment"), "line", F.lit(False).alias("owns"))
     visits = owned.union(settle(probes.join(owned, "segment", "left_semi")))
     shared = settle(visits.groupBy("segment").count().where(F.col("count") > 1))
-    block = F.pmod(F.xxhash64("line"), F.ceil(F.col("count") / block_lines))
-    return visits.join(shared, "segment").select("segment", block.alias("block"), "line", "owns")
+    crowded = (F.col("count") > block_lines).alias("crowded")
+    return visits.join(shared, "segment").select("segment", "line", "owns", crowded)
 
 
 def _contents(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -202,18 +209,34 @@ def _contents(docs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(meetings: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _thinned(meetings: DataFrame, contents: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Return `segment, line, owns, tally`, with each crowded segment split by strands."""
+    in_crowds = contents.join(meetings.where("crowded"), "line", "left_semi")
+    strands = strand_hashes(F.col("content"), tolerance.max_edits).alias("strands")
+    return (
+        meetings.join(contents.select("line", "tally"), "line")
+        .join(in_crowds.select("line", strands), "line", "left")
+        .withColumn("strand", F.explode_outer(F.when(F.col("crowded"), F.col("strands"))))
+        .select(F.xxhash64("segment", "strand").alias("segment"), "line", "owns", "tally")
+    )
+
+
+def _candidates(meetings: DataFrame, tolerance: Tolerance, block_lines: int) -> DataFrame:
     """Return the pairs that meet at a segment and have nearly the same characters.
 
-    A crowded segment is worked off block against block by many tasks, and a pair becomes a row
-    only once its tallies have passed.
+    A segment that is still crowded is worked off block against block by many tasks, and a pair
+    becomes a row only once its tallies have passed.
     """
-    member = F.struct("line", "tally")
-    blocks = meetings.groupBy("segment", "block").agg(
-        F.collect_list(member).alias("visitors"),
-        F.collect_list(F.when(F.col("owns"), member)).alias("owners"),
+    size, member = F.col("size"), F.struct("line", "tally")
+    counted = [F.count("*").alias("size")]
+    sized = join_group_summary(meetings, ["segment"], counted, spread_by="line", having=size > 1)
+    block = F.pmod(F.xxhash64("line"), F.ceil(size / block_lines)).alias("block")
+    blocks = settle(
+        sized.groupBy("segment", block).agg(
+            F.collect_list(member).alias("visitors"),
+            F.collect_list(F.when(F.col("owns"), member)).alias("owners"),
+        )
     )
-    blocks = settle(blocks)
     tiles = blocks.drop("owners").join(
         blocks.select("segment", F.col("block").alias("owner_block"), "owners"), "segment"
     )

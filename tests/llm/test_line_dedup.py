@@ -9,7 +9,12 @@ from os.path import commonprefix
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry.llm.edit_distance import banded_distance, character_tally, may_be_within
+from rowferry.llm.edit_distance import (
+    banded_distance,
+    character_tally,
+    may_be_within,
+    strand_hashes,
+)
 from rowferry.llm.line_dedup import Tolerance, dedup_lines
 from rowferry.llm.queries import deduplicated_lines
 from tests.llm.corpus import components, corpus, odd_docs, prose, texts, with_clashes
@@ -64,13 +69,14 @@ def brute_force(pages, tolerance):
 
 
 @pytest.mark.parametrize("max_edits", [1, 2, 5, 14])
-def test_the_banded_distance_is_exact_and_the_tally_never_rules_out_a_match(spark, max_edits):
+def test_the_banded_distance_is_exact_and_no_cheap_test_rules_out_a_match(spark, max_edits):
     chance, pairs = random.Random(max_edits), [("", ""), ("", "a"), ("ab", ""), ("a" * 90, "a")]
     for alphabet in ["ab", "abc😀é \0"] * 200:
         text = "".join(chance.choices(alphabet, k=chance.choice([1, 3, 8, 20, 70])))
         pairs.append((text, edited(text, chance.randint(0, 3 * max_edits), alphabet, chance)))
     a, b = F.col("a"), F.col("b")
     possible = may_be_within(character_tally(a), character_tally(b), max_edits)
+    possible &= F.arrays_overlap(strand_hashes(a, max_edits), strand_hashes(b, max_edits))
     table = frame(spark, pairs, "a string, b string")
     measured = table.select(a, b, banded_distance(a, b, max_edits), possible)
     for x, y, found, allowed in tuples(measured):
