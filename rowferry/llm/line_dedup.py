@@ -211,7 +211,7 @@ def _contents(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _thinned(meetings: DataFrame, contents: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Return `segment, line, owns, tally`, with each crowded segment split by strands."""
-    in_crowds = contents.join(meetings.where("crowded"), "line", "left_semi")
+    in_crowds = contents.join(meetings.where("crowded").select("line").distinct(), "line")
     strands = strand_hashes(F.col("content"), tolerance.max_edits).alias("strands")
     return (
         meetings.join(contents.select("line", "tally"), "line")
