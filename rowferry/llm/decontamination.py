@@ -8,7 +8,8 @@ whatever the document's length.
 Items are partitioned by their number of shingles, in powers of two. Each partition gets the
 shortest bottom-k sketch of which a containing document must have two values, even if it lacks as
 much as the partition's largest item allows. The search therefore misses nothing. Its candidates
-are verified on the shingles themselves.
+are verified on the shingles themselves. A sieve keeps the other documents' texts out of that join,
+so they pass from the scan to the result without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.once import computed_once, let
 from rowferry.llm.expressions import plain_words, whole_text, windows
 from rowferry.llm.frames import document, join_spread, settle, text_key, unpack
+from rowferry.llm.sieve import sift
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -75,20 +77,24 @@ def _matched(
         return rows.join(F.broadcast(table), on) if fits else join_spread(rows, table, [on], "key")
 
     index = items.select("item", "min_hits", F.explode("sketch").alias("hash"))
-    candidates = (
+    candidates = settle(
         look_up(_document_sketches(docs, partitions, width), index, "hash")
         .groupBy("key", "item", "min_hits")
         .agg(F.count_distinct("hash").alias("hits"))
         .where(F.col("hits") >= F.col("min_hits"))
     )
     suspects = (
-        look_up(settle(candidates), items.select("item", "item_id", "shingles"), "item")
+        look_up(candidates, items.select("item", "item_id", "shingles"), "item")
         .groupBy("key")
         .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
     )
-    rows = docs.select(text_key(), document()).join(suspects, "key", "left")
+    rows, cleared = sift(docs.select(text_key(), document()), F.col("key.doc_id"), candidates)
     matches = _verified(F.col("document.text"), F.col("items"), width, threshold)
-    return rows.select("document", computed_once(matches).alias("matches"))
+    return (
+        rows.join(suspects, "key", "left")
+        .select("document", computed_once(matches).alias("matches"))
+        .union(cleared.select("document", F.array()))
+    )
 
 
 def _shingles(text: Column, width: int, hashed: bool = False) -> Column:

@@ -4,9 +4,11 @@ import random
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from rowferry.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_contamination
 from rowferry.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
+from rowferry.session import default_settings, materialize
 from tests.llm.corpus import corpus, odd_docs, prose, texts, with_clashes
 from tests.support import assert_rows, frame, run_sql, tuples
 
@@ -67,6 +69,17 @@ def test_odd_documents_and_odd_items(spark):
     assert_rows(kept.select("doc_id", "matches"), ((doc_id, "matches") for doc_id in ids))
 
 
+def test_clean_documents_stay_in_their_tasks(spark):
+    docs = texts(spark, [prose(n, 20) for n in range(200)]).repartition(7)
+    docs = materialize(docs.withColumn("origin", F.spark_partition_id()))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_contaminated(docs, benchmark(spark, [(1, prose(0, 20))]))
+        tasks = kept.withColumn("task", F.spark_partition_id()).groupBy("task", "origin").count()
+        moves = tuples(tasks)
+    assert len(moves) == len({task for task, _, _ in moves}) == 7
+    assert sum(count for _, _, count in moves) == 199
+
+
 def test_empty_tables(spark):
     assert_rows(find_contamination(corpus(spark, []), benchmark(spark, [(1, prose(1, 9))])), [])
     assert_rows(drop_contaminated(corpus(spark, odd_docs(9)), benchmark(spark, [])), odd_docs(9))
