@@ -3,16 +3,21 @@
 A list is a log of changes, `entry, action, category, effective_at`. An entry is a host, which
 covers its subdomains, with an optional path, which covers what lies below it. The action is
 `block`, `allow` or `remove`, and holds until the entry's next change.
+
+The as-of join merges an entry's intervals and the captures it covers into one history, in which
+each capture looks back to the nearest interval. No capture is ever paired with several intervals
+of one entry, and a long history is shared out among many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.arrays import indexes
 from rowferry.functions.once import let
 from rowferry.llm.frames import join_spread, settle
+from rowferry.operators.timeline import Timeline, following, previous
 
 # Of changes to one entry at the same moment, the one named last here wins.
 ACTIONS = ("remove", "allow", "block")
@@ -29,8 +34,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     """Return `entry, action, category, valid_from, valid_to` for each time an entry was in force.
 
     An interval includes its start but not its end, which is null while it lasts. Changes without
-    a host, a time or a known action are ignored, and repeated ones count once. An entry's changes
-    are ordered day by day, so that no task has to sort all of a busy one.
+    a host, a time or a known action are ignored, and repeated ones count once.
     """
     precedence = F.array_position(F.lit(list(ACTIONS)), F.col("action")).alias("precedence")
     distinct = settle(
@@ -43,14 +47,10 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         .where(F.isnotnull("valid_from") & (F.col("change.precedence") > 0))
         .groupBy("entry", "valid_from")
         .agg(F.max("change").alias("change"))
-        .withColumn("day", F.to_date("valid_from"))
     )
-    days = distinct.groupBy("entry", "day").agg(F.min("valid_from").alias("opening"))
-    next_day = F.lead("opening").over(Window.partitionBy("entry").orderBy("day"))
-    same_day = F.lead("valid_from").over(Window.partitionBy("entry", "day").orderBy("valid_from"))
+    history = Timeline(["entry"], ["valid_from"])
     return (
-        distinct.join(days.withColumn("next_opening", next_day), ["entry", "day"])
-        .withColumn("valid_to", F.coalesce(same_day, "next_opening"))
+        history.scan(history.split(distinct), valid_to=following(F.col("valid_from")))
         .select("entry", "change.action", "change.category", "valid_from", "valid_to")
         .where(F.col("action") != "remove")
     )
@@ -74,20 +74,22 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     host_depth, path_depth = intervals.agg(F.max("depth.host"), F.max("depth.path")).first()
 
     rows = captures.select("page_id", F.struct("url", "fetched_at").alias("fetch"))
-    fetched_at, day = F.col("fetch.fetched_at"), F.col("day")
-    covering = _covering_entries("fetch.url", host_depth or 0, path_depth or 0)
-    probes = settle(rows.select("fetch").distinct()).select(
-        "fetch", F.to_date(fetched_at).alias("day"), F.explode(covering).alias("entry")
+    fetches = settle(
+        rows.select("fetch")
+        .where(F.isnotnull("fetch.fetched_at"))
+        .distinct()
+        .withColumn("fetch_no", F.monotonically_increasing_id())
+        .withColumn("entries", _covering_entries("fetch.url", host_depth or 0, path_depth or 0))
+    )
+    probes = fetches.select(
+        F.explode("entries").alias("entry"), F.col("fetch.fetched_at").alias("at"), "fetch_no"
     )
-    # A capture is compared only with the intervals that touch its day, not with all of its entry.
-    touching = day.between(F.to_date("valid_from"), F.coalesce(F.to_date("valid_to"), day))
-    daily = probes.select("entry", "day").distinct().join(intervals, "entry").where(touching)
-    has_ended = F.coalesce(F.col("valid_to") <= fetched_at, F.lit(False))
     rulings = (
-        join_spread(probes, daily, ["entry", "day"], spread_by="fetch")
-        .where((F.col("valid_from") <= fetched_at) & ~has_ended)
-        .groupBy("fetch")
+        _in_force(probes, intervals)
+        .groupBy("fetch_no")
         .agg(F.max(F.struct("depth", "action", "entry", "category", "valid_from")).alias("ruling"))
+        .join(fetches, "fetch_no")
+        .select("fetch", "ruling")
     )
     return join_spread(rows, rulings, ["fetch"], spread_by="page_id", how="left").select(
         "page_id",
@@ -99,6 +101,25 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Return `fetch_no` and the interval for each probe `entry, at, fetch_no` that lies in one."""
+    # The number -1 puts an interval before the fetches of its first moment.
+    openings = intervals.select(
+        "entry",
+        F.col("valid_from").alias("at"),
+        F.lit(-1).alias("fetch_no"),
+        F.struct(*intervals.drop("entry").columns).alias("opened"),
+    )
+    history = Timeline(["entry"], ["at", "fetch_no"])
+    events = history.split(openings.unionByName(probes, allowMissingColumns=True))
+    has_ended = F.coalesce(F.col("latest.valid_to") <= F.col("at"), F.lit(False))
+    return (
+        history.scan(events, latest=previous(F.col("opened")))
+        .where(F.isnull("opened") & F.isnotnull("latest") & ~has_ended)
+        .select("fetch_no", "entry", "latest.*")
+    )
+
+
 def _labels(url: str) -> Column:
     return F.array_remove(F.split(F.lower(F.regexp_extract(url, _URL, 1)), r"\."), "")
 

@@ -3,6 +3,8 @@
 import random
 from urllib.parse import urlsplit
 
+from pyspark.sql import functions as F
+
 from rowferry.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from tests.llm.corpus import with_clashes
 from tests.support import assert_rows, at, frame
@@ -98,6 +100,33 @@ def test_verdicts_equal_a_replay_of_the_list(spark):
     assert_rows(judged, ((*capture, *verdict(*capture[1:])) for capture in fetched))
 
 
+def test_an_entry_that_changes_all_day_is_not_compared_with_every_capture(spark):
+    seconds = spark.range(80_000)
+    moment = F.timestamp_add("SECOND", "id", F.lit("2024-04-01").cast("timestamp_ntz"))
+    log = seconds.select(
+        F.lit("hot.example").alias("entry"),
+        F.lit(list(ACTIONS))[F.col("id") % 3].alias("action"),
+        F.lit("any").alias("category"),
+        moment.alias("effective_at"),
+    )
+    fetched = seconds.select(
+        F.col("id").alias("page_id"),
+        F.format_string("https://hot.example/%d", "id").alias("url"),
+        moment.alias("fetched_at"),
+    )
+    tally = judge_captures(fetched, log).groupBy(F.col("page_id") % 3, "blocked", "entry").count()
+    listed = [(1, False, "hot.example", 26_667), (2, True, "hot.example", 26_666)]
+    assert_rows(tally, [(0, False, None, 26_667), *listed])
+
+
+def test_a_list_may_be_dated_by_the_day(spark):
+    log = [("a.example", "block", "spam", at(DAY)), ("a.example", "remove", None, at(2 * DAY))]
+    dated = changes(spark, log).withColumn("effective_at", F.to_date("effective_at"))
+    minutes = {DAY - 1: False, DAY: True, 2 * DAY - 1: True, 2 * DAY: False}
+    fetched = captures(spark, [(minute, "http://a.example", at(minute)) for minute in minutes])
+    assert_rows(judge_captures(fetched, dated).select("page_id", "blocked"), minutes.items())
+
+
 def test_empty_tables(spark):
     log, capture = [("a.example", "block", "spam", at(0))], (1, "http://a.example", at(1))
     assert_rows(judge_captures(captures(spark, []), changes(spark, log)), [])
