@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from rowferry.session import default_settings, materialize, shuffle_partitions
 
@@ -36,10 +37,16 @@ def text_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("content")).alias("key")
 
 
-def row_key() -> Column:
-    """Return `key` as `text_key` does, but drawn from all columns."""
-    content = F.xxhash64(F.struct("*").cast("string"))
-    return F.struct("doc_id", content.alias("content")).alias("key")
+def row_key(docs: DataFrame) -> Column:
+    """Return `key` as `text_key` does, but drawn from all columns of `docs`."""
+    parts = []
+    for field in docs.schema:
+        column = F.col("`" + field.name.replace("`", "``") + "`")
+        # The hash skips a null, and the text of a nested value does not show where its items end.
+        parts += [F.isnull(column), column.cast("string")]
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            parts.append(F.to_json(column))
+    return F.struct("doc_id", F.xxhash64(*parts).alias("content")).alias("key")
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def shuffle_within_sources(docs: DataFrame, size: Column, seed: int) -> DataFram
     `total`. Identical rows are numbered first, so that each gets a draw of its own.
     """
     part = F.spark_partition_id().alias("part")
-    rows = settle(docs.select(row_key(), "source", size.cast("long").alias("size"), part))
+    rows = settle(docs.select(row_key(docs), "source", size.cast("long").alias("size"), part))
     copies = with_running_total(rows, F.lit(1), F.col("part"), ["part"], group="key")
     draw = uniform(seed, "key", "before").alias("draw")
     drawn = settle(copies.select("key", "source", "size", draw))
@@ -85,7 +85,7 @@ def arrange(docs: DataFrame, places: DataFrame) -> DataFrame:
     target = F.least(F.floor(F.col("progress") * ranges), F.lit(ranges - 1)).cast("int")
     wanted = places.groupBy("key", target.alias("range")).agg(F.collect_list("place").alias("all"))
     return (
-        docs.select(row_key(), document())
+        docs.select(row_key(docs), document())
         .dropDuplicates(["key"])
         .join(wanted, "key")
         .repartitionById(ranges, "range")

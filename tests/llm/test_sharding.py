@@ -73,6 +73,21 @@ def test_odd_rows_are_all_placed_and_extra_columns_survive(spark):
     assert_even_and_gapless(tuples(sharded.select("shard", "slot")), 40)
 
 
+def test_rows_that_merely_print_alike_stay_apart(spark):
+    rows = [
+        (1, None, "web", None),
+        (1, "null", "web", None),
+        (1, "web", None, None),
+        (2, "a, b", "c", None),
+        (2, "a", "b, c", None),
+        (3, "a", "web", ["x, y"]),
+        (3, "a", "web", ["x", "y"]),
+    ]
+    docs = frame(spark, rows, "doc_id long, text string, source string, tags array<string>")
+    placed = tuples(shard_documents(docs, 2).drop("shard", "slot"))
+    assert sorted(placed, key=repr) == sorted(rows, key=repr)
+
+
 def test_an_empty_table_gives_no_rows_and_no_shards_is_refused(spark):
     assert_rows(shard_documents(corpus(spark, []), 3), [])
     with pytest.raises(ValueError, match="n_shards"):
