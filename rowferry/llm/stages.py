@@ -6,7 +6,8 @@ into an empty one. Each operator's docstring says what becomes of nulls, ties an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from rowferry.llm.queries import N_SHARDS
 from rowferry.llm.sharding import shard_documents
 from rowferry.llm.simhash import drop_near_duplicates
 from rowferry.session import scratch_dir
+from rowferry.storage import Folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -57,15 +59,42 @@ def run_stages(
     data_dir: str,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Pass the table `documents` through the stages, and return what the last one wrote.
+    """Run `write_stages`, by default into scratch space, and return what the last stage wrote."""
+    output_dir = output_dir or scratch_dir(spark, "corpus")
+    *_, (_, docs) = write_stages(spark, stages, data_dir, output_dir)
+    return docs
 
-    Each stage is written as Parquet to a new folder of its name, under `output_dir` or else in
-    the shared scratch space, and is read from there by the next.
+
+def write_stages(
+    spark: SparkSession,
+    stages: Sequence[tuple[str, Stage]],
+    data_dir: str,
+    output_dir: str,
+    resume: bool = False,
+) -> Iterator[tuple[str, DataFrame]]:
+    """Pass the table `documents` through the stages, and yield each one's path and rows.
+
+    Each stage is written as Parquet to a new folder of its name, and is read from there by the
+    next. With `resume`, the leading stages that an earlier run on the same input finished are only
+    read. Any other finished stage is an error, since it may stem from other rows. What a stopped
+    run left half written stays, and the stage goes to `<name>-attempt-2` instead.
     """
-    output_dir = output_dir or scratch_dir(spark, "corpus")
-    docs = table(spark, data_dir, "documents")
+    output, docs = Folder(spark, output_dir), table(spark, data_dir, "documents")
     for name, stage in stages:
-        result = stage(spark, docs, data_dir)
-        result.write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
-    return docs
+        path, is_finished = _attempt(output, name)
+        if is_finished and not resume:
+            raise FileExistsError(path)
+        if not is_finished:
+            stage(spark, docs, data_dir).write.parquet(path)
+            resume = False
+        docs = spark.read.parquet(path)
+        yield path, docs
+
+
+def _attempt(output: Folder, name: str) -> tuple[str, bool]:
+    """Return the path of a stage's finished attempt, or else of its next, and which it is."""
+    for number in count(1):
+        entry = name if number == 1 else f"{name}-attempt-{number}"
+        is_finished = output.holds(f"{entry}/_SUCCESS")
+        if is_finished or not output.holds(entry):
+            return output.child(entry), is_finished
