@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.llm import stages
+from rowferry.session import build_session
 
 STAGES: list[tuple[str, stages.Stage]] = [
     ("quality_rules", stages.clean),
@@ -18,3 +22,21 @@ STAGES: list[tuple[str, stages.Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the table `documents` in `sf_dir`, and return the sharded corpus."""
     return stages.run_stages(spark, STAGES, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line, and print how many rows each one hands on."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="gets one folder for each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages already finished")
+    options = parser.parse_args(arguments)
+    try:
+        for path, docs in stages.write_stages(build_session(), STAGES, **vars(options)):
+            print(f"{docs.count():>15,} rows in {path}", flush=True)
+    except FileExistsError as taken:
+        parser.error(f"{taken} is from an earlier run; resume that run, or name a new folder")
+
+
+if __name__ == "__main__":
+    main()
