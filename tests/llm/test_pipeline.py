@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rowferry.llm.stages import run_stages
+from rowferry.llm.stages import run_stages, write_stages
 from tests.llm.corpus import corpus, odd_docs, prose, with_clashes
-from tests.support import assert_rows, frame, tuples
+from tests.support import Crash, assert_rows, crash, frame, tuples, write_files
 
 ITEM = prose("item", 20)
 
@@ -55,5 +55,41 @@ def test_later_stages_also_take_rows_that_cleaning_would_have_rejected(spark, tm
     assert apply(spark, docs, data_dir).count() == expected
 
 
+def without(doc_id):
+    return lambda spark, docs, data_dir: docs.where(F.col("doc_id") != doc_id)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path):
+    data_dir = data_dir_with(spark, tmp_path, [(n, "text", "web") for n in range(4)])
+
+    def run(*steps, names="abc", resume=False):
+        stages = list(zip(names, steps, strict=False))
+        return list(write_stages(spark, stages, data_dir, str(tmp_path / "out"), resume))
+
+    with pytest.raises(Crash):
+        run(without(0), crash)
+    write_files(tmp_path, {"out/b/part-0.parquet": b"a made-up, half-written file"})
+    with pytest.raises(FileExistsError):
+        run(without(0), without(1))
+    written = run(crash, without(1), without(2), resume=True)
+    assert [path.rsplit("/", 1)[1] for path, _ in written] == ["a", "b-attempt-2", "c"]
+    assert_rows(run(crash, crash, crash, resume=True)[-1][1].select("doc_id"), [(3,)])
+    assert (tmp_path / "out/b/part-0.parquet").exists()
+    with pytest.raises(FileExistsError, match="out/c"):
+        run(crash, without(3), crash, names="axc", resume=True)
+
+
+def test_the_command_line_reports_each_stage(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    data_dir = data_dir_with(spark, tmp_path, [(1, prose(1, 40), "web"), (2, "", "web")])
+    arguments = [data_dir, str(tmp_path / "out")]
+    for more in ([], ["--resume"]):
+        corpus_pipeline.main(arguments + more)
+        assert capsys.readouterr().out.strip() == f"1 rows in file:{tmp_path}/out/quality_rules"
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, data_dir_with(spark, tmp_path, [])), [])
