@@ -87,8 +87,7 @@ def scalar_field(
 def object_members(messages: DataFrame, layout: Sequence[str]) -> DataFrame:
     """Add `names`, an object's top-level keys as they come, and the `kinds` of their values.
 
-    Both are null if there is no object. A repeated key is listed each time, and a key of more
-    than `LONGEST_KEY` characters by that many.
+    Both are null if there is no object. A repeated key is listed each time.
     """
     is_usual, marked = F.col("is_usual"), F.col("_marked")
     parsed = (
@@ -97,7 +96,10 @@ def object_members(messages: DataFrame, layout: Sequence[str]) -> DataFrame:
         .withColumn("_frame", _framed(marked, _flattened(marked), _TEXT_MAP, seal_key=""))
     )
     members = _unframed(seal_key="")
-    names = F.transform(F.map_keys(members), lambda key: F.substr(key, F.lit(2)))
+    may_be_shortened = members.isNotNull() & (F.length("value") > LONGEST_KEY)
+    names = F.when(may_be_shortened, _whole_keys(utf8_text(F.col("value")))).otherwise(
+        F.transform(F.map_keys(members), lambda key: F.substr(key, F.lit(2)))
+    )
     kinds = F.transform(F.map_values(members), _kind)
     return parsed.select(
         *messages.columns,
@@ -150,6 +152,13 @@ def _shorten_keys(text: Column) -> Column:
     return F.regexp_replace(text, rf'\G({others}"{head}){tail}', '$1"')
 
 
+def _whole_keys(text: Column) -> Column:
+    """Read a well-formed object's keys as string values, which may be of any length."""
+    next_key = rf'\G(?:[^"]++|"{_STRING}"(?!\s*+:))*+("{_STRING}")'
+    written = F.array_join(F.regexp_extract_all(_flattened(text), F.lit(next_key), 1), ",")
+    return F.from_json(F.concat(F.lit("["), written, F.lit("]")), "array<string>", _STRICT)
+
+
 def _flattened(text: Column) -> Column:
     """Turn each array or object within a well-formed object into a string of its own text."""
 

@@ -148,6 +148,18 @@ def test_no_depth_and_no_length_of_key_makes_a_message_invalid(spark):
     assert_rows(kinds, [("array",), ("array",), ("number",), ("object",)])
 
 
+def test_keys_of_any_length_are_named_in_full(spark):
+    long = 'k"\n😀' * 20_000
+    objects = [
+        {long + "a": 1, long + "b": {"inner": [long]}, "last": '": x'},
+        {"id": long, "": None},
+    ]
+    values = [json.dumps(members, separators=(" , ", " : ")).encode() for members in objects]
+    values += [b"{" + b" " * 20_000 + b"}", values[0][:-1]]
+    found = object_members(numbered(spark, values), FIELDS).select("number", "names")
+    assert [names for _, names in sorted(tuples(found))] == [*map(list, objects), [], None]
+
+
 def test_a_repair_never_guesses(spark):
     amounts = [b"30.0", b'"30.00"', b"1e5", b"3.5", b'"30."', b"30"]
     messages = numbered(spark, [USUAL.replace(b'"3"', amount) for amount in amounts])
