@@ -59,18 +59,20 @@ def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
-def repeated_exports(blocks: DataFrame, checksums: DataFrame, columns: Sequence[str]) -> DataFrame:
+def repeated_exports(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Find the files that repeat records of earlier files, as retried exports do.
 
-    Records are compared by a SHA-256 digest of `columns`. `checksums` has each CSV file's
-    `object_key, last_modified` and a `checksum` of its bytes.
+    Records are compared by a SHA-256 digest of `columns`. The blocks, which are read once, must
+    carry a `checksum` of their file's bytes.
 
     Returns `object_key, record_count, repeated_records`, the earliest file that it
     `repeats_from`, and whether it `is_copy` of an earlier file.
     """
     file = F.struct("last_modified", "object_key").alias("file")
     digest = F.unhex(F.sha2(F.to_json("record"), 256)).alias("digest")
-    held = materialize(bind_records(blocks, columns).groupBy(digest, file).count())
+    checksum = F.when(F.col("record_no") == 1, F.col("checksum")).alias("checksum")
+    records = bind_records(blocks, columns, carry=["checksum"])
+    held = materialize(records.groupBy(digest, file, checksum).count())
     sizes = held.groupBy("file").agg(F.sum("count").alias("record_count"))
     repeats = (
         _seen_in_earlier_file(held, "digest")
@@ -80,7 +82,7 @@ def repeated_exports(blocks: DataFrame, checksums: DataFrame, columns: Sequence[
             F.min("first_file")["object_key"].alias("repeats_from"),
         )
     )
-    copies = _seen_in_earlier_file(materialize(checksums.select(file, "checksum")), "checksum")
+    copies = _seen_in_earlier_file(held.select("file", "checksum").dropna(), "checksum")
     joined = sizes.join(repeats, "file").join(copies, "file", "left")
     is_copy = F.col("checksum").isNotNull().alias("is_copy")
     return joined.select(
@@ -108,7 +110,7 @@ def audit_ledger(ledger: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def _seen_in_earlier_file(holdings: DataFrame, value: str) -> DataFrame:
-    """Of rows unique per `value` and `file`, keep all but each value's `first_file`."""
+    """Keep the rows whose `value` an earlier `file` holds too, and add its `first_file`."""
     measures = [F.min("file").alias("first_file"), F.count("*").alias("files")]
     shared = join_group_summary(holdings, [value], measures, "file", having=F.col("files") > 1)
     return shared.where(F.col("file") != F.col("first_file"))

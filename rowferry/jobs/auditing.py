@@ -26,6 +26,7 @@ from rowferry.jobs.snapshot import EMPLOYEES, landed_blocks, landed_files, table
 from rowferry.operators.csv_records import bind_records
 from rowferry.operators.json_objects import parse_objects
 from rowferry.plans.export import EXPORT_INTERVAL
+from rowferry.sources.csv_blocks import blocks_from_objects
 from rowferry.sources.csv_blocks import headers_from_objects
 
 _LOOKBACK_MINUTES = (0, 2, 10, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
@@ -139,8 +140,8 @@ FROM placed GROUP BY names, wanted, places
 
 def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that repeat records of earlier files, and those that are whole copies."""
-    checksums = landed_files(spark, data_dir).withColumn("checksum", F.sha2("content", 256))
-    return landing.repeated_exports(landed_blocks(spark, data_dir), checksums, EMPLOYEES.columns)
+    files = landed_files(spark, data_dir).withColumn("checksum", F.sha2("content", 256))
+    return landing.repeated_exports(blocks_from_objects(files, ["checksum"]), EMPLOYEES.columns)
 
 
 REPEATED_EXPORTS_SQL = f"""

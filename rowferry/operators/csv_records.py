@@ -37,11 +37,14 @@ def unreadable_files(blocks: DataFrame) -> DataFrame:
     return blocks.where(F.col("problem").isNotNull()).select("object_key", "problem")
 
 
-def bind_records(blocks: DataFrame, columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
+def bind_records(
+    blocks: DataFrame, columns: Sequence[str], keep_empty: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Return one row per record: its origin, the text struct `record`, and `surplus_fields`.
 
     `surplus_fields` is the record's number of fields minus its header's. With `keep_empty`, a
     block without records gives one row with a null `record_no`, for its `problem` and `has_header`.
+    `carry` names further columns that each record takes over from its block.
     """
     positions = F.array(*(_last_position(F.lit(name)) for name in columns))
     fields, places = F.col("fields"), F.col("positions")
@@ -53,6 +56,7 @@ def bind_records(blocks: DataFrame, columns: Sequence[str], keep_empty: bool = F
         (F.array_size("fields") - F.col("width")).alias("surplus_fields"),
         "problem",
         F.col("width").isNotNull().alias("has_header"),
+        *carry,
     )
 
 

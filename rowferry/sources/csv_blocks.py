@@ -17,6 +17,7 @@ blocks of a large file are shared out among many tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +36,17 @@ _TASK_BYTES = 128 * 2**20
 _OPEN_COST_BYTES = 64 * 2**10
 
 
-def blocks_from_objects(objects: DataFrame) -> DataFrame:
+def blocks_from_objects(objects: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Read files held in a table as `object_key, last_modified, content`.
 
     The table is scanned once. Its blocks are then dealt out, so a large file busies all tasks.
+    `carry` names further columns that each block takes over from its file.
     """
     files = objects.withColumns(
         {"problem": F.lit(None).cast("string"), "first_record_no": F.lit(1).cast("bigint")}
     )
     tasks = shuffle_partitions(objects.sparkSession)
-    return _blocks(_runs(files).repartition(tasks))
+    return _blocks(_runs(files, carry).repartition(tasks), carry)
 
 
 def headers_from_objects(objects: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def _text() -> Column:
     return utf8_text(without_bom(F.col("content")))
 
 
-def _runs(pieces: DataFrame) -> DataFrame:
+def _runs(pieces: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Cut each `content` into the texts of its blocks."""
     text = F.col("text")
     described = pieces.withColumn("text", _text()).withColumns(
@@ -91,10 +93,10 @@ def _runs(pieces: DataFrame) -> DataFrame:
     )
     file = ("object_key", "last_modified", "problem", "header", "first_record_no")
     runs = F.posexplode_outer(record_runs(text, BLOCK_RECORDS)).alias("run_no", "run")
-    return described.select(*file, runs)
+    return described.select(*file, *carry, runs)
 
 
-def _blocks(runs: DataFrame) -> DataFrame:
+def _blocks(runs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     skipped = F.zeroifnull("run_no").cast("bigint") * BLOCK_RECORDS
     return runs.select(
         "object_key",
@@ -103,4 +105,5 @@ def _blocks(runs: DataFrame) -> DataFrame:
         split_fields(F.col("header")).alias("header"),
         (F.col("first_record_no") + skipped).alias("first_record_no"),
         split_records(F.coalesce("run", F.lit(""))).alias("records"),
+        *carry,
     )

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from rowferry.audits import landing
 from rowferry.jobs.catalog import JOBS
+from rowferry.session import materialize
 from tests.support import plan_of
 
 
@@ -38,6 +40,18 @@ def test_landed_contents_are_scanned_once(plan):
     assert sum("content#" in columns for columns in scans) == 1
 
 
+def test_records_and_checksums_come_from_one_scan(plan, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(landing, "materialize", store)
+    scans = re.findall(r"FileScan parquet \[([^]]*)]", plan("repeated_exports") + "".join(stored))
+    assert sum("content#" in columns for columns in scans) == 1
+
+
 @pytest.mark.parametrize("job", ["rows_to_json", "shape_items", "repair_rejected_messages"])
 def test_conversions_need_no_shuffle_and_no_python(plan, job):
     assert not re.search("Exchange|Python|Arrow|Pandas", plan(job))
