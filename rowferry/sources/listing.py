@@ -2,7 +2,8 @@
 
 Spark's own file listing is not used, because it gathers all names in one process and leaves out
 empty files and names that start with '_' or '.'. Here names stream from a folder straight into a
-shuffle, and all tasks share the work of looking up sizes and times.
+shuffle, and all tasks share the work of looking up sizes and times. On S3, if boto3 is installed,
+they also share the listing itself.
 """
 
 from __future__ import annotations
@@ -17,17 +18,19 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.session import cores
+from rowferry.sources.bucket import Bucket
 from rowferry.sources.task_files import Entry, map_entries, open_file_system
 
 LISTING = "object_key string, last_modified timestamp_ntz, size_bytes bigint"
 
-_FOUND = f"{LISTING}, is_folder boolean"
+_FOUND = f"{LISTING}, is_folder boolean, until string"
+_RANGES_PER_TASK = 4
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """List every file at any depth: `object_key, last_modified` (UTC) and `size_bytes`.
 
-    One task walks down until it has enough folders to deal out among the others.
+    One task walks down until it has enough folders, or ranges of keys, to deal out.
     """
     tasks = cores(spark)
     start = spark.range(1, numPartitions=1).selectExpr("'' AS object_key", "true AS is_folder")
@@ -39,35 +42,41 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
 def folder_entries(file_system: fs.FileSystem, path: str) -> Iterator[Entry]:
     """Yield each entry's `name` and `is_folder`, and its size and time if they come at no cost.
 
-    A mounted file system, and S3 where boto3 is installed, are read page by page. For other
-    stores Arrow offers only a folder's whole listing.
+    A mounted file system is read page by page. Elsewhere Arrow offers only a whole listing.
     """
     if file_system.type_name == "local":
         with suppress(FileNotFoundError), os.scandir(path) as found:
             yield from ({"name": entry.name, "is_folder": entry.is_dir()} for entry in found)
-    elif file_system.type_name == "s3" and find_spec("boto3"):
-        yield from _bucket_entries(path)
     else:
         for info in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
             yield {"name": info.base_name, "is_folder": not info.is_file} | _measures(info)
 
 
-def _bucket_entries(path: str) -> Iterator[Entry]:
+def _walk(root: str, tasks: int | None, entries: Iterable[Entry]) -> Iterator[Entry]:
+    """Pass files through and list what lies below the rest; given `tasks`, leave work for them."""
+    file_system, base = open_file_system(root)
+    if file_system.type_name == "s3" and find_spec("boto3"):
+        return _walk_bucket(base, tasks, entries)
+    return _walk_folders(file_system, base, tasks, entries)
+
+
+def _walk_bucket(base: str, tasks: int | None, entries: Iterable[Entry]) -> Iterator[Entry]:
     import boto3
 
-    bucket, _, prefix = f"{path}/".partition("/")
-    pages = boto3.client("s3").get_paginator("list_objects_v2")
-    for page in pages.paginate(Bucket=bucket, Prefix=prefix, Delimiter="/"):
-        for folder in page.get("CommonPrefixes", ()):
-            yield {"name": folder["Prefix"][len(prefix) : -1], "is_folder": True}
-        for file in page.get("Contents", ()):
-            measures = {"last_modified": file["LastModified"], "size_bytes": file["Size"]}
-            yield {"name": file["Key"][len(prefix) :], "is_folder": False} | measures
+    bucket = Bucket(boto3.client("s3"), base)
+    for entry in entries:
+        if not entry["is_folder"]:
+            yield entry
+        elif tasks:
+            yield from bucket.divide(tasks * _RANGES_PER_TASK)
+        else:
+            yield from bucket.files(entry["object_key"], entry["until"])
 
 
-def _walk(root: str, most_folders: int | None, entries: Iterable[Entry]) -> Iterator[Entry]:
-    """Pass files through and replace folders by what is below them; pass surplus folders on."""
-    file_system, base = open_file_system(root)
+def _walk_folders(
+    file_system: fs.FileSystem, base: str, most_folders: int | None, entries: Iterable[Entry]
+) -> Iterator[Entry]:
+    """Replace folders by what is below them, and pass on those beyond `most_folders`."""
     opened = 0
 
     def visit(entry: Entry) -> Iterator[Entry]:
