@@ -25,6 +25,7 @@ from rowferry.functions.once import computed_once
 from rowferry.llm.calibration import Calibration
 from rowferry.llm.expressions import whole_text
 from rowferry.llm.frames import join_spread, settle, text_key
+from rowferry.llm.ordering import with_rank
 
 _CLASSES = ("toxic", "ordinary")
 _PIECE = r"[\p{L}\p{M}\p{N}]{1,4}"
@@ -68,9 +69,9 @@ class LikelihoodRatio:
     base: float
     terms: DataFrame
 
-    def per_piece(self, docs: DataFrame, broadcast_terms: int) -> DataFrame:
+    def per_piece(self, docs: DataFrame, broadcast_rows: int) -> DataFrame:
         """Return `key, log_ratio`, the mean over a text's pieces, for each row of `docs`."""
-        fits = self.terms.count() <= broadcast_terms
+        fits = self.terms.count() <= broadcast_rows
 
         def look_up(rows: DataFrame, gram: str) -> DataFrame:
             terms = self.terms.toDF(gram, f"{gram}_weight")
@@ -103,14 +104,14 @@ def score_toxicity(
     labels: DataFrame,
     smoothing: Smoothing = Smoothing(),
     max_labelled: int = 1_000_000,
-    broadcast_terms: int = 1_000_000,
+    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Return `doc_id, log_ratio, score` for each row of `docs`; `score` is the chance of toxic.
 
     `labels` has `doc_id, toxic` (0 or 1) for the documents to learn from, of which a fixed sample
     of at most `max_labelled` is used. Equal texts count once. The same texts calibrate the score,
-    as the discounts leave a model nothing of any single one. A model of up to `broadcast_terms`
-    terms is broadcast and a larger one is joined, with the same result.
+    as the discounts leave a model nothing of any single one. The sample's keys and the model's
+    terms are each broadcast up to `broadcast_rows` and joined beyond, with the same result.
 
     A null text is scored as an empty one, and long texts are scored whole. Repeated rows and rows
     with a null id each get their score. Null labels are ignored, and of conflicting ones toxic
@@ -118,9 +119,10 @@ def score_toxicity(
     are ignored, and an empty table gives no rows.
     """
     examples = settle(_examples(docs, labels, max_labelled))
-    model = _fit(docs, examples, smoothing)
-    ratios = settle(model.per_piece(docs, broadcast_terms))
-    scored_examples = ratios.join(F.broadcast(examples), "key").dropDuplicates(["key"])
+    lookup = F.broadcast(examples) if examples.count() <= broadcast_rows else examples
+    model = _fit(docs.select(text_key(), "text").join(lookup, "key"), examples, smoothing)
+    ratios = settle(model.per_piece(docs, broadcast_rows))
+    scored_examples = ratios.join(lookup, "key").dropDuplicates(["key"])
     score = _calibrated_score(scored_examples, model.base)
     return ratios.select("key.doc_id", "log_ratio", score.alias("score"))
 
@@ -129,14 +131,14 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFram
     """Return `key, toxic, size` for at most `max_labelled` distinct texts."""
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     texts = docs.select(text_key(), "doc_id", (F.octet_length(whole_text()) + 1).alias("size"))
-    return (
+    distinct = settle(
         texts.join(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
         .groupBy(F.col("key.content").alias("content"))
         .agg(F.min("key").alias("key"), F.max("toxic").alias("toxic"), F.max("size").alias("size"))
-        .orderBy("content")
-        .limit(max_labelled)
-        .drop("content")
     )
+    # A limit would send up to `max_labelled` rows from every task to a single one.
+    ranked = with_rank(distinct, F.col("content"))
+    return ranked.where(F.col("before") < max_labelled).select("key", "toxic", "size")
 
 
 def _pieces() -> Column:
@@ -172,7 +174,7 @@ def _totals(rows: DataFrame, amounts: dict[str, Column]) -> dict[str, float]:
     return {name: 1 + (total or 0) for name, total in sums.asDict().items()}
 
 
-def _count(docs: DataFrame, examples: DataFrame, smoothing: Smoothing) -> DataFrame:
+def _count(texts: DataFrame, examples: DataFrame, smoothing: Smoothing) -> DataFrame:
     """Count all pairs of the examples, once per text, and reduce them to what the models need.
 
     A row with a `context` is a pair of which some class keeps a part, `<class>_kept`. A row
@@ -184,9 +186,7 @@ def _count(docs: DataFrame, examples: DataFrame, smoothing: Smoothing) -> DataFr
     joined = F.zip_with(*_neighbours(), lambda context, piece: F.concat_ws(" ", context, piece))
     halves, kept = F.split("pair", " "), _kept(smoothing.pairs, "count", sizes)
     pairs = (
-        docs.select(text_key(), "text")
-        .join(F.broadcast(examples), "key")
-        .select("toxic", _pieces())
+        texts.select("toxic", _pieces())
         .select("toxic", F.explode(F.array_distinct(joined)).alias("pair"))
         .groupBy("pair")
         .agg(*(F.count_if(in_class[c]).alias(f"{c}_count") for c in _CLASSES))
@@ -215,9 +215,9 @@ def _count(docs: DataFrame, examples: DataFrame, smoothing: Smoothing) -> DataFr
     )
 
 
-def _fit(docs: DataFrame, examples: DataFrame, smoothing: Smoothing) -> LikelihoodRatio:
-    """Estimate both models from the examples, and return their ratio."""
-    counts = settle(_count(docs, examples, smoothing))
+def _fit(texts: DataFrame, examples: DataFrame, smoothing: Smoothing) -> LikelihoodRatio:
+    """Estimate both models from the `texts` of the examples, and return their ratio."""
+    counts = settle(_count(texts, examples, smoothing))
     pieces, pairs = counts.where(F.isnull("context")), counts.where(F.isnotnull("context"))
     types = _totals(pieces, {c: F.col(f"{c}_types") for c in _CLASSES})
     kept = _kept(smoothing.pieces, "types", types)
