@@ -9,7 +9,8 @@ Items are partitioned by their number of shingles, in powers of two. Each partit
 shortest bottom-k sketch of which a containing document must have two values, even if it lacks as
 much as the partition's largest item allows. The search therefore misses nothing. Its candidates
 are verified on the shingles themselves. A sieve keeps the other documents' texts out of that join,
-so they pass from the scan to the result without a shuffle.
+so they pass from the scan to the result without a shuffle. Where the sketches are too many to
+broadcast, another sieve keeps the hashes that no sketch has out of the search.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from rowferry.llm.sieve import sift
 
 BROADCAST_BYTES = 32 * 2**20
 
+_INDEX_ROW_BYTES = 32
 # With one hit, a stock phrase in an item's sketch would make much of the corpus a candidate.
 _SURE_HITS = 2
 
@@ -38,8 +40,8 @@ def find_contamination(
     """Return every row of `docs` with `matches`: the `item_id, containment` of the items in it.
 
     `benchmark` has `item_id, text`. Containment is the share of an item's distinct shingles that
-    the document has, regardless of case and punctuation. A benchmark whose shingles take up to
-    `broadcast_bytes` is broadcast and a larger one is joined, with the same result.
+    the document has, regardless of case and punctuation. The benchmark's sketches and its shingles
+    are each broadcast up to `broadcast_bytes` and joined beyond, with the same result.
 
     A text of fewer than `shingle_words` words is one shingle, so such an item matches only a
     document of just those words. Null and blank texts match nothing, and long ones are searched
@@ -71,23 +73,13 @@ def _matched(
         raise ValueError("shingle_words must be at least 1, and min_containment in (0, 1]")
     items = settle(_sketched_items(benchmark, width, threshold))
     partitions = _partitions(items)
-    fits = sum(partition.bytes for partition in partitions) <= broadcast_bytes
-
-    def look_up(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-        return rows.join(F.broadcast(table), on) if fits else join_spread(rows, table, [on], "key")
-
-    index = items.select("item", "min_hits", F.explode("sketch").alias("hash"))
-    candidates = settle(
-        look_up(_document_sketches(docs, partitions, width), index, "hash")
-        .groupBy("key", "item", "min_hits")
-        .agg(F.count_distinct("hash").alias("hits"))
-        .where(F.col("hits") >= F.col("min_hits"))
-    )
-    suspects = (
-        look_up(candidates, items.select("item", "item_id", "shingles"), "item")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
-    )
+    candidates = settle(_candidates(docs, items, partitions, width, broadcast_bytes))
+    wordings = items.select("item", F.struct("item_id", "shingles").alias("wording"))
+    if sum(partition.bytes for partition in partitions) <= broadcast_bytes:
+        worded = candidates.join(F.broadcast(wordings), "item")
+    else:
+        worded = join_spread(candidates, wordings, ["item"], spread_by="key")
+    suspects = worded.groupBy("key").agg(F.collect_list("wording").alias("items"))
     rows, cleared = sift(docs.select(text_key(), document()), F.col("key.doc_id"), candidates)
     matches = _verified(F.col("document.text"), F.col("items"), width, threshold)
     return (
@@ -97,6 +89,25 @@ def _matched(
     )
 
 
+def _candidates(
+    docs: DataFrame, items: DataFrame, partitions: list[Row], width: int, broadcast_bytes: int
+) -> DataFrame:
+    """Return `key, item` where a document has enough of the item's sketch."""
+    index = items.select("item", "min_hits", F.explode("sketch").alias("hash"))
+    probes = _document_sketches(docs, partitions, width)
+    if sum(partition.hashes for partition in partitions) * _INDEX_ROW_BYTES <= broadcast_bytes:
+        hits = probes.join(F.broadcast(index), "hash")
+    else:
+        possible, _ = sift(probes, F.col("hash"), index)
+        hits = join_spread(settle(possible), index, ["hash"], spread_by="key")
+    return (
+        hits.groupBy("key", "item", "min_hits")
+        .agg(F.count_distinct("hash").alias("hits"))
+        .where(F.col("hits") >= F.col("min_hits"))
+        .select("key", "item")
+    )
+
+
 def _shingles(text: Column, width: int, hashed: bool = False) -> Column:
     """Return a text's shingles, or their hashes, repeats included."""
 
@@ -138,6 +149,7 @@ def _partitions(items: DataFrame) -> list[Row]:
     described = items.groupBy("partition").agg(
         F.min("needed").alias("fewest_shingles"),
         F.max(F.array_max("sketch")).alias("ceiling"),
+        F.sum(F.size("sketch")).alias("hashes"),
         F.sum(F.octet_length(F.to_json(F.struct("item_id", "shingles")))).alias("bytes"),
     )
     return described.collect()

@@ -27,6 +27,14 @@ def sift(
     pairs of numbers are broadcast, however large `wanted` is. A crowded filter only moves more rows
     to the first part. Each part reads both tables anew, so they must read alike every time.
     """
+    tested, passes = flag_possible(rows, "_passes", value, wanted, words), F.col("_passes")
+    return tested.where(passes).drop("_passes"), tested.where(~passes).drop("_passes")
+
+
+def flag_possible(
+    rows: DataFrame, flag: str, value: Column, wanted: DataFrame, words: int = SIEVE_WORDS
+) -> DataFrame:
+    """Add the column `flag`, which is true for the rows that `sift` puts in its first part."""
     hashed = F.xxhash64(value)
     word = F.shiftrightunsigned(hashed, _BITS_PER_VALUE * _BITS_PER_PLACE) % words
     places = (
@@ -41,4 +49,4 @@ def sift(
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     tested = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
     passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return tested.where(passes).drop(*sieve.columns), tested.where(~passes).drop(*sieve.columns)
+    return tested.withColumn(flag, passes).drop(*sieve.columns)

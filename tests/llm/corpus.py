@@ -6,10 +6,13 @@ import random
 import re
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from itertools import combinations
+from types import ModuleType
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.llm.frames import join_spread
 from tests.support import frame
 
 Doc = tuple[int | None, str | None, str | None]
@@ -66,6 +69,18 @@ def with_clashes(docs: DataFrame) -> DataFrame:
     return docs.select("*", *(F.lit(name).alias(name) for name in [*CLASHING, "a.b"]))
 
 
+def rows_sent_to_joins(monkeypatch: pytest.MonkeyPatch, module: ModuleType) -> list[int]:
+    """Return a list that gets the number of rows which `module` shuffles into each salted join."""
+    counts = []
+
+    def counting(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        counts.append(rows.count())
+        return join_spread(rows, *arguments, **options)
+
+    monkeypatch.setattr(module, "join_spread", counting)
+    return counts
+
+
 def split_words(text: str | None) -> list[str]:
     """Split at ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

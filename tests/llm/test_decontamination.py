@@ -6,10 +6,11 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from rowferry.llm import decontamination
 from rowferry.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_contamination
 from rowferry.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 from rowferry.session import default_settings, materialize
-from tests.llm.corpus import corpus, odd_docs, prose, texts, with_clashes
+from tests.llm.corpus import corpus, odd_docs, prose, rows_sent_to_joins, texts, with_clashes
 from tests.support import assert_rows, frame, run_sql, tuples
 
 
@@ -80,6 +81,14 @@ def test_clean_documents_stay_in_their_tasks(spark):
     assert sum(count for _, _, count in moves) == 199
 
 
+def test_only_possible_hits_are_shuffled_to_a_benchmark_too_large_to_broadcast(spark, monkeypatch):
+    sent = rows_sent_to_joins(monkeypatch, decontamination)
+    docs = texts(spark, [prose(n, 300) for n in range(100)])
+    found = find_contamination(docs, benchmark(spark, [(1, prose(7, 20))]), broadcast_bytes=0)
+    assert_rows(matches(found), [(7, 1, 1.0)])
+    assert 0 < max(sent) <= 16
+
+
 def test_empty_tables(spark):
     assert_rows(find_contamination(corpus(spark, []), benchmark(spark, [(1, prose(1, 9))])), [])
     assert_rows(drop_contaminated(corpus(spark, odd_docs(9)), benchmark(spark, [])), odd_docs(9))
