@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowferry.functions.once import computed_once, let
-from rowferry.llm.expressions import plain_words, whole_text, windows
+from rowferry.llm.expressions import plain_words, sorted_contains, whole_text, windows
 from rowferry.llm.frames import document, join_spread, settle, text_key, unpack
 from rowferry.llm.sieve import sift
 
@@ -172,16 +172,20 @@ def _document_sketches(docs: DataFrame, partitions: list[Row], width: int) -> Da
 
 
 def _verified(text: Column, items: Column, width: int, threshold: float) -> Column:
-    """Return the candidate items of which the text really has enough shingles."""
+    """Return the candidate items of which the text really has enough shingles.
 
-    def contained(own: Column) -> Column:
+    The text is gone through once for all of them, as one page may hold a whole benchmark.
+    """
+
+    def contained(present: Column) -> Column:
         def measure(item: Column) -> Column:
-            shared = F.size(F.array_intersect(own, item["shingles"]))
+            shared = F.size(F.filter(item["shingles"], lambda one: sorted_contains(present, one)))
             containment = (shared / F.size(item["shingles"])).alias("containment")
             return F.struct(item["item_id"].alias("item_id"), containment)
 
         measured = F.transform(items, measure)
         return F.filter(measured, lambda match: match["containment"] >= threshold)
 
-    found = F.sort_array(let(_shingles(text, width), contained))
+    present = F.array_intersect(_shingles(text, width), F.flatten(items["shingles"]))
+    found = F.sort_array(let(F.sort_array(present), contained))
     return F.when(items.isNotNull(), found).otherwise(F.array())

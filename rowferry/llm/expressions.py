@@ -42,6 +42,17 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
+def sorted_contains(ordered: Column, value: Column) -> Column:
+    """Tell by bisection whether an ascending array without nulls holds `value`."""
+
+    def advance(smaller: Column, level: Column) -> Column:
+        further = smaller + F.call_function("shiftleft", F.lit(1), level)
+        return F.when(F.get(ordered, further - 1) < value, further).otherwise(smaller)
+
+    levels = F.reverse(indexes(F.ceil(F.log2(F.size(ordered) + 1)).cast("int")))
+    return F.get(ordered, F.aggregate(levels, F.lit(0), advance)).eqNullSafe(value)
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Divide integers exactly, dropping the remainder."""
     return F.call_function("div", dividend, F.lit(divisor))

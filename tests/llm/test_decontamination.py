@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowferry.llm import decontamination
 from rowferry.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_contamination
+from rowferry.llm.expressions import sorted_contains
 from rowferry.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 from rowferry.session import default_settings, materialize
 from tests.llm.corpus import corpus, odd_docs, prose, rows_sent_to_joins, texts, with_clashes
@@ -56,6 +57,20 @@ def test_the_threshold_is_inclusive_and_case_and_punctuation_do_not_hide_an_item
     assert_rows(matches(found), [(0, 1, 0.8), (2, 1, 1.0)])
 
 
+def test_bisection_finds_just_the_members_of_arrays_of_every_small_size(spark):
+    cases = [(list(range(0, 2 * n, 2)), value) for n in range(18) for value in range(-1, 2 * n + 1)]
+    table = frame(spark, cases, "ordered array<int>, value int")
+    found = table.select(F.size("ordered"), "value", sorted_contains(table.ordered, table.value))
+    assert_rows(found, ((len(ordered), value, value in ordered) for ordered, value in cases))
+
+
+def test_a_page_may_hold_a_whole_benchmark(spark):
+    items = [(n, prose(n, 24)) for n in range(1500)]
+    page = " ".join(" ".join(item.split()[: 24 - n % 6]) for n, item in items)
+    found = find_contamination(texts(spark, [page]), benchmark(spark, items))
+    assert_rows(matches(found), ((0, n, (20 - n % 6) / 20) for n, _ in items if n % 6 < 5))
+
+
 def test_odd_documents_and_odd_items(spark):
     docs = with_clashes(corpus(spark, odd_docs()))
     last_words = " ".join(prose("long", 30_000).split()[-6:])
