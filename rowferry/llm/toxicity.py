@@ -26,6 +26,7 @@ from rowferry.llm.calibration import Calibration
 from rowferry.llm.expressions import whole_text
 from rowferry.llm.frames import join_spread, settle, text_key
 from rowferry.llm.ordering import with_rank
+from rowferry.llm.sieve import flag_possible
 
 _CLASSES = ("toxic", "ordinary")
 _PIECE = r"[\p{L}\p{M}\p{N}]{1,4}"
@@ -88,6 +89,8 @@ class LikelihoodRatio:
         )
         weight = F.zeroifnull("piece_weight") + F.zeroifnull("pair_weight")
         is_end = F.col("piece") == F.xxhash64(F.lit(_BOUNDARY))
+        if not fits:
+            grams = settle(self._possibly_weighted(grams, also=is_end))
         weighed = look_up(look_up(grams, "piece"), "pair").where(is_end | (weight != 0))
         # Each row ends once, so the ends count the rows that share a key.
         copies = F.count_if(is_end)
@@ -98,6 +101,14 @@ class LikelihoodRatio:
             .select("key", F.explode("ratios").alias("log_ratio"))
         )
 
+    def _possibly_weighted(self, grams: DataFrame, also: Column) -> DataFrame:
+        """Keep the few rows whose piece or pair may have a term, and those that satisfy `also`."""
+        flagged = grams
+        for gram in ("piece", "pair"):
+            terms = self.terms.withColumnRenamed("gram", gram)
+            flagged = flag_possible(flagged, f"{gram}_known", F.col(gram), terms)
+        return flagged.where(also | flagged.piece_known | flagged.pair_known).select(grams.columns)
+
 
 def score_toxicity(
     docs: DataFrame,
