@@ -129,7 +129,10 @@ class TokenStore:
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         files = max(cores(self._spark), math.ceil(text_bytes / _TEXT_BYTES_PER_FILE))
         order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-        ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
+        # Identical rows may come in any order, so their origin can part a large group of them.
+        ranges = texts.withColumn("origin", F.spark_partition_id())
+        ranges = ranges.repartitionByRange(files, *order, "origin")
+        ordered = ranges.drop("origin").sortWithinPartitions(*order)
         write_file = _file_writer(codes, encoding, segment_bytes)
         with default_settings(self._spark, _SMALL_BATCHES):
             segments = settle(ordered.mapInArrow(write_file, _SEGMENTS))

@@ -84,6 +84,15 @@ def test_odd_rows_come_back_in_order_and_any_token_can_be_fetched(spark, tmp_pat
     assert_rows(store.tokens_at(positions), ((position, stream[position]) for position in inside))
 
 
+def test_copies_of_one_row_are_shared_among_the_tasks(spark, tmp_path):
+    docs = spark.range(0, 4000, 1, 8).selectExpr("7 AS doc_id", "'one copy' AS text")
+    store = TokenStore(spark, str(tmp_path))
+    store.write(docs, Encoding(definition(), 1, by_word=True))
+    assert len(list(tmp_path.glob("codes/*.dac"))) >= 3
+    length = len(*ids_of(["one copy"]))
+    assert_rows(store.checksums().select("start"), ((n * length,) for n in range(4000)))
+
+
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path))
     store.write(corpus(spark, []), Encoding(definition(), 1))
