@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.llm.frames import settle
+
 # With eight million wanted values, these words let about 3% of the other rows through.
 SIEVE_WORDS = 2**20
 
@@ -31,6 +33,13 @@ def sift(
     return tested.where(passes).drop("_passes"), tested.where(~passes).drop("_passes")
 
 
+def without(rows: DataFrame, unwanted: DataFrame, on: str) -> DataFrame:
+    """Anti-join on a column that is never null, shuffling only the rows that may have to go."""
+    values = settle(unwanted.select(on).distinct())
+    suspects, cleared = sift(rows, F.col(on), values)
+    return cleared.unionByName(suspects.join(values, on, "left_anti"))
+
+
 def flag_possible(
     rows: DataFrame, flag: str, value: Column, wanted: DataFrame, words: int = SIEVE_WORDS
 ) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.arrays import indexes
 from rowferry.functions.once import let
-from rowferry.llm.frames import join_spread, settle
+from rowferry.llm.frames import document, join_spread, settle, unpack
+from rowferry.llm.sieve import without
 from rowferry.operators.timeline import Timeline, following, previous
 
 # Of changes to one entry at the same moment, the one named last here wins.
@@ -67,15 +68,40 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     may be of any length. Repeated rows and rows with a null id each get their verdict. Other
     columns are ignored; no captures give no rows, and an empty list blocks nothing.
     """
+    rows, rulings = captures.select("page_id", _fetch()), _rulings(captures, changes)
+    return join_spread(rows, rulings, ["fetch"], spread_by="page_id", how="left").select(
+        "page_id",
+        "fetch.*",
+        F.col("ruling.action").eqNullSafe("block").alias("blocked"),
+        "ruling.entry",
+        "ruling.category",
+        "ruling.valid_from",
+    )
+
+
+def drop_blocked(captures: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return, with all their columns, the rows that `judge_captures` does not block.
+
+    Only `url` and `fetched_at` are needed. Most pages that stay are never shuffled.
+    """
+    blocked = _rulings(captures, changes).where(F.col("ruling.action") == "block")
+    return unpack(without(captures.select(_fetch(), document()), blocked, "fetch"))
+
+
+def _fetch() -> Column:
+    return F.struct("url", "fetched_at").alias("fetch")
+
+
+def _rulings(captures: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return each distinct `fetch` that an entry in force covers, and the deciding `ruling`."""
     depth = F.struct(
         F.size(_labels("entry")).alias("host"), F.size(_segments("entry")).alias("path")
     )
     intervals = settle(validity_intervals(changes).withColumn("depth", depth))
     host_depth, path_depth = intervals.agg(F.max("depth.host"), F.max("depth.path")).first()
 
-    rows = captures.select("page_id", F.struct("url", "fetched_at").alias("fetch"))
     fetches = settle(
-        rows.select("fetch")
+        captures.select(_fetch())
         .where(F.isnotnull("fetch.fetched_at"))
         .distinct()
         .withColumn("fetch_no", F.monotonically_increasing_id())
@@ -84,21 +110,13 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     probes = fetches.select(
         F.explode("entries").alias("entry"), F.col("fetch.fetched_at").alias("at"), "fetch_no"
     )
-    rulings = (
+    return (
         _in_force(probes, intervals)
         .groupBy("fetch_no")
         .agg(F.max(F.struct("depth", "action", "entry", "category", "valid_from")).alias("ruling"))
         .join(fetches, "fetch_no")
         .select("fetch", "ruling")
     )
-    return join_spread(rows, rulings, ["fetch"], spread_by="page_id", how="left").select(
-        "page_id",
-        "fetch.*",
-        F.col("ruling.action").eqNullSafe("block").alias("blocked"),
-        "ruling.entry",
-        "ruling.category",
-        "ruling.valid_from",
-    )
 
 
 def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
-from rowferry.llm.url_filter import ACTIONS, judge_captures, validity_intervals
+from rowferry.llm.url_filter import ACTIONS, drop_blocked, judge_captures, validity_intervals
 from tests.llm.corpus import with_clashes
 from tests.support import assert_rows, at, frame
 
@@ -69,6 +69,10 @@ def test_boundaries_spellings_and_odd_rows(spark):
     fetched = with_clashes(captures(spark, [case[:3] for case in cases]))
     judged = judge_captures(fetched, changes(spark, log))
     assert_rows(judged.select("page_id", "url", "fetched_at", "blocked"), cases)
+    kept = drop_blocked(fetched, changes(spark, log))
+    assert kept.columns == fetched.columns
+    expected = ((*case[:3], "fetch") for case in cases if not case[3])
+    assert_rows(kept.select("page_id", "url", "fetched_at", "fetch"), expected)
 
 
 def test_verdicts_equal_a_replay_of_the_list(spark):
@@ -132,3 +136,5 @@ def test_empty_tables(spark):
     assert_rows(judge_captures(captures(spark, []), changes(spark, log)), [])
     unlisted = judge_captures(captures(spark, [capture]), changes(spark, []))
     assert_rows(unlisted, [(*capture, False, None, None, None)])
+    assert_rows(drop_blocked(captures(spark, []), changes(spark, log)), [])
+    assert_rows(drop_blocked(captures(spark, [capture]), changes(spark, [])), [capture])
