@@ -16,17 +16,20 @@ says nothing about the class, however much smaller the toxic sample is.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.once import computed_once
 from rowferry.llm.calibration import Calibration
 from rowferry.llm.expressions import whole_text
-from rowferry.llm.frames import join_spread, settle, text_key
+from rowferry.llm.frames import document, join_spread, settle, text_key, unpack
 from rowferry.llm.ordering import with_rank
-from rowferry.llm.sieve import flag_possible
+from rowferry.llm.sieve import flag_possible, without
+
+MAX_LABELLED = 1_000_000
+BROADCAST_ROWS = 1_000_000
 
 _CLASSES = ("toxic", "ordinary")
 _PIECE = r"[\p{L}\p{M}\p{N}]{1,4}"
@@ -110,32 +113,84 @@ class LikelihoodRatio:
         return flagged.where(also | flagged.piece_known | flagged.pair_known).select(grams.columns)
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The ratio of the two models and its calibration; fitted once, it scores any corpus."""
+
+    ratio: LikelihoodRatio
+    calibration: Calibration
+
+    @classmethod
+    def fit(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        smoothing: Smoothing = Smoothing(),
+        max_labelled: int = MAX_LABELLED,
+        broadcast_rows: int = BROADCAST_ROWS,
+    ) -> ToxicityModel:
+        """Learn from the documents for which `labels` has `doc_id, toxic` (0 or 1).
+
+        A fixed sample of at most `max_labelled` is used, in which equal texts count once. The same
+        texts calibrate the score, as the discounts leave a model nothing of any single one. The
+        sample's keys and the model's terms are each broadcast up to `broadcast_rows` and joined
+        beyond, with the same result.
+
+        Null labels are ignored, and of conflicting ones toxic wins. If only one class is labelled
+        every score is that label, and 0 if none is.
+        """
+        examples = settle(_examples(docs, labels, max_labelled))
+        lookup = F.broadcast(examples) if examples.count() <= broadcast_rows else examples
+        texts = docs.select(text_key(), "doc_id", "text").join(lookup, "key")
+        ratio = _fit(texts, examples, smoothing)
+        scored = ratio.per_piece(texts, broadcast_rows).distinct().join(lookup, "key")
+        return cls(ratio, _calibration(scored, ratio.base))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read a model that `save` wrote."""
+        base, *curve = spark.read.parquet(f"{path}/constants").first()
+        return cls(LikelihoodRatio(base, spark.read.parquet(f"{path}/terms")), Calibration(*curve))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, as two Parquet tables."""
+        terms = self.ratio.terms
+        terms.write.parquet(f"{path}/terms")
+        constants = {"base": self.ratio.base, **asdict(self.calibration)}
+        columns = (F.lit(value).alias(name) for name, value in constants.items())
+        terms.sparkSession.range(0, 1, 1, 1).select(*columns).write.parquet(f"{path}/constants")
+
+    def score(self, docs: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+        """Return `doc_id, log_ratio, score` for each row of `docs`; `score` is the chance of toxic.
+
+        A null text is scored as an empty one, and long texts are scored whole. Repeated rows and
+        rows with a null id each get their score. Other columns are ignored, and an empty table
+        gives no rows.
+        """
+        return self._scored(docs, broadcast_rows).select("key.doc_id", "log_ratio", "score")
+
+    def drop_toxic(
+        self, docs: DataFrame, threshold: float = 0.5, broadcast_rows: int = BROADCAST_ROWS
+    ) -> DataFrame:
+        """Return, with all their columns, the rows whose `score` is below the threshold."""
+        toxic = self._scored(docs, broadcast_rows).where(F.col("score") >= threshold)
+        return unpack(without(docs.select(text_key(), document()), toxic, "key"))
+
+    def _scored(self, docs: DataFrame, broadcast_rows: int) -> DataFrame:
+        score = self.calibration.of_column(_evidence(self.ratio.base))
+        return self.ratio.per_piece(docs, broadcast_rows).withColumn("score", score)
+
+
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     smoothing: Smoothing = Smoothing(),
-    max_labelled: int = 1_000_000,
-    broadcast_rows: int = 1_000_000,
+    max_labelled: int = MAX_LABELLED,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Return `doc_id, log_ratio, score` for each row of `docs`; `score` is the chance of toxic.
-
-    `labels` has `doc_id, toxic` (0 or 1) for the documents to learn from, of which a fixed sample
-    of at most `max_labelled` is used. Equal texts count once. The same texts calibrate the score,
-    as the discounts leave a model nothing of any single one. The sample's keys and the model's
-    terms are each broadcast up to `broadcast_rows` and joined beyond, with the same result.
-
-    A null text is scored as an empty one, and long texts are scored whole. Repeated rows and rows
-    with a null id each get their score. Null labels are ignored, and of conflicting ones toxic
-    wins. If only one class is labelled every score is that label, and 0 if none is. Other columns
-    are ignored, and an empty table gives no rows.
-    """
-    examples = settle(_examples(docs, labels, max_labelled))
-    lookup = F.broadcast(examples) if examples.count() <= broadcast_rows else examples
-    model = _fit(docs.select(text_key(), "text").join(lookup, "key"), examples, smoothing)
-    ratios = settle(model.per_piece(docs, broadcast_rows))
-    scored_examples = ratios.join(lookup, "key").dropDuplicates(["key"])
-    score = _calibrated_score(scored_examples, model.base)
-    return ratios.select("key.doc_id", "log_ratio", score.alias("score"))
+    """Fit a `ToxicityModel` to the labelled part of `docs`, and `score` all of them with it."""
+    model = ToxicityModel.fit(docs, labels, smoothing, max_labelled, broadcast_rows)
+    return model.score(docs, broadcast_rows)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
@@ -266,15 +321,19 @@ def _fit(texts: DataFrame, examples: DataFrame, smoothing: Smoothing) -> Likelih
     return LikelihoodRatio(round(base, 9), settle(terms))
 
 
-def _calibrated_score(examples: DataFrame, base: float) -> Column:
-    """Return the chance of toxic for a `log_ratio`, as the scored examples show it."""
+def _evidence(base: float) -> Column:
+    """Return `log_ratio` on the scale that is calibrated."""
     # Ordinary texts crowd at the base and toxic ones trail far above. The root evens that out, so
     # that a few extreme texts do not decide where the curve rises.
     excess = F.col("log_ratio") - base
-    evidence = F.signum(excess) * F.sqrt(F.abs(excess))
-    known = examples.select(evidence.alias("evidence"), "toxic").toArrow()
+    return F.signum(excess) * F.sqrt(F.abs(excess))
+
+
+def _calibration(examples: DataFrame, base: float) -> Calibration:
+    """Return the chance of toxic for an amount of evidence, as the scored examples show it."""
+    known = examples.select(_evidence(base).alias("evidence"), "toxic").toArrow()
     known = known.sort_by([(name, "ascending") for name in known.column_names])
     amounts, toxic = (column.to_numpy() for column in known.columns)
     if toxic.all() or not toxic.any():
-        return F.lit(float(toxic.any()))
-    return Calibration.fit(amounts, toxic).of_column(evidence)
+        return Calibration(slope=0.0, intercept=math.inf if toxic.any() else -math.inf)
+    return Calibration.fit(amounts, toxic)
