@@ -1,4 +1,4 @@
-"""Edit distance up to a small bound, and cheap tests that rule it out, as column expressions."""
+"""Edit distance up to a bound, and cheap tests that rule it out, as column expressions."""
 
 from __future__ import annotations
 
@@ -13,6 +13,19 @@ from rowferry.functions.once import let
 MAX_EDITS = 14
 
 _CHARACTER_CLASSES = 32
+# From about this length on, the narrow band costs less than Spark's own distance.
+_LONG_TEXT = 4096
+
+
+def within_edits(left: Column, right: Column, edits: Column) -> Column:
+    """Tell whether the Levenshtein distance in code points is at most `edits`, of any size.
+
+    Spark's own distance takes quadratic time even for near copies, so long texts try the narrow
+    band first, which is linear.
+    """
+    narrow = banded_distance(left, right, MAX_EDITS) <= F.least(edits, F.lit(MAX_EDITS))
+    wide = F.call_function("levenshtein", left, right, edits.cast("int")) >= 0
+    return F.when((F.length(left) > _LONG_TEXT) & narrow, True).otherwise(wide)
 
 
 def banded_distance(left: Column, right: Column, max_edits: int) -> Column:
@@ -89,7 +102,7 @@ def character_tally(text: Column) -> Column:
     return F.aggregate(_code_points(text), F.lit(0).cast("long"), count, gray)
 
 
-def may_be_within(left_tally: Column, right_tally: Column, max_edits: int) -> Column:
+def may_be_within(left_tally: Column, right_tally: Column, max_edits: Column | int) -> Column:
     """Tell whether two texts' tallies allow a distance of `max_edits` or less."""
     return F.bit_count(left_tally.bitwiseXOR(right_tally)) <= 2 * max_edits
 

@@ -1,57 +1,68 @@
-"""Remove lines that repeat, exactly or within a few edits, anywhere in a corpus.
+"""Remove lines that repeat, exactly or within a share of edits, anywhere in a corpus.
 
 Near repeats are found by the partition-based join of Li et al., "Pass-Join" (2011). A line that
 may differ in t edits is cut into t + 1 segments, of which any partner must hold one unchanged. The
 segments are indexed with the line's length, and each line probes the few substrings at which a
 segment of an equally long or slightly shorter line could lie.
 
-Until a line is known to share a segment, only its hashes are shuffled. A segment that very many
-lines share, such as a stock opening, is split by a second key that partners are sure to share too.
+Those places grow with the cube of t. Beyond two edits, segments are therefore indexed without their
+place, and a line probes along its whole length, which is linear however many edits it allows.
+
+Lines meet by the hashes of their segments. A segment that very many short lines share, such as a
+stock opening, is split by a second key that partners are sure to share too.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.arrays import indexes
 from rowferry.functions.once import computed_once, let
-from rowferry.llm.edit_distance import (
-    MAX_EDITS,
-    banded_distance,
-    character_tally,
-    may_be_within,
-    strand_hashes,
-)
+from rowferry.llm.edit_distance import character_tally, may_be_within, strand_hashes, within_edits
 from rowferry.llm.expressions import quotient
 from rowferry.llm.frames import document, settle, text_key, unpack
+from rowferry.llm.sieve import sift
 from rowferry.operators.linking import connected_components
 from rowferry.operators.skew import join_group_summary
 from rowferry.session import shuffle_partitions
 
 # Segments are cut from UTF-32, where a position is found without scanning the line.
 _WIDE_BYTES = 4
+# Lines that allow no more edits than this are short: their segments are indexed by place.
+_TYPOS = 2
+# With more edits, the tallies of unrelated lines pass too, and are not worth computing.
+_TALLY_EDITS = 16
+# A probe may skip one place for so many characters of a segment, which leaves it distinctive.
+_CHARS_PER_STRIDE = 5
+_TRAITS = ("length", "edits", "tally")
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Two lines may differ in one edit per `chars_per_edit` of the shorter, up to `max_edits`.
+    """Two lines may differ in one edit per `chars_per_edit` of the shorter, however long it is.
 
-    Very short lines thus match only exactly; otherwise they would all be a few edits apart.
+    Short lines may also have up to two typos, one per `chars_per_typo`. Very short lines thus match
+    only exactly; otherwise they would all be a few edits apart. `max_edits`, if set, bounds both.
     """
 
-    max_edits: int = 2
-    chars_per_edit: int = 10
+    max_edits: int | None = None
+    chars_per_edit: int = 20
+    chars_per_typo: int = 10
 
     def __post_init__(self) -> None:
-        if not 1 <= self.max_edits <= MAX_EDITS or self.chars_per_edit < 1:
-            raise ValueError(f"need 1 to {MAX_EDITS} edits, and at least one character for each")
+        if any(value is not None and value < 1 for value in astuple(self)):
+            raise ValueError("need 1 or more edits, and at least one character for each")
 
     def edits(self, length: Column) -> Column:
         """Return the edits allowed when the shorter line has this length."""
-        return F.least(quotient(length, self.chars_per_edit), F.lit(self.max_edits))
+        typos = F.least(quotient(length, self.chars_per_typo), F.lit(_TYPOS))
+        edits = F.greatest(quotient(length, self.chars_per_edit), typos).cast("int")
+        return edits if self.max_edits is None else F.least(edits, F.lit(self.max_edits))
 
 
 def dedup_lines(
@@ -72,7 +83,7 @@ def dedup_lines(
     Other columns pass through, unless an added one has their name and replaces them.
     """
     lines = settle(_distinct_lines(docs, tolerance))
-    links = settle(_links(docs, lines, tolerance, block_lines))
+    links = settle(_links(lines, tolerance, block_lines))
     line_no, stays = F.col("first.line_no"), F.isnull("follows")
     repeat = F.struct(
         line_no,
@@ -114,8 +125,8 @@ def _joined(lines: Column, staying: Column) -> Column:
     return F.array_join(F.transform(numbers, lambda no: lines[no]), "\n")
 
 
-def _segment_hashes(tolerance: Tolerance, own: bool) -> Column:
-    """Hash the segments of the line `wide`, or else the other places where a partner's may lie.
+def _placed_segments(lines: DataFrame, tolerance: Tolerance, own: bool) -> DataFrame:
+    """Hash each `segment` of a short `line`, or else the other places where a partner's may lie.
 
     A partner is `gap` characters shorter and allows t `edits`. Of its segments that the line holds
     unchanged, some number i has at most i edits before it and t - i after it, which leaves it few
@@ -123,7 +134,7 @@ def _segment_hashes(tolerance: Tolerance, own: bool) -> Column:
     """
     places = [
         {"edits": edits, "gap": gap, "i": i, "shift": shift}
-        for edits in range(1, tolerance.max_edits + 1)
+        for edits in range(1, _TYPOS + 1)
         for gap in range(edits + 1)
         for i in range(edits + 1)
         for shift in range(max(-i, gap - (edits - i)), min(i, gap + (edits - i)) + 1)
@@ -136,98 +147,126 @@ def _segment_hashes(tolerance: Tolerance, own: bool) -> Column:
     def is_possible(place: Column) -> Column:
         return tolerance.edits(F.col("length") - place["gap"]) == place["edits"]
 
-    def hashed(place: Column) -> Column:
+    def hashed(wide: Column, place: Column) -> Column:
         length, i = F.col("length") - place["gap"], place["i"]
         start, end = (quotient(length * cut, place["edits"] + 1) for cut in (i, i + 1))
         offset, size = (start + place["shift"]) * _WIDE_BYTES, (end - start) * _WIDE_BYTES
-        return F.xxhash64(length, i, F.substring("wide", offset + 1, size))
+        return F.xxhash64(length, i, F.substring(wide, offset + 1, size))
 
-    return F.transform(F.filter(table, is_possible), hashed)
+    hashes = let(
+        F.encode("content", "UTF-32"),
+        lambda wide: F.transform(F.filter(table, is_possible), lambda place: hashed(wide, place)),
+    )
+    nearly_short = tolerance.edits(F.col("length") - _TYPOS) <= _TYPOS
+    return lines.where(nearly_short).select(F.explode(hashes).alias("segment"), "line")
 
 
-def _distinct_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Give each wording a number `line`, its `first` occurrence, `segments` and `probes`."""
-    occurrence = F.struct(
-        F.struct("key", "line_no").alias("first"),
-        _segment_hashes(tolerance, own=True).alias("segments"),
-        _segment_hashes(tolerance, own=False).alias("probes"),
+def _unplaced_segments(lines: DataFrame, tolerance: Tolerance, own: bool) -> DataFrame:
+    """Hash each `segment` of a long `line`, or else every stretch where a partner's may lie.
+
+    Lines whose edits agree in the two leading bits form a band, with segments of one size. A line
+    probes only every `stride` characters, so a segment is hashed from each of its first `stride`
+    places: wherever it lies in the partner, one of those is probed.
+    """
+    length, edits, band, size, stride, n = map(F.col, "length edits band size stride n".split())
+
+    def band_of(count: Column) -> Column:
+        return count - count % F.call_function("shiftleft", F.lit(1), F.length(F.bin(count)) - 2)
+
+    width = size - stride + 1
+    if own:
+        fewest, count, start = edits, (edits + 1) * stride, quotient(n, stride) * size + n % stride
+    else:
+        fewest = F.greatest(tolerance.edits(length - edits), F.lit(_TYPOS + 1))
+        count, start = quotient(length - width, stride) + 1, n * stride
+    bands = F.array_distinct(F.transform(F.sequence(fewest, edits), band_of))
+    stretch = F.substring("wide", start * _WIDE_BYTES + 1, width * _WIDE_BYTES)
+    return (
+        lines.where(edits > _TYPOS)
+        .withColumn("wide", F.encode("content", "UTF-32"))
+        .withColumn("band", F.explode(bands))
+        .withColumn("size", quotient(band * tolerance.chars_per_edit, band + 1))
+        .withColumn("stride", F.greatest(quotient(size, _CHARS_PER_STRIDE), F.lit(1)))
+        .withColumn("n", F.explode(indexes(count.cast("int"))))
+        .select(F.xxhash64(band, stretch).alias("segment"), "line")
     )
+
+
+def _distinct_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Give each `content` a number `line`, its `first` occurrence, `length` and allowed `edits`."""
     return (
         # Beside the explode, the key would be computed again for every line.
         docs.select(text_key(), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
         .where(_has_words(F.col("content")))
-        .withColumn("wide", F.encode("content", "UTF-32"))
-        .withColumn("length", quotient(F.length("wide"), _WIDE_BYTES))
-        .select(F.unhex(F.md5("content")).alias("digest"), occurrence.alias("occurrence"))
-        .groupBy("digest")
-        .agg(F.min("occurrence").alias("occurrence"))
-        .select(F.monotonically_increasing_id().alias("line"), "occurrence.*")
+        .groupBy("content")
+        .agg(F.min(F.struct("key", "line_no")).alias("first"))
+        .withColumns({"line": F.monotonically_increasing_id(), "length": F.length("content")})
+        .withColumn("edits", tolerance.edits(F.col("length")))
     )
 
 
-def _links(docs: DataFrame, lines: DataFrame, tolerance: Tolerance, block_lines: int) -> DataFrame:
+def _links(lines: DataFrame, tolerance: Tolerance, block_lines: int) -> DataFrame:
     """Return the pairs `node, parent` of distinct lines that are within the tolerance."""
-    meetings = settle(_meetings(lines, block_lines))
-    contents = settle(_contents(docs, lines.join(meetings, "line", "left_semi")))
-    pairs = _candidates(settle(_thinned(meetings, contents, tolerance)), tolerance, block_lines)
+    meetings = settle(_meetings(_visits(lines, tolerance), block_lines))
+    tally = F.when(F.col("edits") <= _TALLY_EDITS, character_tally(F.col("content")))
+    met = lines.drop("first").join(meetings, "line", "left_semi")
+    contents = settle(met.withColumn("tally", tally))
+    pairs = _candidates(settle(_thinned(meetings, contents)), block_lines)
     for end in ("node", "parent"):
         texts = contents.select(F.col("line").alias(end), F.col("content").alias(f"{end}_text"))
         pairs = pairs.join(texts, end)
     left, right = F.col("node_text"), F.col("parent_text")
     allowed = tolerance.edits(F.least(F.length(left), F.length(right)))
-    close = computed_once(banded_distance(left, right, tolerance.max_edits) <= allowed)
+    close = computed_once(within_edits(left, right, allowed))
     return pairs.select("node", "parent", close.alias("close")).where("close").drop("close")
 
 
-def _meetings(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Return `segment, line, owns, crowded` for lines that own or probe a segment with others."""
-    owned = lines.select(F.explode("segments").alias("segment"), "line", F.lit(True).alias("owns"))
-    probes = lines.select(F.explode("probes").alias("segment"), "line", F.lit(False).alias("owns"))
-    visits = owned.union(settle(probes.join(owned, "segment", "left_semi")))
-    shared = settle(visits.groupBy("segment").count().where(F.col("count") > 1))
-    crowded = (F.col("count") > block_lines).alias("crowded")
-    return visits.join(shared, "segment").select("segment", "line", "owns", crowded)
-
-
-def _contents(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch `line, content, tally` for some of the distinct lines."""
-    wanted = lines.groupBy(F.col("first.key").alias("key")).agg(
-        F.collect_list(F.struct("line", "first.line_no")).alias("wanted")
+def _visits(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Return `segment, line, owns, placed` for each segment that a line owns or probes."""
+    parts = (
+        segments(lines, tolerance, own).withColumns({"owns": F.lit(own), "placed": F.lit(placed)})
+        for segments, placed in ((_placed_segments, True), (_unplaced_segments, False))
+        for own in (True, False)
     )
+    return reduce(lambda some, more: some.union(more), parts)
 
-    def fetch(own: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("content", own[line["line_no"]]))
 
-    return (
-        docs.select(text_key(), "text")
-        .join(wanted, "key")
-        .select(F.inline(let(F.split("text", "\n"), fetch)))
-        .select("line", "content")
-        .distinct()
-        .withColumn("tally", character_tally(F.col("content")))
+def _meetings(visits: DataFrame, block_lines: int) -> DataFrame:
+    """Return `segment, line, owns, crowded` for lines that own or probe a segment with others."""
+    shared = settle(
+        visits.groupBy("segment")
+        .agg(
+            F.count("*").alias("count"),
+            (F.bool_or("owns") & (F.min("line") < F.max("line"))).alias("shared"),
+        )
+        .where("shared")
+        .drop("shared")
     )
+    possible, _ = sift(visits, F.col("segment"), shared)
+    crowded = (F.col("placed") & (F.col("count") > block_lines)).alias("crowded")
+    return possible.join(shared, "segment").select("segment", "line", "owns", crowded).distinct()
 
 
-def _thinned(meetings: DataFrame, contents: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Return `segment, line, owns, tally`, with each crowded segment split by strands."""
+def _thinned(meetings: DataFrame, contents: DataFrame) -> DataFrame:
+    """Return `segment, line, owns` and the line's traits; strands split crowded segments."""
     in_crowds = contents.join(meetings.where("crowded").select("line").distinct(), "line")
-    strands = strand_hashes(F.col("content"), tolerance.max_edits).alias("strands")
+    strands = strand_hashes(F.col("content"), _TYPOS).alias("strands")
     return (
-        meetings.join(contents.select("line", "tally"), "line")
+        meetings.join(contents.select("line", *_TRAITS), "line")
         .join(in_crowds.select("line", strands), "line", "left")
         .withColumn("strand", F.explode_outer(F.when(F.col("crowded"), F.col("strands"))))
-        .select(F.xxhash64("segment", "strand").alias("segment"), "line", "owns", "tally")
+        .select(F.xxhash64("segment", "strand").alias("segment"), "line", "owns", *_TRAITS)
     )
 
 
-def _candidates(meetings: DataFrame, tolerance: Tolerance, block_lines: int) -> DataFrame:
-    """Return the pairs that meet at a segment and have nearly the same characters.
+def _candidates(meetings: DataFrame, block_lines: int) -> DataFrame:
+    """Return the pairs that meet at a segment and have nearly the same length and characters.
 
     A segment that is still crowded is worked off block against block by many tasks, and a pair
     becomes a row only once its tallies have passed.
     """
-    size, member = F.col("size"), F.struct("line", "tally")
+    size, member = F.col("size"), F.struct("line", *_TRAITS)
     counted = [F.count("*").alias("size")]
     sized = join_group_summary(meetings, ["segment"], counted, spread_by="line", having=size > 1)
     block = F.pmod(F.xxhash64("line"), F.ceil(size / block_lines)).alias("block")
@@ -243,7 +282,8 @@ def _candidates(meetings: DataFrame, tolerance: Tolerance, block_lines: int) ->
     partners = F.filter(
         "owners",
         lambda owner: (owner["line"] != F.col("line"))
-        & may_be_within(owner["tally"], F.col("tally"), tolerance.max_edits),
+        & (F.col("length") - owner["length"]).between(0, owner["edits"])
+        & F.ifnull(may_be_within(owner["tally"], F.col("tally"), owner["edits"]), F.lit(True)),
     )
     ends = ("line", "partner")
     return (

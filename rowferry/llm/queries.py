@@ -163,7 +163,7 @@ def _written(structs: Column, *fields: str) -> Column:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the documents without the lines that came before, give or take two edits.
+    """Return the documents without the lines that came before, give or take 5% of edits.
 
     `near_repeats` is written as `line_no:first_doc_id:first_line_no`, joined by commas.
     """

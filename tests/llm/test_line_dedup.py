@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from functools import cache
 from itertools import combinations
-from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from rowferry.llm.edit_distance import (
     character_tally,
     may_be_within,
     strand_hashes,
+    within_edits,
 )
 from rowferry.llm.line_dedup import Tolerance, dedup_lines
 from rowferry.llm.queries import deduplicated_lines
@@ -33,12 +33,36 @@ def distance(a, b):
     return row[-1]
 
 
+def allowed_edits(a, b, tolerance):
+    length = min(len(a), len(b))
+    edits = max(length // tolerance.chars_per_edit, min(2, length // tolerance.chars_per_typo))
+    return min(edits, tolerance.max_edits or edits)
+
+
+@cache
+def trigrams(text):
+    return {text[at : at + 3] for at in range(len(text) - 2)}
+
+
 def is_within(a, b, edits):
-    """Try every edit at the first difference, which is quick on long lines."""
-    if a == b or not edits or abs(len(a) - len(b)) > edits:
-        return a == b
-    at = len(commonprefix([a, b]))
-    return any(is_within(a[at + i :], b[at + j :], edits - 1) for i, j in ((0, 1), (1, 0), (1, 1)))
+    """Follow each diagonal as far as each number of edits reaches, which is quick on long lines."""
+    if abs(len(a) - len(b)) > edits:
+        return False
+    # One edit destroys at most three of a line's trigrams.
+    if len(trigrams(a) - trigrams(b)) > 3 * edits:
+        return False
+    reach = {0: 0}
+    for _ in range(edits + 1):
+        reached, reach = reach, {}
+        for shift, at in reached.items():
+            while at < len(a) and at + shift < len(b) and a[at] == b[at + shift]:
+                at += 1
+            if (at, at + shift) == (len(a), len(b)):
+                return True
+            for i, j in ((0, 1), (1, 0), (1, 1)):
+                if at + i <= len(a) and at + shift + j <= len(b):
+                    reach[shift + j - i] = max(reach.get(shift + j - i, 0), at + i)
+    return False
 
 
 def edited(text, edits, alphabet, chance):
@@ -50,7 +74,7 @@ def edited(text, edits, alphabet, chance):
 
 def brute_force(pages, tolerance):
     def linked(a, b):
-        allowed = min(tolerance.max_edits, min(len(a), len(b)) // tolerance.chars_per_edit)
+        allowed = allowed_edits(a, b, tolerance)
         return abs(len(a) - len(b)) <= allowed and distance(*sorted((a, b))) <= allowed
 
     distinct = list(dict.fromkeys(line for page in pages for line in page if line))
@@ -98,6 +122,40 @@ def test_the_join_loses_no_link(spark, tolerance, block_lines):
     assert_rows(result.select("doc_id", "text", *COUNTS), brute_force(pages, tolerance))
 
 
+def test_any_bound_is_decided_exactly(spark):
+    chance, cases = random.Random(0), []
+    for alphabet in ["ab", "abc😀é \0"] * 100:
+        text = "".join(chance.choices(alphabet, k=chance.choice([1, 3, 20, 120])))
+        other = edited(text, chance.randint(0, 60), alphabet, chance)
+        cases += [(text, other, max(distance(text, other) + off, 0)) for off in (-9, -1, 0, 1)]
+    table = frame(spark, cases, "a string, b string, edits int")
+    found = table.select("*", within_edits(table.a, table.b, table.edits))
+    assert_rows(found, ((a, b, edits, distance(a, b) <= edits) for a, b, edits in cases))
+
+
+def test_a_long_line_with_one_word_replaced_is_a_repeat(spark):
+    words = prose("paragraph", 80).split()
+    bodies = [" ".join([*words[:40], word, *words[40:]]) for word in ("yesterday", "now")]
+    result = dedup_lines(texts(spark, bodies)).select("doc_id", "text", "n_near_repeats")
+    assert_rows(result, [(0, bodies[0], 0), (1, "", 1)])
+
+
+def test_one_edit_in_twenty_characters_is_allowed_at_any_length_and_no_more(spark):
+    # Random letters, made up for the test and corrupted evenly so that few segments stay whole.
+    chance, bodies, expected = random.Random(5), [], []
+    for length in (59, 60, 79, 80, 119, 120, 159, 239, 300, 319, 479, 640, 1279, 5000):
+        for replaced in (0, 1):
+            for edits in (length // 20, length // 20 + 1):
+                line = chance.choices("abcdefghijklmnopqrstuvwxyzé😀", k=length)
+                copy = list(line)
+                for n in reversed(range(edits)):
+                    at = (2 * n + 1) * length // (2 * edits + 2)
+                    copy[at : at + replaced] = "#"
+                expected.append((len(bodies), int(edits <= length // 20)))
+                bodies.append("\n".join(chance.sample(["".join(line), "".join(copy)], 2)))
+    assert_rows(dedup_lines(texts(spark, bodies)).select("doc_id", "n_near_repeats"), expected)
+
+
 def test_odd_rows(spark):
     long = prose("long", 30_000)
     docs = [*odd_docs(), (10, f"x{long[:-1]}\n\nFresh.", "web"), (11, prose("no id", 25), "web")]
@@ -121,7 +179,7 @@ def test_an_empty_table_gives_no_rows_and_a_faulty_tolerance_is_refused(spark):
 def test_the_query_finds_all_links_of_the_sample_and_leaves_no_repeat(spark, sample_dir):
     docs = tuples(run_sql("SELECT text FROM documents", sample_dir))
     pairs = combinations({line for (text,) in docs for line in text.split("\n")}, 2)
-    links = sum(is_within(a, b, min(2, len(a) // 10, len(b) // 10)) for a, b in pairs)
+    links = sum(is_within(a, b, allowed_edits(a, b, Tolerance())) for a, b in pairs)
     result = tuples(deduplicated_lines(spark, str(sample_dir)).select("text", "n_links"))
     assert sum(n_links for _, n_links in result) == 2 * links
     lines = [line for text, _ in result for line in text.split("\n") if line]
