@@ -43,8 +43,8 @@ def find_contamination(
     the document has, regardless of case and punctuation. The benchmark's sketches and its shingles
     are each broadcast up to `broadcast_bytes` and joined beyond, with the same result.
 
-    A text of fewer than `shingle_words` words is one shingle, so such an item matches only a
-    document of just those words. Null and blank texts match nothing, and long ones are searched
+    An item of fewer than `shingle_words` words is one shingle, so it matches the documents that
+    have all its words in a row. Null and blank texts match nothing, and long ones are searched
     whole. Repeated documents each get their row, repeated items count once, and ids may be null.
     No documents give no rows and no items no matches. Other columns pass through, except that
     `matches` is replaced.
@@ -73,7 +73,8 @@ def _matched(
         raise ValueError("shingle_words must be at least 1, and min_containment in (0, 1]")
     items = settle(_sketched_items(benchmark, width, threshold))
     partitions = _partitions(items)
-    candidates = settle(_candidates(docs, items, partitions, width, broadcast_bytes))
+    widths = sorted({width}.union(*(partition.widths for partition in partitions)))
+    candidates = settle(_candidates(docs, items, partitions, widths, broadcast_bytes))
     wordings = items.select("item", F.struct("item_id", "shingles").alias("wording"))
     if sum(partition.bytes for partition in partitions) <= broadcast_bytes:
         worded = candidates.join(F.broadcast(wordings), "item")
@@ -81,7 +82,7 @@ def _matched(
         worded = join_spread(candidates, wordings, ["item"], spread_by="key")
     suspects = worded.groupBy("key").agg(F.collect_list("wording").alias("items"))
     rows, cleared = sift(docs.select(text_key(), document()), F.col("key.doc_id"), candidates)
-    matches = _verified(F.col("document.text"), F.col("items"), width, threshold)
+    matches = _verified(F.col("document.text"), F.col("items"), widths, threshold)
     return (
         rows.join(suspects, "key", "left")
         .select("document", computed_once(matches).alias("matches"))
@@ -90,11 +91,15 @@ def _matched(
 
 
 def _candidates(
-    docs: DataFrame, items: DataFrame, partitions: list[Row], width: int, broadcast_bytes: int
+    docs: DataFrame,
+    items: DataFrame,
+    partitions: list[Row],
+    widths: list[int],
+    broadcast_bytes: int,
 ) -> DataFrame:
     """Return `key, item` where a document has enough of the item's sketch."""
     index = items.select("item", "min_hits", F.explode("sketch").alias("hash"))
-    probes = _document_sketches(docs, partitions, width)
+    probes = _document_sketches(docs, partitions, widths)
     if sum(partition.hashes for partition in partitions) * _INDEX_ROW_BYTES <= broadcast_bytes:
         hits = probes.join(F.broadcast(index), "hash")
     else:
@@ -108,17 +113,17 @@ def _candidates(
     )
 
 
-def _shingles(text: Column, width: int, hashed: bool = False) -> Column:
-    """Return a text's shingles, or their hashes, repeats included."""
+def _shingles(words: Column, widths: list[int], hashed: bool = False) -> Column:
+    """Return the shingles of each width, or their hashes, repeats included.
 
-    def fill_up(words: Column) -> Column:
-        filled = F.concat(words, F.array_repeat(F.lit(""), width - F.size(words)))
-        return F.when(F.size(words).between(1, width - 1), filled).otherwise(words)
+    Narrow shingles are filled up with empty words to the widest, as short items are.
+    """
 
-    def join(*words: Column) -> Column:
-        return F.xxhash64(*words) if hashed else F.concat_ws(" ", *words)
+    def join(*window: Column) -> Column:
+        filled = (*window, *[F.lit("")] * (max(widths) - len(window)))
+        return F.xxhash64(*filled) if hashed else F.concat_ws(" ", *filled)
 
-    return windows(let(plain_words(text), fill_up), width, join)
+    return let(words, lambda bound: F.concat(*(windows(bound, width, join) for width in widths)))
 
 
 def _needed(shingles: Column, threshold: float) -> Column:
@@ -127,14 +132,17 @@ def _needed(shingles: Column, threshold: float) -> Column:
 
 
 def _sketched_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Return each item's `shingles`, size `partition`, MinHash `sketch` and `min_hits` in it."""
+    """Return each item's `shingles`, their `width`, its `partition`, `sketch` and `min_hits`."""
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     size, partition = F.size("shingles"), F.col("partition")
     sketch_length = (partition - _needed(partition, threshold) + _SURE_HITS).cast("int")
-    hashes = F.sort_array(F.array_distinct(_shingles(F.col("text"), width, hashed=True)))
+    words = plain_words(F.col("text"))
+    filled = F.concat(words, F.array_repeat(F.lit(""), width - F.col("width")))
+    hashes = F.sort_array(F.array_distinct(_shingles(filled, [width], hashed=True)))
     return (
-        items.withColumn("shingles", F.array_distinct(_shingles(F.col("text"), width)))
-        .where(size > 0)
+        items.withColumn("width", F.least(F.size(words), F.lit(width)))
+        .where(F.col("width") > 0)
+        .withColumn("shingles", F.array_distinct(_shingles(filled, [width])))
         .withColumn("item", F.monotonically_increasing_id())
         .withColumn("partition", F.pow(2, F.ceil(F.log2(size))).cast("int"))
         .withColumn("needed", _needed(size, threshold).cast("int"))
@@ -148,6 +156,7 @@ def _partitions(items: DataFrame) -> list[Row]:
     """Describe the size partitions, of which there are at most 31."""
     described = items.groupBy("partition").agg(
         F.min("needed").alias("fewest_shingles"),
+        F.collect_set("width").alias("widths"),
         F.max(F.array_max("sketch")).alias("ceiling"),
         F.sum(F.size("sketch")).alias("hashes"),
         F.sum(F.octet_length(F.to_json(F.struct("item_id", "shingles")))).alias("bytes"),
@@ -155,15 +164,16 @@ def _partitions(items: DataFrame) -> list[Row]:
     return described.collect()
 
 
-def _document_sketches(docs: DataFrame, partitions: list[Row], width: int) -> DataFrame:
+def _document_sketches(docs: DataFrame, partitions: list[Row], widths: list[int]) -> DataFrame:
     """Return `key, hash`: a document's minimum hashes, as far up as the partitions it can hold."""
     ceilings = [
         F.when(F.size("hashes") >= partition.fewest_shingles, partition.ceiling)
         for partition in partitions
     ]
     ceiling = F.array_max(F.array(*ceilings).cast("array<long>")).alias("ceiling")
+    hashes = _shingles(plain_words(whole_text()), widths, hashed=True)
     return (
-        docs.select(text_key(), computed_once(_shingles(whole_text(), width, True)).alias("hashes"))
+        docs.select(text_key(), computed_once(hashes).alias("hashes"))
         .select("key", "hashes", ceiling)
         .select("key", "ceiling", F.explode("hashes").alias("hash"))
         .where(F.col("hash") <= F.col("ceiling"))
@@ -171,7 +181,7 @@ def _document_sketches(docs: DataFrame, partitions: list[Row], width: int) -> Da
     )
 
 
-def _verified(text: Column, items: Column, width: int, threshold: float) -> Column:
+def _verified(text: Column, items: Column, widths: list[int], threshold: float) -> Column:
     """Return the candidate items of which the text really has enough shingles.
 
     The text is gone through once for all of them, as one page may hold a whole benchmark.
@@ -186,6 +196,6 @@ def _verified(text: Column, items: Column, width: int, threshold: float) -> Colu
         measured = F.transform(items, measure)
         return F.filter(measured, lambda match: match["containment"] >= threshold)
 
-    present = F.array_intersect(_shingles(text, width), F.flatten(items["shingles"]))
+    present = F.array_intersect(_shingles(plain_words(text), widths), F.flatten(items["shingles"]))
     found = F.sort_array(let(F.sort_array(present), contained))
     return F.when(items.isNotNull(), found).otherwise(F.array())

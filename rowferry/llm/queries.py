@@ -89,11 +89,14 @@ BENCHMARK_CONTAMINATION_SQL = r"""
 WITH texts AS (
     SELECT text, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
     FROM (SELECT text FROM documents UNION SELECT text FROM benchmark)
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width
+    FROM texts SEMI JOIN benchmark USING (text) WHERE len(words) > 0
 ), shingles AS (
     SELECT DISTINCT md5(text) AS digest, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
+        range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' ')
     )) AS shingle
-    FROM texts WHERE len(words) > 0
+    FROM texts, widths
 ), items AS (
     SELECT item_id, digest, shingle, count(*) OVER (PARTITION BY item_id, digest) AS size
     FROM (SELECT DISTINCT item_id, md5(text) AS digest FROM benchmark) JOIN shingles USING (digest)

@@ -57,6 +57,18 @@ def test_the_threshold_is_inclusive_and_case_and_punctuation_do_not_hide_an_item
     assert_rows(matches(found), [(0, 1, 0.8), (2, 1, 1.0)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark, broadcast_bytes):
+    short = ["a1", "b1 b2", "c1 c2 c3", "d1 d2 d3 d4"]
+    items, page = benchmark(spark, list(enumerate([*short, prose("item", 12)]))), prose("page", 30)
+    bodies = [f"A1, {page}", f"{page} b1 b2", f"{page} c1 c2 c3 {page}", "d1 d2 d3 d4 a1"]
+    docs = texts(spark, [*bodies, f"b1 b2 {prose('item', 12)}", f"a11 b2 b1 {page} d1 d2 d3"])
+    found = find_contamination(docs, items, broadcast_bytes=broadcast_bytes)
+    expected = [(0, 0), (1, 1), (2, 2), (3, 0), (3, 3), (4, 1), (4, 4)]
+    assert_rows(matches(found), ((*pair, 1.0) for pair in expected))
+    assert_rows(drop_contaminated(docs, items).select("doc_id"), [(5,)])
+
+
 def test_bisection_finds_just_the_members_of_arrays_of_every_small_size(spark):
     cases = [(list(range(0, 2 * n, 2)), value) for n in range(18) for value in range(-1, 2 * n + 1)]
     table = frame(spark, cases, "ordered array<int>, value int")
@@ -77,7 +89,7 @@ def test_odd_documents_and_odd_items(spark):
     repeated = (2, prose("repeated", 30))
     odd_items = [(1, last_words), repeated, repeated, (None, prose("no id", 25)), (3, "two WORDS")]
     items = with_clashes(benchmark(spark, [*odd_items, (4, "words"), (5, None), (6, ""), (7, "?")]))
-    expected = [(5, 1), (7, 2), (7, 2), (8, 2), (None, None), (-(2**63), 3)]
+    expected = [(5, 1), (7, 2), (7, 2), (8, 2), (None, None), (-(2**63), 3), (-(2**63), 4)]
     assert_rows(matches(find_contamination(docs, items)), ((*pair, 1.0) for pair in expected))
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
