@@ -29,8 +29,8 @@ from rowferry.sources.landing import RestoredLandingZone
 from rowferry.sources.topic import (
     FILE_ENVELOPE,
     KEYED_ENVELOPE,
+    POSITIONED_ENVELOPE,
     MessageLog,
-    NumberedLog,
     keyed_messages,
 )
 from rowferry.streaming.microbatch import parquet_sink
@@ -151,9 +151,9 @@ def publish_with_delivery_reports(spark: SparkSession, data_dir: str) -> DataFra
     failures = table(spark, data_dir, "delivery_reports").dropna(subset=["error_text"])
     errors = failures.groupBy(*record).agg(F.min("error_text").alias("error_text"))
     zone, state_dir = restored_landing(spark, data_dir), scratch_dir(spark, "publisher")
-    log = NumberedLog(spark, scratch_dir(spark, "messages"), partitions=4)
+    log = MessageLog(spark, scratch_dir(spark, "messages"), POSITIONED_ENVELOPE)
     for refusals in (lambda messages: messages.join(errors, record, "left"), None):
-        publisher = Publisher(zone, log, state_dir, refusals, report_all=True)
+        publisher = Publisher(zone, log, state_dir, refusals, report_all=True, partitions=4)
         publisher.poll()
     logged = parse_objects(log.read().drop(*record), ["id", "name"], EMPLOYEES.columns)
     reports = publisher.reports()

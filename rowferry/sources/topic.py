@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 
 from rowferry.functions.text import format_value
 from rowferry.operators.records import rows_to_json
-from rowferry.session import materialize
+from rowferry.operators.timeline import Timeline, sum_before
 from rowferry.sinks.batch_table import BatchTable
 from rowferry.storage import Journal
 
@@ -39,6 +39,7 @@ FILE_ENVELOPE = StructType(
         StructField("record_no", LongType()),
     ]
 )
+POSITIONED_ENVELOPE = StructType([*FILE_ENVELOPE, *BROKER_ENVELOPE[1:]])
 KEYED_ENVELOPE = StructType(
     [StructField("key", BinaryType()), StructField("partition_no", LongType())]
 )
@@ -93,32 +94,19 @@ class MessageLog(BatchTable):
         return {str(partition): offset for partition, offset in ends.collect()}
 
 
-class NumberedLog(MessageLog):
-    """A log of file records that, like a broker, gives each message a partition and an offset.
+def with_positions(messages: DataFrame, log: MessageLog, partitions: int) -> DataFrame:
+    """Add to the messages of file records a `partition_no` and `msg_offset` that are new to `log`.
 
-    Messages go to the partitions in turn, so the offsets of each have no gaps.
+    They follow from a record's rank by file and number, however the rows are spread over tasks.
     """
-
-    def __init__(self, spark: SparkSession, path: str, partitions: int) -> None:
-        super().__init__(spark, path, StructType([*FILE_ENVELOPE, *BROKER_ENVELOPE[1:]]))
-        self._partitions = partitions
-
-    def publish(self, messages: DataFrame, label: str) -> int:
-        turn = F.col("msg_offset") * self._partitions + F.col("partition_no")
-        last = self.newest()
-        earlier = self.read([last] if last else []).agg(F.zeroifnull(F.max(turn) + 1)).first()[0]
-        marks = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-        marked = materialize(messages.withColumns(marks))
-        tasks = marked.groupBy("task").agg(F.count("*"), F.min("serial")).collect()
-        shifts = {}
-        for task, size, first_serial in sorted(tasks):
-            shifts[task] = earlier - first_serial
-            earlier += size
-        shift = F.lit([shifts.get(task, 0) for task in range(max(shifts, default=0) + 1)])
-        turn = F.col("serial") + shift[F.col("task")]
-        offset = F.call_function("div", turn, F.lit(self._partitions))
-        placed = {"partition_no": turn % self._partitions, "msg_offset": offset}
-        return super().publish(marked.withColumns(placed), label)
+    newest, rank = log.newest(), F.col("msg_offset") * partitions + F.col("partition_no")
+    earlier = log.read([newest] if newest else []).agg(F.zeroifnull(F.max(rank) + 1)).first()[0]
+    timeline = Timeline([], ["object_key", "record_no"])
+    ranked = timeline.scan(timeline.split(messages), _before=sum_before(F.lit(1)))
+    rank = F.col("_before") + earlier
+    offset = F.call_function("div", rank, F.lit(partitions))
+    positions = {"partition_no": rank % partitions, "msg_offset": offset}
+    return ranked.withColumns(positions).drop("_before")
 
 
 def keyed_messages(rows: DataFrame, columns: Sequence[str], key: str, partitions: int) -> DataFrame:

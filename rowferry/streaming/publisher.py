@@ -22,7 +22,7 @@ from rowferry.sinks.keyed_table import STATE_BATCHES, KeyedTable
 from rowferry.sources.file_pieces import UNREADABLE
 from rowferry.sources.landing import LandingZone
 from rowferry.sources.listing import LISTING
-from rowferry.sources.topic import MessageLog, Topic
+from rowferry.sources.topic import MessageLog, Topic, with_positions
 from rowferry.streaming.microbatch import Periodic
 
 logger = logging.getLogger(__name__)
@@ -77,6 +77,8 @@ class Publisher:
         poll_bytes: If set, a larger backlog is worked off in several polls of about this size,
             oldest files first, so that a failure repeats only one of them.
         report_all: Store a report on every send, not only on the refused ones.
+        partitions: If set, each message gets one of so many partitions and an offset in it. The
+            topic must then be a `MessageLog` with `POSITIONED_ENVELOPE`.
     """
 
     def __init__(
@@ -87,10 +89,12 @@ class Publisher:
         refusals: Refusals | None = None,
         poll_bytes: int | None = None,
         report_all: bool = False,
+        partitions: int | None = None,
     ) -> None:
         spark = zone.spark
         self._zone, self._topic, self._state_dir = zone, topic, state_dir
         self._refusals, self._poll_bytes, self._report_all = refusals, poll_bytes, report_all
+        self._partitions = partitions
         self._polls = BatchTable(spark, f"{state_dir}/polls", StructType.fromDDL(LISTING))
         self._ledger = KeyedTable(
             spark, f"{state_dir}/ledger", StructType.fromDDL(_LEDGER), ["object_key"], STATE_BATCHES
@@ -198,12 +202,12 @@ class Publisher:
         """
         topic = self._topic
         is_log = isinstance(topic, MessageLog)
-        if is_log and not self._refusals and topic.publish(messages, label):
+        if is_log and not self._refusals and self._deliver(messages, label):
             yield topic.read_label(label), True
             return
         unrefused = messages.withColumn("error_text", F.lit(None).cast("string"))
         with cached(self._refusals(messages) if self._refusals else unrefused) as judged:
-            topic.publish(judged.where(F.col("error_text").isNull()), label)
+            self._deliver(judged.where(F.col("error_text").isNull()), label)
             if not is_log:
                 yield judged, not self._refusals
                 return
@@ -213,6 +217,11 @@ class Publisher:
             refused = refused.fillna("refused before a stop", "error_text")
             yield logged.unionByName(refused, allowMissingColumns=True), False
 
+    def _deliver(self, messages: DataFrame, label: str) -> int:
+        if self._partitions:
+            messages = with_positions(messages, self._topic, self._partitions)
+        return self._topic.publish(messages, label)
+
     def _outcomes(self, files: DataFrame, reports: DataFrame) -> DataFrame:
         """Return `object_key, record_count, failed, problem` for each file of a poll."""
         failed = F.count("error_text")

@@ -8,7 +8,7 @@ import pytest
 from rowferry.audits.deliveries import delivery_summary
 from rowferry.sinks.keyed_table import KeyedTable
 from rowferry.sources.landing import LandingZone
-from rowferry.sources.topic import FILE_ENVELOPE, MessageLog, NumberedLog
+from rowferry.sources.topic import FILE_ENVELOPE, POSITIONED_ENVELOPE, MessageLog, with_positions
 from rowferry.streaming.publisher import PollReport, Publisher, size_limit
 from tests.support import Crash, assert_rows, crash, step_name, tuples, write_files
 
@@ -95,11 +95,23 @@ def test_a_limit_lifted_during_a_stop_loses_no_record(started, landing, log, mon
     assert sent_ids(log) == ["1", "2" * 50]
 
 
+def test_positions_continue_the_log_however_the_rows_are_spread(spark, tmp_path):
+    log = MessageLog(spark, str(tmp_path), POSITIONED_ENVELOPE)
+    blanks = ("timestamp_ntz '2024-01-01' AS last_modified", "binary('') AS value")
+    for first, tasks in ((0, 5), (20, 2)):
+        numbers = spark.range(first, first + 20).repartition(tasks)
+        messages = numbers.selectExpr("'a.csv' AS object_key", "id AS record_no", *blanks)
+        log.publish(with_positions(messages, log, 3), f"from-{first}")
+    positions = log.read().select("record_no", "partition_no", "msg_offset")
+    assert_rows(positions, ((n, n % 3, n // 3) for n in range(40)))
+
+
 def test_the_reports_name_each_message_and_can_be_summarized(spark, tmp_path, landing):
-    zone, log = LandingZone(spark, str(landing)), NumberedLog(spark, str(tmp_path / "log"), 2)
+    zone, state_dir = LandingZone(spark, str(landing)), str(tmp_path / "state")
+    log = MessageLog(spark, str(tmp_path / "log"), POSITIONED_ENVELOPE)
     write_files(landing, {"a.csv": b"id\n1\n" + b"2" * 50, "b.csv": b"id\n3\n4\n5\n"})
     for refusals in (size_limit(20), None):
-        publisher = Publisher(zone, log, str(tmp_path / "state"), refusals, report_all=True)
+        publisher = Publisher(zone, log, state_dir, refusals, report_all=True, partitions=2)
         publisher.poll()
     expected = [("a.csv", 2, 1, 0, 0, "larger than 20 bytes"), ("b.csv", 3, 0, 0, 0, None)]
     assert_rows(delivery_summary(publisher.reports()), expected)
