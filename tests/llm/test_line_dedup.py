@@ -18,7 +18,7 @@ from rowferry.llm.edit_distance import (
 from rowferry.llm.line_dedup import Tolerance, dedup_lines
 from rowferry.llm.queries import deduplicated_lines
 from tests.llm.corpus import components, corpus, odd_docs, prose, texts, with_clashes
-from tests.support import assert_rows, frame, run_sql, tuples
+from tests.support import assert_rows, frame, per_stage, run_sql, tuples
 
 COUNTS = ("n_lines", "n_exact_repeats", "n_near_repeats", "n_links")
 
@@ -156,6 +156,36 @@ def test_one_edit_in_twenty_characters_is_allowed_at_any_length_and_no_more(spar
     assert_rows(dedup_lines(texts(spark, bodies)).select("doc_id", "n_near_repeats"), expected)
 
 
+@pytest.mark.parametrize(
+    ("tolerance", "block_lines"), [(Tolerance(), 256), (Tolerance(), 2), (Tolerance(9, 7), 4)]
+)
+def test_crowds_of_long_near_copies_keep_every_link(spark, tolerance, block_lines):
+    # Random text with and without spaces, made up for the test and corrupted at random.
+    chance, lines = random.Random(block_lines), set()
+    for alphabet in ("abcdefgh  ", "абвгд ", "漢字文，😀😁\U0010ffff", "\0\r\u2028$\\]^x"):
+        for length in (61, 80, 160, 255):
+            original = "".join(chance.choices(alphabet, k=length))
+            for _ in range(24):
+                lines.add(edited(original, chance.randint(0, length // 16), alphabet, chance))
+    lines |= {edited("so on " * 30, chance.randint(0, 9), "so n", chance) for _ in range(24)}
+    lines, links = sorted(lines), Counter()
+    for a, b in combinations(lines, 2):
+        if is_within(a, b, allowed_edits(a, b, tolerance)):
+            links.update((a, b))
+    result = dedup_lines(texts(spark, lines), tolerance, block_lines)
+    assert_rows(result.select("doc_id", "n_links"), enumerate(links[line] for line in lines))
+
+
+def test_long_lines_and_their_near_copies_shuffle_few_rows(spark):
+    words = prose("copied", 60).split()
+    copies = [" ".join([*words[: n % 60], str(n), *words[n % 60 :]]) for n in range(100)]
+    bodies = [*copies, *(prose(f"other {n}", 60) for n in range(500))]
+    with per_stage(spark, "shuffleWriteRecords") as shuffled:
+        result = tuples(dedup_lines(texts(spark, bodies)).select("n_links"))
+    assert Counter(result) == {(99,): 100, (0,): 500}
+    assert 0 < sum(shuffled) < sum(map(len, bodies)) / 2
+
+
 def test_odd_rows(spark):
     long = prose("long", 30_000)
     docs = [*odd_docs(), (10, f"x{long[:-1]}\n\nFresh.", "web"), (11, prose("no id", 25), "web")]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import csv
 import io
 import json
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -139,3 +141,20 @@ class Feed:
         self._sent += len(rows)
         self.log.publish(frame(self.log.spark, rows, self.log.schema), f"until-{self._sent}")
         return self.log.stream()
+
+
+@contextmanager
+def per_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """Yield a list that, once the block has ended, holds a metric of each stage that it ran."""
+    context, group, values = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield values
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    # In a long session, Spark soon forgets the stages that it skipped.
+    known = filter(status.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    values += [getattr(store.lastStageAttempt(stage), metric)() for stage in known]
