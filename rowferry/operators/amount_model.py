@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.operators.skew import join_lookup
+from rowferry.operators.skew import join_salted, salt_count
 from rowferry.session import materialize
 
 # Every effect is pulled towards zero as by this many rows that show none.
@@ -38,7 +38,8 @@ class AmountModel:
 
     Training rows with equal features count as one, at their median, and values far from the fit
     get little weight. Neither a row repeated without end nor a typing error can pull the model.
-    The effects are a table with a row per term, so there may be any number of terms.
+    The effects are a table with a row per term, so there may be any number of terms. It stays on
+    the executors, as do the predictions.
 
     Args:
         training: The rows to learn from; those without a positive `amount` are ignored.
@@ -71,25 +72,29 @@ class AmountModel:
         excess = (F.col("label") - self._labels[1]).alias("excess")
         row = F.monotonically_increasing_id().alias("row")
         numbered = cells.select(row, excess, "_cell")
-        design = materialize(numbered.select("row", "excess", F.inline(self._terms())))
+        entries = numbered.select("row", "excess", F.posexplode(self._terms()).alias("place", "of"))
+        design = materialize(entries.select("row", "excess", "place", "of.*"))
         self._effects = design.select("term", F.lit(0.0).alias("effect")).distinct()
+        salts = salt_count(design, "term")
         for scale in _OUTLIER_SCALES:
-            self._effects = _refit(design, self._effects, scale, _LEAST_GAIN * n_cells)
+            self._effects = _refit(design, salts, self._effects, scale, _LEAST_GAIN * n_cells)
 
     def predict(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the predicted amount, which always lies within the range seen in training."""
         lowest, usual, highest = self._labels
         cell = F.sha2(F.to_json("_cell"), 256).alias("_digest")
         keyed = rows.select("*", self._cell()).select("*", cell)
-        cells = keyed.select("_digest", "_cell").distinct()
+        cells = materialize(keyed.select("_digest", "_cell").distinct())
         terms = cells.select("_digest", F.inline(self._terms()))
         fitted = usual + F.sum(F.col("value") * F.col("effect"))
-        predictions = (
-            join_lookup(terms, self._effects, ["term"])
+        predictions = materialize(
+            join_salted(terms, self._effects, "term", salt_count(terms, "term"))
             .groupBy("_digest")
             .agg(F.exp(_clamp(fitted, lowest, highest)).alias(into))
         )
-        return join_lookup(keyed, predictions, ["_digest"]).select(*rows.columns, into)
+        salts = salt_count(keyed, "_digest")
+        predicted = join_salted(keyed.drop("_cell"), predictions, "_digest", salts)
+        return predicted.select(*rows.columns, into)
 
     def evaluate(self, held_out: DataFrame) -> Accuracy:
         """Measure the error on those of `held_out` that have a positive amount."""
@@ -127,18 +132,24 @@ class AmountModel:
         return F.concat(single, *map(words, self._phrases))
 
 
-def _refit(design: DataFrame, effects: DataFrame, scale: float, least_gain: float) -> DataFrame:
+def _refit(
+    design: DataFrame, salts: Column, effects: DataFrame, scale: float, least_gain: float
+) -> DataFrame:
     """Weigh the rows by how well `effects` fit them, and solve that ridge regression.
 
     This is the method of conjugate gradients, scaled by each term's `stiffness`. Every vector is
-    a column of the table of terms, and only sums over it leave the executors.
+    a column of the table of terms, and only sums over it leave the executors. `salts` is the
+    `salt_count` of the terms in `design`.
     """
     value, weight, error = F.col("value"), F.col("weight"), F.col("error")
     pull, direction, stiffness = F.col("pull"), F.col("direction"), F.col("stiffness")
+    # The steps magnify rounding, so a row's terms are added in an order that no shuffle changes.
+    in_order = Window.partitionBy("row").orderBy("place")
+    whole_row = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def row_sum(rows: DataFrame, terms: DataFrame, vector: str) -> DataFrame:
-        summed = F.sum(value * F.col(vector)).over(Window.partitionBy("row"))
-        return join_lookup(rows, terms, ["term"]).withColumn("sum", summed)
+        joined = join_salted(rows, terms.select("term", vector), "term", salts)
+        return joined.withColumn("sum", F.sum(value * F.col(vector)).over(whole_row))
 
     weighed = materialize(
         row_sum(design, effects, "effect")
@@ -150,12 +161,15 @@ def _refit(design: DataFrame, effects: DataFrame, scale: float, least_gain: floa
         (F.sum(weight * value * value) + _RIDGE).alias("stiffness"),
     )
     terms = terms.withColumn("direction", pull / stiffness)
-    entries, response = weighed.select("row", "term", "value", "weight"), F.col("response")
+    entries, response = weighed.select("row", "place", "term", "value", "weight"), F.col("response")
+    vectors = ("effect", "pull", "stiffness", "direction", "response")
     while True:
         terms = materialize(
             row_sum(entries, terms, "direction")
-            .groupBy(*terms.columns)
-            .agg((F.sum(weight * value * F.col("sum")) + _RIDGE * direction).alias("response"))
+            .select("term", (weight * value * F.col("sum")).alias("response"))
+            .unionByName(terms.withColumn("response", _RIDGE * direction), allowMissingColumns=True)
+            .groupBy("term")
+            .agg(*(F.sum(name).alias(name) for name in vectors))
         )
         products = (direction * pull, direction * response)
         products += (response * pull / stiffness, response * response / stiffness)

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType, VariantType
 
 from rowferry.session import materialize, shuffle_partitions
 
 _BROADCAST_ROWS = 1_000_000
 _LOOKUP_COPIES = 64
+_FREQUENT_KEYS = 256
 
 
 def join_group_summary(
@@ -49,3 +51,31 @@ def join_lookup(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_LOOKUP_COPIES)))
     copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(_LOOKUP_COPIES)))))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def salt_count(rows: DataFrame, key: str) -> Column:
+    """Return among how many tasks to share the rows of a value of `key`.
+
+    That is many for a fixed number of the most frequent values, and one for all others, none of
+    which can have more than a small share of the rows.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    ranked = counts.where(F.col("_rows") > _LOOKUP_COPIES).orderBy(F.desc("_rows"), key)
+    frequent = [value for value, _ in ranked.take(_FREQUENT_KEYS)]
+    return F.when(F.col(key).isin(frequent), _LOOKUP_COPIES).otherwise(1)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salts: Column) -> DataFrame:
+    """Join rows with a `lookup` of any size, copying its rows as often as `salt_count` says.
+
+    The lookup is never broadcast, so none of it passes through the driver.
+    """
+    hashable = [rows[n] for n, field in enumerate(rows.schema) if _is_plain(field.dataType)]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(key, *hashable), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
+
+
+def _is_plain(kind: DataType) -> bool:
+    """Leave out nested types, since Spark hashes neither maps nor variants."""
+    return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)

@@ -16,7 +16,7 @@ from rowferry.operators.amount_model import AmountModel
 from rowferry.operators.key_filter import KeyFilter
 from rowferry.operators.records import accepted, vet_messages
 from tests.odd_snapshot import write_snapshot
-from tests.support import assert_rows, frame, run_sql, tuples
+from tests.support import assert_rows, frame, per_stage, run_sql, tuples
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
@@ -160,6 +160,17 @@ def test_the_model_learns_thousands_of_teams_and_the_words_of_long_titles(spark)
     assert accuracy.rows == 6000 and accuracy.model < accuracy.baseline / 5
 
 
+def test_the_terms_of_the_model_stay_on_the_executors(spark):
+    titles, words = 100, 1000
+    rows = [(" ".join(f"w{n}-{i}" for i in range(words)), 1000 + n) for n in range(titles)]
+    staff = frame(spark, rows, "title string, amount bigint")
+    with per_stage(spark, "resultSize") as returned_bytes:
+        accuracy = AmountModel(staff, "amount", phrases=["title"]).evaluate(staff)
+    assert accuracy.rows == titles and accuracy.model < accuracy.baseline / 5
+    # The hash of a term alone takes eight bytes.
+    assert max(returned_bytes) < 8 * titles * words
+
+
 def test_held_out_salaries_do_not_move_the_model(spark, sample_dir, tmp_path):
     salary = F.when(F.col("id") % 5 == 0, 1).otherwise(F.col("salary"))
     changed = table(spark, str(sample_dir), "employee_data").withColumn("salary", salary)
