@@ -2,8 +2,11 @@
 
 import random
 from collections import Counter
+from contextlib import suppress
 from functools import cache
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from rowferry.llm.edit_distance import (
 )
 from rowferry.llm.line_dedup import Tolerance, dedup_lines
 from rowferry.llm.queries import deduplicated_lines
+from rowferry.session import shared_dir
 from tests.llm.corpus import components, corpus, odd_docs, prose, texts, with_clashes
 from tests.support import assert_rows, frame, per_stage, run_sql, tuples
 
@@ -186,6 +190,36 @@ def test_long_lines_and_their_near_copies_shuffle_few_rows(spark):
     assert 0 < sum(shuffled) < sum(map(len, bodies)) / 2
 
 
+def test_turns_find_each_link_once_also_between_lines_of_different_turns(spark):
+    # Random text, made up for the test and corrupted at random, where bands of lengths meet.
+    chance, alphabet, lines = random.Random(1), "abcdeéж漢  ", set()
+    for length in (63, 80, 101, 127, 160, 202):
+        original = "".join(chance.choices(alphabet, k=length))
+        for _ in range(30):
+            lines.add(edited(original, chance.randint(0, length // 20), alphabet, chance))
+    lines, links = sorted(lines), Counter()
+    for a, b in combinations(lines, 2):
+        if is_within(a, b, allowed_edits(a, b, Tolerance())):
+            links.update((a, b))
+    result = dedup_lines(texts(spark, lines), block_lines=8, turn_chars=1)
+    assert_rows(result.select("doc_id", "n_links"), enumerate(links[line] for line in lines))
+
+
+def test_no_copy_of_the_text_stays_on_disk_while_the_result_is_read(spark):
+    # Random letters, made up for the test so that they hardly compress.
+    chance, folder = random.Random(2), Path(urlparse(shared_dir(spark)).path)
+    lines = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz    ", k=400)) for _ in range(1000)]
+    bodies = ["\n".join(lines[start : start + 10]) for start in range(0, len(lines), 10)]
+    earlier, left = set(folder.iterdir()), 0
+    result = dedup_lines(texts(spark, bodies))
+    for entry in set(folder.iterdir()) - earlier:
+        # Spark may remove a checkpoint that is no longer needed at any time.
+        with suppress(FileNotFoundError):
+            left += sum(file.stat().st_size for file in entry.rglob("part-*"))
+    assert 0 < left < sum(map(len, bodies)) / 10
+    assert_rows(result.select("doc_id", "text"), enumerate(bodies))
+
+
 def test_odd_rows(spark):
     long = prose("long", 30_000)
     docs = [*odd_docs(), (10, f"x{long[:-1]}\n\nFresh.", "web"), (11, prose("no id", 25), "web")]
