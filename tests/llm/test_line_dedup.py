@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from rowferry.llm import segment_visits
 from rowferry.llm.edit_distance import (
     banded_distance,
     character_tally,
@@ -190,6 +191,52 @@ def test_long_lines_and_their_near_copies_shuffle_few_rows(spark):
     assert 0 < sum(shuffled) < sum(map(len, bodies)) / 2
 
 
+def test_unrelated_long_lines_shuffle_far_fewer_rows_than_they_have_words(spark):
+    bodies, earlier = [prose(f"unrelated {n}", 200) for n in range(300)], spark.conf.getAll
+    with per_stage(spark, "shuffleWriteRecords") as shuffled:
+        assert_rows(dedup_lines(texts(spark, bodies)).select("doc_id", "text"), enumerate(bodies))
+    assert 0 < sum(shuffled) < 300 * 200 / 10
+    assert spark.conf.getAll == earlier
+
+
+def test_near_copies_count_all_their_links_without_a_row_for_each(spark):
+    bodies = [f"{prose('numbered', 16)} {n}" for n in range(600)]
+    with per_stage(spark, "shuffleWriteRecords") as shuffled:
+        result = tuples(dedup_lines(texts(spark, bodies)).select("text", "n_links"))
+    assert Counter(result) == {(bodies[0], 599): 1, ("", 599): 599}
+    assert 0 < max(shuffled) < 600 * 599 / 2 / 5
+
+
+@pytest.mark.parametrize("frequent_visits", [2**17, 3])
+def test_segments_that_moved_as_far_as_they_can_are_found(spark, monkeypatch, frequent_visits):
+    monkeypatch.setattr(segment_visits, "_SAMPLED_ONE_IN", 2)
+    monkeypatch.setattr(segment_visits, "_FREQUENT_VISITS", frequent_visits)
+    # Random words, made up for the test and corrupted so that only the last few stay whole.
+    chance, bodies = random.Random(3), []
+    for n_words in range(5, 60):
+        for letters in (13, 17):
+            words = ["".join(chance.choices("abcdefghé", k=letters)) for _ in range(n_words)]
+            edits = len(" ".join(words)) // 20
+            longer = [f"{word[:5]}#{word[5:]}" for word in words[:edits]] + words[edits:]
+            bodies.append("\n".join(map(" ".join, (words, longer))))
+    result = dedup_lines(texts(spark, bodies), turn_chars=1).select("n_near_repeats", "n_links")
+    assert Counter(tuples(result)) == {(1, 2): len(bodies)}
+
+
+def test_a_crowd_of_lines_falls_into_the_kinds_that_its_links_make(spark):
+    # Random text, made up for the test and corrupted at random in two generations.
+    chance, opening, lines = random.Random(4), prose("opening", 40), set()
+    for _ in range(8):
+        ending = edited("x" * 60, chance.randint(0, 30), "abcdef", chance)
+        lines |= {opening + edited(ending, chance.randint(0, 14), "gh", chance) for _ in range(12)}
+    lines = sorted(lines)
+    kinds = components(lines, lambda a, b: is_within(a, b, allowed_edits(a, b, Tolerance())))
+    firsts = [lines.index(min(kinds[line])) for line in lines]
+    result = dedup_lines(texts(spark, lines)).selectExpr("doc_id", "inline(near_repeats)")
+    assert 1 < len(set(firsts)) < len(lines) / 2
+    assert_rows(result, ((no, 0, first, 0) for no, first in enumerate(firsts) if first != no))
+
+
 def test_turns_find_each_link_once_also_between_lines_of_different_turns(spark):
     # Random text, made up for the test and corrupted at random, where bands of lengths meet.
     chance, alphabet, lines = random.Random(1), "abcdeéж漢  ", set()
